@@ -1,0 +1,5 @@
+SELECT msisdn, count(*) AS events, sum(count(*)) OVER ()::BIGINT AS total_events
+FROM subscriber_events
+WHERE msisdn IS NOT NULL
+GROUP BY msisdn
+QUALIFY events * 500 >= total_events

@@ -1,0 +1,25 @@
+"""A folder on any file system that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """Looks at and creates a folder through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        """Whether anything is at the path."""
+        return self._files.exists(self._path)
+
+    def create(self) -> None:
+        """Make the folder and its parents unless they exist."""
+        if not self.exists() and not self._files.mkdirs(self._path):
+            raise OSError(f"cannot create {self._path}")
+
+    def has(self, pattern: str) -> bool:
+        """Whether the folder holds an entry that matches a glob pattern."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches is not None and len(matches) > 0
