@@ -22,7 +22,7 @@ def repair(messages: DataFrame, target: Table) -> dt.datetime:
     return processed_at
 
 
-def compact(source: Table, target: Table) -> None:
-    """Write the minute table to ``target`` without the rows that replayed batches added."""
+def compact(metrics: DataFrame, target: Table) -> None:
+    """Write whole days of minute rows to ``target``, without the rows that replayed batches added."""
     target.create()
-    target.replace_parts(windows.without_replays(source.read()))
+    target.replace_parts(windows.without_replays(metrics))

@@ -39,7 +39,7 @@ def minute_metrics_upsert(spark: SparkSession, data_dir: str, *, out_dir: str |
 def metrics_compaction(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write the minute table anew without the rows of replayed batches, and return it."""
     compacted = Output(spark, out_dir, "compacted-metrics").table(COMPACTED_METRICS)
-    minute_table.compact(table(spark, data_dir, METRICS), compacted)
+    minute_table.compact(read(spark, data_dir, METRICS), compacted)
     return compacted.read()
 
 
