@@ -1,15 +1,15 @@
 """Building days of the daily table from the minute table."""
 
+import datetime as dt
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.operators import daily, daily_health
 from cellmeter.sources import Table
-from cellmeter.workspace import cached, materialize
+from cellmeter.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -27,22 +27,22 @@ def build_days(source: Table, target: Table, days: Iterable[clock.Day] | None =
     # Stamped before the read, so that a catch-up sees metrics that are written meanwhile as newer.
     created_at = F.lit(clock.now())
     with cached(daily.stamped(daily.daily_stats(source.read(days)), created_at)) as stats:
-        rows = stats.count()
+        rows, repeated = daily_health.key_check(stats).first()
         if not rows:
             log.warning("no metrics to build from; %s is unchanged", target.layout.name)
             return 0
-        if repeated := daily_health.repeated_keys(stats).first():
+        if repeated:
             raise RepeatedKeyError(f"nothing was written, because a key repeats: {repeated}")
         target.replace_parts(stats)
     log.info("wrote %d rows to %s", rows, target.layout.name)
     return rows
 
 
-def catch_up(source: Table, target: Table) -> DataFrame:
-    """Build only the days that are missing or older than their metrics; return the ``action`` per date."""
+def catch_up(source: Table, target: Table) -> dict[dt.date, str]:
+    """Build only the days that are missing or older than their metrics; return what was done with each."""
     target.create()
-    actions = materialize(daily_health.catch_up_actions(target.read(), source.read()), "catch-up")
-    due = target.layout.parts_of(actions.where(F.col("action") != daily_health.KEPT))
-    if due:
+    actions = dict(daily_health.catch_up_actions(target.read(), source.read()).collect())
+    if due := [day for day, action in actions.items() if action != daily_health.KEPT]:
         build_days(source, target, due)
+    log.info("rebuilt %d of %d days", len(due), len(actions))
     return actions

@@ -20,14 +20,15 @@ def load_events(messages: DataFrame, store: Table, quarantine: Table) -> dt.date
     """
     created_at = clock.now()
     with cached(decoding.triage(messages, decoding.unstorable_reason())) as triaged:
-        quarantine.insert_missing(decoding.rejected(triaged))
-        store.insert_missing(first_per_id(decoding.accepted(triaged)).withColumn("created_at", F.lit(created_at)))
+        quarantine.insert_missing(triaged.where(~decoding.is_accepted()))
+        events = first_per_id(triaged.where(decoding.is_accepted()))
+        store.insert_missing(events.withColumn("created_at", F.lit(created_at)))
     return created_at
 
 
 def quarantine_unusable(messages: DataFrame, quarantine: Table) -> None:
     """Keep each message that is no usable event, with its position, bytes and the reason."""
-    quarantine.insert_missing(decoding.rejected(decoding.triage(messages, decoding.unusable_reason())))
+    quarantine.insert_missing(decoding.triage(messages, decoding.unusable_reason()).where(~decoding.is_accepted()))
 
 
 def archive(events: DataFrame, target: Table) -> None:

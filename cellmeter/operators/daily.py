@@ -50,21 +50,38 @@ def regional_stats(metrics: DataFrame) -> DataFrame:
 
 def overall_stats(metrics: DataFrame) -> DataFrame:
     """Daily statistics per event type, with the region ``ALL``."""
-    return _overall(_regional_sums(metrics))
+    return regional_stats(metrics.withColumn("region", F.lit(ALL_REGIONS)))
 
 
-def most_active(regional: DataFrame) -> DataFrame:
-    """A copy of each day's regional row with the most events, with the event type ``most_active``."""
+def most_active_pairs(metrics: DataFrame) -> DataFrame:
+    """The statistics of each day's event type and region with the most events; both keep their names."""
     rank = F.row_number().over(Window.partitionBy("date").orderBy(*busiest_first("region", "event_type")))
-    leaders = regional.withColumn("rank", rank).where(F.col("rank") == 1)
-    return leaders.withColumn("event_type", F.lit(MOST_ACTIVE)).drop("rank")
+    return regional_stats(metrics).withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
 def daily_stats(metrics: DataFrame) -> DataFrame:
-    """The regional, overall and most-active rows of every day, all from one pass over the metrics."""
-    sums = _regional_sums(metrics)
-    regional = sums.select(*DAILY_KEY, *_statistics())
-    return regional.unionByName(_overall(sums)).unionByName(most_active(regional))
+    """The rows of the daily table for every day, from one pass over the metrics.
+
+    A day has a row per event type and region, a row per event type with the region ``ALL``, and a copy of
+    the regional row with the most events under the event type ``most_active``. Everything after the first
+    aggregation works on one row per type and region, and shares one shuffle by date.
+    """
+    sums, overall, copy = _regional_sums(metrics), F.col("overall"), F.col("copy")
+    both_levels = (
+        sums.repartition("date")
+        .withColumn("overall", F.explode(F.lit([False, True])))
+        .withColumn("region", F.when(overall, ALL_REGIONS).otherwise(F.col("region")))
+        .groupBy(*DAILY_KEY, "overall")
+        .agg(*_added_up(sums))
+        .select(*DAILY_KEY, "overall", *_statistics())
+    )
+    regional_first = Window.partitionBy("date").orderBy("overall", *busiest_first("region", "event_type"))
+    return (
+        both_levels.withColumn("leads", F.row_number().over(regional_first) == 1)
+        .withColumn("copy", F.explode(F.when(F.col("leads"), F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("event_type", F.when(copy, MOST_ACTIVE).otherwise(F.col("event_type")))
+        .select(*DAILY_STAT.names)
+    )
 
 
 def stamped(stats: DataFrame, created_at: Column) -> DataFrame:
@@ -132,11 +149,6 @@ def _added_up(sums: DataFrame) -> list[Column]:
     return [F.sum(name).alias(name) for name in sums.columns if name not in DAILY_KEY]
 
 
-def _overall(sums: DataFrame) -> DataFrame:
-    per_type = sums.groupBy("date", "event_type").agg(*_added_up(sums))
-    return per_type.select("date", "event_type", F.lit(ALL_REGIONS).alias("region"), *_statistics())
-
-
 def _statistics() -> list[Column]:
     return [
         F.col("events").alias("total_events"),

@@ -35,9 +35,17 @@ def validation_summary(stats: DataFrame) -> DataFrame:
     return days.withColumn("status", F.when(F.col("total_records") > 0, "ok").otherwise("warning"))
 
 
-def repeated_keys(stats: DataFrame) -> DataFrame:
-    """The keys that occur more than once. As under a SQL unique constraint, one with a null never does."""
-    return stats.where(filled(*DAILY_KEY)).groupBy(*DAILY_KEY).count().where(F.col("count") > 1)
+def key_check(stats: DataFrame) -> DataFrame:
+    """One row with the number of ``rows`` and a ``repeated`` key, or null if no key repeats.
+
+    As under a SQL unique constraint, a key with a null in it never repeats.
+    """
+    repeats = filled(*DAILY_KEY) & (F.col("count") > 1)
+    return (
+        stats.groupBy(*DAILY_KEY)
+        .count()
+        .agg(sum_or_zero("count").alias("rows"), F.min(F.when(repeats, F.struct(*DAILY_KEY))).alias("repeated"))
+    )
 
 
 def key_conflicts(stored: DataFrame, new: DataFrame) -> DataFrame:

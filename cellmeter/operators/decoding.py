@@ -89,17 +89,12 @@ def unstorable_reason() -> Column:
 def triage(messages: DataFrame, reason: Column) -> DataFrame:
     """Decode the messages and add the ``reason`` for rejecting each; only rejected ones keep their bytes."""
     judged = decode(messages).withColumn("reason", reason)
-    return judged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).drop("is_object")
+    return judged.withColumn("value", F.when(~is_accepted(), F.col("value"))).drop("is_object")
 
 
-def accepted(triaged: DataFrame) -> DataFrame:
-    """The messages in which ``triage`` found no fault."""
-    return triaged.where(F.col("reason").isNull())
-
-
-def rejected(triaged: DataFrame) -> DataFrame:
-    """The messages in which ``triage`` found a fault."""
-    return triaged.where(F.col("reason").isNotNull())
+def is_accepted() -> Column:
+    """Whether ``triage`` found no fault in a message."""
+    return F.col("reason").isNull()
 
 
 def encode(events: DataFrame) -> DataFrame:

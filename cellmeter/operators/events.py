@@ -9,6 +9,7 @@ from cellmeter.functions import clock
 from cellmeter.functions.keys import earliest_first, filled, lane, same_key
 from cellmeter.functions.masking import mask_status, masked
 from cellmeter.schemas import EVENT_FIELDS
+from cellmeter.workspace import materialize
 
 USAGE_FIELDS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 
@@ -51,25 +52,33 @@ def repeated_usage(events: DataFrame) -> DataFrame:
     The original of a set comes from an aggregation. It is then sent to each lane in which the set has a
     member, so that one record stored a billion times is still joined by many tasks.
     """
-    dated = events.where(filled("msisdn", "timestamp")).withColumn("lane", lane(COPY_LANES, "event_id"))
+    suspects = _sharing_a_fingerprint(events.where(filled("msisdn", "timestamp")))
+    in_lanes = suspects.withColumn("lane", lane(COPY_LANES, "event_id"))
     originals = (
-        dated.groupBy(*USAGE_FIELDS)
+        in_lanes.groupBy(*USAGE_FIELDS)
         .agg(
             F.min(earliest_first("created_at", "event_id"))["event_id"].alias("original_event_id"),
-            F.count("*").alias("members"),
             F.collect_set("lane").alias("lanes"),
         )
-        .where(F.col("members") > 1)
         .select(*USAGE_FIELDS, "original_event_id", F.explode("lanes").alias("lane"))
     )
+    reported = [f"copy.{name}" for name in ("msisdn", "event_type", "timestamp", "amount")]
     return (
-        dated.alias("copy")
+        in_lanes.alias("copy")
         .join(originals.alias("original"), same_key("copy", "original", (*USAGE_FIELDS, "lane")))
         .where(F.col("event_id") != F.col("original_event_id"))
-        .select("event_id", "original_event_id", "copy.msisdn", "copy.event_type", "copy.timestamp", "copy.amount")
+        .select("event_id", "original_event_id", *reported)
     )
 
 
+def _sharing_a_fingerprint(events: DataFrame) -> DataFrame:
+    """The events whose usage hashes like that of another. Ruling out the rest shuffles eight bytes of each."""
+    marked = events.withColumn("fingerprint", F.xxhash64(*USAGE_FIELDS))
+    shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    suspects = marked.join(materialize(shared, "shared-fingerprints"), "fingerprint", "left_semi")
+    return materialize(suspects.drop("fingerprint"), "suspected-repeats")
+
+
 def manifest(events: DataFrame) -> DataFrame:
     """Counts and time ranges per day and type, by which two copies of the events can be compared."""
     return events.groupBy(clock.utc_date("timestamp").alias("date"), "event_type").agg(

@@ -6,7 +6,7 @@ exact for small sets, and neither repeats nor the order of rows change an estima
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
@@ -64,19 +64,13 @@ def audience_sketches(events: DataFrame) -> DataFrame:
 
 def rolling_audience(sketches: DataFrame, spans: Sequence[int] = ROLLING_DAYS) -> DataFrame:
     """From ``audience_sketches``: the distinct subscribers in the spans of days that end with each day."""
-    age = F.col("age")
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(F.when(age < days, F.col("sketch")), SKETCH_BITS)).alias(
-            f"subscribers_{days}d"
-        )
+    by_day = Window.partitionBy("region").orderBy(F.unix_date("date"))
+    union = F.theta_union_agg("sketch", SKETCH_BITS)
+    estimates = {
+        f"subscribers_{days}d": F.theta_sketch_estimate(union.over(by_day.rangeBetween(1 - days, 0)))
         for days in spans
-    ]
-    return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
-        .groupBy(F.date_add("date", age).alias("date"), "region")
-        .agg(F.sum(F.when(age == 0, F.col("events"))).alias("events"), *estimates)
-        .where(filled("events"))
-    )
+    }
+    return sketches.withColumns(estimates).drop("sketch")
 
 
 def usage_quantiles(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from cellmeter.operators.decoding import with_json_object
 from cellmeter.schemas import EVENT_FIELDS
 from cellmeter.workspace import materialize
 
-OFFSETS_PER_BLOCK = 1_000_000
+OFFSETS_PER_BLOCK = 16_384
 
 # The fields in which a message must agree with the stored event of the same id.
 COMPARED_FIELDS = ("msisdn", "event_type", "duration_seconds", "region", "timestamp")

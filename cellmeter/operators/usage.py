@@ -66,25 +66,38 @@ def daily_usage(events: DataFrame) -> DataFrame:
 
 
 def profiles(events: DataFrame) -> DataFrame:
-    """One row per subscriber: when, how much, at how many towers and mostly where they were active."""
+    """One row per subscriber: when, how much, at how many towers and mostly where they were active.
+
+    One scan totals each subscriber by day, by tower and by region. Counting these groups gives the distinct
+    days and towers, and the largest of the regional ones is the home region.
+    """
     direction = F.when(is_type(CALL), F.col("event_subtype"))
-    return (
+    totals = {
+        "events": F.count("*"),
+        "incoming_calls": F.count_if(direction == INCOMING),
+        "outgoing_calls": F.count_if(direction == OUTGOING),
+        "activations": count_of_type(ACTIVATION),
+        "data_mb": sum_of_type(DATA_SESSION, "data_mb"),
+        "recharge_amount": sum_of_type(RECHARGE, "amount"),
+    }
+    facets = ("date", "cell_tower_id", "region")
+    per_facet = (
         attributable(events)
-        .groupBy("msisdn")
+        .groupingSets([["msisdn", facet] for facet in facets], "msisdn", *facets)
         .agg(
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
-            F.count_distinct("date").alias("active_days"),
-            F.count("*").alias("events"),
-            F.count_if(direction == INCOMING).alias("incoming_calls"),
-            F.count_if(direction == OUTGOING).alias("outgoing_calls"),
-            count_of_type(ACTIVATION).alias("activations"),
-            sum_of_type(DATA_SESSION, "data_mb").alias("data_mb"),
-            sum_of_type(RECHARGE, "amount").alias("recharge_amount"),
-            F.count_distinct("cell_tower_id").alias("towers"),
-            F.mode("region", deterministic=True).alias("home_region"),
+            *(total.alias(name) for name, total in totals.items()),
         )
     )
+    return per_facet.groupBy("msisdn").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("date").alias("active_days"),
+        *(F.sum(F.when(filled("date"), F.col(name))).alias(name) for name in totals),
+        F.count("cell_tower_id").alias("towers"),
+        F.min_by("region", F.when(filled("region"), F.struct(-F.col("events"), "region"))).alias("home_region"),
+    )
 
 
 def current_state(events: DataFrame) -> DataFrame:

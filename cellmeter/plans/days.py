@@ -25,8 +25,8 @@ def daily_overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_active_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of each day's busiest pair of event type and region."""
-    return daily.most_active(daily.regional_stats(read(spark, data_dir, METRICS)))
+    """Each day's busiest pair of event type and region, with the type that the daily table hides."""
+    return daily.most_active_pairs(read(spark, data_dir, METRICS))
 
 
 def daily_stats_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def daily_stats_catch_up(spark: SparkSession, data_dir: str, *, out_dir: str | N
     actions = daily_table.catch_up(table(spark, data_dir, METRICS), stats)
     overall_events = F.sum(F.when(F.col("region") == ALL_REGIONS, F.col("total_events")))
     stored = stats.read().groupBy("date").agg(F.count("*").alias("stored_rows"), overall_events.alias("total_events"))
-    return actions.join(stored, "date")
+    return literal_rows(spark, actions.items(), "date date, action string").join(stored, "date")
 
 
 def daily_report(spark: SparkSession, data_dir: str, *, date: clock.Day = "2025-03-29") -> DataFrame:

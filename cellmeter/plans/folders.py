@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.sources import Layout, ParquetTable, Table, open_table
 from cellmeter.sources.folders import Folder
+from cellmeter.sources.layouts import MESSAGES
+from cellmeter.sources.topic import read_topic
 from cellmeter.streaming.runner import StreamOptions
 from cellmeter.workspace import new_folder
 
@@ -24,6 +26,11 @@ def stream(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return ParquetTable(spark, _path(data_dir, layout), layout).stream()
 
 
+def topic_messages(spark: SparkSession, data_dir: str, *, streaming: bool = False) -> DataFrame:
+    """The archived topic, read for decoding."""
+    return read_topic(spark, _path(data_dir, MESSAGES), streaming=streaming)
+
+
 def _path(folder: str, layout: Layout) -> str:
     return f"{folder.rstrip('/')}/{layout.name}.parquet"
 

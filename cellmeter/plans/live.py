@@ -1,6 +1,5 @@
 """Queries that run a streaming job until it has caught up with a table, and return what it wrote."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,11 @@ from cellmeter.models import fraud
 from cellmeter.operators import topic_health
 from cellmeter.operators.alerts import HOP_SECONDS, BurstRule
 from cellmeter.operators.usage import SESSION_GAP_SECONDS
-from cellmeter.plans.folders import Output, read, stream
+from cellmeter.plans.folders import Output, read, stream, topic_messages
 from cellmeter.schemas import DAILY_STAT, WINDOW_TOTALS, WIRE_EVENT
 from cellmeter.sources import layouts
 from cellmeter.sources.layouts import DAILY_STATS, EVENTS, MESSAGES, METRICS
+from cellmeter.sources.topic import replay
 from cellmeter.streaming import alerts, ingest, metrics, subscribers
 
 
@@ -23,7 +23,7 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str, *, out_dir: str |
     """The live job: the totals of every closed minute, type and region of the topic."""
     output = Output(spark, out_dir, "minute-metrics")
     target = output.table(METRICS)
-    messages = stream(spark, data_dir, MESSAGES)
+    messages = topic_messages(spark, data_dir, streaming=True)
     metrics.start_minute_metrics(messages, target, output.until_caught_up()).awaitTermination()
     return target.read().select(*WINDOW_TOTALS.names)
 
@@ -32,7 +32,7 @@ def stream_deduped_minute_metrics(spark: SparkSession, data_dir: str, *, out_dir
     """The live job, counting an event that is delivered several times once."""
     output = Output(spark, out_dir, "minute-metrics")
     target = output.table(METRICS)
-    messages = stream(spark, data_dir, MESSAGES)
+    messages = topic_messages(spark, data_dir, streaming=True)
     metrics.start_minute_metrics(messages, target, output.until_caught_up(), distinct=True).awaitTermination()
     return target.read().select(*WINDOW_TOTALS.names)
 
@@ -40,17 +40,11 @@ def stream_deduped_minute_metrics(spark: SparkSession, data_dir: str, *, out_dir
 def stream_minute_metrics_restart(
     spark: SparkSession, data_dir: str, *, stops: Sequence[clock.Moment] = ("2025-04-01",), out_dir: str | None = None
 ) -> DataFrame:
-    """What the live job writes if it is stopped and started again at the given times of receipt.
-
-    The messages between two stops are delivered to an inbox, and the job runs on from its checkpoint.
-    """
+    """What the live job writes if it is stopped and started again at the given times of receipt."""
     output = Output(spark, out_dir, "restarted-metrics")
-    inbox, target = output.table(MESSAGES), output.table(METRICS)
-    messages, received = read(spark, data_dir, MESSAGES), F.col("broker_time")
-    for since, until in itertools.pairwise([None, *sorted(map(clock.as_instant, stops)), None]):
-        delivery = messages.where(received >= since) if since else messages
-        inbox.insert_missing(delivery.where(received < until) if until else delivery)
-        metrics.start_minute_metrics(inbox.stream(), target, output.until_caught_up()).awaitTermination()
+    target = output.table(METRICS)
+    for messages in replay(read(spark, data_dir, MESSAGES), stops, f"{output.folder}/inbox"):
+        metrics.start_minute_metrics(messages, target, output.until_caught_up()).awaitTermination()
     return target.read().select(*WINDOW_TOTALS.names)
 
 
@@ -58,7 +52,7 @@ def topic_to_daily_stats(spark: SparkSession, data_dir: str, *, out_dir: str | N
     """The whole flow: the live job fills a minute table, and the daily job builds every day from that."""
     output = Output(spark, out_dir, "topic-to-days")
     minutes, days = output.table(METRICS), output.table(DAILY_STATS)
-    messages = stream(spark, data_dir, MESSAGES)
+    messages = topic_messages(spark, data_dir, streaming=True)
     metrics.start_minute_metrics(messages, minutes, output.until_caught_up()).awaitTermination()
     daily_table.catch_up(minutes, days)
     return days.read().select(*DAILY_STAT.names)
@@ -77,7 +71,7 @@ def stream_approx_active_subscribers(spark: SparkSession, data_dir: str, *, out_
     """The estimated subscribers of every closed hour and region of the topic."""
     output = Output(spark, out_dir, "hourly-audience")
     target = output.table(layouts.HOURLY_AUDIENCE)
-    messages = stream(spark, data_dir, MESSAGES)
+    messages = topic_messages(spark, data_dir, streaming=True)
     metrics.start_hourly_audience(messages, target, output.until_caught_up()).awaitTermination()
     return target.read()
 
@@ -86,7 +80,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """An event table fed from the topic with each id once."""
     output = Output(spark, out_dir, "event-feed")
     target = output.table(EVENTS)
-    messages = stream(spark, data_dir, MESSAGES)
+    messages = topic_messages(spark, data_dir, streaming=True)
     ingest.start_event_feed(messages, target, output.until_caught_up()).awaitTermination()
     return target.read().to(WIRE_EVENT)
 
@@ -95,7 +89,7 @@ def stream_route_messages(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Split the topic into typed events and a quarantine, and account for the messages of each partition."""
     output = Output(spark, out_dir, "routed-messages")
     events, quarantine = output.table(layouts.ROUTED_EVENTS), output.table(layouts.QUARANTINE)
-    messages = stream(spark, data_dir, MESSAGES)
+    messages = topic_messages(spark, data_dir, streaming=True)
     ingest.start_routing(messages, events, quarantine, output.until_caught_up()).awaitTermination()
     return topic_health.routing_outcomes(events.read(), quarantine.read())
 

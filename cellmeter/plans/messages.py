@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.jobs import event_store
 from cellmeter.operators import decoding, events, topic_health
-from cellmeter.plans.folders import Output, read
+from cellmeter.plans.folders import Output, read, topic_messages
 from cellmeter.schemas import EVENT_FIELDS
 from cellmeter.sources.layouts import EVENTS, MESSAGES, QUARANTINE
 from cellmeter.streaming.runner import TRIGGER_SECONDS, WAIT_SECONDS
@@ -13,20 +13,20 @@ from cellmeter.streaming.runner import TRIGGER_SECONDS, WAIT_SECONDS
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed event beside its position; what cannot be read is null."""
-    return decoding.decode(read(spark, data_dir, MESSAGES)).select(*MESSAGES.key, *EVENT_FIELDS)
+    return decoding.decode(topic_messages(spark, data_dir)).select(*MESSAGES.key, *EVENT_FIELDS)
 
 
 def malformed_messages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Put the messages that are no usable events in a quarantine, and list them with the reason."""
     quarantine = Output(spark, out_dir, "quarantine").table(QUARANTINE)
-    event_store.quarantine_unusable(read(spark, data_dir, MESSAGES), quarantine)
+    event_store.quarantine_unusable(topic_messages(spark, data_dir), quarantine)
     n_bytes = F.octet_length("value").cast("long").alias("n_bytes")
     return quarantine.read().select(*QUARANTINE.key, "broker_time", "reason", n_bytes)
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event for each id on the topic, the earliest, with the number of messages that carried the id."""
-    return events.first_per_id(decoding.decode(read(spark, data_dir, MESSAGES)))
+    return events.first_per_id(decoding.decode(topic_messages(spark, data_dir)))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +38,16 @@ def late_data_accounting(
     spark: SparkSession, data_dir: str, *, wait_seconds: int = WAIT_SECONDS, batch_seconds: int = TRIGGER_SECONDS
 ) -> DataFrame:
     """The events, megabytes and money that the live job misses because they arrive too late."""
-    timed = decoding.timed_events(read(spark, data_dir, MESSAGES))
+    timed = decoding.timed_events(topic_messages(spark, data_dir))
     return topic_health.late_losses(timed, wait_seconds, batch_seconds)
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the messages really have, and with which kinds of value."""
-    return topic_health.schema_drift(read(spark, data_dir, MESSAGES))
+    return topic_health.schema_drift(topic_messages(spark, data_dir))
 
 
 def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the event ids on which the topic and the event store agree, disagree, or lack each other."""
-    decoded = decoding.decode(read(spark, data_dir, MESSAGES))
+    decoded = decoding.decode(topic_messages(spark, data_dir))
     return topic_health.reconcile_with_store(decoded, read(spark, data_dir, EVENTS))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cellmeter.functions import clock
 from cellmeter.jobs import minute_table
 from cellmeter.operators import metric_health, reports, windows
-from cellmeter.plans.folders import Output, read, table
+from cellmeter.plans.folders import Output, read, table, topic_messages
 from cellmeter.schemas import WINDOW_TOTALS
-from cellmeter.sources.layouts import COMPACTED_METRICS, EVENTS, MESSAGES, METRICS, REGIONS
+from cellmeter.sources.layouts import COMPACTED_METRICS, EVENTS, METRICS, REGIONS
 
 
 def minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def metrics_for_day(spark: SparkSession, data_dir: str, *, date: clock.Day = "20
 def minute_metrics_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Repair a copy of the minute table from the topic, and return it; untouched rows show their id."""
     metrics = Output(spark, out_dir, "repaired-metrics").copy_of(data_dir, METRICS)
-    repaired_at = minute_table.repair(read(spark, data_dir, MESSAGES), metrics)
+    repaired_at = minute_table.repair(topic_messages(spark, data_dir), metrics)
     kept_id = F.when(F.col("processed_at") != repaired_at, F.col("id")).alias("kept_id")
     return metrics.read().select(*WINDOW_TOTALS.names, kept_id)
 

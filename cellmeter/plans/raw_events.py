@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from cellmeter.functions import clock
 from cellmeter.jobs import anomaly_store, event_store
 from cellmeter.operators import conformance, decoding, events, mix
-from cellmeter.plans.folders import Output, read
+from cellmeter.plans.folders import Output, read, topic_messages
 from cellmeter.schemas import CALL, DATA_SESSION, EVENT, EVENT_FIELDS, FINDING
 from cellmeter.sources import topic
-from cellmeter.sources.layouts import ANOMALIES, EVENTS, MESSAGES, QUARANTINE, REGIONS
+from cellmeter.sources.layouts import ANOMALIES, EVENTS, QUARANTINE, REGIONS
 
 
 def event_store_merge(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load the topic into a copy of the event store, and return the store with this run's rows marked."""
     output = Output(spark, out_dir, "event-store")
     store = output.copy_of(data_dir, EVENTS)
-    loaded_at = event_store.load_events(read(spark, data_dir, MESSAGES), store, output.table(QUARANTINE))
+    loaded_at = event_store.load_events(topic_messages(spark, data_dir), store, output.table(QUARANTINE))
     return store.read().select(*EVENT_FIELDS, F.col("created_at").eqNullSafe(loaded_at).alias("inserted"))
 
 

@@ -16,7 +16,7 @@ from cellmeter.functions.keys import lane
 
 @dataclass(frozen=True)
 class ByDate:
-    """One part for each value of a date column."""
+    """One part for each value of a date column, for summaries that have few rows per day."""
 
     column: str
     label: ClassVar[str] = "day"
@@ -79,7 +79,7 @@ class Layout:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in its order and types."""
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.select(*self.schema.names).to(self.schema)
 
     def parts_of(self, rows: DataFrame) -> list:
         """The parts that the rows fall into: at most one per calendar day or bucket."""

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.sources.folders import Folder
-from cellmeter.sources.layouts import Layout
+from cellmeter.sources.layouts import ByDate, Layout
 from cellmeter.sources.table import Table
 
-ROWS_PER_FILE = 4_000_000
+MIN_ROWS_PER_TASK = 50_000
 
 
 def replacing(rows: DataFrame, *folder_columns: str) -> DataFrameWriter:
@@ -28,9 +28,11 @@ class ParquetTable(Table):
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         super().__init__(spark, layout)
         self.path = path.rstrip("/")
+        self._folder = Folder(spark, self.path)
+        self._labels = [layout.division.label] if layout.division else []
 
     def create(self) -> None:
-        Folder(self.spark, self.path).create()
+        self._folder.create()
 
     def read(self, parts: Collection | None = None) -> DataFrame:
         reader = self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", True)
@@ -44,35 +46,38 @@ class ParquetTable(Table):
         return reader.options(**options).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        labelled, labels = self._labelled(rows)
-        labelled.hint("rebalance", *labels).write.mode("append").partitionBy(*labels).parquet(self.path)
+        self._gathered(rows).write.mode("append").partitionBy(*self._labels).parquet(self.path)
 
     def append_batch(self, rows: DataFrame, batch: str, size: int) -> None:
-        labelled, labels = self._labelled(rows)
-        # Stateful streams run without adaptive execution, so the number of files is set from the size.
-        packed = labelled.coalesce(max(1, math.ceil(size / ROWS_PER_FILE)))
-        replacing(packed.withColumn("batch", F.lit(batch)), *labels, "batch").parquet(self.path)
+        # Stateful streams run without adaptive execution, so a small batch is packed into few files here.
+        packed = self._labelled(rows).coalesce(math.ceil(size / MIN_ROWS_PER_TASK) or 1)
+        replacing(packed.withColumn("batch", F.lit(batch)), *self._labels, "batch").parquet(self.path)
 
     def replace_parts(self, rows: DataFrame) -> None:
-        labelled, labels = self._labelled(rows)
-        if not labels:
+        if not self._labels:
             raise ValueError(f"{self.layout.name} is not divided into parts that could be replaced")
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        replacing(labelled.hint("rebalance", *labels), *labels).parquet(self.path)
+        replacing(self._gathered(rows), *self._labels).parquet(self.path)
 
     def _paths_of(self, parts: Collection) -> list[str]:
         """The folders of these parts, so that the rest of a long history is not even listed."""
-        folder, label = Folder(self.spark, self.path), self.layout.division.label
-        if None in parts or not folder.has(f"{label}=*"):
+        label = self.layout.division.label
+        if None in parts or not self._folder.has(f"{label}=*"):
             return [self.path]
-        return [f"{self.path}/{label}={part}" for part in set(parts) if folder.has(f"{label}={part}")]
+        return [f"{self.path}/{label}={part}" for part in set(parts) if self._folder.has(f"{label}={part}")]
 
-    def _labelled(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    def _labelled(self, rows: DataFrame) -> DataFrame:
         """The rows as they are written, with the column that names their folder if there is one."""
         rows, division = self.layout.conform(rows), self.layout.division
         if division is None:
-            return rows, []
-        folder = Folder(self.spark, self.path)
-        if folder.has("[^_.]*") and not folder.has(f"{division.label}=*"):
+            return rows
+        if not self._folder.has(f"{division.label}=*") and self._folder.has("[^_.]*"):
             raise ValueError(f"{self.path} is not divided by {division.label}; copy it to a new table first")
-        return rows.withColumn(division.label, division.part()), [division.label]
+        return rows.withColumn(division.label, division.part())
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The labelled rows, shuffled so that each part is written in few files."""
+        labelled = self._labelled(rows)
+        if isinstance(self.layout.division, ByDate):
+            return labelled.repartition(self.spark.sparkContext.defaultParallelism, *self._labels)
+        # Rebalancing gathers a small part in one task and splits a large one over many.
+        return labelled.hint("rebalance", *self._labels)

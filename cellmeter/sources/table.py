@@ -37,10 +37,10 @@ class Table(ABC):
     def replace_parts(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days or buckets they fall into, and touch no others."""
 
-    def insert_missing(self, rows: DataFrame, parts: Collection | None = None) -> None:
-        """Add the rows whose key is not stored yet. ``parts`` names the only places where it could be."""
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet. Only the key columns of the table are read."""
         self.create()
-        self.append(rows.join(self.read(parts), list(self.layout.key), "left_anti"))
+        self.append(rows.join(self.read(), list(self.layout.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each row take the place of all stored rows with its key, in which null matches null.

@@ -1,11 +1,13 @@
 """The event topic: a Kafka topic, named ``kafka://host:9092/topic``, or a Parquet archive of one."""
 
-from collections.abc import Mapping
+import itertools
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
+from cellmeter.sources.folders import Folder
 from cellmeter.sources.layouts import MESSAGES
 from cellmeter.sources.parquet import ParquetTable, replacing
 
@@ -35,8 +37,28 @@ def read_topic(
     if start == LATEST:
         raise ValueError("an archive has no latest position; give the instant to start from")
     archive = ParquetTable(spark, source, MESSAGES)
-    messages = archive.stream(**(options or {})) if streaming else archive.read()
-    return messages if start == EARLIEST else messages.where(F.col("broker_time") >= clock.as_instant(start))
+    present = archive.read()
+    messages = archive.stream(**(options or {})) if streaming else present
+    if start != EARLIEST:
+        messages = messages.where(F.col("broker_time") >= clock.as_instant(start))
+    # Decoding costs several times what a shuffle does, so an archive too small to occupy all cores is spread.
+    cores = spark.sparkContext.defaultParallelism
+    return messages.repartition(cores, *MESSAGES.key) if present.rdd.getNumPartitions() < cores else messages
+
+
+def replay(archived: DataFrame, stops: Iterable[clock.Moment], inbox: str) -> Iterator[DataFrame]:
+    """Deliver archived messages to the folder ``inbox`` in their order of receipt, pausing at each stop.
+
+    After each delivery this yields the inbox as a stream, for a job that goes on from its checkpoint.
+    """
+    spark, received = archived.sparkSession, F.col("broker_time")
+    bounds = [None, *sorted(map(clock.as_instant, stops)), None]
+    for number, (since, until) in enumerate(itertools.pairwise(bounds)):
+        folder = f"{inbox}/delivery-{number}"
+        if not Folder(spark, folder).has("_SUCCESS"):
+            delivery = archived.where(received >= since) if since else archived
+            (delivery.where(received < until) if until else delivery).write.parquet(folder)
+        yield read_topic(spark, inbox, streaming=True)
 
 
 def kafka_options(source: str, start: str, overrides: Mapping[str, str] | None = None) -> dict[str, str]:

@@ -38,7 +38,8 @@ def start_spike_alerts(
     )
 
     def raise_alerts(batch: Batch) -> None:
-        batch.append_to(target, _detected(alerts.spikes(carry.extend(batch), rule).where("is_new")))
+        spikes = alerts.spikes(carry.extend(batch), rule)
+        batch.append_derived(_detected(spikes.where("is_new")), target)
 
     target.create()
     waiting = options.waiting(events.where(filled("timestamp", "data_mb")))
@@ -65,7 +66,7 @@ def start_hop_alerts(
 
     def raise_alerts(batch: Batch) -> None:
         hops = alerts.region_hops(carry.extend(batch), within_seconds)
-        batch.append_to(target, _detected(hops.where("is_new")))
+        batch.append_derived(_detected(hops.where("is_new")), target)
 
     target.create()
     sightings = events.where(filled("msisdn", "timestamp")).join(regions, "region", "left_semi")
@@ -97,7 +98,8 @@ def start_fraud_scoring(
 
     def score(batch: Batch) -> None:
         scored = fraud.score(carry.extend(batch), model, hindsight=False)
-        batch.append_to(target, scored.where(F.col("is_new") & (F.col("timestamp") >= clock.as_instant(since))))
+        due = F.col("is_new") & (F.col("timestamp") >= clock.as_instant(since))
+        batch.append_derived(scored.where(due), target)
 
     target.create()
     return start(fraud.scorable(events, since), score, options)

@@ -27,8 +27,9 @@ class Carry:
         """The carried rows and those of the batch, told apart by ``is_new``. Also stores the next carry."""
         rows, free_slot = batch.rows.withColumn("is_new", F.lit(True)), 0
         if Folder(self._spark, self._path).has("slot=*"):
-            slots = self._spark.read.parquet(self._path).where(F.col("batch_number") < batch.number)
-            (latest,) = slots.agg(F.max_by("slot", "batch_number")).first()
+            slots = self._spark.read.schema("batch_number long, slot int").parquet(self._path)
+            earlier = slots.where(F.col("batch_number") < batch.number)
+            (latest,) = earlier.agg(F.max_by("slot", "batch_number")).first()
             if latest is not None:
                 carried = self._spark.read.schema(batch.rows.schema).parquet(f"{self._path}/slot={latest}")
                 rows, free_slot = carried.withColumn("is_new", F.lit(False)).unionByName(rows), 1 - latest

@@ -23,8 +23,8 @@ def start_routing(messages: DataFrame, events: Table, quarantine: Table, options
     """Put each message in one of two tables: typed in ``events``, or with a reason in ``quarantine``."""
 
     def route(batch: Batch) -> None:
-        batch.append_to(events, decoding.accepted(batch.rows))
-        batch.append_to(quarantine, decoding.rejected(batch.rows))
+        batch.where(decoding.is_accepted()).append_to(events)
+        batch.where(~decoding.is_accepted()).append_to(quarantine)
 
     events.create()
     quarantine.create()

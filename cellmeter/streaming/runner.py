@@ -5,9 +5,9 @@ import signal
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,7 +55,7 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class Batch:
-    """A non-empty batch. Its ``name`` is the same when it is replayed and unique among all streams."""
+    """The rows of one trigger. Its ``name`` is the same when it is replayed and unique among all streams."""
 
     rows: DataFrame
     size: int
@@ -63,22 +63,30 @@ class Batch:
     name: str
     preview: bool
 
-    def append_to(self, target: Table, derived: DataFrame | None = None) -> None:
-        """Add the batch, or rows derived from it, to a table. Each table takes one such write per batch."""
-        with cached(self.rows if derived is None else derived) as rows:
-            size = self.size if derived is None else rows.count()
-            if size:
-                target.append_batch(rows, self.name, size)
-            self._report(target, rows, size)
+    def where(self, condition: Column) -> "Batch":
+        """The part of the batch that meets a condition."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=rows, size=rows.count())
+
+    def append_to(self, target: Table) -> None:
+        """Add the rows to a table, which takes one write under each batch name."""
+        if self.size:
+            target.append_batch(self.rows, self.name, self.size)
+        self._report(target)
+
+    def append_derived(self, derived: DataFrame, target: Table) -> None:
+        """Add rows that were computed from the batch to a table, in its place."""
+        with cached(derived):
+            replace(self, rows=derived, size=derived.count()).append_to(target)
 
     def upsert_into(self, target: Table) -> None:
-        """Let the rows of the batch replace those with the same key."""
+        """Let the rows replace those with the same key."""
         target.upsert(self.rows)
-        self._report(target, self.rows, self.size)
+        self._report(target)
 
-    def _report(self, target: Table, rows: DataFrame, size: int) -> None:
-        log.info("batch %d: wrote %d rows to %s", self.number, size, target.layout.name)
-        for row in rows.take(PREVIEW_ROWS) if self.preview else ():
+    def _report(self, target: Table) -> None:
+        log.info("batch %d: wrote %d rows to %s", self.number, self.size, target.layout.name)
+        for row in self.rows.take(PREVIEW_ROWS) if self.preview else ():
             log.info("batch %d: %s", self.number, row)
 
 
