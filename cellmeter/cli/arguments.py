@@ -21,10 +21,15 @@ class Command:
     run: Action
     arguments: tuple[Argument, ...]
 
+    @property
+    def name(self) -> str:
+        """What the command is called on the command line."""
+        return self.run.__name__.replace("_", "-")
+
     def add_to(self, commands) -> None:
         """Register the command with argparse's subparsers."""
         purpose = inspect.getdoc(self.run)
-        parser = commands.add_parser(self.run.__name__.replace("_", "-"), help=purpose, description=purpose)
+        parser = commands.add_parser(self.name, help=purpose, description=purpose)
         parser.set_defaults(run=self.run)
         for add_argument in self.arguments:
             add_argument(parser)

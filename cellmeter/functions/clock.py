@@ -40,6 +40,12 @@ def as_instant(moment: Moment) -> dt.datetime:
     return moment.astimezone(dt.UTC) if moment.tzinfo else moment.replace(tzinfo=dt.UTC)
 
 
+def days_between(start: Moment, end: Moment) -> list[dt.date]:
+    """The UTC days that overlap ``[start, end)``."""
+    first, last = as_instant(start).date(), (as_instant(end) - dt.timedelta(microseconds=1)).date()
+    return [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def now() -> dt.datetime:
     """The present instant."""
     return dt.datetime.now(dt.UTC)

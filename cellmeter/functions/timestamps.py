@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 DATE_AND_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
-WRITTEN_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+# The two forms in which a UTC timestamp is written.
+WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -17,10 +19,3 @@ def parse_timestamp(text: Column) -> Column:
         text.rlike(rf"{DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
     )
     return zoned.try_cast("timestamp_ltz")
-
-
-def format_timestamp(time: Column) -> Column:
-    """UTC text with microseconds, such as 2025-03-01T08:15:00.250000Z; a zero fraction is left out."""
-    # Unlike date_format, to_csv takes the zone as an option instead of from the session.
-    text = F.to_csv(F.struct(time), {"timeZone": "UTC", "timestampFormat": WRITTEN_FORMAT})
-    return F.when(time.isNotNull(), F.replace(text, F.lit(".000000Z"), F.lit("Z")))

@@ -28,7 +28,8 @@ def load_events(messages: DataFrame, store: Table, quarantine: Table) -> dt.date
 
 def quarantine_unusable(messages: DataFrame, quarantine: Table) -> None:
     """Keep each message that is no usable event, with its position, bytes and the reason."""
-    quarantine.insert_missing(decoding.triage(messages, decoding.unusable_reason()).where(~decoding.is_accepted()))
+    triaged = decoding.triage(messages, decoding.unusable_reason(), ["event_id"])
+    quarantine.insert_missing(triaged.where(~decoding.is_accepted()))
 
 
 def archive(events: DataFrame, target: Table) -> None:

@@ -17,7 +17,7 @@ def repair(messages: DataFrame, target: Table) -> dt.datetime:
     Returns the ``processed_at`` of the new rows.
     """
     processed_at = clock.now()
-    totals = windows.tumbling_totals(decoding.timed_events(messages))
+    totals = windows.tumbling_totals(decoding.timed_events(messages, windows.TOTALLED_FIELDS))
     target.upsert(windows.stamped(totals, F.lit(processed_at)))
     return processed_at
 

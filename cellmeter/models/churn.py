@@ -6,7 +6,6 @@ from earlier moments whose outcome was already known at the cutoff.
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +26,14 @@ FEATURES = ("silent_weeks", *ACTIVITY_PERIODS)
 TRAINING_MOMENTS = (HORIZON_DAYS, HORIZON_DAYS + 7)
 
 
-def train(events: DataFrame, cutoff: clock.Moment) -> LogisticRegressionModel:
+def train(events: DataFrame, cutoff: clock.Moment) -> classifier.Model:
     """Fit the model; features and labels both come from events before ``cutoff``."""
     known = events.where(F.col("timestamp") < clock.as_instant(cutoff))
     examples = _snapshots(known, cutoff, TRAINING_MOMENTS).withColumnRenamed("churned", "label")
     return classifier.fit(examples, FEATURES)
 
 
-def predict(events: DataFrame, model: LogisticRegressionModel, cutoff: clock.Moment) -> DataFrame:
+def predict(events: DataFrame, model: classifier.Model, cutoff: clock.Moment) -> DataFrame:
     """The ``churn_score`` of everyone active at ``cutoff``, and whether later events show they ``churned``."""
     score = classifier.probability(model, FEATURES)
     return _snapshots(events, cutoff, (0,)).select("msisdn", "recent_events", "churned", score.alias("churn_score"))

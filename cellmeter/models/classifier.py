@@ -2,45 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.operators.literals import literal_rows
 from cellmeter.workspace import materialize
 
-# The ridge penalty, in units of one example, so that it fades as the data grows.
-PENALTY = 1.0
+Model = GeneralizedLinearRegressionModel
 
-# The weight of the one blank example of each class that is always added.
+# The weight, in examples, of each of the prior's made-up observations.
 PRIOR_WEIGHT = 0.5
 
+# Fitting ends when no coefficient moves by more than this.
+TOLERANCE = 1e-3
 
-def fit(examples: DataFrame, features: Sequence[str]) -> LogisticRegressionModel:
+
+def fit(examples: DataFrame, features: Sequence[str]) -> Model:
     """Learn the boolean column ``label`` from the ``features``, none of which may be null.
 
-    Equal examples are merged into one with a weight. With coarse features the optimizer then iterates over
-    a small table, although every example counts. The blank examples let it fit even a history in which a
-    class, or everything, is missing.
+    Equal examples are merged into one with a weight, so with coarse features the fit reads a small table
+    although every example counts. Newton's method needs about ten passes over it.
     """
     merged = materialize(examples.groupBy(*features, "label").agg(F.count("*").alias("weight")), "examples")
-    total = merged.agg(F.sum("weight")).first()[0] or 1
-    blanks = literal_rows(
-        examples.sparkSession, [(False, PRIOR_WEIGHT), (True, PRIOR_WEIGHT)], "label boolean, weight double"
-    )
-    vector = array_to_vector(F.array(*(F.zeroifnull(F.col(name).cast("double")) for name in features)))
-    training = merged.unionByName(blanks, allowMissingColumns=True).select(
-        vector.alias("features"), F.col("label").cast("double"), "weight"
+    observed = merged.select(F.array(*(F.col(name).cast("double") for name in features)).alias("x"), "label", "weight")
+    training = observed.unionByName(_prior(merged.sparkSession, len(features))).select(
+        array_to_vector("x").alias("features"),
+        F.col("label").cast("double"),
+        # Weights above 1 would start the iteration from extreme guesses, from which it can diverge.
+        (F.col("weight") / (merged.agg(F.max("weight")).first()[0] or 1)).alias("weight"),
     )
-    regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=PENALTY / total, standardization=False
-    )
-    return regression.fit(training)
+    return GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=TOLERANCE).fit(training)
 
 
-def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
+def probability(model: Model, features: Sequence[str]) -> Column:
     """The model's probability of the label, as plain arithmetic on the feature columns."""
     weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
     margin = sum((F.col(name).cast("double") * weight for name, weight in weights), F.lit(model.intercept))
     return 1 / (1 + F.exp(-margin))
+
+
+def _prior(spark: SparkSession, dimensions: int) -> DataFrame:
+    """One light example of each class for every feature on its own, and for none.
+
+    They pull a coefficient to zero where the history says little, and keep the fit finite even if a feature
+    never varies or a class is missing.
+    """
+    classes = literal_rows(spark, [(False,), (True,)], "label boolean")
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    return classes.withColumn("axis", F.explode(F.array_append(axes, 0))).select(
+        F.transform(axes, lambda axis: (axis == F.col("axis")).cast("double")).alias("x"),
+        "label",
+        F.lit(PRIOR_WEIGHT).alias("weight"),
+    )

@@ -7,7 +7,6 @@ merge into a small table however many events there are.
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +44,7 @@ def with_labels(events: DataFrame, anomalies: DataFrame) -> DataFrame:
     return labelled.withColumn("is_fraud", F.col("is_fraud").isNotNull())
 
 
-def train(
-    events: DataFrame, anomalies: DataFrame, cutoff: clock.Moment, *, hindsight: bool
-) -> LogisticRegressionModel:
+def train(events: DataFrame, anomalies: DataFrame, cutoff: clock.Moment, *, hindsight: bool) -> classifier.Model:
     """Fit the model to the events before ``cutoff``.
 
     With ``hindsight`` it also looks at the events that follow, as a review can and a live job cannot.
@@ -57,7 +54,7 @@ def train(
     return classifier.fit(with_labels(described, anomalies).withColumnRenamed("is_fraud", "label"), features)
 
 
-def score(events: DataFrame, model: LogisticRegressionModel, *, hindsight: bool) -> DataFrame:
+def score(events: DataFrame, model: classifier.Model, *, hindsight: bool) -> DataFrame:
     """Add ``fraud_score``, from 0 to 1, to ``scorable`` events; ``hindsight`` must be as in training."""
     described, features = _described(events, hindsight)
     return described.select(*events.columns, classifier.probability(model, features).alias("fraud_score"))

@@ -18,6 +18,9 @@ THRESHOLD = 5.0
 # Everyone's history is padded with this many days of the average subscriber.
 PRIOR_DAYS = 10
 
+# The square root of a count varies this much by chance alone, so no history is taken to be steadier.
+MIN_VARIANCE = 0.25
+
 
 def unusual_days(events: DataFrame, threshold: float = THRESHOLD, prior_days: int = PRIOR_DAYS) -> DataFrame:
     """The subscriber days with a ``score`` of at least ``threshold``, and the ``measure`` that stands out.
@@ -87,7 +90,7 @@ def _departure(measure: str, prior_root: float | None, prior_value: float | None
     days = F.count("*").over(history) - 1 + prior_days
     mean = (F.sum(root).over(history) - root + prior_days * F.lit(prior_root)) / days
     variance = (F.sum(value).over(history) - value + prior_days * F.lit(prior_value)) / days - mean**2
-    score = F.when(variance > 0, (root - mean) / F.sqrt(variance))
+    score = (root - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_VARIANCE)))
     return F.struct(
         score.alias("score"), F.lit(measure).alias("measure"), value.alias("observed"), (mean**2).alias("normal")
     )

@@ -1,18 +1,13 @@
 """From JSON messages to typed events and back. No input makes decoding fail."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-from cellmeter.functions.timestamps import format_timestamp, parse_timestamp
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+
+from cellmeter.functions import clock
+from cellmeter.functions.timestamps import MICROSECONDS, WHOLE_SECONDS, parse_timestamp
 from cellmeter.schemas import EVENT_FIELDS, WIRE_EVENT
 
 # The greatest lengths, in characters, that the event store takes.
@@ -23,6 +18,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
+_WIRE_JSON = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true", "timeZone": "UTC"}
 
 
 def with_json_object(messages: DataFrame, shape: DataType) -> DataFrame:
@@ -50,24 +46,27 @@ def with_json_object(messages: DataFrame, shape: DataType) -> DataFrame:
     return parsed.select(*messages.columns, F.when(is_object, F.get("envelope.items", 0)).alias("body"))
 
 
-def decode(messages: DataFrame, schema: StructType = WIRE_EVENT) -> DataFrame:
-    """Add the event fields of each message, and ``is_object``, which says whether it is a JSON object.
+def decode(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS, schema: StructType = WIRE_EVENT) -> DataFrame:
+    """Add the event ``fields`` of each message; naming only those that are needed saves time.
 
     A field that is absent or of the wrong type is null, and the others survive. Unknown keys are ignored.
+    Always added are the ``timestamp``, the ``timestamp_text`` it was read from, and ``is_object``, which says
+    whether the message is a JSON object.
     """
-    sent, typed = StructType(), []
-    for field in schema:
-        is_time = isinstance(field.dataType, TimestampType)
-        sent.add(field.name, StringType() if is_time else field.dataType)
-        value = F.col(f"body.{field.name}")
-        typed.append((parse_timestamp(value) if is_time else value).alias(field.name))
-    event = F.struct(*typed, F.col("body").isNotNull().alias("is_object"))
-    return with_json_object(messages, sent).select(*messages.columns, F.inline(F.array(event)))
+    sent = StructType([field for field in schema if field.name in fields and field.name != "timestamp"])
+    event = F.struct(
+        *(f"body.{name}" for name in sent.names),
+        parse_timestamp(F.col("body.timestamp")).alias("timestamp"),
+        F.col("body.timestamp").alias("timestamp_text"),
+        F.col("body").isNotNull().alias("is_object"),
+    )
+    parsed = with_json_object(messages, sent.add("timestamp", StringType()))
+    return parsed.select(*messages.columns, F.inline(F.array(event)))
 
 
-def timed_events(messages: DataFrame) -> DataFrame:
+def timed_events(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS) -> DataFrame:
     """The decoded messages that have a valid timestamp."""
-    return decode(messages).where(F.col("timestamp").isNotNull())
+    return decode(messages, fields).where(F.col("timestamp").isNotNull())
 
 
 def unusable_reason() -> Column:
@@ -86,10 +85,10 @@ def unstorable_reason() -> Column:
     return F.coalesce(unusable_reason(), *too_long)
 
 
-def triage(messages: DataFrame, reason: Column) -> DataFrame:
+def triage(messages: DataFrame, reason: Column, fields: Collection[str] = EVENT_FIELDS) -> DataFrame:
     """Decode the messages and add the ``reason`` for rejecting each; only rejected ones keep their bytes."""
-    judged = decode(messages).withColumn("reason", reason)
-    return judged.withColumn("value", F.when(~is_accepted(), F.col("value"))).drop("is_object")
+    judged = decode(messages, fields).withColumn("reason", reason).drop("timestamp_text", "is_object")
+    return judged.withColumn("value", F.when(~is_accepted(), F.col("value")))
 
 
 def is_accepted() -> Column:
@@ -98,8 +97,10 @@ def is_accepted() -> Column:
 
 
 def encode(events: DataFrame) -> DataFrame:
-    """Add ``value``: the event as one line of JSON with all ten keys, nulls included."""
-    fields = [
-        format_timestamp(F.col(name)).alias(name) if name == "timestamp" else name for name in EVENT_FIELDS
-    ]
-    return events.withColumn("value", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
+    """Add ``value``: the event as one line of ASCII JSON with all ten keys, nulls included."""
+
+    def as_json(time_format: str) -> Column:
+        return F.to_json(F.struct(*EVENT_FIELDS), {**_WIRE_JSON, "timestampFormat": time_format})
+
+    on_the_second = F.unix_micros("timestamp") % clock.MICROS_PER_SECOND == 0
+    return events.withColumn("value", F.when(on_the_second, as_json(WHOLE_SECONDS)).otherwise(as_json(MICROSECONDS)))

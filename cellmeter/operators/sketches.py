@@ -4,6 +4,7 @@ Distinct values are counted with theta sketches. A sketch keeps the smallest has
 exact for small sets, and neither repeats nor the order of rows change an estimate.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,13 @@ MEASURES = ("duration_seconds", "data_mb", "amount")
 
 HEAVY_SHARE = 0.002
 
+# A frequent-items sketch of n items overcounts by at most 3.5 / n of all rows. Spark allows a million.
+MIN_TRACKED_ITEMS = 10_000
+MAX_TRACKED_ITEMS = 1_000_000
+
+# The sketches of all tasks are merged in this many groups first, so that no task receives one from each.
+MERGE_GROUPS = 256
+
 
 def sketch_of(column: str) -> Column:
     """A sketch of the distinct non-null values in a group."""
@@ -91,10 +99,24 @@ def usage_quantiles(events: DataFrame) -> DataFrame:
 
 
 def heavy_subscribers(events: DataFrame, min_share: float = HEAVY_SHARE) -> DataFrame:
-    """The numbers with at least ``min_share`` of all events that have a number.
+    """The numbers with at least ``min_share`` of all events that have a number, and their estimated events.
 
-    The counts happen to be exact: one column is read, and a heavy number leaves each task as one row.
+    Each task sends one frequent-items sketch instead of a count for every subscriber. An estimate is never
+    too low, so no heavy number is missed, and it is too high by less than a quarter of the threshold.
     """
-    counts = events.where(filled("msisdn")).groupBy("msisdn").agg(F.count("*").alias("events"))
-    with_total = counts.withColumn("total_events", counts.agg(F.sum("events")).scalar())
-    return with_total.where(F.col("events") / F.col("total_events") >= min_share)
+    if not 20 / MAX_TRACKED_ITEMS <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {20 / MAX_TRACKED_ITEMS:f} and 1")
+    tracked = F.lit(max(MIN_TRACKED_ITEMS, round(20 / min_share)))
+    sketch = F.call_function("approx_top_k_accumulate", "msisdn", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
+    return (
+        events.where(filled("msisdn"))
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        # Unlike a global aggregate, one group has no row for empty input, on which the merge would fail.
+        .groupBy(F.lit("everyone"))
+        .agg(leaders.alias("leaders"), F.sum("events").alias("total_events"))
+        .select(F.inline("leaders").alias("msisdn", "events"), "total_events")
+        .where(F.col("events") / F.col("total_events") >= min_share)
+    )

@@ -12,6 +12,9 @@ from cellmeter.schemas import EVENT_FIELDS, WINDOW_TOTALS
 # The column of the minute table that each event field adds up to.
 TOTALS = {"duration_seconds": "total_duration", "data_mb": "total_data_mb", "amount": "total_amount"}
 
+# What the totals need of an event besides its timestamp.
+TOTALLED_FIELDS = ("event_type", "region", *TOTALS)
+
 
 def tumbling_totals(events: DataFrame, seconds: int = clock.MINUTE) -> DataFrame:
     """Count the events and sum their seconds, megabytes and money per window; undated events are left out."""

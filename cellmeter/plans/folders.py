@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter.filesystem import Folder
 from cellmeter.sources import Layout, ParquetTable, Table, open_table
-from cellmeter.sources.folders import Folder
 from cellmeter.sources.layouts import MESSAGES
 from cellmeter.sources.topic import read_topic
 from cellmeter.streaming.runner import StreamOptions
@@ -47,14 +47,13 @@ class Output:
         return ParquetTable(self._spark, _path(self.folder, layout), layout)
 
     def copy_of(self, data_dir: str, layout: Layout) -> ParquetTable:
-        """A copy of an input table for a job to change. A copy that an earlier run left here is used on."""
-        copy = self.table(layout)
-        finished = Folder(self._spark, f"{copy.path}/_copied")
-        if not finished.exists():
-            write = copy.replace_parts if layout.division else copy.append
-            write(read(self._spark, data_dir, layout))
-            finished.create()
-        return copy
+        """A copy of an input table for a job to change, or the copy that an earlier run left here."""
+
+        def copy(path: str) -> None:
+            ParquetTable(self._spark, path, layout).append(read(self._spark, data_dir, layout))
+
+        Folder(self._spark, self.folder).add_once(f"{layout.name}.parquet", copy)
+        return self.table(layout)
 
     def until_caught_up(self) -> StreamOptions:
         """Options for a stream that takes what is there, stops, and keeps its checkpoint in this folder."""

@@ -38,7 +38,7 @@ def late_data_accounting(
     spark: SparkSession, data_dir: str, *, wait_seconds: int = WAIT_SECONDS, batch_seconds: int = TRIGGER_SECONDS
 ) -> DataFrame:
     """The events, megabytes and money that the live job misses because they arrive too late."""
-    timed = decoding.timed_events(topic_messages(spark, data_dir))
+    timed = decoding.timed_events(topic_messages(spark, data_dir), ["region", "data_mb", "amount"])
     return topic_health.late_losses(timed, wait_seconds, batch_seconds)
 
 
@@ -49,5 +49,5 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the event ids on which the topic and the event store agree, disagree, or lack each other."""
-    decoded = decoding.decode(topic_messages(spark, data_dir))
+    decoded = decoding.decode(topic_messages(spark, data_dir), ["event_id", *topic_health.COMPARED_FIELDS])
     return topic_health.reconcile_with_store(decoded, read(spark, data_dir, EVENTS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions import clock
 from cellmeter.jobs import anomaly_store, event_store
 from cellmeter.operators import conformance, decoding, events, mix
-from cellmeter.plans.folders import Output, read, topic_messages
+from cellmeter.plans.folders import Output, read, table, topic_messages
 from cellmeter.schemas import CALL, DATA_SESSION, EVENT, EVENT_FIELDS, FINDING
 from cellmeter.sources import topic
 from cellmeter.sources.layouts import ANOMALIES, EVENTS, QUARANTINE, REGIONS
@@ -32,7 +32,8 @@ def event_search(
     regions: Sequence[str] = ("Velmora", "Korvath"),
 ) -> DataFrame:
     """The stored events of some types and regions from ``start`` up to ``end``."""
-    return events.search(read(spark, data_dir, EVENTS), start, end, event_types, regions)
+    on_those_days = table(spark, data_dir, EVENTS).read(clock.days_between(start, end))
+    return events.search(on_those_days, start, end, event_types, regions)
 
 
 def mask_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,8 @@ def publish_events_json(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """Write the stored events as JSON messages for replay, and return these decoded again."""
     folder = f"{Output(spark, out_dir, 'published').folder}/messages"
     event_store.publish(read(spark, data_dir, EVENTS), folder)
-    as_written = F.get_json_object("value", "$.timestamp").alias("timestamp_text")
-    return decoding.decode(topic.read_published(spark, folder), EVENT).select(*EVENT_FIELDS, as_written, "value")
+    decoded = decoding.decode(topic.read_published(spark, folder), schema=EVENT)
+    return decoded.select(*EVENT_FIELDS, "timestamp_text", "value")
 
 
 def event_conformance(spark: SparkSession, data_dir: str) -> DataFrame:

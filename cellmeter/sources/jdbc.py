@@ -3,27 +3,38 @@
 Spark's own JDBC writer commits each task separately and cannot delete. So the executors fill a staging
 table in parallel, and one transaction then moves its rows into the target: readers never see half a day,
 and a run that fails leaves the target as it was.
+
+A stream also keeps two tables beside its target. ``<target>_batches`` names the batches that are stored.
+``<target>_rejects`` takes rows with text too long for the target, which would else block the stream for good.
 """
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType
 
+from cellmeter.sources.database import Database
 from cellmeter.sources.layouts import ByDate, ByDayOf, Layout
 from cellmeter.sources.table import Table
 from cellmeter.workspace import cached
 
+log = logging.getLogger(__name__)
+
 # numPartitions is also the greatest number of connections that a read or write opens.
 DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "batchsize": "10000"}
 
 # The surrogate key, which the database assigns.
 GENERATED_COLUMN = "id"
 
+# Some databases stage Spark's text as large objects, which they cannot compare.
+COMPARABLE_TEXT = "VARCHAR(32000)"
+
+STAGING_ATTEMPTS = 3
+
 
 class JdbcTable(Table):
     """A table behind a JDBC URL. ``options`` are those of Spark's JDBC source, such as user and password.
@@ -32,65 +43,113 @@ class JdbcTable(Table):
     zone are read and written in the zone of the JVM, which should therefore be UTC.
     """
 
-    def __init__(
-        self, spark: SparkSession, url: str, layout: Layout, options: Mapping[str, str] | None = None
-    ):
-        if not isinstance(layout.division, ByDate | ByDayOf | None):
-            raise ValueError(f"{layout.name} is divided by hash and can only be stored as Parquet")
+    def __init__(self, spark: SparkSession, url: str, layout: Layout, options: Mapping[str, str] | None = None):
         super().__init__(spark, layout)
-        self._url = url
-        self._options = {**DEFAULT_OPTIONS, **(options or {})}
-        self._table = self._options.pop("dbtable", layout.name)
+        settings = {**DEFAULT_OPTIONS, **(options or {})}
+        self._table = settings.pop("dbtable", layout.name)
+        self._database = Database(spark, url, settings)
+        self._has_days = isinstance(layout.division, ByDate | ByDayOf)
+        self._text_columns = [field.name for field in layout.schema if isinstance(field.dataType, StringType)]
 
     def create(self) -> None:
-        if self._exists(self._table):
+        if self._database.has(self._table):
             return
-        empty = self.spark.createDataFrame([], self.layout.schema).drop(GENERATED_COLUMN)
-        empty.write.jdbc(self._url, self._table, properties=self._options)
+        self._create_without_id(self._table)
         if GENERATED_COLUMN in self.layout.schema.names:
             identity = f'"{GENERATED_COLUMN}" BIGINT GENERATED BY DEFAULT AS IDENTITY'
-            self._commit(f"ALTER TABLE {self._table} ADD COLUMN {identity}")
+            self._database.commit(f"ALTER TABLE {self._table} ADD COLUMN {identity}")
 
     def read(self, parts: Collection | None = None) -> DataFrame:
         rows = self._reader(self._table).options(**self._strides(parts)).load()
         return self.layout.conform(rows if parts is None else rows.where(self.layout.division.holds(parts)))
 
     def append(self, rows: DataFrame) -> None:
-        with self._staged(rows) as insert:
-            self._commit(insert)
+        with self._staged(rows) as staging:
+            self._database.commit(self._copy(staging, self._table))
 
     def append_batch(self, rows: DataFrame, batch: str, size: int) -> None:
         ledger, name = f"{self._table}_batches", batch.replace("'", "''")
-        if not self._exists(ledger):
-            self._commit(f"CREATE TABLE {ledger} (batch VARCHAR(100) PRIMARY KEY)")
-        if not self._count(f"{ledger} WHERE batch = '{name}'"):
-            with self._staged(rows) as insert:
-                self._commit(f"INSERT INTO {ledger} VALUES ('{name}')", insert)
+        if not self._database.has(ledger):
+            self._database.commit(f"CREATE TABLE {ledger} (batch VARCHAR(100) PRIMARY KEY)")
+        if not self._database.count(ledger, f"batch = '{name}'"):
+            with self._staged(rows) as staging:
+                self._database.commit(f"INSERT INTO {ledger} VALUES ('{name}')", *self._copy_or_reject(staging))
 
     def replace_parts(self, rows: DataFrame) -> None:
-        with cached(rows), self._staged(rows) as insert:
-            days = self.layout.parts_of(rows)
-            self._commit(*(f"DELETE FROM {self._table} WHERE {self._on_day(day)}" for day in days), insert)
+        if not self._has_days:
+            raise ValueError(f"{self.layout.name} is not divided into days that could be replaced")
+        with cached(rows), self._staged(rows) as staging:
+            deletes = [f"DELETE FROM {self._table} WHERE {self._on_day(day)}" for day in self.layout.parts_of(rows)]
+            self._database.commit(*deletes, self._copy(staging, self._table))
+
+    def upsert(self, rows: DataFrame) -> None:
+        with self._staged(rows) as staging:
+            replaced = f"EXISTS (SELECT 1 FROM {staging} WHERE {self._same_key_as(staging)})"
+            self._database.commit(f"DELETE FROM {self._table} WHERE {replaced}", self._copy(staging, self._table))
 
     def _reader(self, table: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self._url, dbtable=table, **self._options)
+        return self.spark.read.format("jdbc").options(url=self._database.url, dbtable=table, **self._database.options)
 
     def _strides(self, days: Collection | None) -> dict[str, str]:
         """Options that spread a read over several connections, each taking a stretch of time."""
-        division = self.layout.division
-        if division is None:
+        if not self._has_days:
             return {}
+        column = self.layout.division.column
         if days is None:
-            column = f'"{division.column}"'
             ends = " UNION ALL ".join(
-                f"SELECT {end}({column}) AS {column} FROM {self._table}" for end in ("MIN", "MAX")
+                f'SELECT {end}("{column}") AS "{column}" FROM {self._table}' for end in ("MIN", "MAX")
             )
             days = self.layout.parts_of(self._reader(f"({ends}) AS ends").load())
         dates = [day for day in days if day is not None]
         if not dates:
             return {}
         after_last = max(dates) + dt.timedelta(days=1)
-        return {"partitionColumn": division.column, "lowerBound": f"{min(dates)}", "upperBound": f"{after_last}"}
+        return {"partitionColumn": column, "lowerBound": f"{min(dates)}", "upperBound": f"{after_last}"}
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        written = self.layout.conform(rows).drop(GENERATED_COLUMN)
+        written.write.jdbc(self._database.url, table, mode, self._database.options)
+
+    def _create_without_id(self, table: str) -> None:
+        self._write(self.spark.createDataFrame([], self.layout.schema), table, "ignore")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Write the rows to a new staging table, give its name, and drop it afterwards."""
+        self.create()
+        staging = f"{self._table}_staging_{uuid.uuid4().hex[:12]}"
+        try:
+            self._fill(staging, rows)
+            yield staging
+        finally:
+            if self._database.has(staging):
+                self._database.commit(f"DROP TABLE {staging}")
+
+    def _fill(self, staging: str, rows: DataFrame) -> None:
+        """A task whose executor is lost just after its commit writes its rows twice; then start over."""
+        with cached(rows):
+            expected = rows.count()
+            for _ in range(STAGING_ATTEMPTS):
+                self._write(rows, staging, "overwrite")
+                if self._database.count(staging) == expected:
+                    return
+        raise RuntimeError(f"could not stage exactly {expected} rows; {self._table} is unchanged")
+
+    def _copy(self, source: str, target: str, condition: str = "1 = 1") -> str:
+        columns = ", ".join(f'"{name}"' for name in self.layout.schema.names if name != GENERATED_COLUMN)
+        return f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source} WHERE {condition}"
+
+    def _copy_or_reject(self, staging: str) -> list[str]:
+        """The statements that move each staged row to the target or, if it does not fit, to the rejects."""
+        widths = self._database.widths(self._table, self._text_columns)
+        too_long = " OR ".join(f'COALESCE(LENGTH("{name}"), 0) > {width}' for name, width in widths.items())
+        misfits = self._database.count(staging, too_long) if widths else 0
+        if not misfits:
+            return [self._copy(staging, self._table)]
+        rejects = f"{self._table}_rejects"
+        log.warning("%d rows have text too long for %s and go to %s", misfits, self._table, rejects)
+        self._create_without_id(rejects)
+        return [self._copy(staging, self._table, f"NOT ({too_long})"), self._copy(staging, rejects, too_long)]
 
     def _on_day(self, day: dt.date | None) -> str:
         """A SQL condition for the rows of one day that an index on the time column can serve."""
@@ -101,57 +160,13 @@ class JdbcTable(Table):
             return f"{column} = '{day}'"
         return f"{column} >= '{day} 00:00:00' AND {column} < '{day + dt.timedelta(days=1)} 00:00:00'"
 
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Write the rows to a new staging table and give the statement that copies them to the target."""
-        self.create()
-        staging = f"{self._table}_staging_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(f'"{name}"' for name in self.layout.schema.names if name != GENERATED_COLUMN)
-        try:
-            with cached(rows):
-                expected = rows.count()
-                written = self.layout.conform(rows).drop(GENERATED_COLUMN)
-                written.write.jdbc(self._url, staging, properties=self._options)
-            # A task whose executor is lost just after its commit runs again and writes its rows twice.
-            if (staged := self._count(staging)) != expected:
-                raise RuntimeError(f"staged {staged} rows instead of {expected}; {self._table} is unchanged")
-            yield f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
-        finally:
-            if self._exists(staging):
-                self._commit(f"DROP TABLE {staging}")
-
-    def _connect(self) -> closing[JavaObject]:
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        for name, value in self._options.items():
-            properties.setProperty(name, value)
-        if "driver" in self._options:
-            # Jars added with --packages or --jars are hidden from DriverManager until Spark registers them.
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self._options["driver"])
-        return closing(jvm.java.sql.DriverManager.getConnection(self._url, properties))
-
-    def _commit(self, *statements: str) -> None:
-        """Run the statements as one transaction."""
-        with self._connect() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            except Py4JJavaError:
-                connection.rollback()
-                raise
-
-    def _count(self, rows: str) -> int:
-        with self._connect() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {rows}")
-            result.next()
-            return result.getLong(1)
-
-    def _exists(self, table: str) -> bool:
-        with self._connect() as connection:
-            try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-            return True
+    def _same_key_as(self, staging: str) -> str:
+        """A SQL condition for equal keys. The first column is never null, so the database can join on it."""
+        conditions = []
+        for name in self.layout.key:
+            stored, new = f'{self._table}."{name}"', f'{staging}."{name}"'
+            if name in self._text_columns:
+                new = f"CAST({new} AS {COMPARABLE_TEXT})"
+            both_null = f" OR ({stored} IS NULL AND {new} IS NULL)" if conditions else ""
+            conditions.append(f"({stored} = {new}{both_null})")
+        return " AND ".join(conditions)

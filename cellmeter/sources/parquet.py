@@ -1,14 +1,18 @@
 """Tables as Parquet files, with one folder per day or bucket."""
 
 import math
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cellmeter.sources.folders import Folder
+from cellmeter.filesystem import Folder
+from cellmeter.functions.keys import same_key
 from cellmeter.sources.layouts import ByDate, Layout
 from cellmeter.sources.table import Table
+from cellmeter.workspace import cached
 
 MIN_ROWS_PER_TASK = 50_000
 
@@ -18,11 +22,20 @@ def replacing(rows: DataFrame, *folder_columns: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folder_columns)
 
 
+def appending(rows: DataFrame, *folder_columns: str) -> DataFrameWriter:
+    """A writer that adds files once all its tasks have succeeded.
+
+    Appends otherwise share one work folder, so each would also publish what a killed run had left in it.
+    """
+    own_work_folder = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    return rows.write.mode("append").options(**own_work_folder).partitionBy(*folder_columns)
+
+
 class ParquetTable(Table):
-    """A table at ``path/day=2025-03-01/``; a stream adds a ``batch=...`` folder below that for each batch.
+    """A table in folders such as ``path/day=2025-03-01/``. It takes one writer at a time.
 
     The files hold every column of the layout, so any Parquet file or folder with these columns can be
-    read as the table too, however it is divided.
+    read as the table too, however it is divided. Files from a stream also name their ``batch``.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -35,10 +48,7 @@ class ParquetTable(Table):
         self._folder.create()
 
     def read(self, parts: Collection | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self.layout.schema).option("recursiveFileLookup", True)
-        if parts is None:
-            return reader.parquet(self.path)
-        return reader.parquet(*self._paths_of(parts)).where(self.layout.division.holds(parts))
+        return self._scan(self.layout.schema, parts)
 
     def stream(self, **options: str) -> DataFrame:
         """The present rows and those of every file added later, as a stream."""
@@ -46,18 +56,38 @@ class ParquetTable(Table):
         return reader.options(**options).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._gathered(rows).write.mode("append").partitionBy(*self._labels).parquet(self.path)
+        appending(self._gathered(rows), *self._labels).parquet(self.path)
 
     def append_batch(self, rows: DataFrame, batch: str, size: int) -> None:
+        # A replay only adds what is missing. Files written anew would be new rows to a stream that reads here.
+        begun = Folder(self.spark, f"{self.path}/_batches/{batch}")
+        if begun.exists():
+            schema = StructType([*self.layout.schema, StructField("batch", StringType())])
+            stored = self._scan(schema, self.layout.parts_of(rows) if self._labels else None)
+            rows = self._without_keys_of(stored.where(F.col("batch") == batch), rows)
+        begun.create()
         # Stateful streams run without adaptive execution, so a small batch is packed into few files here.
         packed = self._labelled(rows).coalesce(math.ceil(size / MIN_ROWS_PER_TASK) or 1)
-        replacing(packed.withColumn("batch", F.lit(batch)), *self._labels, "batch").parquet(self.path)
+        appending(packed.withColumn("batch", F.lit(batch)), *self._labels).parquet(self.path)
 
     def replace_parts(self, rows: DataFrame) -> None:
         if not self._labels:
             raise ValueError(f"{self.layout.name} is not divided into parts that could be replaced")
         replacing(self._gathered(rows), *self._labels).parquet(self.path)
 
+    def upsert(self, rows: DataFrame) -> None:
+        # The key decides the part of a row, so only the parts with a new row are read and written.
+        self.create()
+        with cached(rows):
+            kept = self._without_keys_of(rows, self.read(self.layout.parts_of(rows)))
+            self.replace_parts(kept.unionByName(self.layout.conform(rows)))
+
+    def _scan(self, schema: StructType, parts: Collection | None) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        if parts is None:
+            return reader.parquet(self.path)
+        return reader.parquet(*self._paths_of(parts)).where(self.layout.division.holds(parts))
+
     def _paths_of(self, parts: Collection) -> list[str]:
         """The folders of these parts, so that the rest of a long history is not even listed."""
         label = self.layout.division.label
@@ -65,6 +95,9 @@ class ParquetTable(Table):
             return [self.path]
         return [f"{self.path}/{label}={part}" for part in set(parts) if self._folder.has(f"{label}={part}")]
 
+    def _without_keys_of(self, others: DataFrame, rows: DataFrame) -> DataFrame:
+        return rows.alias("own").join(others.alias("other"), same_key("own", "other", self.layout.key), "left_anti")
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
         """The rows as they are written, with the column that names their folder if there is one."""
         rows, division = self.layout.conform(rows), self.layout.division

@@ -5,9 +5,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.functions.keys import same_key
 from cellmeter.sources.layouts import Layout
-from cellmeter.workspace import cached
 
 
 class Table(ABC):
@@ -37,18 +35,11 @@ class Table(ABC):
     def replace_parts(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days or buckets they fall into, and touch no others."""
 
+    @abstractmethod
+    def upsert(self, rows: DataFrame) -> None:
+        """Let each row take the place of all stored rows with its key, in which null matches null."""
+
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Only the key columns of the table are read."""
         self.create()
         self.append(rows.join(self.read(), list(self.layout.key), "left_anti"))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Let each row take the place of all stored rows with its key, in which null matches null.
-
-        The key must decide the part of a row. Only the parts with a new row are read and written.
-        """
-        self.create()
-        with cached(rows):
-            stored = self.read(self.layout.parts_of(rows)).alias("stored")
-            kept = stored.join(rows.alias("new"), same_key("stored", "new", self.layout.key), "left_anti")
-            self.replace_parts(kept.unionByName(self.layout.conform(rows)))

@@ -6,8 +6,8 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmeter.filesystem import Folder
 from cellmeter.functions import clock
-from cellmeter.sources.folders import Folder
 from cellmeter.sources.layouts import MESSAGES
 from cellmeter.sources.parquet import ParquetTable, replacing
 
@@ -54,10 +54,9 @@ def replay(archived: DataFrame, stops: Iterable[clock.Moment], inbox: str) -> It
     spark, received = archived.sparkSession, F.col("broker_time")
     bounds = [None, *sorted(map(clock.as_instant, stops)), None]
     for number, (since, until) in enumerate(itertools.pairwise(bounds)):
-        folder = f"{inbox}/delivery-{number}"
-        if not Folder(spark, folder).has("_SUCCESS"):
-            delivery = archived.where(received >= since) if since else archived
-            (delivery.where(received < until) if until else delivery).write.parquet(folder)
+        delivery = archived.where(received >= since) if since else archived
+        delivery = delivery.where(received < until) if until else delivery
+        Folder(spark, inbox).add_once(f"delivery-{number}", delivery.write.parquet)
         yield read_topic(spark, inbox, streaming=True)
 
 

@@ -2,18 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellmeter.filesystem import Folder
 from cellmeter.functions import clock
 from cellmeter.functions.keys import filled
 from cellmeter.models import fraud
+from cellmeter.models.classifier import Model
 from cellmeter.operators import alerts
 from cellmeter.operators.alerts import BurstRule, SpikeRule
 from cellmeter.sources import Table
-from cellmeter.sources.folders import Folder
 from cellmeter.streaming.carry import Carry
 from cellmeter.streaming.runner import Batch, StreamOptions, start, start_appending
 
@@ -60,7 +60,9 @@ def start_hop_alerts(
     """
 
     def last_sightings(rows: DataFrame) -> DataFrame:
-        return _latest(_recent(rows, within_seconds), 1, ["msisdn"], ["timestamp", "event_id"])
+        newest = rows.agg(F.max("timestamp")).scalar()
+        recent = rows.where(clock.within("timestamp", newest, within_seconds))
+        return _latest(recent, 1, ["msisdn"], ["timestamp", "event_id"])
 
     carry = Carry(events.sparkSession, options, last_sightings)
 
@@ -75,7 +77,7 @@ def start_hop_alerts(
 
 def start_fraud_scoring(
     events: DataFrame,
-    train: Callable[[], LogisticRegressionModel],
+    train: Callable[[], Model],
     target: Table,
     options: StreamOptions,
     since: clock.Moment,
@@ -85,13 +87,13 @@ def start_fraud_scoring(
     The first run calls ``train`` for a model without hindsight and saves it with the checkpoint. Every run
     loads that model, so a batch that is replayed gets the same scores.
     """
-    spark, model_path = events.sparkSession, f"{options.checkpoint}/model"
-    if not Folder(spark, model_path).exists():
-        train().save(model_path)
-    model = LogisticRegressionModel.load(model_path)
+    spark = events.sparkSession
+    model = Model.load(Folder(spark, options.checkpoint).add_once("model", lambda path: train().save(path)))
 
     def open_runs(rows: DataFrame) -> DataFrame:
-        recent = _recent(rows, fraud.REACH_SECONDS)
+        # Not the newest time, because a single clock that runs ahead would make all other events look old.
+        present = rows.where("is_new").agg(F.percentile_approx("timestamp", 0.99)).scalar()
+        recent = rows.where(clock.within("timestamp", present, fraud.REACH_SECONDS + options.wait_seconds))
         return _latest(recent, max(fraud.RUN_LENGTHS), fraud.RUN_KEY, ["timestamp", "event_id"])
 
     carry = Carry(spark, options, open_runs)
@@ -116,11 +118,6 @@ def _in_closed_minutes(sightings: DataFrame) -> DataFrame:
     return held.count().select("event_id", "msisdn", F.timestamp_micros("micros").alias("timestamp"), "region")
 
 
-def _recent(events: DataFrame, seconds: int) -> DataFrame:
-    """The events within ``seconds`` of the newest."""
-    return events.where(F.col("timestamp") >= events.agg(clock.shift(F.max("timestamp"), -seconds)).scalar())
-
-
 def _latest(rows: DataFrame, count: int, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last ``count`` rows of each key. Spark applies such a limit before the shuffle as well."""
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))

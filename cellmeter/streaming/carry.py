@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.sources.folders import Folder
+from cellmeter.filesystem import Folder
 from cellmeter.sources.parquet import replacing
 from cellmeter.streaming.runner import Batch, StreamOptions
 

@@ -17,14 +17,16 @@ def start_minute_metrics(
     Events for a minute that is already written are dropped. With ``distinct``, an event that is delivered
     again counts once.
     """
-    events = options.waiting(decoding.timed_events(messages))
-    totals = windows.distinct_tumbling_totals(events) if distinct else windows.tumbling_totals(events)
+    if distinct:
+        totals = windows.distinct_tumbling_totals(options.waiting(decoding.timed_events(messages)))
+    else:
+        totals = windows.tumbling_totals(options.waiting(decoding.timed_events(messages, windows.TOTALLED_FIELDS)))
     return start_appending(windows.stamped(totals, F.current_timestamp()), target, options)
 
 
 def start_hourly_audience(messages: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
     """Append the events and estimated subscribers of each closed hour and region."""
-    events = options.waiting(decoding.timed_events(messages))
+    events = options.waiting(decoding.timed_events(messages, ["msisdn", "region"]))
     return start_appending(sketches.hourly_audience(events), target, options)
 
 

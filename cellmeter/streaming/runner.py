@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions import clock
 from cellmeter.sources import Table
-from cellmeter.workspace import cached
+from cellmeter.workspace import cached, is_single_machine
 
 log = logging.getLogger(__name__)
 
@@ -127,27 +127,48 @@ def start_upserting(rows: DataFrame, target: Table, options: StreamOptions) -> S
 
 
 def run_until_stopped(query: StreamingQuery) -> None:
-    """Wait in the main thread until the stream ends; an interrupt or termination signal stops it cleanly."""
+    """Wait in the main thread until the stream ends; an interrupt or termination signal stops it cleanly.
+
+    Meanwhile it warns of every batch that dropped rows for coming too late.
+    """
     asked_to_stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     handlers = {number: signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals}
+    ended, reported = False, {}
     try:
-        while not query.awaitTermination(timeout=1):
-            if asked_to_stop.is_set():
-                log.info("stopping; the next run goes on from the checkpoint")
-                query.stop()
-                return
+        while not ended and not asked_to_stop.is_set():
+            ended = query.awaitTermination(timeout=1)
+            late = late_rows(query)
+            for number in sorted(late.keys() - reported.keys()):
+                log.warning("batch %d: dropped %d late rows", number, late[number])
+            reported = late
+        if not ended:
+            log.info("stopping; the next run goes on from the checkpoint")
+            query.stop()
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
 
 
+def late_rows(query: StreamingQuery) -> dict[int, int]:
+    """The recent batches that dropped late rows, and how many. Events that a task had totalled are one row."""
+    dropped = {
+        progress.batchId: sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        for progress in query.recentProgress
+    }
+    return {number: rows for number, rows in dropped.items() if rows}
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are only needed for that moment."""
-    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(STREAM_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition commits a state store in every batch, so the default of 200 would crawl on a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STREAM_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -9,9 +9,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
@@ -22,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="cellmeter-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -31,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for a result that is meant to stay."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -39,10 +46,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and return that table.
 
     This cuts the lineage, survives lost executors, and tells the optimizer the true size, so that a
-    later join broadcasts the table only if it is small.
+    later join broadcasts the table only if it is small. The table lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = f"{Folder(spark, shared_folder(spark)).add_temporary(purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

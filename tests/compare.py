@@ -1,5 +1,7 @@
 """Comparing a DataFrame with the result of DuckDB SQL, or with another DataFrame."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -7,18 +9,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("subscriber_events", "topic_messages", "real_time_metrics", "daily_stats", "anomalies", "region_weights")
+from cellmeter.sources.layouts import ANOMALIES, DAILY_STATS, EVENTS, MESSAGES, METRICS, REGIONS
+
+INPUT_TABLES = (EVENTS, MESSAGES, METRICS, DAILY_STATS, ANOMALIES, REGIONS)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a statement over those of the tables that are in the folder."""
+    """The result of a statement over the tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "**" / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files), hive_partitioning=False).create_view(name)
+        for layout in INPUT_TABLES:
+            path = Path(data_dir, f"{layout.name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(layout.name)
         return database.sql(statement).to_arrow_table()
 
 
@@ -28,10 +31,18 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The given columns of all rows, sorted by them with nulls first."""
+    """The given columns, or else all, of every row, sorted by them with nulls first."""
+    columns = columns or rows.columns
     return [tuple(record.values()) for record in records(rows.select(*columns), *columns)]
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and types, and the same rows in any order, up to rounding of floats."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -42,7 +53,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

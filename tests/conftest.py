@@ -8,9 +8,10 @@ import pytest
 from cellmeter.session import build_session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
+    properties = f"-Duser.timezone=UTC -Dderby.system.home={home}"
     session = build_session(
         "cellmeter-tests",
         "local[*]",
@@ -19,7 +20,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC -Dderby.system.home={home}",
+            # The tests are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {properties}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,6 +29,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes settings of the session until the test ends; None unsets one."""
+    before = {}
+
+    def change(settings: dict[str, str | None]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables in several sizes."""
