@@ -7,7 +7,7 @@ merge into a small table however many events there are.
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
@@ -15,7 +15,7 @@ from cellmeter.functions.keys import filled
 from cellmeter.functions.measures import is_type
 from cellmeter.models import classifier
 from cellmeter.operators.mix import BANDS
-from cellmeter.operators.sequences import in_time_slices, slice_order
+from cellmeter.operators.slices import with_neighbours
 from cellmeter.schemas import CALL, DATA_SESSION, OUTGOING, RECHARGE, SMS
 
 CONFIRMED_FRAUD = "confirmed_fraud"
@@ -62,17 +62,24 @@ def score(events: DataFrame, model: classifier.Model, *, hindsight: bool) -> Dat
 
 def _described(events: DataFrame, hindsight: bool) -> tuple[DataFrame, list[str]]:
     """The events with their feature columns, and the names of these."""
-    run = slice_order(*RUN_KEY)
-    features = _traits()
-    for length in RUN_LENGTHS:
-        earlier = F.lag("timestamp", length).over(run)
-        features[f"follows_{length}"] = clock.within(earlier, "timestamp", REACH_SECONDS)
-        if hindsight:
-            later = F.lead("timestamp", length).over(run)
-            features[f"precedes_{length}"] = clock.within("timestamp", later, REACH_SECONDS)
-    sliced = in_time_slices(events, look_back=REACH_SECONDS, look_ahead=REACH_SECONDS if hindsight else 0)
-    described = sliced.withColumns({name: test.eqNullSafe(True) for name, test in features.items()})
-    return described.where(~F.col("is_context")), list(features)
+    traits = _traits()
+    offsets = {f"follows_{length}": length for length in RUN_LENGTHS}
+    if hindsight:
+        offsets |= {f"precedes_{length}": -length for length in RUN_LENGTHS}
+
+    def features(run: WindowSpec) -> dict[str, Column]:
+        reach = REACH_SECONDS * clock.MICROS_PER_SECOND
+        crowding = {
+            name: F.abs(clock.micros_between(F.lag("timestamp", offset).over(run), "timestamp")) <= reach
+            for name, offset in offsets.items()
+        }
+        return {name: test.eqNullSafe(True) for name, test in (traits | crowding).items()}
+
+    ahead = REACH_SECONDS if hindsight else 0
+    described = with_neighbours(
+        events, RUN_KEY, features, rows=max(RUN_LENGTHS), seconds_back=REACH_SECONDS, seconds_ahead=ahead
+    )
+    return described, [*traits, *offsets]
 
 
 def _traits() -> dict[str, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.keys import filled
 from cellmeter.functions.measures import count_of_type
 from cellmeter.schemas import ACTIVATION, CALL, DATA_SESSION, RECHARGE, SMS
-from cellmeter.workspace import materialize
+from cellmeter.workspace import cached, materialize
 
 # The columns that describe a subscriber, each with the event type that it counts.
 COUNTS = {
@@ -34,11 +34,19 @@ def usage_segments(events: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
         .agg(*(count_of_type(event_type).alias(name) for name, event_type in COUNTS.items())),
         "usage-counts",
     )
-    if counts.isEmpty():
-        return counts.withColumn("segment", F.lit(0))
     point = [F.log1p(name) for name in COUNTS]
-    points = counts.groupBy(*COUNTS).count().select(array_to_vector(F.array(*point)).alias("features"), "count")
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.01).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    distances = F.array(*(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres))
-    return counts.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    points = counts.groupBy(*COUNTS).count().select(F.array(*point).alias("point"), "count")
+    centres = sorted(_centres(points, segments, seed), key=sum)
+    distances = [sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in centres]
+    to_each = F.array(*distances).cast("array<double>")
+    return counts.withColumn("segment", (F.array_position(to_each, F.array_min(to_each)) - 1).cast("int"))
+
+
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    with cached(points):
+        # Spark's k-means fails if there are fewer points than clusters; then each point is a centre.
+        if len(few := points.take(segments)) < segments:
+            return [row["point"] for row in few]
+        k_means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.01)
+        model = k_means.fit(points.withColumn("features", array_to_vector("point")))
+    return [centre.tolist() for centre in model.clusterCenters()]

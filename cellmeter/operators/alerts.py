@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.functions.keys import filled
-from cellmeter.operators.sequences import with_close_predecessor
+from cellmeter.operators.slices import with_close_predecessor
 
 HOP_SECONDS = 5 * clock.MINUTE
 

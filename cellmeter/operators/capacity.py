@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.functions.keys import filled, same_key
+from cellmeter.operators.slices import Slicing, in_slices
 from cellmeter.schemas import CALL, DATA_SESSION
 from cellmeter.workspace import materialize
 
 LONGEST_SESSION_SECONDS = 2 * clock.HOUR
-SWEEP_SLICE_SECONDS = 5 * clock.MINUTE
 
 
 def busy_hours(metrics: DataFrame, offset_hours: float = clock.LOCAL_OFFSET_HOURS) -> DataFrame:
@@ -34,24 +34,25 @@ def busy_hours(metrics: DataFrame, offset_hours: float = clock.LOCAL_OFFSET_HOUR
     )
 
 
-def peak_concurrency(events: DataFrame, slice_seconds: int = SWEEP_SLICE_SECONDS) -> DataFrame:
+def peak_concurrency(events: DataFrame, slicing: Slicing = Slicing()) -> DataFrame:
     """The most calls or data sessions in progress at once, per day, type and region, and when it first was.
 
     Starts count +1 and ends -1. The running sum is taken within slices of time, each of which is reduced
     to its net change and its own peak; the level at which a slice opens is the net change of those before
     it. So no task orders more than one slice, and a session costs two rows however long it lasts.
     """
-    if clock.DAY % slice_seconds:
-        raise ValueError("slice_seconds must divide a day")
-    group = ("event_type", "region")
-    in_slice = Window.partitionBy(*group, "slice").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    earlier_slices = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    if clock.DAY % slicing.seconds:
+        raise ValueError("the length of a slice must divide a day")
+    group, part = ("event_type", "region"), ("slice", "piece")
+    in_slice = Window.partitionBy(*group, *part).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_slices = Window.partitionBy(*group).orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
     at_start = F.col("starts") > 0
     slices = (
-        _session_edges(events)
-        .withColumn("slice", clock.tick("at", slice_seconds))
+        in_slices(_session_edges(events), group, slicing, ["at"])
+        .groupBy(*group, *part, "at")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("starts"))
         .withColumn("level", F.sum("change").over(in_slice))
-        .groupBy(*group, "slice")
+        .groupBy(*group, *part)
         .agg(
             F.sum("change").alias("change"),
             F.sum("starts").alias("starts"),
@@ -72,17 +73,13 @@ def peak_concurrency(events: DataFrame, slice_seconds: int = SWEEP_SLICE_SECONDS
 
 
 def _session_edges(events: DataFrame) -> DataFrame:
-    """Per type, region and instant ``at``: the sessions that start, and the change in those in progress."""
+    """Two rows for each session: ``step`` 1 ``at`` its start, and -1 at its end."""
     sessions = events.where(
         F.col("event_type").isin(CALL, DATA_SESSION) & filled("timestamp") & (F.col("duration_seconds") > 0)
     )
     elapsed = F.when(F.col("step") == 1, 0).otherwise(F.col("duration_seconds")).cast("long")
     at = F.timestamp_micros(F.unix_micros("timestamp") + elapsed * clock.MICROS_PER_SECOND)
-    return (
-        sessions.withColumn("step", F.explode(F.lit([1, -1])))
-        .groupBy("event_type", "region", at.alias("at"))
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("starts"))
-    )
+    return sessions.withColumn("step", F.explode(F.lit([1, -1]))).select("event_type", "region", at.alias("at"), "step")
 
 
 def prorated_hourly_traffic(events: DataFrame, longest_seconds: int = LONGEST_SESSION_SECONDS) -> DataFrame:

@@ -1,57 +1,15 @@
-"""Building blocks for work that depends on the order of rows and must still spread over many tasks."""
+"""Runs of ids and of days, made without putting all rows in one order."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions import clock
 from cellmeter.functions.keys import lane
 
-SLICE_SECONDS = clock.HOUR
 ID_LANES = 16_384
 
 
-def in_time_slices(
-    events: DataFrame, *, look_back: int = 0, look_ahead: int = 0, slice_seconds: int = SLICE_SECONDS
-) -> DataFrame:
-    """Cut the time axis into slices that can be ordered independently of each other.
-
-    One subscriber number may own a third of all events, too many to sort in one task. Each event goes to
-    its own ``slice`` and, marked ``is_context``, to the nearby slices whose events can see it when they look
-    back or ahead by the given seconds. A window over ``slice_order`` is then exact within that reach for the
-    rows that are not context.
-    """
-    second = F.unix_seconds("timestamp")
-    slices = F.sequence(
-        F.floor((second - look_ahead) / slice_seconds), F.floor((second + look_back) / slice_seconds)
-    )
-    sliced = events.withColumn("slice", F.explode(slices))
-    return sliced.withColumn("is_context", F.col("slice") != clock.tick("timestamp", slice_seconds))
-
-
-def slice_order(*keys: str) -> WindowSpec:
-    """The events of one key in one slice, by time and then by id."""
-    return Window.partitionBy(*keys, "slice").orderBy("timestamp", "event_id")
-
-
-def with_close_predecessor(
-    events: DataFrame, columns: Sequence[str], max_gap_seconds: int, slice_seconds: int = SLICE_SECONDS
-) -> DataFrame:
-    """The events whose subscriber's previous event lies at most ``max_gap_seconds`` earlier.
-
-    The timestamp and ``columns`` of that event are added with the prefix ``previous_``.
-    """
-    order = slice_order("msisdn")
-    previous = {f"previous_{name}": F.lag(name).over(order) for name in ("timestamp", *columns)}
-    return (
-        in_time_slices(events, look_back=max_gap_seconds, slice_seconds=slice_seconds)
-        .withColumns(previous)
-        .where(~F.col("is_context") & clock.within("previous_timestamp", "timestamp", max_gap_seconds))
-        .drop("slice", "is_context")
-    )
-
-
 def with_new_ids(rows: DataFrame, key: Sequence[str], after: Column) -> DataFrame:
     """Add a unique ``id`` greater than ``after`` to rows that differ in ``key``.
 

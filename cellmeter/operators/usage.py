@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions import clock
 from cellmeter.functions.keys import filled
 from cellmeter.functions.measures import count_of_type, is_type, sum_of_type
-from cellmeter.operators.sequences import SLICE_SECONDS, slice_order
+from cellmeter.operators.slices import EVENT_ORDER, Slicing, in_slices
 from cellmeter.schemas import ACTIVATION, CALL, DATA_SESSION, INCOMING, OUTGOING, RECHARGE, SMS
 
 SESSION_GAP_SECONDS = 30 * clock.MINUTE
@@ -160,19 +160,19 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def recharge_cycles(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def recharge_cycles(events: DataFrame, slicing: Slicing = Slicing()) -> DataFrame:
     """For each top-up, what the subscriber used from then until the next one.
 
-    A subscriber's events are ordered within slices of time, and cut into pieces at each top-up. Only the
-    pieces at the edges of a slice, three at most, can belong to a cycle that involves another slice. Just
-    those meet in one task per subscriber; the pieces in between stay with their slice.
+    A subscriber's events are ordered within slices, and totalled in stretches that begin at each top-up.
+    Only the stretches at the edges of a slice, three at most, can belong to a cycle that involves another
+    slice. Just those meet in one task per subscriber; the stretches in between stay with their slice.
     """
-    pieces = _cycle_pieces(events, slice_seconds)
-    enclosed = (F.col("piece") > 1) & F.col("next_in_slice").isNotNull()
+    enclosed = (F.col("stretch") > 1) & F.col("next_in_slice").isNotNull()
     chain = Window.partitionBy("msisdn", "enclosed_in")
     cycles = (
-        pieces.withColumn("enclosed_in", F.when(enclosed, F.col("slice")))
-        .withColumn("cycle", F.count("recharge").over(chain.orderBy("slice", "piece")))
+        _stretches(events, slicing)
+        .withColumn("enclosed_in", F.when(enclosed, F.struct("slice", "piece")))
+        .withColumn("cycle", F.count("recharge").over(chain.orderBy("slice", "piece", "stretch")))
         .where(F.col("cycle") > 0)
         .groupBy("msisdn", "enclosed_in", "cycle")
         .agg(
@@ -194,21 +194,20 @@ def recharge_cycles(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Da
     )
 
 
-def _cycle_pieces(events: DataFrame, slice_seconds: int) -> DataFrame:
-    """Usage per subscriber and slice: piece 0 before the slice's first top-up, piece n from its nth."""
+def _stretches(events: DataFrame, slicing: Slicing) -> DataFrame:
+    """Usage per subscriber and slice: stretch 0 before the slice's first top-up, stretch n from its nth."""
     is_recharge = is_type(RECHARGE)
-    so_far = slice_order("msisdn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_in_slice = F.lead("recharge.timestamp").over(Window.partitionBy("msisdn", "slice").orderBy("piece"))
+    in_slice = Window.partitionBy("msisdn", "slice", "piece")
+    so_far = in_slice.orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        attributable(events)
-        .withColumn("slice", clock.tick("timestamp", slice_seconds))
-        .withColumn("piece", F.count_if(is_recharge).over(so_far))
-        .groupBy("msisdn", "slice", "piece")
+        in_slices(attributable(events), ["msisdn"], slicing)
+        .withColumn("stretch", F.count_if(is_recharge).over(so_far))
+        .groupBy("msisdn", "slice", "piece", "stretch")
         .agg(
             F.max(F.when(is_recharge, F.struct("timestamp", "event_id", "amount"))).alias("recharge"),
             F.count_if(~is_recharge).alias("events"),
             sum_of_type(CALL, "duration_seconds").alias("call_seconds"),
             sum_of_type(DATA_SESSION, "data_mb").alias("data_mb"),
         )
-        .withColumn("next_in_slice", next_in_slice)
+        .withColumn("next_in_slice", F.lead("recharge.timestamp").over(in_slice.orderBy("stretch")))
     )

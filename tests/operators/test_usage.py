@@ -4,6 +4,7 @@ import random
 import pytest
 
 from cellmeter.operators import usage
+from cellmeter.operators.slices import Slicing
 from tests.builders import DAY, NUMBER, OTHER_NUMBER, at, event, events
 from tests.compare import records, values
 
@@ -73,8 +74,8 @@ def cycles_by_walking(rows: list[dict]) -> list[dict]:
     return sorted(cycles, key=lambda cycle: cycle["event_id"])
 
 
-@pytest.mark.parametrize("slice_seconds", [60, 1800, 86_400])
-def test_recharge_cycles_equal_walking_through_the_events(slice_seconds):
+@pytest.mark.parametrize("slicing", [Slicing(), Slicing(seconds=60), Slicing(seconds=86_400), Slicing(piece_rows=1)])
+def test_recharge_cycles_equal_walking_through_the_events(slicing):
     chance = random.Random(0)
     rows = [
         event(
@@ -87,5 +88,5 @@ def test_recharge_cycles_equal_walking_through_the_events(slice_seconds):
         )
         for _ in range(800)
     ]
-    found = usage.recharge_cycles(events(*rows, event(None), event(msisdn=None)), slice_seconds)
+    found = usage.recharge_cycles(events(*rows, event(None), event(msisdn=None)), slicing)
     assert records(found, "event_id") == cycles_by_walking(rows)
