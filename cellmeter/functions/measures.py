@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 MEGABYTES_PER_TERABYTE = 1024 * 1024
 
+# The square root of a count varies this much by chance alone, so no history is taken to be steadier.
+ROOT_COUNT_VARIANCE = 0.25
+
 
 def terabytes(megabytes: Column) -> Column:
     """Megabytes as terabytes."""

@@ -1,4 +1,4 @@
-"""The expected number of events per region and hour.
+"""The expected number of events per region and hour, and the hours that departed from it.
 
 The forecast is a region's mean hourly load times a factor for the hour of the local day and one for the
 weekday. The factors are shared by all regions, which keeps them steady where a region is small.
@@ -10,25 +10,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
+from cellmeter.functions.measures import ROOT_COUNT_VARIANCE
 from cellmeter.workspace import materialize
 
-HISTORY_DAYS = 49
-HORIZON_HOURS = 7 * 24
+HISTORY = dt.timedelta(days=49)
+HORIZON = dt.timedelta(days=7)
 
+# An hour is reported if it lies this many of the region's usual errors from its forecast.
+SURPRISE = 4.0
 
-def hourly_forecast(
-    events: DataFrame,
-    regions: DataFrame,
-    cutoff: clock.Moment,
-    history_days: int = HISTORY_DAYS,
-    horizon_hours: int = HORIZON_HOURS,
-) -> DataFrame:
-    """The ``forecast`` for each known region and hour from ``cutoff`` on, beside the ``actual`` count."""
+
+def hourly_forecast(events: DataFrame, regions: DataFrame, cutoff: clock.Moment) -> DataFrame:
+    """The ``forecast`` for each known region and hour of the week from ``cutoff``, beside the ``actual`` count."""
+    cutoff = clock.as_instant(cutoff)
+    return _fitted(events, regions, cutoff).where(F.col("hour_start") >= cutoff)
+
+
+def surprises(events: DataFrame, regions: DataFrame, cutoff: clock.Moment, threshold: float = SURPRISE) -> DataFrame:
+    """The forecast hours with a crowd, whose ``score`` is positive, or with a slump such as an outage.
+
+    The score is the error of the forecast in units of the region's usual error before the cutoff. Both are
+    taken between square roots, on which busy and quiet hours vary alike.
+    """
     cutoff = clock.as_instant(cutoff)
+    error, is_history = F.sqrt("actual") - F.sqrt("forecast"), F.col("hour_start") < cutoff
+    variance = F.avg(F.when(is_history, error**2)).over(Window.partitionBy("region"))
+    return (
+        _fitted(events, regions, cutoff)
+        .withColumn("score", error / F.sqrt(F.greatest(variance, F.lit(ROOT_COUNT_VARIANCE))))
+        .where(~is_history & (F.abs("score") >= threshold))
+    )
+
+
+def _fitted(events: DataFrame, regions: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The load and its forecast in every hour of the history and the horizon."""
     if cutoff.timestamp() % clock.HOUR:
         raise ValueError("the cutoff must be a full hour")
-    start, end = cutoff - dt.timedelta(days=history_days), cutoff + dt.timedelta(hours=horizon_hours)
-    load = materialize(_hourly_load(events, regions, start, end), "hourly-load")
+    load = materialize(_hourly_load(events, regions, cutoff - HISTORY, cutoff + HORIZON), "hourly-load")
     history = F.when(F.col("hour_start") < cutoff, F.col("actual"))
     overall = load.agg(F.avg(history)).scalar()
 
@@ -36,8 +54,8 @@ def hourly_forecast(
         return F.coalesce(F.try_divide(F.avg(history).over(Window.partitionBy(season)), overall), F.lit(1.0))
 
     level = F.zeroifnull(F.avg(history).over(Window.partitionBy("region")))
-    forecast = level * factor(clock.local_hour("hour_start")) * factor(F.weekday(clock.local_date("hour_start")))
-    return load.withColumn("forecast", forecast).where(F.col("hour_start") >= cutoff)
+    rhythm = factor(clock.local_hour("hour_start")) * factor(F.weekday(clock.local_date("hour_start")))
+    return load.withColumn("forecast", level * rhythm)
 
 
 def _hourly_load(events: DataFrame, regions: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

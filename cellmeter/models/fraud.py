@@ -6,6 +6,7 @@ merge into a small table however many events there are.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -60,6 +61,22 @@ def score(events: DataFrame, model: classifier.Model, *, hindsight: bool) -> Dat
     return described.select(*events.columns, classifier.probability(model, features).alias("fraud_score"))
 
 
+def review_yield(labelled: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """For each threshold on ``fraud_score``: the events that it flags, and how well they match ``is_fraud``."""
+    is_flagged, is_fraud = F.col("fraud_score") >= F.col("threshold"), F.col("is_fraud")
+    flagged, caught = F.count_if(is_flagged), F.count_if(is_flagged & is_fraud)
+    return (
+        labelled.withColumn("threshold", F.explode(F.lit(sorted(set(map(float, thresholds))))))
+        .groupBy("threshold")
+        .agg(
+            flagged.alias("flagged"),
+            caught.alias("caught"),
+            F.try_divide(caught, flagged).alias("precision"),
+            F.try_divide(caught, F.count_if(is_fraud)).alias("recall"),
+        )
+    )
+
+
 def _described(events: DataFrame, hindsight: bool) -> tuple[DataFrame, list[str]]:
     """The events with their feature columns, and the names of these."""
     traits = _traits()

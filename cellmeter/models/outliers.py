@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
-from cellmeter.functions.measures import count_of_type, is_type, sum_of_type
+from cellmeter.functions.measures import ROOT_COUNT_VARIANCE, count_of_type, is_type, sum_of_type
 from cellmeter.operators.mix import BANDS
 from cellmeter.operators.usage import attributable
 from cellmeter.schemas import CALL, DATA_SESSION, OUTGOING, RECHARGE, SMS
@@ -18,8 +18,8 @@ THRESHOLD = 5.0
 # Everyone's history is padded with this many days of the average subscriber.
 PRIOR_DAYS = 10
 
-# The square root of a count varies this much by chance alone, so no history is taken to be steadier.
-MIN_VARIANCE = 0.25
+# Megabytes and money come in lumps of about this size, and vary by chance as a count of such lumps does.
+LUMPS = {"data_mb": 250, "recharge_amount": 5000}
 
 
 def unusual_days(events: DataFrame, threshold: float = THRESHOLD, prior_days: int = PRIOR_DAYS) -> DataFrame:
@@ -90,7 +90,7 @@ def _departure(measure: str, prior_root: float | None, prior_value: float | None
     days = F.count("*").over(history) - 1 + prior_days
     mean = (F.sum(root).over(history) - root + prior_days * F.lit(prior_root)) / days
     variance = (F.sum(value).over(history) - value + prior_days * F.lit(prior_value)) / days - mean**2
-    score = (root - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_VARIANCE)))
+    score = (root - mean) / F.sqrt(F.greatest(variance, F.lit(ROOT_COUNT_VARIANCE * LUMPS.get(measure, 1))))
     return F.struct(
         score.alias("score"), F.lit(measure).alias("measure"), value.alias("observed"), (mean**2).alias("normal")
     )

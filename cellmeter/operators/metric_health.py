@@ -1,4 +1,4 @@
-"""Whether the minute table is complete and on time."""
+"""Whether the minute table is complete."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,14 +7,8 @@ from cellmeter.functions import clock
 from cellmeter.operators.daily import metric_date
 from cellmeter.operators.sequences import calendar
 
-# The daily job runs at this UTC hour of the following day.
-DAILY_RUN_HOUR = 2
-
 SHORTEST_OUTAGE_MINUTES = 15
 
-# The reported delays, each with the percentage of rows that were written at least that fast.
-DELAY_PERCENTILES = {"median_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
-
 
 def availability(metrics: DataFrame) -> DataFrame:
     """The rows and distinct minutes of every day from the first to the last, empty days included."""
@@ -44,50 +38,3 @@ def outages(metrics: DataFrame, regions: DataFrame, min_minutes: int = SHORTEST_
         .withColumn("minutes", F.floor(minutes))
         .where(F.col("minutes") >= min_minutes)
     )
-
-
-def write_delays(metrics: DataFrame, run_hour: int = DAILY_RUN_HOUR) -> DataFrame:
-    """Per day: exact percentiles of the time from a window's end to its writing, and the rows that came
-    too late for the daily job.
-
-    No task holds all delays of a day. A histogram by whole seconds shows in which second each percentile
-    falls, and only the distinct delays of these seconds are put in order.
-    """
-    daily_run = clock.shift(clock.day_start("date"), clock.DAY + run_hour * clock.HOUR)
-    delays = metrics.select(
-        metric_date(), clock.micros_between("window_end", "processed_at").alias("delay"), "processed_at"
-    ).withColumn("second", F.floor(F.col("delay") / clock.MICROS_PER_SECOND))
-
-    day = Window.partitionBy("date")
-    histogram = (
-        delays.groupBy("date", "second")
-        .agg(F.count("*").alias("rows"), F.count_if(F.col("processed_at") >= daily_run).alias("missed"))
-        .select(
-            "date",
-            "second",
-            F.sum("rows").over(day.orderBy("second")).alias("up_to_second"),
-            (F.sum("rows").over(day.orderBy("second")) - F.col("rows")).alias("before_second"),
-            F.sum("rows").over(day).alias("metric_rows"),
-            F.sum("missed").over(day).alias("missed_daily_run"),
-        )
-    )
-
-    def reaches(rows: str, percent: int):
-        return F.col(rows) * 100 >= F.col("metric_rows") * percent
-
-    crossings = [reaches("up_to_second", p) & ~reaches("before_second", p) for p in DELAY_PERCENTILES.values()]
-    decisive_seconds = histogram.where(F.greatest(*crossings))
-    in_second = Window.partitionBy("date", "second").orderBy("delay")
-    percentiles = [
-        (F.min(F.when(reaches("up_to_delay", percent), F.col("delay"))) / clock.MICROS_PER_SECOND).alias(name)
-        for name, percent in DELAY_PERCENTILES.items()
-    ]
-    return (
-        delays.groupBy("date", "second", "delay")
-        .agg(F.count("*").alias("rows"))
-        .join(decisive_seconds, ["date", "second"])
-        .withColumn("up_to_delay", F.col("before_second") + F.sum("rows").over(in_second))
-        .groupBy("date", "metric_rows", "missed_daily_run")
-        .agg(*percentiles)
-        .select("date", "metric_rows", *DELAY_PERCENTILES, "missed_daily_run")
-    )

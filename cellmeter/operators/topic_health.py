@@ -1,5 +1,7 @@
 """What the live job passes over in silence: lost, late and changed messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
@@ -13,6 +15,9 @@ from cellmeter.workspace import materialize
 
 OFFSETS_PER_BLOCK = 16_384
 
+# What the accounts of late events need of them besides the timestamp.
+ACCOUNTED_FIELDS = ("region", "data_mb", "amount")
+
 # The fields in which a message must agree with the stored event of the same id.
 COMPARED_FIELDS = ("msisdn", "event_type", "duration_seconds", "region", "timestamp")
 
@@ -20,6 +25,16 @@ COMPARED_FIELDS = ("msisdn", "event_type", "duration_seconds", "region", "timest
 JSON_KINDS = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
 
 
+def throughput(messages: DataFrame) -> DataFrame:
+    """The messages and bytes that each partition received per clock hour, and its ``share`` of the hour."""
+    size = F.octet_length("value")
+    return (
+        messages.groupBy(clock.floor_time("broker_time", clock.HOUR).alias("hour_start"), "topic_partition")
+        .agg(F.count("*").alias("messages"), sum_or_zero(size).alias("bytes"), F.max(size).alias("largest_bytes"))
+        .withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start")))
+    )
+
+
 def offset_gaps(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """Each run of missing offsets in a partition, with the times of the messages on both sides.
 
@@ -61,11 +76,27 @@ def late_losses(events: DataFrame, wait_seconds: int, batch_seconds: int) -> Dat
     The decoded messages received in one period of ``batch_seconds`` form a batch. A message is late if its
     minute had closed before its batch began, by the newest event time of all earlier batches.
     """
+    return _arrivals(events, batch_seconds).groupBy("date", "region").agg(*_losses(F.lit(wait_seconds)))
+
+
+def losses_by_wait(events: DataFrame, waits: Sequence[int], batch_seconds: int) -> DataFrame:
+    """What a live run would lose in total with each of several waits, as a guide to choosing one."""
+    return (
+        _arrivals(events, batch_seconds)
+        .withColumn("wait_seconds", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy("wait_seconds")
+        .agg(*_losses(F.col("wait_seconds")))
+        .withColumn("late_share", F.col("late_events") / F.col("events"))
+    )
+
+
+def _arrivals(events: DataFrame, batch_seconds: int) -> DataFrame:
+    """Totals per batch, minute and region, and the seconds by which earlier batches were ``ahead`` of the minute."""
     cells = materialize(
         events.groupBy(
             clock.utc_date("broker_time").alias("date"),
             clock.tick("broker_time", batch_seconds).alias("batch"),
-            clock.floor_time("timestamp", clock.MINUTE).alias("minute"),
+            clock.shift(clock.floor_time("timestamp", clock.MINUTE), clock.MINUTE).alias("minute_end"),
             "region",
         ).agg(
             F.count("*").alias("events"),
@@ -77,17 +108,21 @@ def late_losses(events: DataFrame, wait_seconds: int, batch_seconds: int) -> Dat
     )
     # This window sees one row per batch: a few thousand a day, whatever the traffic.
     earlier_batches = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    watermarks = (
+    progress = (
         cells.groupBy("batch")
         .agg(F.max("newest").alias("newest"))
-        .select("batch", clock.shift(F.max("newest").over(earlier_batches), -wait_seconds).alias("watermark"))
+        .select("batch", F.max("newest").over(earlier_batches).alias("newest_before"))
     )
-    is_late = clock.shift("minute", clock.MINUTE) <= F.col("watermark")
+    ahead = clock.micros_between("minute_end", "newest_before") / clock.MICROS_PER_SECOND
+    return cells.join(progress, "batch").withColumn("ahead", ahead)
+
+
+def _losses(wait_seconds: Column) -> list[Column]:
     lost = [
-        sum_or_zero(F.when(is_late, F.col(name))).alias(f"late_{name}")
+        sum_or_zero(F.when(F.col("ahead") >= wait_seconds, F.col(name))).alias(f"late_{name}")
         for name in ("events", "data_mb", "amount")
     ]
-    return cells.join(watermarks, "batch").groupBy("date", "region").agg(F.sum("events").alias("events"), *lost)
+    return [F.sum("events").alias("events"), *lost]
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.jobs import daily_run, daily_table
-from cellmeter.operators import daily, daily_health, reports
+from cellmeter.operators import daily, daily_health, reports, windows
 from cellmeter.operators.literals import literal_rows
 from cellmeter.plans.folders import Output, read, table
 from cellmeter.schemas import ALL_REGIONS, DAILY_STAT
-from cellmeter.sources.layouts import DAILY_STATS, METRICS
+from cellmeter.sources.layouts import DAILY_STATS, EVENTS, METRICS
 
 
 def daily_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,11 @@ def daily_stats_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_stats(read(spark, data_dir, METRICS))
 
 
+def daily_stats_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rows computed from the event store, for days that the minute table lacks or has lost."""
+    return daily.daily_stats(windows.tumbling_totals(read(spark, data_dir, EVENTS)))
+
+
 def daily_stats_job(
     spark: SparkSession, data_dir: str, *, date: clock.Day = "2025-03-29", out_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries on the messages of the event topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.first_per_id(decoding.decode(topic_messages(spark, data_dir)))
 
 
+def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly load of each partition of the topic, which shows uneven partitions and outsized messages."""
+    return topic_health.throughput(read(spark, data_dir, MESSAGES))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of messages that are missing from the topic."""
     return topic_health.offset_gaps(read(spark, data_dir, MESSAGES))
@@ -38,10 +45,22 @@ def late_data_accounting(
     spark: SparkSession, data_dir: str, *, wait_seconds: int = WAIT_SECONDS, batch_seconds: int = TRIGGER_SECONDS
 ) -> DataFrame:
     """The events, megabytes and money that the live job misses because they arrive too late."""
-    timed = decoding.timed_events(topic_messages(spark, data_dir), ["region", "data_mb", "amount"])
+    timed = decoding.timed_events(topic_messages(spark, data_dir), topic_health.ACCOUNTED_FIELDS)
     return topic_health.late_losses(timed, wait_seconds, batch_seconds)
 
 
+def lateness_tradeoff(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wait_seconds: Sequence[int] = (0, 60, 120, 300, 900, 3600, 86_400),
+    batch_seconds: int = TRIGGER_SECONDS,
+) -> DataFrame:
+    """How much the live job would miss if it waited for a shorter or longer time."""
+    timed = decoding.timed_events(topic_messages(spark, data_dir), topic_health.ACCOUNTED_FIELDS)
+    return topic_health.losses_by_wait(timed, wait_seconds, batch_seconds)
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the messages really have, and with which kinds of value."""
     return topic_health.schema_drift(topic_messages(spark, data_dir))

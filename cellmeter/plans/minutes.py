@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.jobs import minute_table
-from cellmeter.operators import metric_health, reports, windows
+from cellmeter.operators import delays, metric_health, reports, windows
 from cellmeter.plans.folders import Output, read, table, topic_messages
 from cellmeter.schemas import WINDOW_TOTALS
 from cellmeter.sources.layouts import COMPACTED_METRICS, EVENTS, METRICS, REGIONS
@@ -69,4 +69,4 @@ def metric_gaps(
 
 def metric_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long windows took to be written and how many missed the daily job."""
-    return metric_health.write_delays(read(spark, data_dir, METRICS))
+    return delays.write_delays(read(spark, data_dir, METRICS))

@@ -1,5 +1,7 @@
 """Queries that learn a model from the stored events and apply it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +41,29 @@ def fraud_scoring(
     return fraud.with_labels(newer, anomalies).select("event_id", "msisdn", "is_fraud", "fraud_score")
 
 
+def fraud_review_yield(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: clock.Moment = "2025-03-17",
+    thresholds: Sequence[float] = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75),
+) -> DataFrame:
+    """How many events staff would have to check at each fraud score, and how much fraud they would find."""
+    return fraud.review_yield(fraud_scoring(spark, data_dir, cutoff=cutoff), thresholds)
+
+
 def traffic_forecast(spark: SparkSession, data_dir: str, *, cutoff: clock.Moment = "2025-03-24") -> DataFrame:
     """The expected events per region and hour in the week from ``cutoff``, beside the actual ones."""
     return forecast.hourly_forecast(read(spark, data_dir, EVENTS), read(spark, data_dir, REGIONS), cutoff)
 
 
+def forecast_alerts(
+    spark: SparkSession, data_dir: str, *, cutoff: clock.Moment = "2025-03-24", threshold: float = forecast.SURPRISE
+) -> DataFrame:
+    """The hours of the week from ``cutoff`` in which a region was far busier or quieter than forecast."""
+    return forecast.surprises(read(spark, data_dir, EVENTS), read(spark, data_dir, REGIONS), cutoff, threshold)
+
+
 def subscriber_segments(spark: SparkSession, data_dir: str, *, k: int = segments.SEGMENTS) -> DataFrame:
     """Each subscriber in one of ``k`` segments of similar usage."""
     return segments.usage_segments(read(spark, data_dir, EVENTS), k)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.jobs import anomaly_store, event_store
-from cellmeter.operators import conformance, decoding, events, mix
+from cellmeter.operators import conformance, decoding, delays, events, mix
 from cellmeter.plans.folders import Output, read, table, topic_messages
 from cellmeter.schemas import CALL, DATA_SESSION, EVENT, EVENT_FIELDS, FINDING
 from cellmeter.sources import topic
@@ -46,6 +46,11 @@ def duplicate_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.repeated_usage(read(spark, data_dir, EVENTS))
 
 
+def event_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long events took to reach the store, and so how long to wait before archiving a day."""
+    return delays.load_delays(read(spark, data_dir, EVENTS))
+
+
 def event_archive_by_day(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Archive the events in one folder per day, and return a manifest of the files that were written."""
     archive = Output(spark, out_dir, "event-archive").table(EVENTS)

@@ -1,20 +1,5 @@
-WITH {{decoded}},
-batched AS (
-    SELECT *, time_bucket(INTERVAL 30 SECOND, broker_time) AS batch FROM decoded WHERE timestamp IS NOT NULL
-),
-judged AS (
-    SELECT *,
-        date_trunc('minute', timestamp) + INTERVAL 1 MINUTE <= max(timestamp) OVER (
-            ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING
-        ) - INTERVAL 2 MINUTE AS late
-    FROM batched
-)
-SELECT
-    broker_time::DATE AS date,
-    region,
-    count(*) AS events,
-    count(*) FILTER (late) AS late_events,
-    coalesce(sum(data_mb::DOUBLE) FILTER (late), 0) AS late_data_mb,
-    coalesce(sum(amount::DOUBLE) FILTER (late), 0) AS late_amount
+WITH {{arrivals}},
+judged AS (SELECT *, minute_end <= newest_before - INTERVAL 2 MINUTE AS late FROM arrivals)
+SELECT broker_time::DATE AS date, region, {{late_figures}}
 FROM judged
 GROUP BY ALL

@@ -92,6 +92,16 @@ def test_bursts_of_fraud_are_recognised_without_their_own_labels(hindsight):
     assert area_under_curve(labelled, "is_fraud", "fraud_score") > 0.9
 
 
+def test_a_higher_threshold_flags_fewer_events(spark):
+    scored = [(0.1, False), (0.1, True), (0.5, False), (0.5, True), (0.8, True), (0.0, True)]
+    labelled = spark.createDataFrame(scored, "fraud_score double, is_fraud boolean")
+    assert values(fraud.review_yield(labelled, [0.1, 0.8, 0.9])) == [
+        (0.1, 5, 3, 0.6, 0.75),
+        (0.8, 1, 1, 1.0, 0.25),
+        (0.9, 0, 0, None, 0.0),
+    ]
+
+
 def test_the_models_are_accurate_on_the_sample_tables_and_are_saved(spark, data_dir, tmp_path):
     churned = predictions.churn_prediction(spark, data_dir, model_path=str(tmp_path / "churn"))
     assert area_under_curve(churned, "churned", "churn_score") > 0.7

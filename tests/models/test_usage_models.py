@@ -25,6 +25,15 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_what_follows_the_cut
     assert_same(forecast.hourly_forecast(history, known, CUTOFF).drop("actual"), predicted.drop("actual"))
 
 
+def test_a_crowd_and_an_outage_are_surprises_and_the_evening_peak_is_not():
+    hours = np.arange(-49 * 24, 168)
+    counts = np.random.default_rng(0).poisson(np.where(hours % 24 == 14, 90, 15))
+    counts[hours == 5], counts[hours == 14] = 90, 15
+    rows = events(*(event(at(CUTOFF, hours=int(hour))) for hour in np.repeat(hours, counts)))
+    found = values(forecast.surprises(rows, regions(North=1), CUTOFF), "hour_start", "score")
+    assert [(hour, score > 0) for hour, score in found] == [(at(CUTOFF, hours=5), True), (at(CUTOFF, hours=14), False)]
+
+
 def test_a_forecast_starts_on_a_full_hour():
     with pytest.raises(ValueError, match="full hour"):
         forecast.hourly_forecast(events(), regions(), at("10:30"))

@@ -3,6 +3,7 @@ import math
 import random
 
 from cellmeter.operators import daily_health, metric_health
+from cellmeter.operators.delays import write_delays
 from tests.builders import DAY, NEXT_DAY, at, metric, metrics, regions, stat, stats
 from tests.compare import values
 
@@ -29,7 +30,7 @@ def test_delay_percentiles_equal_those_of_the_sorted_delays():
     sizes = {DAY + dt.timedelta(days=offset): size for offset, size in enumerate([1, 2, 20, 21, 500])}
     delays = {day: sorted(chance.randrange(-8, 40) / 8 for _ in range(size)) for day, size in sizes.items()}
     rows = [metric(f"{day}", processed_at=at(f"{day}", seconds=60 + delay)) for day in delays for delay in delays[day]]
-    assert values(metric_health.write_delays(metrics(*rows))) == [
+    assert values(write_delays(metrics(*rows))) == [
         (day, size, *(delays[day][math.ceil(size * percent / 100) - 1] for percent in (50, 95, 100)), 0)
         for day, size in sizes.items()
     ]
@@ -38,7 +39,7 @@ def test_delay_percentiles_equal_those_of_the_sorted_delays():
 def test_a_row_written_as_the_daily_run_starts_has_missed_it():
     run = at("2025-03-02T02:00")
     rows = metrics(metric(processed_at=at(run, microseconds=-1)), metric(processed_at=run))
-    assert values(metric_health.write_delays(rows), "missed_daily_run") == [(1,)]
+    assert values(write_delays(rows), "missed_daily_run") == [(1,)]
 
 
 def test_a_day_without_results_is_a_warning():
