@@ -23,6 +23,10 @@ class Folder:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return matches is not None and len(matches) > 0
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         if not self.exists() and not self._files.mkdirs(self._path):

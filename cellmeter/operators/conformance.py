@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock, rules
 from cellmeter.functions.measures import sum_or_zero
+from cellmeter.operators.regions import with_known_region
 
 
 def violations(events: DataFrame, regions: DataFrame) -> DataFrame:
@@ -37,8 +38,7 @@ def daily_conformance(events: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def _checked(events: DataFrame, regions: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    known = regions.select("region", F.lit(True).alias("region_is_known"))
-    return events.join(known, "region", "left"), rules.complaints(F.col("region_is_known"))
+    return with_known_region(events, regions), rules.complaints(F.col("region_is_known"))
 
 
 def anomaly_impact(anomalies: DataFrame, events: DataFrame) -> DataFrame:

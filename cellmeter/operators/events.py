@@ -72,7 +72,11 @@ def repeated_usage(events: DataFrame) -> DataFrame:
 
 
 def _sharing_a_fingerprint(events: DataFrame) -> DataFrame:
-    """The events whose usage hashes like that of another. Ruling out the rest shuffles eight bytes of each."""
+    """The events whose usage hashes like that of another. Finding the hashes shuffles eight bytes of each.
+
+    They are written out first, so that Spark can broadcast them if they are few, and otherwise split the
+    events of a hot one over several tasks.
+    """
     marked = events.withColumn("fingerprint", F.xxhash64(*USAGE_FIELDS))
     shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     suspects = marked.join(materialize(shared, "shared-fingerprints"), "fingerprint", "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.operators.daily import metric_date
+from cellmeter.operators.regions import in_known_regions
 from cellmeter.operators.sequences import calendar
 
 SHORTEST_OUTAGE_MINUTES = 15
@@ -27,9 +28,9 @@ def outages(metrics: DataFrame, regions: DataFrame, min_minutes: int = SHORTEST_
     previous = F.lag("window_start").over(Window.partitionBy("region").orderBy("window_start"))
     minutes = clock.micros_between("gap_start", "gap_end") / (clock.MINUTE * clock.MICROS_PER_SECOND)
     return (
-        metrics.select("region", "window_start")
+        in_known_regions(metrics, regions)
+        .select("region", "window_start")
         .distinct()
-        .join(regions.select("region"), "region")
         .select(
             "region",
             clock.shift(previous, clock.MINUTE).alias("gap_start"),

@@ -15,6 +15,9 @@ KAFKA_SCHEME = "kafka://"
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# By default Spark divides files into no smaller shares than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 _KAFKA_COLUMNS = {"partition": "topic_partition", "offset": "topic_offset", "timestamp": "broker_time"}
 
 
@@ -37,13 +40,13 @@ def read_topic(
     if start == LATEST:
         raise ValueError("an archive has no latest position; give the instant to start from")
     archive = ParquetTable(spark, source, MESSAGES)
-    present = archive.read()
-    messages = archive.stream(**(options or {})) if streaming else present
+    messages = archive.stream(**(options or {})) if streaming else archive.read()
     if start != EARLIEST:
         messages = messages.where(F.col("broker_time") >= clock.as_instant(start))
     # Decoding costs several times what a shuffle does, so an archive too small to occupy all cores is spread.
     cores = spark.sparkContext.defaultParallelism
-    return messages.repartition(cores, *MESSAGES.key) if present.rdd.getNumPartitions() < cores else messages
+    is_small = Folder(spark, source).size() < cores * SMALLEST_SPLIT_BYTES
+    return messages.repartition(cores, *MESSAGES.key) if is_small else messages
 
 
 def replay(archived: DataFrame, stops: Iterable[clock.Moment], inbox: str) -> Iterator[DataFrame]:

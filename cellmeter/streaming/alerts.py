@@ -13,6 +13,7 @@ from cellmeter.models import fraud
 from cellmeter.models.classifier import Model
 from cellmeter.operators import alerts
 from cellmeter.operators.alerts import BurstRule, SpikeRule
+from cellmeter.operators.regions import in_known_regions
 from cellmeter.sources import Table
 from cellmeter.streaming.carry import Carry
 from cellmeter.streaming.runner import Batch, StreamOptions, start, start_appending
@@ -71,7 +72,7 @@ def start_hop_alerts(
         batch.append_derived(_detected(hops.where("is_new")), target)
 
     target.create()
-    sightings = events.where(filled("msisdn", "timestamp")).join(regions, "region", "left_semi")
+    sightings = in_known_regions(events.where(filled("msisdn", "timestamp")), regions)
     return start(_in_closed_minutes(options.waiting(sightings)), raise_alerts, options)
 
 

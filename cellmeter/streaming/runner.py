@@ -3,6 +3,7 @@
 import logging
 import signal
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 TRIGGER_SECONDS = 30
 WAIT_SECONDS = 2 * clock.MINUTE
 PREVIEW_ROWS = 5
+STOP_PATIENCE_SECONDS = 20
 
 # What a stream starts with, wherever the session does not say otherwise.
 STREAM_SETTINGS = {
@@ -31,6 +33,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy number sends its sessions and not its events.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A batch is cached only until it is written, too briefly to repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -131,23 +135,25 @@ def run_until_stopped(query: StreamingQuery) -> None:
 
     Meanwhile it warns of every batch that dropped rows for coming too late.
     """
-    asked_to_stop = threading.Event()
-    signals = (signal.SIGINT, signal.SIGTERM)
-    handlers = {number: signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals}
     ended, reported = False, {}
-    try:
+    with _stop_signal() as asked_to_stop:
         while not ended and not asked_to_stop.is_set():
             ended = query.awaitTermination(timeout=1)
             late = late_rows(query)
             for number in sorted(late.keys() - reported.keys()):
                 log.warning("batch %d: dropped %d late rows", number, late[number])
             reported = late
-        if not ended:
-            log.info("stopping; the next run goes on from the checkpoint")
-            query.stop()
-    finally:
-        for number, handler in handlers.items():
-            signal.signal(number, handler)
+    if not ended:
+        log.info("stopping; the next run goes on from the checkpoint")
+        stop_between_batches(query)
+
+
+def stop_between_batches(query: StreamingQuery, patience_seconds: float = STOP_PATIENCE_SECONDS) -> None:
+    """Stop a stream once its running batch is done. One that takes too long is cut short and later repeated."""
+    deadline, last_done = time.monotonic() + patience_seconds, _last_batch(query)
+    while query.status["isTriggerActive"] and _last_batch(query) == last_done and time.monotonic() < deadline:
+        time.sleep(0.01)
+    query.stop()
 
 
 def late_rows(query: StreamingQuery) -> dict[int, int]:
@@ -159,6 +165,23 @@ def late_rows(query: StreamingQuery) -> dict[int, int]:
     return {number: rows for number, rows in dropped.items() if rows}
 
 
+def _last_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress.batchId if progress else None
+
+
+@contextmanager
+def _stop_signal() -> Iterator[threading.Event]:
+    """An event that an interrupt or termination signal sets instead of ending the process."""
+    received = threading.Event()
+    handlers = {number: signal.signal(number, lambda *_: received.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield received
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are only needed for that moment."""

@@ -6,7 +6,10 @@ from cellmeter.sources import ParquetTable
 
 
 class FlakyTable(ParquetTable):
-    """Fails its first ``failures`` writes: before storing anything or, with ``after_writing``, once it has."""
+    """Fails its first ``failures`` writes: before storing anything or, with ``after_writing``, once it has.
+
+    It also drops all cached rows first, so that they are computed again as after the loss of an executor.
+    """
 
     def __init__(self, table: ParquetTable, failures: int = 1, *, after_writing: bool):
         super().__init__(table.spark, table.path, table.layout)
@@ -20,6 +23,7 @@ class FlakyTable(ParquetTable):
         self._write(super().replace_parts, rows)
 
     def _write(self, write: Callable, *arguments) -> None:
+        self.spark.catalog.clearCache()
         if self._after_writing or not self._failures:
             write(*arguments)
         if self._failures:

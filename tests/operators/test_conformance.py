@@ -1,8 +1,9 @@
 import pytest
 
 from cellmeter.operators import conformance, mix
+from cellmeter.operators.regions import with_known_region
 from tests.builders import DAY, OTHER_NUMBER, case, cases, event, events, regions
-from tests.compare import values
+from tests.compare import plan, values
 
 VALID = {
     "call": {"event_subtype": "incoming", "duration_seconds": 600, "cell_tower_id": 1000},
@@ -42,6 +43,15 @@ def test_each_broken_rule_is_found_in_its_own_column_only():
     assert all(text and "90000011234" not in text for (text,) in values(found, "anomaly_description"))
 
 
+@pytest.mark.parametrize("max_inlined", [1, 2])
+def test_a_long_list_of_regions_is_joined_with_the_same_result(max_inlined):
+    rows = events(*(event(region=name) for name in ("North", "north", None, "South")))
+    marked = with_known_region(rows, regions(North=1, South=1), max_inlined)
+    assert ("Join" in plan(marked)) == (max_inlined == 1)
+    assert marked.count() == 4
+    assert values(marked.where("region_is_known"), "region") == [("North",), ("South",)]
+
+
 def test_an_event_with_two_faults_is_one_bad_event():
     rows = events(valid("sms"), valid("sms", msisdn=None, amount=1.0))
     assert values(conformance.daily_conformance(rows, regions(North=1))) == [(DAY, "sms", 2, 1, 2)]

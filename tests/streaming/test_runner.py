@@ -1,7 +1,7 @@
 import logging
 import os
 import signal
-import threading
+import time
 from dataclasses import replace
 
 import pytest
@@ -27,12 +27,22 @@ def test_each_batch_logs_its_rows_a_preview_and_what_came_too_late(job, caplog):
     assert caplog.text.count("batch 2: dropped 1 late rows") == 1
 
 
-def test_an_interrupt_stops_the_stream_and_restores_the_handler(job):
+def test_an_interrupt_lets_the_running_batch_finish_and_restores_the_handler(live_job):
+    written = []
+
+    def write_slowly(batch: runner.Batch) -> None:
+        while signal.getsignal(signal.SIGINT) is handler:
+            time.sleep(0.01)
+        os.kill(os.getpid(), signal.SIGINT)
+        time.sleep(2)
+        written.append(batch.rows.count())
+
+    job = live_job(lambda stream, _, options: runner.start(stream, write_slowly, options), MESSAGES, METRICS)
     job.options = replace(job.options, every_seconds=runner.TRIGGER_SECONDS)
-    handler, query = signal.getsignal(signal.SIGINT), job.start([message(event())])
-    threading.Timer(2, os.kill, (os.getpid(), signal.SIGINT)).start()
+    handler = signal.getsignal(signal.SIGINT)
+    query = job.start([message(event())])
     runner.run_until_stopped(query)
-    assert not query.isActive
+    assert (query.isActive, query.lastProgress.batchId, written) == (False, 0, [1])
     assert signal.getsignal(signal.SIGINT) is handler
 
 
