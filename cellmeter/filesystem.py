@@ -20,8 +20,12 @@ class Folder:
 
     def has(self, pattern: str) -> bool:
         """Whether the folder holds an entry that matches a glob pattern."""
+        return self.last(pattern) is not None
+
+    def last(self, pattern: str) -> str | None:
+        """Of the entries that match a glob pattern, the name that sorts last."""
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        return matches is not None and len(matches) > 0
+        return matches[-1].getPath().getName() if matches else None
 
     def size(self) -> int:
         """The bytes of all files at or below the path."""

@@ -45,14 +45,17 @@ def metrics_compaction(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 
 def recent_type_totals(spark: SparkSession, data_dir: str, *, as_of: clock.Moment | None = None) -> DataFrame:
     """The events per type in the last hour."""
-    return reports.recent_type_totals(read(spark, data_dir, METRICS), as_of)
+    metrics = table(spark, data_dir, METRICS)
+    return reports.recent_type_totals(metrics.read_latest(days=2) if as_of is None else metrics.read(), as_of)
 
 
 def top_regions_by_traffic(
     spark: SparkSession, data_dir: str, *, date: clock.Day | None = None, k: int = 5
 ) -> DataFrame:
     """The regions with the most data traffic on a day, by default the latest."""
-    return reports.top_regions_by_traffic(read(spark, data_dir, METRICS), date, k)
+    metrics = table(spark, data_dir, METRICS)
+    rows = metrics.read_latest(days=1) if date is None else metrics.read([clock.as_day(date)])
+    return reports.top_regions_by_traffic(rows, date, k)
 
 
 def data_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,12 +42,13 @@ class Database:
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
-        try:
-            self.count(table, "1 = 0")
-        except Py4JJavaError as error:
-            if (error.java_exception.getSQLState() or "").startswith(UNKNOWN_OBJECT_STATE):
-                return False
-            raise
+        with self._connect() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if (error.java_exception.getSQLState() or "").startswith(UNKNOWN_OBJECT_STATE):
+                    return False
+                raise
         return True
 
     def widths(self, table: str, columns: Iterable[str]) -> dict[str, int]:

@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 # numPartitions is also the greatest number of connections that a read or write opens.
 DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "batchsize": "10000"}
 
+# Settings of the session such as spark.cellmeter.jdbc.user are options for every table.
+SETTING_PREFIX = "spark.cellmeter.jdbc."
+
 # The surrogate key, which the database assigns.
 GENERATED_COLUMN = "id"
 
@@ -45,7 +48,12 @@ class JdbcTable(Table):
 
     def __init__(self, spark: SparkSession, url: str, layout: Layout, options: Mapping[str, str] | None = None):
         super().__init__(spark, layout)
-        settings = {**DEFAULT_OPTIONS, **(options or {})}
+        of_session = {
+            name.removeprefix(SETTING_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTING_PREFIX)
+        }
+        settings = {**DEFAULT_OPTIONS, **of_session, **(options or {})}
         self._table = settings.pop("dbtable", layout.name)
         self._database = Database(spark, url, settings)
         self._has_days = isinstance(layout.division, ByDate | ByDayOf)
@@ -63,6 +71,9 @@ class JdbcTable(Table):
         rows = self._reader(self._table).options(**self._strides(parts)).load()
         return self.layout.conform(rows if parts is None else rows.where(self.layout.division.holds(parts)))
 
+    def last_day(self) -> dt.date | None:
+        return max(self._first_and_last_day(), default=None) if self._has_days else None
+
     def append(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:
             self._database.commit(self._copy(staging, self._table))
@@ -94,17 +105,19 @@ class JdbcTable(Table):
         """Options that spread a read over several connections, each taking a stretch of time."""
         if not self._has_days:
             return {}
-        column = self.layout.division.column
-        if days is None:
-            ends = " UNION ALL ".join(
-                f'SELECT {end}("{column}") AS "{column}" FROM {self._table}' for end in ("MIN", "MAX")
-            )
-            days = self.layout.parts_of(self._reader(f"({ends}) AS ends").load())
-        dates = [day for day in days if day is not None]
+        dates = self._first_and_last_day() if days is None else list(filter(None, days))
         if not dates:
             return {}
-        after_last = max(dates) + dt.timedelta(days=1)
-        return {"partitionColumn": column, "lowerBound": f"{min(dates)}", "upperBound": f"{after_last}"}
+        return {
+            "partitionColumn": self.layout.division.column,
+            "lowerBound": f"{min(dates)}",
+            "upperBound": f"{max(dates) + dt.timedelta(days=1)}",
+        }
+
+    def _first_and_last_day(self) -> list[dt.date]:
+        column = f'"{self.layout.division.column}"'
+        ends = " UNION ALL ".join(f"SELECT {end}({column}) AS {column} FROM {self._table}" for end in ("MIN", "MAX"))
+        return list(filter(None, self.layout.parts_of(self._reader(f"({ends}) AS ends").load())))
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         written = self.layout.conform(rows).drop(GENERATED_COLUMN)

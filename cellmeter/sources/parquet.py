@@ -1,5 +1,6 @@
 """Tables as Parquet files, with one folder per day or bucket."""
 
+import datetime as dt
 import math
 import secrets
 from collections.abc import Collection
@@ -50,6 +51,10 @@ class ParquetTable(Table):
     def read(self, parts: Collection | None = None) -> DataFrame:
         return self._scan(self.layout.schema, parts)
 
+    def last_day(self) -> dt.date | None:
+        folder = self._folder.last("day=????-??-??")
+        return dt.date.fromisoformat(folder.removeprefix("day=")) if folder else None
+
     def stream(self, **options: str) -> DataFrame:
         """The present rows and those of every file added later, as a stream."""
         reader = self.spark.readStream.schema(self.layout.schema).option("recursiveFileLookup", True)

@@ -1,5 +1,6 @@
 """What the jobs need from a table, wherever it is stored."""
 
+import datetime as dt
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 
@@ -23,6 +24,10 @@ class Table(ABC):
     def read(self, parts: Collection | None = None) -> DataFrame:
         """All rows, or those of the given days or buckets. A table that does not exist is an error."""
 
+    @abstractmethod
+    def last_day(self) -> dt.date | None:
+        """The latest day with rows, if that is known without reading them all."""
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
@@ -39,6 +44,11 @@ class Table(ABC):
     def upsert(self, rows: DataFrame) -> None:
         """Let each row take the place of all stored rows with its key, in which null matches null."""
 
+    def read_latest(self, days: int) -> DataFrame:
+        """At least the rows of the latest ``days`` calendar days, and where possible no others."""
+        last = self.last_day()
+        return self.read(None if last is None else [last - dt.timedelta(days=back) for back in range(days)])
+
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Only the key columns of the table are read."""
         self.create()

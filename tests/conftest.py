@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC -Dderby.system.home={home}",

@@ -18,6 +18,14 @@ def test_a_missing_table_is_created_under_the_given_name_with_generated_ids(spar
     assert table_names(url) == {"days"}
 
 
+def test_the_session_gives_options_that_a_table_can_override(spark, configure):
+    configure({"spark.cellmeter.jdbc.dbtable": "shared"})
+    url = new_database()
+    JdbcTable(spark, url, DAILY_STATS).create()
+    JdbcTable(spark, url, DAILY_STATS, {"dbtable": "own"}).create()
+    assert table_names(url) == {"shared", "own"}
+
+
 def test_a_refused_insert_brings_the_deleted_day_back(spark):
     url = new_database(DAILY_STATS, constraint='CHECK ("total_events" < 100)')
     table = JdbcTable(spark, url, DAILY_STATS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.sources import open_table
 from cellmeter.sources.layouts import ANOMALIES, DAILY_STATS, EVENTS, METRICS, SUBSCRIBER_STATES
-from tests.builders import DAY, NEXT_DAY, case, cases, event, events, frame, metric, metrics, stat, stats
+from tests.builders import DAY, NEXT_DAY, at, case, cases, event, events, frame, metric, metrics, stat, stats
 from tests.compare import assert_same, values
 from tests.database import new_database
 
@@ -39,6 +39,13 @@ def test_rows_are_read_back_unchanged_and_by_day(new_table):
     assert table.read([]).isEmpty()
 
 
+def test_the_latest_days_are_read_without_the_history(new_table):
+    table = new_table(EVENTS)
+    assert table.read_latest(1).isEmpty()
+    table.append(events(*map(event, ["2024-12-31", "2025-02-28", "2025-03-02", "23:59", None])))
+    assert values(table.read_latest(2), "timestamp") == [(at("23:59"),), (at("2025-03-02"),)]
+
+
 def test_replacing_a_day_leaves_the_others(new_table):
     table = new_table(DAILY_STATS)
     table.append(stats(stat("sms", "old"), stat("call", "old"), stat("sms", "old", date=NEXT_DAY)))
