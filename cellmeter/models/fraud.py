@@ -16,7 +16,7 @@ from cellmeter.functions.keys import filled
 from cellmeter.functions.measures import is_type
 from cellmeter.models import classifier
 from cellmeter.operators.mix import BANDS
-from cellmeter.operators.slices import with_neighbours
+from cellmeter.operators.slices import BY_DAY, with_neighbours
 from cellmeter.schemas import CALL, DATA_SESSION, OUTGOING, RECHARGE, SMS
 
 CONFIRMED_FRAUD = "confirmed_fraud"
@@ -92,9 +92,9 @@ def _described(events: DataFrame, hindsight: bool) -> tuple[DataFrame, list[str]
         }
         return {name: test.eqNullSafe(True) for name, test in (traits | crowding).items()}
 
-    ahead = REACH_SECONDS if hindsight else 0
+    places, ahead = max(RUN_LENGTHS), REACH_SECONDS if hindsight else 0
     described = with_neighbours(
-        events, RUN_KEY, features, rows=max(RUN_LENGTHS), seconds_back=REACH_SECONDS, seconds_ahead=ahead
+        events, RUN_KEY, features, rows=places, seconds_back=REACH_SECONDS, seconds_ahead=ahead, slicing=BY_DAY
     )
     return described, [*traits, *offsets]
 

@@ -34,52 +34,51 @@ def busy_hours(metrics: DataFrame, offset_hours: float = clock.LOCAL_OFFSET_HOUR
     )
 
 
-def peak_concurrency(events: DataFrame, slicing: Slicing = Slicing()) -> DataFrame:
+def peak_concurrency(events: DataFrame, slicing: Slicing = Slicing(seconds=clock.HOUR)) -> DataFrame:
     """The most calls or data sessions in progress at once, per day, type and region, and when it first was.
 
-    Starts count +1 and ends -1. The running sum is taken within slices of time, each of which is reduced
-    to its net change and its own peak; the level at which a slice opens is the net change of those before
-    it. So no task orders more than one slice, and a session costs two rows however long it lasts.
+    Starts count +1 and ends -1, the ends of an instant first. The running sum is taken within slices, each of
+    which is reduced to its net change and its own peak; the level at which a slice opens is the net change of
+    those before it. So no task orders a whole region, and a session costs two rows however long it lasts.
     """
     if clock.DAY % slicing.seconds:
         raise ValueError("the length of a slice must divide a day")
     group, part = ("event_type", "region"), ("slice", "piece")
-    in_slice = Window.partitionBy(*group, *part).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*part, *group).orderBy("at", "step").rowsBetween(Window.unboundedPreceding, 0)
     earlier_slices = Window.partitionBy(*group).orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
-    at_start = F.col("starts") > 0
+    is_start, highest_first = F.col("step") == 1, F.struct(-F.col("level"), "at")
     slices = (
-        in_slices(_session_edges(events), group, slicing, ["at"])
-        .groupBy(*group, *part, "at")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("starts"))
-        .withColumn("level", F.sum("change").over(in_slice))
-        .groupBy(*group, *part)
+        in_slices(_session_edges(events), group, slicing, ["at", "step", "salt"])
+        .withColumn("level", F.sum("step").over(in_slice))
+        .groupBy(*part, *group)
         .agg(
-            F.sum("change").alias("change"),
-            F.sum("starts").alias("starts"),
-            F.max(F.when(at_start, F.col("level"))).alias("level"),
-            F.min_by("at", F.when(at_start, F.struct(-F.col("level"), "at"))).alias("at"),
+            F.sum("step").alias("change"),
+            F.count_if(is_start).alias("starts"),
+            F.max(F.when(is_start, F.col("level"))).alias("level"),
+            F.min_by("at", F.when(is_start, highest_first)).alias("at"),
         )
     )
     return (
-        slices.withColumn("level", F.col("level") + F.coalesce(F.sum("change").over(earlier_slices), F.lit(0)))
-        .where(at_start)
+        slices.withColumn("level", F.col("level") + F.zeroifnull(F.sum("change").over(earlier_slices)))
+        .where(F.col("starts") > 0)
         .groupBy(clock.utc_date("at").alias("date"), *group)
         .agg(
             F.sum("starts").alias("sessions"),
             F.max("level").alias("peak"),
-            F.min_by("at", F.struct(-F.col("level"), "at")).alias("peak_at"),
+            F.min_by("at", highest_first).alias("peak_at"),
         )
     )
 
 
 def _session_edges(events: DataFrame) -> DataFrame:
-    """Two rows for each session: ``step`` 1 ``at`` its start, and -1 at its end."""
+    """Each session as a ``step`` of 1 ``at`` its start and of -1 at its end; the ``salt`` lets an instant be cut."""
     sessions = events.where(
         F.col("event_type").isin(CALL, DATA_SESSION) & filled("timestamp") & (F.col("duration_seconds") > 0)
     )
     elapsed = F.when(F.col("step") == 1, 0).otherwise(F.col("duration_seconds")).cast("long")
     at = F.timestamp_micros(F.unix_micros("timestamp") + elapsed * clock.MICROS_PER_SECOND)
-    return sessions.withColumn("step", F.explode(F.lit([1, -1]))).select("event_type", "region", at.alias("at"), "step")
+    edges = sessions.withColumn("salt", F.hash("event_id")).withColumn("step", F.explode(F.lit([1, -1])))
+    return edges.select("event_type", "region", at.alias("at"), "step", "salt")
 
 
 def prorated_hourly_traffic(events: DataFrame, longest_seconds: int = LONGEST_SESSION_SECONDS) -> DataFrame:

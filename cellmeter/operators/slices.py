@@ -1,8 +1,8 @@
 """Ordered work on a key that may own a third of all rows, too many to sort in one task.
 
-A key's rows are divided into slices of time. A slice that is still crowded, by a flood within one hour or
-by countless copies of one record, is cut into pieces at rows picked by hash. The cuts only decide which
-task sees a row; no result depends on them.
+A key's rows are divided into slices of time. A slice that is still crowded, by a very busy key or by
+countless copies of one record, is cut into pieces at rows picked by hash. The cuts only decide which task
+sees a row; no result depends on them.
 """
 
 from collections.abc import Callable, Sequence
@@ -31,6 +31,10 @@ class Slicing:
     piece_rows: int = 10_000
 
 
+# For events that look far back or ahead, too many of which would be copied between hourly slices.
+BY_DAY = Slicing(seconds=clock.DAY)
+
+
 def in_slices(
     rows: DataFrame, key: Sequence[str], slicing: Slicing = Slicing(), order: Sequence[str] = EVENT_ORDER
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.functions.keys import filled
-from cellmeter.operators.slices import with_close_predecessor
+from cellmeter.operators.slices import BY_DAY, with_close_predecessor
 from cellmeter.workspace import materialize
 
 LONGEST_MOVE_SECONDS = 30 * clock.MINUTE
@@ -28,7 +28,7 @@ def _strongest_links(seen: DataFrame, longest_move_seconds: int) -> DataFrame:
     """Each ``tower`` with the ``partner`` it has most moves with, the smaller on a tie, or with itself."""
     pair = F.array(F.least("tower", "previous_tower"), F.greatest("tower", "previous_tower"))
     both_ways = (
-        with_close_predecessor(seen, ["tower"], longest_move_seconds)
+        with_close_predecessor(seen, ["tower"], longest_move_seconds, BY_DAY)
         .where(F.col("tower") != F.col("previous_tower"))
         .groupBy(pair.alias("pair"))
         .agg(F.count("*").alias("moves"))

@@ -2,11 +2,12 @@
 
 import contextlib
 import io
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cellmeter.sources.layouts import ANOMALIES, DAILY_STATS, EVENTS, MESSAGES, METRICS, REGIONS
@@ -48,21 +49,23 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_close, got, wanted)), f"{got} instead of {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for got, wanted in zip(actual.columns, expected.columns, strict=True):
+        row = pc.index(_agree(got, wanted.cast(got.type)), False).as_py()
+        assert row < 0, f"{actual.slice(row, 1).to_pylist()} instead of {expected.slice(row, 1).to_pylist()}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
-    return got == wanted
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> pa.ChunkedArray:
+    same_nulls = pc.equal(got.is_null(), wanted.is_null())
+    if pa.types.is_floating(got.type):
+        return pc.and_(same_nulls, np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True))
+    return pc.and_(same_nulls, pc.equal(got, wanted).fill_null(True))

@@ -11,7 +11,7 @@ def travelling(moves: list[tuple[int, int]]) -> list[dict]:
     return [
         event(time, msisdn=f"{number}", cell_tower_id=tower)
         for number, move in enumerate(moves)
-        for time, tower in zip(("10:45", "11:15"), move, strict=True)
+        for time, tower in zip(("23:45", "2025-03-02T00:15"), move, strict=True)
     ]
 
 
