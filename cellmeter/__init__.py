@@ -10,6 +10,7 @@ totalled per minute while they stream in, rolled up per day, checked, reported o
 ``jobs``       batch jobs that maintain tables
 ``streaming``  Structured Streaming jobs
 ``plans``      ready-made queries over a folder of tables
+``cli``        the command line
 """
 
 __version__ = "0.1.0"

@@ -1,6 +1,6 @@
 """The statements that Spark's JDBC source cannot send: transactions, deletes and questions about a table.
 
-They go through the JDBC driver in Spark's JVM, so no second database client is needed. No rows pass here.
+They go through JDBC in Spark's own JVM, so no second database client is needed. No rows pass here.
 """
 
 from collections.abc import Iterable, Iterator, Mapping

@@ -116,7 +116,8 @@ def test_a_message_has_all_keys_in_order_and_no_zero_fraction(configure):
 
 
 def test_odd_events_survive_a_round_trip():
-    texts = ["", " ", "null", 'a"b\\c', "two\nlines\r", " \x85\x00", "é", "é", "🙂", None]
+    breaks = ["two\nlines\r", "\N{LINE SEPARATOR}\x85\x00"]
+    texts = ["", " ", "null", 'a"b\\c', *breaks, "é", "e\N{COMBINING ACUTE ACCENT}", "🙂", None]
     stored = events(
         *(event("10:00:00.000001", region=text, msisdn=text) for text in texts),
         event("1969-12-31T23:59:59.5", duration_seconds=2**31 - 1, data_mb=0.1, amount=-1e300, cell_tower_id=-(2**31)),
