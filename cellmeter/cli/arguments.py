@@ -40,6 +40,11 @@ def argument(*flags: str, **settings: object) -> Argument:
     return lambda parser: parser.add_argument(*flags, **settings)
 
 
+def number_argument(flag: str, default: int | float, purpose: str) -> Argument:
+    """An optional number of the same type as its default."""
+    return argument(flag, type=type(default), default=default, help=f"{purpose} (default {default})")
+
+
 def settings_argument(flag: str, purpose: str) -> Argument:
     """An argument of the form NAME=VALUE that may be given many times."""
     return argument(flag, type=_name_and_value, action="append", default=[], metavar="NAME=VALUE", help=purpose)

@@ -12,7 +12,7 @@ from cellmeter.cli.arguments import (
     SOURCE_AND_TARGET,
     START,
     Command,
-    argument,
+    number_argument,
     other_table,
     source_table,
     target_table,
@@ -100,8 +100,8 @@ def _events(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 _RETRIES = (
-    argument("--retries", type=int, default=Retries.times, help="how often to try a failed step again"),
-    argument("--retry-pause", type=float, default=Retries.pause_seconds, help="seconds between two tries"),
+    number_argument("--retries", Retries.times, "how often to try a failed step again"),
+    number_argument("--retry-pause", Retries.pause_seconds, "seconds between two tries"),
 )
 
 COMMANDS = (

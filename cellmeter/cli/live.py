@@ -11,6 +11,7 @@ from cellmeter.cli.arguments import (
     START,
     Command,
     argument,
+    number_argument,
     other_table,
     target_table,
 )
@@ -18,6 +19,8 @@ from cellmeter.functions import clock
 from cellmeter.functions.keys import filled
 from cellmeter.models import fraud
 from cellmeter.operators import decoding
+from cellmeter.operators.alerts import HOP_SECONDS, BurstRule, SpikeRule
+from cellmeter.operators.usage import SESSION_GAP_SECONDS
 from cellmeter.sources import Layout, ParquetTable, layouts, topic
 from cellmeter.streaming import alerts, ingest, metrics, subscribers
 from cellmeter.streaming.runner import TRIGGER_SECONDS, WAIT_SECONDS, StreamOptions, run_until_stopped
@@ -45,7 +48,7 @@ def live_daily_totals(spark: SparkSession, given: Namespace) -> None:
 def live_events(spark: SparkSession, given: Namespace) -> None:
     """Feed an event table from the topic with each event id once."""
     target = target_table(spark, given, layouts.EVENTS)
-    run_until_stopped(ingest.start_event_feed(_messages(spark, given), target, _options(given)))
+    run_until_stopped(ingest.start_event_feed(_messages(spark, given), target, _options(given), given.memory))
 
 
 def live_routing(spark: SparkSession, given: Namespace) -> None:
@@ -58,7 +61,7 @@ def live_routing(spark: SparkSession, given: Namespace) -> None:
 def live_sessions(spark: SparkSession, given: Namespace) -> None:
     """Append each finished period of a subscriber's activity."""
     target = target_table(spark, given, layouts.SESSIONS)
-    run_until_stopped(subscribers.start_sessions(_events(spark, given), target, _options(given)))
+    run_until_stopped(subscribers.start_sessions(_events(spark, given), target, _options(given), given.gap))
 
 
 def live_subscribers(spark: SparkSession, given: Namespace) -> None:
@@ -70,20 +73,22 @@ def live_subscribers(spark: SparkSession, given: Namespace) -> None:
 def live_spikes(spark: SparkSession, given: Namespace) -> None:
     """Raise an alert when a region's hourly data traffic spikes."""
     target = target_table(spark, given, layouts.SPIKE_ALERTS)
-    run_until_stopped(alerts.start_spike_alerts(_events(spark, given), target, _options(given)))
+    rule = SpikeRule(deviations=given.deviations)
+    run_until_stopped(alerts.start_spike_alerts(_events(spark, given), target, _options(given), rule))
 
 
 def live_bursts(spark: SparkSession, given: Namespace) -> None:
     """Raise an alert when a subscriber has a burst of events of one type."""
     target = target_table(spark, given, layouts.BURST_ALERTS)
-    run_until_stopped(alerts.start_burst_alerts(_events(spark, given), target, _options(given)))
+    rule = BurstRule(min_events=given.min_events)
+    run_until_stopped(alerts.start_burst_alerts(_events(spark, given), target, _options(given), rule))
 
 
 def live_hops(spark: SparkSession, given: Namespace) -> None:
-    """Raise an alert when a subscriber is seen in two regions within five minutes."""
+    """Raise an alert when a subscriber changes region faster than anyone can travel."""
     target = target_table(spark, given, layouts.HOP_ALERTS)
     regions = other_table(spark, given, given.regions, layouts.REGIONS).read()
-    run_until_stopped(alerts.start_hop_alerts(_events(spark, given), regions, target, _options(given)))
+    run_until_stopped(alerts.start_hop_alerts(_events(spark, given), regions, target, _options(given), given.within))
 
 
 def live_fraud(spark: SparkSession, given: Namespace) -> None:
@@ -119,9 +124,9 @@ def _events(spark: SparkSession, given: Namespace) -> DataFrame:
 _STREAM = (
     *SOURCE_AND_TARGET,
     argument("--checkpoint", required=True, help="a durable folder that belongs to this stream alone"),
-    argument("--every", type=int, default=TRIGGER_SECONDS, help="seconds between batches (default %(default)s)"),
+    number_argument("--every", TRIGGER_SECONDS, "seconds between batches"),
     argument("--once", action="store_true", help="take what is there, then stop"),
-    argument("--wait", type=int, default=WAIT_SECONDS, help="seconds to wait for late events (default %(default)s)"),
+    number_argument("--wait", WAIT_SECONDS, "seconds to wait for late events"),
     argument("--preview", action="store_true", help="log the first five rows of each batch"),
 )
 _FROM_TOPIC = (*_STREAM, START)
@@ -130,6 +135,11 @@ _FROM_EVENTS = (
     argument("--from-topic", action="store_true", help="the source is the topic, not a Parquet event table"),
 )
 _DISTINCT = argument("--distinct", action="store_true", help="count an event that is delivered again once")
+_MEMORY = number_argument("--memory", ingest.MEMORY_SECONDS, "seconds for which an event id is remembered")
+_GAP = number_argument("--gap", SESSION_GAP_SECONDS, "the longest pause within a session, in seconds")
+_DEVIATIONS = number_argument("--deviations", SpikeRule.deviations, "standard deviations that make a spike")
+_MIN_EVENTS = number_argument("--min-events", BurstRule.min_events, "events in ten minutes that make a burst")
+_WITHIN = number_argument("--within", HOP_SECONDS, "seconds within which a change of region is suspect")
 _TRAINING = (
     argument("--history", required=True, help="the event table to train on"),
     argument("--anomalies", required=True, help="the anomaly table with the confirmed fraud"),
@@ -140,12 +150,12 @@ COMMANDS = (
     Command(live_metrics, (*_FROM_TOPIC, _DISTINCT)),
     Command(live_audience, _FROM_TOPIC),
     Command(live_daily_totals, _STREAM),
-    Command(live_events, _FROM_TOPIC),
+    Command(live_events, (*_FROM_TOPIC, _MEMORY)),
     Command(live_routing, (*_FROM_TOPIC, QUARANTINE)),
-    Command(live_sessions, _FROM_EVENTS),
+    Command(live_sessions, (*_FROM_EVENTS, _GAP)),
     Command(live_subscribers, _FROM_EVENTS),
-    Command(live_spikes, _FROM_EVENTS),
-    Command(live_bursts, _FROM_EVENTS),
-    Command(live_hops, (*_FROM_EVENTS, REGIONS)),
+    Command(live_spikes, (*_FROM_EVENTS, _DEVIATIONS)),
+    Command(live_bursts, (*_FROM_EVENTS, _MIN_EVENTS)),
+    Command(live_hops, (*_FROM_EVENTS, REGIONS, _WITHIN)),
     Command(live_fraud, (*_FROM_EVENTS, *_TRAINING)),
 )

@@ -100,7 +100,7 @@ def start(
     """Run ``handle`` on each non-empty batch. If it raises, the stream fails and a restart repeats the batch."""
 
     def on_batch(batch_rows: DataFrame, number: int) -> None:
-        # The id is kept in the checkpoint, so a stream that starts afresh cannot overwrite earlier batches.
+        # The id is kept in the checkpoint, so the batches of a stream that starts afresh are no replays.
         stream_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # The added column also makes the batch cacheable: Spark 4.1 fails on a sorted one that is cached as it is.
         with cached(batch_rows.withColumn("batch_number", F.lit(number).cast("long"))) as numbered:

@@ -46,6 +46,14 @@ def test_an_interrupt_lets_the_running_batch_finish_and_restores_the_handler(liv
     assert signal.getsignal(signal.SIGINT) is handler
 
 
+def test_batches_are_named_after_their_stream(live_job):
+    batches = []
+    job = live_job(lambda stream, _, options: runner.start(stream, batches.append, options), MESSAGES, METRICS)
+    query = job.start([message(event())])
+    query.awaitTermination()
+    assert [batch.name for batch in batches] == [f"{query.id}-0"]
+
+
 def test_a_stream_gets_its_settings_without_changing_the_session(spark, configure, job):
     configure({"spark.sql.shuffle.partitions": None})
     before = spark.conf.getAll

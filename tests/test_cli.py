@@ -15,13 +15,13 @@ COMMANDS = {
     "live-metrics": ("topic_messages", "--distinct --wait 60 --preview"),
     "live-audience": ("topic_messages", "--start 2025-03-31"),
     "live-daily-totals": ("real_time_metrics", ""),
-    "live-events": ("topic_messages", "--source-option maxFilesPerTrigger=1"),
+    "live-events": ("topic_messages", "--memory 3600 --source-option maxFilesPerTrigger=1"),
     "live-routing": ("topic_messages", "--quarantine {out}/quarantine"),
-    "live-sessions": ("topic_messages", "--from-topic"),
+    "live-sessions": ("topic_messages", "--from-topic --gap 600"),
     "live-subscribers": ("subscriber_events", ""),
-    "live-spikes": ("subscriber_events", ""),
-    "live-bursts": ("subscriber_events", ""),
-    "live-hops": ("subscriber_events", "--regions {data}/region_weights.parquet"),
+    "live-spikes": ("subscriber_events", "--deviations 2.5"),
+    "live-bursts": ("subscriber_events", "--min-events 4"),
+    "live-hops": ("subscriber_events", "--within 600 --regions {data}/region_weights.parquet"),
     "live-fraud": (
         "topic_messages",
         "--from-topic --cutoff 2025-03-29 "
