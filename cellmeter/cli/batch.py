@@ -12,6 +12,7 @@ from cellmeter.cli.arguments import (
     SOURCE_AND_TARGET,
     START,
     Command,
+    argument,
     number_argument,
     other_table,
     source_table,
@@ -68,6 +69,12 @@ def archive_events(spark: SparkSession, given: Namespace) -> None:
     event_store.archive(_events(spark, given), target_table(spark, given, EVENTS))
 
 
+def copy_table(spark: SparkSession, given: Namespace) -> None:
+    """Copy days of a table, such as from a database to Parquet or from loose files to daily folders."""
+    layout = _COPIED_TABLES[given.table]
+    target_table(spark, given, layout).replace_parts(source_table(spark, given, layout).read(given.date))
+
+
 def publish_events(spark: SparkSession, given: Namespace) -> None:
     """Send stored events as JSON messages to a Kafka topic or a folder."""
     event_store.publish(_events(spark, given), given.target, dict(given.target_option))
@@ -99,6 +106,8 @@ def _events(spark: SparkSession, given: Namespace) -> DataFrame:
     return source_table(spark, given, EVENTS).read(given.date)
 
 
+_COPIED_TABLES = {layout.name: layout for layout in (layouts.MESSAGES, EVENTS, METRICS, DAILY_STATS)}
+_TABLE = argument("--table", required=True, choices=_COPIED_TABLES, help="which table it is")
 _RETRIES = (
     number_argument("--retries", Retries.times, "how often to try a failed step again"),
     number_argument("--retry-pause", Retries.pause_seconds, "seconds between two tries"),
@@ -113,6 +122,7 @@ COMMANDS = (
     Command(compact_metrics, (*SOURCE_AND_TARGET, DATES)),
     Command(load_events, (*SOURCE_AND_TARGET, QUARANTINE, START)),
     Command(archive_events, (*SOURCE_AND_TARGET, DATES)),
+    Command(copy_table, (_TABLE, *SOURCE_AND_TARGET, DATES)),
     Command(publish_events, (*SOURCE_AND_TARGET, DATES)),
     Command(sketch_audience, (*SOURCE_AND_TARGET, DATES)),
     Command(check_events, (*SOURCE_AND_TARGET, REGIONS, DATES)),

@@ -1,22 +1,43 @@
-"""The command that runs a ready-made query."""
+"""The command that runs a ready-made query. Each keyword parameter of a query is an option of it."""
 
+import inspect
 import json
-from argparse import Namespace
+from argparse import SUPPRESS, ArgumentParser, Namespace
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from cellmeter.cli.arguments import Command, argument, settings_argument
+from cellmeter.cli.arguments import Command
 from cellmeter.plans.catalog import QUERIES
 
 
 def query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show its first rows or write all of them."""
-    parameters = {name: _parameter(text) for name, text in given.param}
-    result = QUERIES[given.name](spark, given.data, **parameters)
+    function = QUERIES[given.name]
+    parameters = {name: getattr(given, name) for name in _defaults(function) if name in given}
+    result = function(spark, given.data, **parameters)
     if given.output:
         result.write.parquet(given.output)
     else:
-        (result.orderBy("rank") if "rank" in result.columns else result).show(given.show, truncate=False)
+        order = [name for name in ("date", "rank") if name in result.columns]
+        (result.orderBy(*order) if order else result).show(given.show, truncate=False)
+
+
+def _add_queries(parser: ArgumentParser) -> None:
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in QUERIES.items():
+        purpose = inspect.getdoc(function)
+        options = names.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        options.add_argument("--data", required=True, help="the folder of the tables, or a jdbc: URL")
+        options.add_argument("--output", help="a new Parquet folder for the result")
+        options.add_argument("--show", type=int, default=50, help="rows to print without --output (default 50)")
+        for parameter, default in _defaults(function).items():
+            hint = None if default is None else f"default {json.dumps(default)}"
+            options.add_argument(f"--{parameter.replace('_', '-')}", type=_parameter, default=SUPPRESS, help=hint)
+
+
+def _defaults(function: Callable) -> dict[str, object]:
+    return inspect.getfullargspec(function).kwonlydefaults or {}
 
 
 def _parameter(text: str) -> object:
@@ -27,15 +48,4 @@ def _parameter(text: str) -> object:
         return text
 
 
-COMMANDS = (
-    Command(
-        query,
-        (
-            argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
-            argument("--data", required=True, help="the folder of the tables, or a jdbc: URL"),
-            settings_argument("--param", "a parameter of the query, such as k=3 or date=2025-03-01"),
-            argument("--output", help="a new Parquet folder for the result"),
-            argument("--show", type=int, default=50, help="rows to print without --output (default %(default)s)"),
-        ),
-    ),
-)
+COMMANDS = (Command(query, (_add_queries,)),)

@@ -91,6 +91,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(tick(time, DAY).cast("int"))
 
 
+def day_literal(day: dt.date) -> Column:
+    """A constant day. Unlike ``lit``, this also takes the years before 1000 that an unset clock gives."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def day_start(day: Column | str) -> Column:
     """The instant at which a UTC day begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)

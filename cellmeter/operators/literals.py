@@ -1,15 +1,22 @@
 """A few rows of parameters or run results as a DataFrame."""
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmeter.functions import clock
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """The rows under columns such as ``"name string, weight double"``.
 
     They become constants of the plan; ``createDataFrame`` would start Python workers to read them.
     """
-    items = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    items = F.array(*(F.struct(*map(_constant, row)) for row in rows))
     return spark.range(0, 1, 1, 1).select(F.inline(items.cast(f"array<struct<{columns}>>")))
+
+
+def _constant(value: object) -> Column:
+    return clock.day_literal(value) if type(value) is dt.date else F.lit(value)

@@ -106,7 +106,7 @@ class JdbcTable(Table):
         if not self._has_days:
             return {}
         dates = self._first_and_last_day() if days is None else list(filter(None, days))
-        if not dates:
+        if not dates or dt.date.max in dates:
             return {}
         return {
             "partitionColumn": self.layout.division.column,
@@ -171,7 +171,7 @@ class JdbcTable(Table):
             return f"{column} IS NULL"
         if isinstance(self.layout.division, ByDate):
             return f"{column} = '{day}'"
-        return f"{column} >= '{day} 00:00:00' AND {column} < '{day + dt.timedelta(days=1)} 00:00:00'"
+        return f"{column} BETWEEN '{day} 00:00:00' AND '{day} 23:59:59.999999'"
 
     def _same_key_as(self, staging: str) -> str:
         """A SQL condition for equal keys. The first column is never null, so the database can join on it."""

@@ -27,7 +27,7 @@ class ByDate:
 
     def holds(self, days: Collection[dt.date]) -> Column:
         """Whether a row belongs to one of these parts."""
-        return self.part().isin(list(days))
+        return self.part().isin([*map(clock.day_literal, days)])
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,11 @@ class ByDayOf:
 
     def holds(self, days: Collection[dt.date | None]) -> Column:
         """Whether a row belongs to one of these parts; the range lets statistics and indexes skip rows."""
-        dates = sorted(day for day in days if day is not None)
-        undated = F.col(self.column).isNull() if None in days else F.lit(False)
+        time, dates = F.col(self.column), [clock.day_literal(day) for day in sorted(filter(None, days))]
+        undated = time.isNull() if None in days else F.lit(False)
         if not dates:
             return undated
-        span = clock.in_range(self.column, dates[0], dates[-1] + dt.timedelta(days=1))
+        span = (time >= clock.day_start(dates[0])) & (time < clock.day_start(F.date_add(dates[-1], 1)))
         return undated | (span & self.part().isin(dates))
 
 

@@ -43,9 +43,9 @@ def read_topic(
     messages = archive.stream(**(options or {})) if streaming else archive.read()
     if start != EARLIEST:
         messages = messages.where(F.col("broker_time") >= clock.as_instant(start))
-    # Decoding costs several times what a shuffle does, so an archive too small to occupy all cores is spread.
+    # Decoding costs several times what a shuffle does, so an archive that would leave most cores idle is spread.
     cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, source).size() < cores * SMALLEST_SPLIT_BYTES
+    is_small = Folder(spark, source).size() < cores // 2 * SMALLEST_SPLIT_BYTES
     return messages.repartition(cores, *MESSAGES.key) if is_small else messages
 
 

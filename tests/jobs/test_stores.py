@@ -68,6 +68,14 @@ def test_a_repair_counts_late_events_and_rewrites_only_their_days(table):
     assert other_day < data_files(minutes.path)
 
 
+@pytest.mark.parametrize("time", ["0001-01-01T00:00:00", "1969-12-31T23:59:00", "9999-12-31T12:00:00"])
+def test_a_repair_copes_with_the_most_wrong_clocks(table, time):
+    minutes = table(layouts.METRICS)
+    for region in ("North", "South", "South"):
+        minute_table.repair(messages(message(event(time, region=region))), minutes)
+    assert values(minutes.read(), "window_start", "region") == [(at(time), "North"), (at(time), "South")]
+
+
 def test_a_minute_table_can_be_compacted_in_place(table):
     minutes = table(layouts.METRICS)
     for number in range(3):

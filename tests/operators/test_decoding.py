@@ -4,6 +4,8 @@ import json
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cellmeter.operators import decoding
 from cellmeter.schemas import EVENT, EVENT_FIELDS
@@ -128,3 +130,19 @@ def test_odd_events_survive_a_round_trip():
     assert records(decoding.decode(sent, schema=EVENT).select(*EVENT_FIELDS), "event_id") == records(
         stored.select(*EVENT_FIELDS), "event_id"
     )
+
+
+ANY_EVENT = st.builds(
+    event,
+    st.none() | st.datetimes(),
+    st.none() | st.text(),
+    duration_seconds=st.none() | st.integers(-(2**31), 2**31 - 1),
+    data_mb=st.none() | st.floats(allow_nan=False, allow_infinity=False),
+)
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(ANY_EVENT, min_size=20, max_size=40))
+def test_any_events_survive_a_round_trip(rows):
+    received = decoding.decode(decoding.encode(events(*rows)).select("value"), schema=EVENT)
+    assert records(received.select(*rows[0]), "event_id") == rows

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cellmeter.functions import clock
 from cellmeter.operators import alerts, decoding, usage
 from cellmeter.operators.events import repeated_usage
 from cellmeter.plans import sql
@@ -70,6 +71,16 @@ def test_the_event_feed_keeps_one_whole_message_of_each_id(spark, data_dir):
     assert kept.exceptAll(sent).isEmpty()
 
 
+def test_the_live_audience_is_close_to_the_exact_one_in_every_closed_hour(spark, data_dir):
+    sent = decoding.timed_events(topic_messages(spark, data_dir))
+    hours = sent.groupBy(clock.floor_time("timestamp", clock.HOUR).alias("hour_start"), "region")
+    closed = clock.shift("hour_start", 62 * clock.MINUTE) <= sent.agg(F.max("timestamp")).scalar()
+    exact = hours.agg(F.count("*").alias("events"), F.count_distinct("msisdn").alias("subscribers")).where(closed)
+    assert values(QUERIES["stream_approx_active_subscribers"](spark, data_dir)) == [
+        (*row, pytest.approx(subscribers, rel=0.05)) for *row, subscribers in values(exact)
+    ]
+
+
 def test_every_broken_rule_is_filed_and_a_second_run_adds_nothing(spark, data_dir, tmp_path):
     broken_rules = sum(run_sql(sql.statement("event_conformance"), data_dir)["violations"].to_pylist())
     added = [QUERIES["anomaly_store_load"](spark, data_dir, out_dir=str(tmp_path)).count() for _ in range(2)]

@@ -35,6 +35,7 @@ COMMANDS = {
     "compact-metrics": ("real_time_metrics", "--date 2025-03-28 --date 2025-03-29"),
     "load-events": ("topic_messages", "--quarantine {out}/quarantine"),
     "archive-events": ("subscriber_events", "--date 2025-03-29"),
+    "copy-table": ("daily_stats", "--table daily_stats --date 2025-03-29"),
     "publish-events": ("subscriber_events", "--date 2025-03-29"),
     "sketch-audience": ("subscriber_events", "--date 2025-03-29"),
     "check-events": ("subscriber_events", "--regions {data}/region_weights.parquet"),
@@ -69,7 +70,7 @@ def test_the_whole_flow_runs_against_a_database(spark, run, data_dir, tmp_path,
     with_rejects = minutes.drop("id").unionByName(spark.read.jdbc(url, "real_time_metrics_rejects"))
     assert_same(with_rejects.drop("processed_at"), run_sql(sql.statement("stream_minute_metrics"), data_dir))
     assert_same(open_table(spark, url, DAILY_STATS).read().select(*DAILY_STAT.names), daily.daily_stats(minutes))
-    assert run(f"query daily_report --data {url} --param date=2025-03-30") == 0
+    assert run(f"query daily_report --data {url} --date 2025-03-30") == 0
     assert "most_active" in capsys.readouterr().out
 
 
@@ -85,5 +86,12 @@ def test_bad_arguments_are_refused(run, wrong):
 
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, run, tmp_path):
-    assert run("query top_regions_by_traffic --data {data} --param k=2 --output {out}/top") == 0
+    assert run("query top_regions_by_traffic --data {data} --k 2 --output {out}/top") == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 2
+
+
+def test_a_query_explains_itself_and_its_parameters(run, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        run("query event_search --help")
+    explanation = capsys.readouterr().out
+    assert "The stored events" in explanation and "--event-types" in explanation
