@@ -36,7 +36,9 @@ def usage_segments(events: DataFrame, segments: int = SEGMENTS, seed: int = 0) -
     )
     point = [F.log1p(name) for name in COUNTS]
     points = counts.groupBy(*COUNTS).count().select(F.array(*point).alias("point"), "count")
-    centres = sorted(_centres(points, segments, seed), key=sum)
+    # The first centres are drawn by position, so the points get an order that the input's does not affect.
+    ordered = points.repartition(counts.sparkSession.sparkContext.defaultParallelism, "point")
+    centres = sorted(_centres(ordered.sortWithinPartitions("point"), segments, seed), key=sum)
     distances = [sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in centres]
     to_each = F.array(*distances).cast("array<double>")
     return counts.withColumn("segment", (F.array_position(to_each, F.array_min(to_each)) - 1).cast("int"))

@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 
 from cellmeter.models import forecast, outliers, segments
+from cellmeter.plans.folders import read
 from cellmeter.schemas import EVENT_TYPES
+from cellmeter.sources.layouts import EVENTS
 from tests.builders import DAY, OTHER_NUMBER, at, event, events, regions
 from tests.compare import assert_same, values
 
@@ -52,6 +54,18 @@ def test_subscribers_who_favour_the_same_service_share_a_segment():
     assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3, 4]
 
 
+def test_segments_of_the_sample_are_tight_whatever_the_order_of_rows(spark, data_dir):
+    stored = read(spark, data_dir, EVENTS)
+    found = segments.usage_segments(stored).toArrow()
+    assert_same(segments.usage_segments(stored.repartition(5).sortWithinPartitions("event_id")), found)
+
+    points, labels = np.log1p(found.select(list(segments.COUNTS)).to_pandas().to_numpy()), found["segment"].to_numpy()
+    means = np.array([points[labels == label].mean(axis=0) for label in range(segments.SEGMENTS)])
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) == labels).mean() > 0.95
+    assert ((points - means[labels]) ** 2).sum() < 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
 def test_fewer_subscribers_than_segments_are_still_labelled():
     rows = events(event(), event(), event(msisdn=OTHER_NUMBER))
     assert values(segments.usage_segments(rows), "sms", "segment") == [(1, 0), (2, 1)]
