@@ -7,7 +7,7 @@ from cellmeter.functions import clock
 from cellmeter.functions.keys import filled, same_key
 from cellmeter.operators.slices import Slicing, in_slices
 from cellmeter.schemas import CALL, DATA_SESSION
-from cellmeter.workspace import materialize
+from cellmeter.workspace import broadcast_if_small, materialize
 
 LONGEST_SESSION_SECONDS = 2 * clock.HOUR
 
@@ -122,7 +122,7 @@ def top_towers(events: DataFrame, k: int = 10) -> DataFrame:
     )
     return (
         located.alias("event")
-        .join(leaders.alias("leader"), same_key("event", "leader", tower))
+        .join(broadcast_if_small(leaders).alias("leader"), same_key("event", "leader", tower))
         .groupBy("leader.region", "leader.cell_tower_id", "rank", "events", "share")
         .agg(F.count_distinct("msisdn").alias("subscribers"), F.sum("data_mb").alias("data_mb"))
         .select(*tower, "rank", "events", "subscribers", "data_mb", "share")

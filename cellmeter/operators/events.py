@@ -16,6 +16,9 @@ USAGE_FIELDS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 # The number of tasks over which the copies of one record can spread.
 COPY_LANES = 1024
 
+# Fewer copies of a record than this are no burden to one task.
+HOT_COPIES = 10_000
+
 
 def search(
     events: DataFrame, start: clock.Moment, end: clock.Moment, event_types: Iterable[str], regions: Iterable[str]
@@ -74,12 +77,13 @@ def repeated_usage(events: DataFrame) -> DataFrame:
 def _sharing_a_fingerprint(events: DataFrame) -> DataFrame:
     """The events whose usage hashes like that of another. Finding the hashes shuffles eight bytes of each.
 
-    They are written out first, so that Spark can broadcast them if they are few, and otherwise split the
-    events of a hot one over several tasks.
+    The events of the hottest hashes are picked by a filter, so that the join for all others has no hot key.
     """
     marked = events.withColumn("fingerprint", F.xxhash64(*USAGE_FIELDS))
-    shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    suspects = marked.join(materialize(shared, "shared-fingerprints"), "fingerprint", "left_semi")
+    shared = materialize(marked.groupBy("fingerprint").count().where(F.col("count") > 1), "shared-fingerprints")
+    hottest = shared.where(F.col("count") >= HOT_COPIES).orderBy(F.desc("count")).take(COPY_LANES)
+    is_hot = F.col("fingerprint").isin([row["fingerprint"] for row in hottest])
+    suspects = marked.where(is_hot).unionByName(marked.where(~is_hot).join(shared, "fingerprint", "left_semi"))
     return materialize(suspects.drop("fingerprint"), "suspected-repeats")
 
 

@@ -13,7 +13,7 @@ from cellmeter.filesystem import Folder
 from cellmeter.functions.keys import same_key
 from cellmeter.sources.layouts import ByDate, Layout
 from cellmeter.sources.table import Table
-from cellmeter.workspace import cached
+from cellmeter.workspace import broadcast_if_small, cached
 
 MIN_ROWS_PER_TASK = 50_000
 
@@ -84,7 +84,8 @@ class ParquetTable(Table):
         # The key decides the part of a row, so only the parts with a new row are read and written.
         self.create()
         with cached(rows):
-            kept = self._without_keys_of(rows, self.read(self.layout.parts_of(rows)))
+            keys = broadcast_if_small(rows.select(*self.layout.key))
+            kept = self._without_keys_of(keys, self.read(self.layout.parts_of(rows)))
             self.replace_parts(kept.unionByName(self.layout.conform(rows)))
 
     def _scan(self, schema: StructType, parts: Collection | None) -> DataFrame:

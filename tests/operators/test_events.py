@@ -1,5 +1,7 @@
+import pytest
+
 from cellmeter.operators import decoding
-from cellmeter.operators.events import first_per_id, manifest, repeated_usage, search
+from cellmeter.operators.events import HOT_COPIES, first_per_id, manifest, repeated_usage, search
 from tests.builders import DAY, NEXT_DAY, at, event, events, message, messages
 from tests.compare import values
 
@@ -47,8 +49,9 @@ def test_usage_that_only_hashes_alike_is_no_repeat():
     assert repeated_usage(events(event(data_mb=5.0), event(amount=5.0))).isEmpty()
 
 
-def test_every_copy_of_a_much_repeated_record_is_reported_once():
-    copies = [event() for _ in range(5000)]
+@pytest.mark.parametrize("count", [HOT_COPIES - 1, HOT_COPIES])
+def test_every_copy_of_a_much_repeated_record_is_reported_once(count):
+    copies = [event() for _ in range(count)]
     original, *others = (row["event_id"] for row in copies)
     found = repeated_usage(events(*copies))
     assert values(found, "event_id", "original_event_id") == [(other, original) for other in others]
