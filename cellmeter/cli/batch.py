@@ -18,6 +18,7 @@ from cellmeter.cli.arguments import (
     source_table,
     target_table,
 )
+from cellmeter.functions import clock
 from cellmeter.jobs import anomaly_store, daily_table, event_store, minute_table
 from cellmeter.jobs.daily_run import Retries, run_day
 from cellmeter.models import outliers
@@ -49,7 +50,7 @@ def catch_up(spark: SparkSession, given: Namespace) -> None:
 
 def repair_metrics(spark: SparkSession, given: Namespace) -> None:
     """Recompute the minutes that the topic still holds, late events included, and upsert them."""
-    minute_table.repair(_messages(spark, given), target_table(spark, given, METRICS))
+    minute_table.repair(_messages(spark, given), target_table(spark, given, METRICS), given.since)
 
 
 def compact_metrics(spark: SparkSession, given: Namespace) -> None:
@@ -108,6 +109,7 @@ def _events(spark: SparkSession, given: Namespace) -> DataFrame:
 
 _COPIED_TABLES = {layout.name: layout for layout in (layouts.MESSAGES, EVENTS, METRICS, DAILY_STATS)}
 _TABLE = argument("--table", required=True, choices=_COPIED_TABLES, help="which table it is")
+_SINCE = argument("--since", type=clock.as_instant, help="the instant from which the topic is complete")
 _RETRIES = (
     number_argument("--retries", Retries.times, "how often to try a failed step again"),
     number_argument("--retry-pause", Retries.pause_seconds, "seconds between two tries"),
@@ -118,7 +120,7 @@ COMMANDS = (
     Command(daily_run, (DATE, *SOURCE_AND_TARGET, *_RETRIES)),
     Command(backfill, (*SOURCE_AND_TARGET, DATES)),
     Command(catch_up, SOURCE_AND_TARGET),
-    Command(repair_metrics, (*SOURCE_AND_TARGET, START)),
+    Command(repair_metrics, (*SOURCE_AND_TARGET, START, _SINCE)),
     Command(compact_metrics, (*SOURCE_AND_TARGET, DATES)),
     Command(load_events, (*SOURCE_AND_TARGET, QUARANTINE, START)),
     Command(archive_events, (*SOURCE_AND_TARGET, DATES)),

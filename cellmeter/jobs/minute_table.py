@@ -10,14 +10,16 @@ from cellmeter.operators import decoding, windows
 from cellmeter.sources import Table
 
 
-def repair(messages: DataFrame, target: Table) -> dt.datetime:
+def repair(messages: DataFrame, target: Table, since: clock.Moment | None = None) -> dt.datetime:
     """Recompute the windows that the messages fall into, late ones included, and upsert them.
 
-    A recomputed window holds these messages only, so they should be all that the topic still retains.
-    Returns the ``processed_at`` of the new rows.
+    A recomputed window holds these messages only. Windows that start before ``since`` are left alone, which
+    protects those of which the topic retains only a late straggler. Returns the ``processed_at`` of the new rows.
     """
     processed_at = clock.now()
     totals = windows.tumbling_totals(decoding.timed_events(messages, windows.TOTALLED_FIELDS))
+    if since is not None:
+        totals = totals.where(F.col("window_start") >= clock.as_instant(since))
     target.upsert(windows.stamped(totals, F.lit(processed_at)))
     return processed_at
 

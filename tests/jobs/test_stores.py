@@ -68,6 +68,13 @@ def test_a_repair_counts_late_events_and_rewrites_only_their_days(table):
     assert other_day < data_files(minutes.path)
 
 
+def test_a_straggler_does_not_replace_a_window_from_before_the_topic_is_complete(table):
+    minutes = table(layouts.METRICS)
+    minutes.append(metrics(metric("09:59", 70), metric("10:00", 80)))
+    minute_table.repair(messages(message(event("09:59:59")), message(event("10:00"))), minutes, since=at("10:00"))
+    assert values(minutes.read(), "window_start", "event_count") == [(at("09:59"), 70), (at("10:00"), 1)]
+
+
 @pytest.mark.parametrize("time", ["0001-01-01T00:00:00", "1969-12-31T23:59:00", "9999-12-31T12:00:00"])
 def test_a_repair_copes_with_the_most_wrong_clocks(table, time):
     minutes = table(layouts.METRICS)

@@ -31,7 +31,7 @@ COMMANDS = {
     "daily-run": ("real_time_metrics", "--date 2025-03-29 --retries 0"),
     "backfill": ("real_time_metrics", ""),
     "catch-up": ("real_time_metrics", ""),
-    "repair-metrics": ("topic_messages", ""),
+    "repair-metrics": ("topic_messages", "--since 2025-03-29"),
     "compact-metrics": ("real_time_metrics", "--date 2025-03-28 --date 2025-03-29"),
     "load-events": ("topic_messages", "--quarantine {out}/quarantine"),
     "archive-events": ("subscriber_events", "--date 2025-03-29"),
