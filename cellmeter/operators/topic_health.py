@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
@@ -11,9 +11,9 @@ from cellmeter.functions.keys import filled
 from cellmeter.functions.measures import sum_or_zero
 from cellmeter.operators.decoding import with_json_object
 from cellmeter.schemas import EVENT_FIELDS
-from cellmeter.workspace import materialize
+from cellmeter.workspace import broadcast_if_small, materialize
 
-OFFSETS_PER_BLOCK = 16_384
+WORDS_PER_BLOCK = 4096
 
 # What the accounts of late events need of them besides the timestamp.
 ACCOUNTED_FIELDS = ("region", "data_mb", "amount")
@@ -35,26 +35,44 @@ def throughput(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def offset_gaps(messages: DataFrame, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
     """Each run of missing offsets in a partition, with the times of the messages on both sides.
 
-    A partition is too long to sort in one task. Gaps are looked for inside blocks of offsets, and between
-    the last message of one block and the first of the next.
+    Every 64 offsets are reduced, before any shuffle, to one word whose bits say which are present. Only the
+    messages of words with a hole are then put in order. Other gaps lie between two words of a block or
+    between two blocks, so no task sorts a whole partition.
     """
-    offset = F.col("topic_offset")
-    message = F.struct(offset.alias("offset"), F.col("broker_time").alias("time"))
-    blocked = messages.withColumn("block", offset - F.pmod(offset, offsets_per_block))
-    singles = blocked.withColumns({"first": message, "last": message})
-    blocks = blocked.groupBy("topic_partition", "block").agg(
-        F.struct(F.min(offset).alias("offset"), F.min_by("broker_time", offset).alias("time")).alias("first"),
-        F.struct(F.max(offset).alias("offset"), F.max_by("broker_time", offset).alias("time")).alias("last"),
+    offset, time = F.col("topic_offset"), F.col("broker_time")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(offset, 64).cast("int"))
+    singles = messages.withColumns(
+        {"word": F.shiftright(offset, 6), "first": _message(offset, time), "last": _message(offset, time)}
     )
-    inside = _gaps_between(singles, Window.partitionBy("topic_partition", "block").orderBy(offset))
-    return inside.unionByName(_gaps_between(blocks, Window.partitionBy("topic_partition").orderBy("block")))
+    words = materialize(
+        singles.groupBy("topic_partition", "word").agg(*_ends(), F.bit_count(F.bit_or(bit)).alias("present")),
+        "offset-words",
+    ).withColumn("block", F.col("word") - F.pmod("word", words_per_block))
+    blocks = words.groupBy("topic_partition", "block").agg(*_ends())
+    holed = words.where(F.col("present") <= F.col("last.offset") - F.col("first.offset"))
+    word = ["topic_partition", "word"]
+    near_holes = singles.join(broadcast_if_small(holed.select(word)), word, "left_semi")
+    return _gaps_between(near_holes, "word").union(_gaps_between(words, "block")).union(_gaps_between(blocks))
+
+
+def _message(offset: Column, time: Column) -> Column:
+    return F.struct(offset.alias("offset"), time.alias("time"))
+
+
+def _ends() -> list[Column]:
+    """The ``first`` and ``last`` message of a group of runs."""
+    return [
+        _message(F.min("first.offset"), F.min_by("first.time", "first.offset")).alias("first"),
+        _message(F.max("last.offset"), F.max_by("last.time", "last.offset")).alias("last"),
+    ]
 
 
-def _gaps_between(runs: DataFrame, order: WindowSpec) -> DataFrame:
-    """The gaps between the ``last`` message of each run and the ``first`` of the next."""
+def _gaps_between(runs: DataFrame, *within: str) -> DataFrame:
+    """The gaps between the ``last`` message of each run and the ``first`` of the next ``within`` a group."""
+    order = Window.partitionBy("topic_partition", *within).orderBy("first.offset")
     before, after = F.col("before.offset"), F.col("first.offset")
     return (
         runs.withColumn("before", F.lag("last").over(order))

@@ -12,6 +12,7 @@ from tests.compare import values
 def test_offset_gaps_equal_those_of_the_sorted_offsets(block):
     chance = random.Random(0)
     offsets = {partition: sorted(chance.sample(range(200), size)) for partition, size in enumerate([150, 10, 1])}
+    offsets[3] = [*range(64), *range(65, 127), *range(128, 200), *range(1000, 1100), 2**32]
     topic = messages(
         *(
             message(None, at("10:00", seconds=-offset), topic_partition=partition, topic_offset=offset)
@@ -27,6 +28,11 @@ def test_offset_gaps_equal_those_of_the_sorted_offsets(block):
     ]
 
 
+def test_a_message_archived_twice_does_not_hide_a_gap():
+    topic = messages(*(message(None, topic_offset=offset) for offset in (5, 5, 7)))
+    assert values(topic_health.offset_gaps(topic), "first_missing", "missing") == [(6, 1)]
+
+
 def test_a_message_is_late_once_an_earlier_batch_has_closed_its_minute():
     topic = messages(
         message(event("10:03:00"), "12:00:00", topic_partition=1),
