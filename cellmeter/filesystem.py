@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,14 @@ class Folder:
             raise OSError(f"cannot create a folder in {self._text}")
         self._files.deleteOnExit(made)
         return self._text + name
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The path of a new, empty folder in this one that is removed at the end of the block."""
+        path = self.add_temporary(prefix)
+        try:
+            yield path
+        finally:
+            made = self._path.suffix(path.removeprefix(self._text))
+            self._files.delete(made, True)
+            self._files.cancelDeleteOnExit(made)

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
@@ -52,11 +54,40 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     later join broadcasts the table only if it is small. The table lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).add_temporary(purpose)}/rows"
-    rows.write.parquet(path)
+    return _written(rows, Folder(spark, shared_folder(spark)).add_temporary(purpose))
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed at the end of the block."""
+    with Folder(spark, shared_folder(spark)).temporary(purpose) as folder:
+        yield lambda rows: _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    # Nothing reads the shuffles behind a written table again, so their disk space is given back at once.
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session until the end of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure stored or cached rows, and mark them for broadcast if they fit. Larger ones join by shuffle."""
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
