@@ -1,6 +1,6 @@
 """Running array code over the texts of a corpus, and joining what it finds back to the documents."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +50,22 @@ def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slic
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, budget)
 
 
-def map_batches(rows: DataFrame, kernel: Kernel, schema: str, *, by_text: bool = False) -> DataFrame:
+def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Apply ``kernel``, which returns columns by name, to each batch of rows."""
+    return _mapped(rows, kernel, schema, lambda batch: [slice(None)])
+
+
+def map_texts(rows: DataFrame, kernel: Kernel, schema: str, budget: int = PORTION_BYTES) -> DataFrame:
+    """Like ``map_batches``, with batches cut to about ``budget`` bytes of the column ``text``."""
+    return _mapped(rows, kernel, schema, lambda batch: text_portions(batch["text"], budget))
+
+
+def _mapped(rows: DataFrame, kernel: Kernel, schema: str, cut: Callable[[pa.RecordBatch], Iterable[slice]]) -> DataFrame:
     wanted = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in text_portions(batch["text"]) if by_text else [slice(None)]:
+            for portion in cut(batch):
                 found = kernel(batch[portion])
                 columns = (found[name] for name in wanted.names)
                 arrays = [to_arrow(column) if isinstance(column, np.ndarray) else column for column in columns]
@@ -65,11 +74,6 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str, *, by_text: bool =
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Like ``map_batches``, with batches cut to about ``PORTION_BYTES`` of the column ``text``."""
-    return map_batches(rows, kernel, schema, by_text=True)
-
-
 def edited(text: Column, cuts: Column, edit: Callable[[pa.Array, pa.Array], pa.Array]) -> Column:
     """The text as ``edit`` leaves it, given texts and their ``cuts``; a text without cuts stays in the JVM."""
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.corpus import edited, keyed, map_texts, with_findings
+from cellmeter.llm.corpus import edited, keyed, map_texts, unused_name, with_findings
 from cellmeter.llm.kernels.hashing import hash_runs, mixed
 from cellmeter.llm.kernels.ragged import bounds_of, from_lists, ranges, to_lists
 from cellmeter.llm.kernels.texts import Texts
@@ -57,6 +57,17 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *,
     so no content leaves the corpus altogether. Lines end at line feeds. Blank lines always stay, a null text
     stays null, and a text that loses all its lines becomes empty.
     """
+    return _cut(docs, tree, keep_first, counter="removed_lines")
+
+
+def strip_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """Like ``drop_template_lines``, but adds no column and leaves out the documents that it would make blank."""
+    removed = unused_name(docs, "removed_lines")
+    stripped = _cut(docs, tree, keep_first=True, counter=removed)
+    return stripped.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
+
+
+def _cut(docs: DataFrame, tree: TemplateTree, keep_first: bool, counter: str) -> DataFrame:
     with scratch(docs.sparkSession, "line-templates") as store:
         uses, _, recurring = _parse(docs, tree, store)
         doomed = uses.join(recurring, "template_id")
@@ -65,8 +76,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *,
         findings = materialize(doomed.groupBy("doc_key").agg(lines), "template-lines")
 
     def columns(finding: Column) -> dict[str, Column]:
-        removed = F.coalesce(F.array_size(finding["lines"]), F.lit(0)).cast("long")
-        return {"text": edited(F.col("text"), finding["lines"], _without_lines), "removed_lines": removed}
+        removed = F.when(finding.isNull(), 0).otherwise(F.array_size(finding["lines"])).cast("long")
+        return {"text": edited(F.col("text"), finding["lines"], _without_lines), counter: removed}
 
     return with_findings(docs, findings, columns)
 

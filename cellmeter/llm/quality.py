@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.corpus import doc_key, map_texts, unused_name, whole_text
@@ -146,33 +146,39 @@ def cheapest_order(seconds: np.ndarray, rejects: np.ndarray) -> list[int]:
     return order
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
-    """Add ``rejected_by``, the first of the rules to reject a document, and ``kept``, true if none does.
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[str] = ()) -> DataFrame:
+    """Add ``kept``, true if no rule rejects a document, and else the rule that it was ``rejected_by``.
 
-    The measures of ``Document`` named in ``report`` are added for every document; others are computed only as far
-    as its verdict needs them. A null or blank text has no words, so the default rules reject it.
+    Where several rules would reject it, the one named depends on their timings. The measures of ``Document`` listed
+    in ``report`` are added for every document; others are computed only as far as its verdict needs them. A null or
+    blank text has no words, so the default rules reject it.
     """
+    name = unused_name(docs, "verdict")
+    judged = docs.withColumn(name, verdict(order_rules(docs, rules), report))
+    columns = {field: F.col(name)[field] for field in (*report, "rejected_by")}
+    return judged.withColumns({**columns, "kept": columns["rejected_by"].isNull()}).drop(name)
+
+
+def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, unchanged."""
+    return docs.where(verdict(order_rules(docs, rules))["rejected_by"].isNull())
+
+
+def verdict(cascade: Sequence[Rule], report: Sequence[str] = ()) -> Column:
+    """A struct of the first rule to reject the column ``text``, as ``rejected_by``, and the reported measures."""
     fields = pa.struct([("rejected_by", pa.string()), *((name, pa.int64()) for name in report)])
 
-    def verdict(text: bytes) -> tuple:
+    def judge_one(text: bytes) -> tuple:
         doc = Document(text)
-        reason = next((rule.name for rule in rules if rule.rejects(doc)), None)
+        reason = next((rule.name for rule in cascade if rule.rejects(doc)), None)
         return reason, *(getattr(doc, name) for name in report)
 
     @F.arrow_udf(", ".join(["rejected_by string", *(f"{name} long" for name in report)]))
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.array([verdict(text) for text in _as_bytes(texts)], fields)
+        return pa.array([judge_one(text) for text in _as_bytes(texts)], fields)
 
     # Declared nondeterministic, so that a filter on the verdict does not make Spark run the cascade twice.
-    name = unused_name(docs, "verdict")
-    judged = docs.withColumn(name, judge.asNondeterministic()(whole_text()))
-    columns = {field: F.col(name)[field] for field in (*report, "rejected_by")}
-    return judged.withColumns({**columns, "kept": columns["rejected_by"].isNull()}).drop(name)
-
-
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[str] = ()) -> DataFrame:
-    """``apply_rules`` in the order of ``order_rules``. Only ``rejected_by`` can depend on the timings."""
-    return apply_rules(docs, order_rules(docs, rules), report)
+    return judge.asNondeterministic()(whole_text())
 
 
 def _as_bytes(texts: pa.Array) -> map:

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.llm.corpus import read_table, whole_text
+from cellmeter.llm.decontamination import flag_contaminated
+from cellmeter.llm.language_model import train_language_model
+from cellmeter.llm.licenses import scan_licenses
 from cellmeter.llm.line_templates import drop_template_lines
 from cellmeter.llm.near_duplicates import TensoredMinHash, group_near_duplicates
+from cellmeter.llm.packing import pack, token_pieces
+from cellmeter.llm.passages import drop_repeated_passages
 from cellmeter.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
 from cellmeter.llm.sharding import shuffle_into_shards
+from cellmeter.llm.tokenizer import Tokenizer
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +54,42 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document among those that share 80% of their four-word shingles."""
     grouped = group_near_duplicates(documents(spark, data_dir), TensoredMinHash(shingle_words=4))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likelihood of every document under a model of nine tenths of them; the other tenth is ``held_out``."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scored = model.score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the paragraphs and passages of earlier ones, and what was cut."""
+    cleaned = drop_repeated_passages(documents(spark, data_dir))
+    return cleaned.select("doc_id", (F.col("removed_words") > 0).alias("has_repeats"), "removed_words", "repeats", "text")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which, and how much of them."""
+    flagged = flag_contaminated(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "item_ids", "coverage", "reparameterised")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    scanned = scan_licenses(documents(spark, data_dir))
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing_plan(documents(spark, data_dir), tokenizer_dir)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of some documents, with a checksum in place of their ids."""
+    pieces = token_pieces(docs, Tokenizer(docs.sparkSession, TOKENIZER_FILE, tokenizer_dir))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
