@@ -101,5 +101,6 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Colum
     """
     key, finding = unused_name(docs, "own_key"), unused_name(docs, "finding")
     packed = findings.select(F.col("doc_key").alias(key), F.struct(*findings.drop("doc_key").columns).alias(finding))
-    joined = docs.withColumn(key, doc_key()).join(packed, key, "left")
+    # Findings grow with the corpus and unpack to many times their stored size, so they are never broadcast.
+    joined = docs.withColumn(key, doc_key()).join(packed.hint("merge"), key, "left")
     return joined.withColumns(columns(F.col(finding))).drop(key, finding)
