@@ -62,7 +62,7 @@ class ShingleSets(NamedTuple):
         """For every two different sets, the size of their intersection."""
         order = np.argsort(self.shingles, kind="stable")
         shingles, owners = self.shingles[order], owners_of(self.bounds)[order]
-        repeats = np.append(False, shingles[1:] == shingles[:-1])
+        repeats = np.diff(shingles, prepend=~shingles[:1]) == 0
         shared = repeats | np.roll(repeats, -1)
         owners, columns = owners[shared], np.cumsum(~repeats[shared]) - 1
 
