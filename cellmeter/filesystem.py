@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can read."""
+"""Folders on any file system that Spark can read, and records in them that survive a crash."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -28,9 +28,14 @@ class Folder:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
-    def size(self) -> int:
-        """The bytes of all files at or below the path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path.suffix(f"/{pattern}")) or ()]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken, in one step."""
+        if not self._files.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
+            raise OSError(f"cannot create {self._text}/{new_name}")
 
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
@@ -42,11 +47,10 @@ class Folder:
 
         It is written as a hidden draft and then renamed, so a run that fails leaves no half-made entry.
         """
-        entry, draft = self._path.suffix(f"/{name}"), f"/_draft-{uuid.uuid4().hex}"
-        if not self._files.exists(entry):
-            write(self._text + draft)
-            if not self._files.rename(self._path.suffix(draft), entry):
-                raise OSError(f"cannot create {self._text}/{name}")
+        draft = f"_draft-{uuid.uuid4().hex}"
+        if not self._files.exists(self._path.suffix(f"/{name}")):
+            write(f"{self._text}/{draft}")
+            self.rename(draft, name)
         return f"{self._text}/{name}"
 
     def add_temporary(self, prefix: str) -> str:
@@ -68,3 +72,58 @@ class Folder:
             made = self._path.suffix(path.removeprefix(self._text))
             self._files.delete(made, True)
             self._files.cancelDeleteOnExit(made)
+
+
+class Counter:
+    """A number that is kept as the name of the only entry of a folder, so that it changes in one step."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._folder = spark, path, Folder(spark, path)
+
+    def read(self, default: int) -> int:
+        """The number, or ``default`` if none was written yet."""
+        return int(self._folder.last("[0-9]*") or default)
+
+    def write(self, number: int) -> None:
+        """Replace the number by another that is not negative."""
+        present = self._folder.last("[0-9]*")
+        if present is None:
+            Folder(self._spark, f"{self._path}/{number}").create()
+        elif present != str(number):
+            self._folder.rename(present, str(number))
+
+
+class Journal:
+    """Makes a change of several steps safe to interrupt: it is written down whole before its first step.
+
+    ``carry_out`` gets the path of such an entry and must be harmless to repeat. A run removes the entry that it wrote
+    itself. One that it completes for a run that died stays behind as ``_done-*``, and nothing reads it again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path, self._folder = path.rstrip("/"), Folder(spark, path)
+
+    @staticmethod
+    def id_of(entry: str) -> str:
+        """What tells an entry from all others."""
+        return entry.rpartition("-")[2]
+
+    def pending(self) -> str | None:
+        """The path of the entry whose change is not complete, if there is one."""
+        name = self._folder.last("_pending-*")
+        return name and f"{self._path}/{name}"
+
+    def resume(self, carry_out: Callable[[str], None]) -> None:
+        """Complete the pending change, if there is one."""
+        if entry := self.pending():
+            carry_out(entry)
+            self._folder.rename(f"_pending-{self.id_of(entry)}", f"_done-{self.id_of(entry)}")
+
+    def run(self, plan: Callable[[str], None], carry_out: Callable[[str], None]) -> None:
+        """Complete an earlier change, let ``plan`` write a new one into an empty folder, and carry that out."""
+        self.resume(carry_out)
+        # Under this name an entry asks for nothing, which holds while it is being written as it does afterwards.
+        with self._folder.temporary("_done") as entry:
+            plan(entry)
+            self._folder.rename(f"_done-{self.id_of(entry)}", f"_pending-{self.id_of(entry)}")
+            self.resume(carry_out)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.filesystem import Folder
-from cellmeter.sources import Layout, ParquetTable, Table, open_table
+from cellmeter.sources import Layout, ParquetTable, Table, table_in
 from cellmeter.sources.layouts import MESSAGES
 from cellmeter.sources.topic import read_topic
 from cellmeter.streaming.runner import StreamOptions
@@ -12,8 +12,7 @@ from cellmeter.workspace import new_folder
 
 def table(spark: SparkSession, data_dir: str, layout: Layout) -> Table:
     """An input table: ``<name>.parquet`` in a folder, or the table of that name behind a JDBC URL."""
-    location = data_dir if data_dir.startswith("jdbc:") else _path(data_dir, layout)
-    return open_table(spark, location, layout)
+    return table_in(spark, data_dir, layout)
 
 
 def read(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -23,16 +22,16 @@ def read(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 def stream(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """An input table as a stream whose first batch is everything present, so that nothing in it is late."""
-    return ParquetTable(spark, _path(data_dir, layout), layout).stream()
+    return ParquetTable(spark, _path(spark, data_dir, layout), layout).stream()
 
 
 def topic_messages(spark: SparkSession, data_dir: str, *, streaming: bool = False) -> DataFrame:
     """The archived topic, read for decoding."""
-    return read_topic(spark, _path(data_dir, MESSAGES), streaming=streaming)
+    return read_topic(spark, _path(spark, data_dir, MESSAGES), streaming=streaming)
 
 
-def _path(folder: str, layout: Layout) -> str:
-    return f"{folder.rstrip('/')}/{layout.name}.parquet"
+def _path(spark: SparkSession, folder: str, layout: Layout) -> str:
+    return f"{folder.rstrip('/')}/{layout.stored_name(spark)}.parquet"
 
 
 class Output:
@@ -42,17 +41,17 @@ class Output:
         self._spark = spark
         self.folder = out_dir or new_folder(spark, purpose)
 
-    def table(self, layout: Layout) -> ParquetTable:
+    def table(self, layout: Layout) -> Table:
         """A table in this folder."""
-        return ParquetTable(self._spark, _path(self.folder, layout), layout)
+        return table_in(self._spark, self.folder, layout)
 
-    def copy_of(self, data_dir: str, layout: Layout) -> ParquetTable:
+    def copy_of(self, data_dir: str, layout: Layout) -> Table:
         """A copy of an input table for a job to change, or the copy that an earlier run left here."""
 
         def copy(path: str) -> None:
             ParquetTable(self._spark, path, layout).append(read(self._spark, data_dir, layout))
 
-        Folder(self._spark, self.folder).add_once(f"{layout.name}.parquet", copy)
+        Folder(self._spark, self.folder).add_once(f"{layout.stored_name(self._spark)}.parquet", copy)
         return self.table(layout)
 
     def until_caught_up(self) -> StreamOptions:

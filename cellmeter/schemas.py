@@ -1,6 +1,7 @@
 """Row types of the topic and of the tables, and the names with a fixed meaning in them."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DateType,
@@ -30,6 +31,9 @@ OUTGOING = "outgoing"
 ALL_REGIONS = "ALL"
 MOST_ACTIVE = "most_active"
 
+# The greatest lengths, in characters, that the tables of a store take.
+TEXT_WIDTHS = {"event_id": 255, "msisdn": 50, "event_type": 50, "event_subtype": 50, "region": 100, "anomaly_type": 100}
+
 
 def _row(*parts: StructType, **columns: DataType) -> StructType:
     """The columns of ``parts``, then ``columns``; a name given again keeps its place with the new type."""
@@ -94,6 +98,23 @@ FINDING = _row(
 )
 ANOMALY = _row(_ID, FINDING, detected_at=TimestampType())
 
+REFUSED_ROW = _row(
+    table_name=StringType(), row_key=StringType(), date=DateType(), reason=StringType(), content=StringType()
+)
+EXPIRED_TOTALS = _row(
+    date=DateType(),
+    event_type=StringType(),
+    region=StringType(),
+    events=LongType(),
+    total_duration=LongType(),
+    total_data_mb=DoubleType(),
+    total_amount=DoubleType(),
+)
+
+EVENT_FACT = _row(EVENT, valid_from=DateType())
+SUBSCRIBER_VERSION = _row(msisdn=StringType(), valid_from=DateType(), valid_to=DateType(), home_region=StringType())
+SUBSCRIBER_WEEK = _row(week=DateType(), msisdn=StringType(), home_region=StringType())
+
 REGION_WEIGHT = _row(region=StringType(), weight=IntegerType())
 
 HOURLY_AUDIENCE = _row(
@@ -132,6 +153,12 @@ HOP_ALERT = _row(
 FRAUD_SCORE = _row(
     event_id=StringType(), msisdn=StringType(), timestamp=TimestampType(), fraud_score=DoubleType()
 )
+RECENT_RUN = _row(
+    msisdn=StringType(),
+    event_type=StringType(),
+    event_subtype=StringType(),
+    recent=ArrayType(_row(timestamp=TimestampType(), event_id=StringType())),
+)
 
 ACTIVITY_SESSION = _row(
     msisdn=StringType(),

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cellmeter.sources.changelog import ChangeLogTable
 from cellmeter.sources.jdbc import JdbcTable
 from cellmeter.sources.layouts import Layout
 from cellmeter.sources.parquet import ParquetTable
 from cellmeter.sources.table import Table
 
-__all__ = ["JdbcTable", "Layout", "ParquetTable", "Table", "open_table"]
+__all__ = ["ChangeLogTable", "JdbcTable", "Layout", "ParquetTable", "Table", "open_table", "table_in"]
 
 
 def open_table(
@@ -18,4 +19,13 @@ def open_table(
     """The table at a ``jdbc:`` URL, reached with the connection ``options``, or at a Parquet path."""
     if location.startswith("jdbc:"):
         return JdbcTable(spark, location, layout, options)
-    return ParquetTable(spark, location, layout)
+    return (ChangeLogTable if layout.changes_often else ParquetTable)(spark, location, layout)
+
+
+def table_in(
+    spark: SparkSession, store: str, layout: Layout, options: Mapping[str, str] | None = None, name: str | None = None
+) -> Table:
+    """A table of a store: ``<name>.parquet`` in a folder, or the table of that name behind a ``jdbc:`` URL."""
+    if store.startswith("jdbc:"):
+        return open_table(spark, store, layout, {**(options or {}), **({"dbtable": name} if name else {})})
+    return open_table(spark, f"{store.rstrip('/')}/{name or layout.stored_name(spark)}.parquet", layout)

@@ -9,6 +9,7 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType
 
 # SQL states of this class report, among other things, an unknown table.
 UNKNOWN_OBJECT_STATE = "42"
@@ -57,6 +58,12 @@ class Database:
             widths = {name: result.getMetaData().getPrecision(result.findColumn(name)) for name in columns}
         return {name: width for name, width in widths.items() if width > 0}
 
+    def column_type(self, kind: DataType) -> str:
+        """The type in which Spark's dialect for this database stores one of its own."""
+        sql = self._jvm.org.apache.spark.sql
+        known, dialect = sql.types.DataType.fromJson(kind.json()), sql.jdbc.JdbcDialects.get(self.url)
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(known, dialect).databaseTypeDefinition()
+
     @contextmanager
     def _query(self, statement: str) -> Iterator[JavaObject]:
         with self._connect() as connection:

@@ -4,19 +4,22 @@ Spark's own JDBC writer commits each task separately and cannot delete. So the e
 table in parallel, and one transaction then moves its rows into the target: readers never see half a day,
 and a run that fails leaves the target as it was.
 
-A stream also keeps two tables beside its target. ``<target>_batches`` names the batches that are stored.
-``<target>_rejects`` takes rows with text too long for the target, which would else block the stream for good.
+Two tables may lie beside a target. ``<target>_batches`` names the batches of streams that are stored.
+``<target>_rejects`` takes rows with text too long for the target, which would else block a job for good. They remain
+rows of the table, without an id: every read, replacement and delete here covers them, so no total comes out short.
 """
 
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cellmeter.schemas import TEXT_WIDTHS
 from cellmeter.sources.database import Database
 from cellmeter.sources.layouts import ByDate, ByDayOf, Layout
 from cellmeter.sources.table import Table
@@ -27,14 +30,22 @@ log = logging.getLogger(__name__)
 # numPartitions is also the greatest number of connections that a read or write opens.
 DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "batchsize": "10000"}
 
+# A minute to log in and ten for an answer, in the options and units of PostgreSQL and of the drivers that differ.
+TIMEOUTS = {"loginTimeout": "60", "socketTimeout": "600"}
+OTHER_TIMEOUTS = {
+    "mysql": {"connectTimeout": "60000", "socketTimeout": "600000"},
+    "mariadb": {"connectTimeout": "60000", "socketTimeout": "600000"},
+    "sqlserver": {"loginTimeout": "60", "socketTimeout": "600000"},
+}
+
 # Settings of the session such as spark.cellmeter.jdbc.user are options for every table.
 SETTING_PREFIX = "spark.cellmeter.jdbc."
 
-# The surrogate key, which the database assigns.
+# The surrogate key, which the database assigns unless it is the key of the layout.
 GENERATED_COLUMN = "id"
 
 # Some databases stage Spark's text as large objects, which they cannot compare.
-COMPARABLE_TEXT = "VARCHAR(32000)"
+COMPARABLE_WIDTH = 32_000
 
 STAGING_ATTEMPTS = 3
 
@@ -53,8 +64,11 @@ class JdbcTable(Table):
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
-        settings = {**DEFAULT_OPTIONS, **of_session, **(options or {})}
-        self._table = settings.pop("dbtable", layout.name)
+        settings = {**DEFAULT_OPTIONS, **OTHER_TIMEOUTS.get(url.split(":")[1], TIMEOUTS), **of_session, **(options or {})}
+        self._table = settings.pop("dbtable", layout.stored_name(spark))
+        self._rejects = f"{self._table}_rejects"
+        self._content = [name for name in layout.schema.names if name != GENERATED_COLUMN]
+        self._written = layout.schema.names if GENERATED_COLUMN in layout.key else self._content
         self._database = Database(spark, url, settings)
         self._has_days = isinstance(layout.division, ByDate | ByDayOf)
         self._text_columns = [field.name for field in layout.schema if isinstance(field.dataType, StringType)]
@@ -62,21 +76,27 @@ class JdbcTable(Table):
     def create(self) -> None:
         if self._database.has(self._table):
             return
-        self._create_without_id(self._table)
-        if GENERATED_COLUMN in self.layout.schema.names:
-            identity = f'"{GENERATED_COLUMN}" BIGINT GENERATED BY DEFAULT AS IDENTITY'
-            self._database.commit(f"ALTER TABLE {self._table} ADD COLUMN {identity}")
+        layout = self.layout
+        special = {name: f"VARCHAR({width})" for name, width in TEXT_WIDTHS.items() if layout.primary_key}
+        special[GENERATED_COLUMN] = "BIGINT GENERATED BY DEFAULT AS IDENTITY"
+        constraints = [f"PRIMARY KEY ({_quoted([layout.primary_key])})"] if layout.primary_key else []
+        constraints += [f"UNIQUE ({_quoted(layout.unique)})"] if layout.unique else []
+        self._create_table(self._table, layout.schema.names, special, constraints)
 
     def read(self, parts: Collection | None = None) -> DataFrame:
-        rows = self._reader(self._table).options(**self._strides(parts)).load()
-        return self.layout.conform(rows if parts is None else rows.where(self.layout.division.holds(parts)))
+        rows = self.layout.conform(self._reader(self._table).options(**self._strides(parts)).load())
+        if self._database.has(self._rejects):
+            rows = self.layout.conform(rows.unionByName(self._reader(self._rejects).load(), allowMissingColumns=True))
+        return rows if parts is None else rows.where(self.layout.division.holds(parts))
 
     def last_day(self) -> dt.date | None:
         return max(self._first_and_last_day(), default=None) if self._has_days else None
 
     def append(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:
-            self._database.commit(self._copy(staging, self._table))
+            self._database.commit(*self._moves(staging))
+        if GENERATED_COLUMN in self._written:
+            self._continue_ids()
 
     def append_batch(self, rows: DataFrame, batch: str, size: int) -> None:
         ledger, name = f"{self._table}_batches", batch.replace("'", "''")
@@ -84,19 +104,37 @@ class JdbcTable(Table):
             self._database.commit(f"CREATE TABLE {ledger} (batch VARCHAR(100) PRIMARY KEY)")
         if not self._database.count(ledger, f"batch = '{name}'"):
             with self._staged(rows) as staging:
-                self._database.commit(f"INSERT INTO {ledger} VALUES ('{name}')", *self._copy_or_reject(staging))
+                self._database.commit(f"INSERT INTO {ledger} VALUES ('{name}')", *self._moves(staging))
 
     def replace_parts(self, rows: DataFrame) -> None:
         if not self._has_days:
             raise ValueError(f"{self.layout.name} is not divided into days that could be replaced")
         with cached(rows), self._staged(rows) as staging:
-            deletes = [f"DELETE FROM {self._table} WHERE {self._on_day(day)}" for day in self.layout.parts_of(rows)]
-            self._database.commit(*deletes, self._copy(staging, self._table))
+            days = [self._on_day(day) for day in self.layout.parts_of(rows)]
+            deletes = [f"DELETE FROM {table} WHERE {day}" for table in self._holders() for day in days]
+            self._database.commit(*deletes, *self._moves(staging))
 
     def upsert(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:
-            replaced = f"EXISTS (SELECT 1 FROM {staging} WHERE {self._same_key_as(staging)})"
-            self._database.commit(f"DELETE FROM {self._table} WHERE {replaced}", self._copy(staging, self._table))
+            self._database.commit(*self._deletes_of_keys_in(staging), *self._moves(staging))
+
+    def delete(self, rows: DataFrame) -> None:
+        with self._staged(rows.select(*self.layout.key).to(self.layout.schema)) as staging:
+            self._database.commit(*self._deletes_of_keys_in(staging))
+
+    def _holders(self) -> list[str]:
+        """The tables that hold rows of this one."""
+        return [self._table, self._rejects] if self._database.has(self._rejects) else [self._table]
+
+    def _continue_ids(self) -> None:
+        """After rows came with their own ids, let the database go on above them."""
+        (greatest,) = self.read().agg(F.greatest(F.max(GENERATED_COLUMN), F.lit(0))).first()
+        if self._database.url.startswith("jdbc:postgresql:"):
+            # This also serves the older serial columns, which the standard statement does not.
+            sequence = f"pg_get_serial_sequence('{self._table}', '{GENERATED_COLUMN}')"
+            self._database.commit(f"DO $$ BEGIN PERFORM setval({sequence}, {greatest + 1}, false); END $$")
+        else:
+            self._database.commit(f'ALTER TABLE {self._table} ALTER "{GENERATED_COLUMN}" RESTART WITH {greatest + 1}')
 
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self._database.url, dbtable=table, **self._database.options)
@@ -116,15 +154,17 @@ class JdbcTable(Table):
 
     def _first_and_last_day(self) -> list[dt.date]:
         column = f'"{self.layout.division.column}"'
-        ends = " UNION ALL ".join(f"SELECT {end}({column}) AS {column} FROM {self._table}" for end in ("MIN", "MAX"))
+        ends = " UNION ALL ".join(
+            f"SELECT {end}({column}) AS {column} FROM {table}" for table in self._holders() for end in ("MIN", "MAX")
+        )
         return list(filter(None, self.layout.parts_of(self._reader(f"({ends}) AS ends").load())))
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        written = self.layout.conform(rows).drop(GENERATED_COLUMN)
-        written.write.jdbc(self._database.url, table, mode, self._database.options)
-
-    def _create_without_id(self, table: str) -> None:
-        self._write(self.spark.createDataFrame([], self.layout.schema), table, "ignore")
+    def _create_table(
+        self, table: str, columns: Iterable[str], special: Mapping[str, str], constraints: Iterable[str] = ()
+    ) -> None:
+        types = {name: special.get(name) or self._database.column_type(self.layout.schema[name].dataType) for name in columns}
+        parts = [*(f'"{name}" {kind}' for name, kind in types.items()), *constraints]
+        self._database.commit(f"CREATE TABLE {table} ({', '.join(parts)})")
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
@@ -141,28 +181,27 @@ class JdbcTable(Table):
     def _fill(self, staging: str, rows: DataFrame) -> None:
         """A task whose executor is lost just after its commit writes its rows twice; then start over."""
         with cached(rows):
-            expected = rows.count()
+            expected, written = rows.count(), self.layout.conform(rows).select(*self._written)
             for _ in range(STAGING_ATTEMPTS):
-                self._write(rows, staging, "overwrite")
+                written.write.jdbc(self._database.url, staging, "overwrite", self._database.options)
                 if self._database.count(staging) == expected:
                     return
         raise RuntimeError(f"could not stage exactly {expected} rows; {self._table} is unchanged")
 
-    def _copy(self, source: str, target: str, condition: str = "1 = 1") -> str:
-        columns = ", ".join(f'"{name}"' for name in self.layout.schema.names if name != GENERATED_COLUMN)
-        return f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source} WHERE {condition}"
-
-    def _copy_or_reject(self, staging: str) -> list[str]:
+    def _moves(self, staging: str) -> list[str]:
         """The statements that move each staged row to the target or, if it does not fit, to the rejects."""
         widths = self._database.widths(self._table, self._text_columns)
         too_long = " OR ".join(f'COALESCE(LENGTH("{name}"), 0) > {width}' for name, width in widths.items())
         misfits = self._database.count(staging, too_long) if widths else 0
         if not misfits:
-            return [self._copy(staging, self._table)]
-        rejects = f"{self._table}_rejects"
-        log.warning("%d rows have text too long for %s and go to %s", misfits, self._table, rejects)
-        self._create_without_id(rejects)
-        return [self._copy(staging, self._table, f"NOT ({too_long})"), self._copy(staging, rejects, too_long)]
+            return [_copy(self._written, staging, self._table)]
+        log.warning("%d rows have text too long for %s and go to %s", misfits, self._table, self._rejects)
+        if not self._database.has(self._rejects):
+            self._create_table(self._rejects, self._content, {})
+        return [
+            _copy(self._written, staging, self._table, f"NOT ({too_long})"),
+            _copy(self._content, staging, self._rejects, too_long),
+        ]
 
     def _on_day(self, day: dt.date | None) -> str:
         """A SQL condition for the rows of one day that an index on the time column can serve."""
@@ -173,13 +212,29 @@ class JdbcTable(Table):
             return f"{column} = '{day}'"
         return f"{column} BETWEEN '{day} 00:00:00' AND '{day} 23:59:59.999999'"
 
-    def _same_key_as(self, staging: str) -> str:
+    def _deletes_of_keys_in(self, staging: str) -> list[str]:
+        return [
+            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {self._same_key(table, staging)})"
+            for table in self._holders()
+        ]
+
+    def _same_key(self, table: str, staging: str) -> str:
         """A SQL condition for equal keys. The first column is never null, so the database can join on it."""
-        conditions = []
+        widths, conditions = self._database.widths(table, self._text_columns), []
         for name in self.layout.key:
-            stored, new = f'{self._table}."{name}"', f'{staging}."{name}"'
+            stored, new = f'{table}."{name}"', f'{staging}."{name}"'
             if name in self._text_columns:
-                new = f"CAST({new} AS {COMPARABLE_TEXT})"
+                new = f"CAST({new} AS VARCHAR({COMPARABLE_WIDTH}))"
+            if widths.get(name, 0) > COMPARABLE_WIDTH:
+                stored = f"CAST({stored} AS VARCHAR({COMPARABLE_WIDTH}))"
             both_null = f" OR ({stored} IS NULL AND {new} IS NULL)" if conditions else ""
             conditions.append(f"({stored} = {new}{both_null})")
         return " AND ".join(conditions)
+
+
+def _copy(columns: Iterable[str], source: str, target: str, condition: str = "1 = 1") -> str:
+    return f"INSERT INTO {target} ({_quoted(columns)}) SELECT {_quoted(columns)} FROM {source} WHERE {condition}"
+
+
+def _quoted(columns: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,12 +13,16 @@ from cellmeter import schemas
 from cellmeter.functions import clock
 from cellmeter.functions.keys import lane
 
+# A setting of the session such as spark.cellmeter.table.subscriber_events gives that table another name.
+NAME_SETTING_PREFIX = "spark.cellmeter.table."
+
 
 @dataclass(frozen=True)
 class ByDate:
-    """One part for each value of a date column, for summaries that have few rows per day."""
+    """One part for each value of a date column. With ``few_rows`` per day, one task writes each."""
 
     column: str
+    few_rows: bool = True
     label: ClassVar[str] = "day"
 
     def part(self) -> Column:
@@ -70,12 +74,24 @@ class ByHashOf:
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of a table. One without a ``division`` can only be appended to."""
+    """The shape of a table.
+
+    Jobs tell rows apart by ``key``. A database also enforces ``primary_key`` and ``unique``, and the text widths of a
+    table with a primary key. In files, a table without a ``division`` can only be appended to, unless it
+    ``changes_often`` and is therefore kept as a log.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     division: ByDate | ByDayOf | ByHashOf | None = None
+    primary_key: str | None = None
+    unique: tuple[str, ...] = ()
+    changes_often: bool = False
+
+    def stored_name(self, spark: SparkSession) -> str:
+        """What the table is called in the stores of this session."""
+        return spark.conf.get(NAME_SETTING_PREFIX + self.name, self.name)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in its order and types."""
@@ -88,19 +104,25 @@ class Layout:
 
 _POSITION = ("topic_partition", "topic_offset")
 _WINDOW = ("window_start", "event_type", "region")
+_DAY = ("date", "event_type", "region")
 
 MESSAGES = Layout("topic_messages", schemas.MESSAGE, _POSITION, ByDayOf("broker_time"))
 QUARANTINE = Layout("quarantine", schemas.QUARANTINED_MESSAGE, _POSITION, ByDayOf("broker_time"))
 ROUTED_EVENTS = Layout("routed_events", schemas.POSITIONED_EVENT, _POSITION, ByDayOf("broker_time"))
-EVENTS = Layout("subscriber_events", schemas.STORED_EVENT, ("event_id",), ByDayOf("timestamp"))
+EVENTS = Layout("subscriber_events", schemas.STORED_EVENT, ("event_id",), ByDayOf("timestamp"), "event_id")
 
-METRICS = Layout("real_time_metrics", schemas.STORED_METRIC, _WINDOW, ByDayOf("window_start"))
+METRICS = Layout("real_time_metrics", schemas.STORED_METRIC, _WINDOW, ByDayOf("window_start"), "id")
 COMPACTED_METRICS = Layout("compacted_metrics", schemas.COMPACTED_METRIC, ("id",), ByDayOf("window_start"))
-DAILY_STATS = Layout(
-    "daily_stats", schemas.STORED_DAILY_STAT, ("date", "event_type", "region"), ByDate("date")
-)
+DAILY_STATS = Layout("daily_stats", schemas.STORED_DAILY_STAT, _DAY, ByDate("date"), "id", unique=_DAY)
+
+REFUSED_ROWS = Layout("refused_rows", schemas.REFUSED_ROW, ("table_name", "row_key"))
+EXPIRED_TOTALS = Layout("expired_totals", schemas.EXPIRED_TOTALS, _DAY)
+
+EVENT_FACTS = Layout("event_facts", schemas.EVENT_FACT, ("event_id",), ByDayOf("timestamp"))
+SUBSCRIBER_WEEKS = Layout("subscriber_weeks", schemas.SUBSCRIBER_WEEK, ("week", "msisdn"), ByDate("week", few_rows=False))
+SUBSCRIBER_VERSIONS = Layout("subscriber_versions", schemas.SUBSCRIBER_VERSION, ("msisdn",), ByHashOf("msisdn", 16))
 
-ANOMALIES = Layout("anomalies", schemas.ANOMALY, ("event_id", "anomaly_type"))
+ANOMALIES = Layout("anomalies", schemas.ANOMALY, ("event_id", "anomaly_type"), primary_key="id")
 REGIONS = Layout("region_weights", schemas.REGION_WEIGHT, ("region",))
 
 HOURLY_AUDIENCE = Layout(
@@ -116,4 +138,5 @@ FRAUD_SCORES = Layout("fraud_scores", schemas.FRAUD_SCORE, ("event_id",), ByDayO
 SESSIONS = Layout(
     "subscriber_sessions", schemas.ACTIVITY_SESSION, ("msisdn", "session_start"), ByDayOf("last_event_at")
 )
-SUBSCRIBER_STATES = Layout("subscriber_state", schemas.SUBSCRIBER_STATE, ("msisdn",), ByHashOf("msisdn", 16))
+SUBSCRIBER_STATES = Layout("subscriber_state", schemas.SUBSCRIBER_STATE, ("msisdn",), changes_often=True)
+RECENT_RUNS = Layout("recent_runs", schemas.RECENT_RUN, ("msisdn", "event_type", "event_subtype"), changes_often=True)

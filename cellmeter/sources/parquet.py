@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cellmeter.filesystem import Folder
+from cellmeter.filesystem import Counter, Folder, Journal
+from cellmeter.functions import clock
 from cellmeter.functions.keys import same_key
 from cellmeter.sources.layouts import ByDate, Layout
 from cellmeter.sources.table import Table
@@ -17,6 +18,11 @@ from cellmeter.workspace import broadcast_if_small, cached
 
 MIN_ROWS_PER_TASK = 50_000
 
+# What Spark calls the folder of the rows whose part is null.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+_DAY_FOLDERS = "day=????-??-??"
+
 
 def replacing(rows: DataFrame, *folder_columns: str) -> DataFrameWriter:
     """A writer that swaps in the folders it has rows for, once all its tasks have succeeded."""
@@ -37,22 +43,35 @@ class ParquetTable(Table):
 
     The files hold every column of the layout, so any Parquet file or folder with these columns can be
     read as the table too, however it is divided. Files from a stream also name their ``batch``.
+
+    Swapping folders is not atomic. So a change that keeps some rows of a part first writes the part's new content to
+    a journal. If the swap is cut short, readers take the part from there, and the next write completes it.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         super().__init__(spark, layout)
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
+        self._journal = Journal(spark, self.path)
         self._labels = [layout.division.label] if layout.division else []
 
     def create(self) -> None:
         self._folder.create()
+        self._journal.resume(self._swap_in_entry)
 
     def read(self, parts: Collection | None = None) -> DataFrame:
-        return self._scan(self.layout.schema, parts)
+        if parts is None:
+            return self._with_pending(self._scan([self.path]))
+        return self._with_pending(self._scan(self._paths_of(parts))).where(self.layout.division.holds(parts))
+
+    def read_span(self, since: clock.Moment | None = None, until: clock.Moment | None = None) -> DataFrame:
+        days = [dt.date.fromisoformat(name.removeprefix("day=")) for name in self._folder.names(_DAY_FOLDERS)]
+        days = [day for day in days if since is None or day >= clock.as_instant(since).date()]
+        days = [day for day in days if until is None or clock.as_instant(day) < clock.as_instant(until)]
+        return self._within(self._with_pending(self._scan(self._paths_of(days))), since, until)
 
     def last_day(self) -> dt.date | None:
-        folder = self._folder.last("day=????-??-??")
+        folder = None if self._journal.pending() else self._folder.last(_DAY_FOLDERS)
         return dt.date.fromisoformat(folder.removeprefix("day=")) if folder else None
 
     def stream(self, **options: str) -> DataFrame:
@@ -61,45 +80,87 @@ class ParquetTable(Table):
         return reader.options(**options).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
+        self.create()
         appending(self._gathered(rows), *self._labels).parquet(self.path)
 
     def append_batch(self, rows: DataFrame, batch: str, size: int) -> None:
-        # A replay only adds what is missing. Files written anew would be new rows to a stream that reads here.
-        begun = Folder(self.spark, f"{self.path}/_batches/{batch}")
-        if begun.exists():
-            schema = StructType([*self.layout.schema, StructField("batch", StringType())])
-            stored = self._scan(schema, self.layout.parts_of(rows) if self._labels else None)
-            rows = self._without_keys_of(stored.where(F.col("batch") == batch), rows)
-        begun.create()
+        self.create()
+        stream, _, number = batch.rpartition("-")
+        begun = Counter(self.spark, f"{self.path}/_batches/{stream}")
+        if int(number) > begun.read(default=-1):
+            begun.write(int(number))
+        else:
+            # A replay only adds what is missing. Files written anew would be new rows to a stream that reads here.
+            paths = self._paths_of(self.layout.parts_of(rows)) if self._labels else [self.path]
+            stored = self._scan(paths, StructField("batch", StringType()))
+            rows = self._without_keys_of(stored.where(F.coalesce("batch", F.lit(batch)) == batch), rows)
         # Stateful streams run without adaptive execution, so a small batch is packed into few files here.
         packed = self._labelled(rows).coalesce(math.ceil(size / MIN_ROWS_PER_TASK) or 1)
         appending(packed.withColumn("batch", F.lit(batch)), *self._labels).parquet(self.path)
 
     def replace_parts(self, rows: DataFrame) -> None:
-        if not self._labels:
-            raise ValueError(f"{self.layout.name} is not divided into parts that could be replaced")
-        replacing(self._gathered(rows), *self._labels).parquet(self.path)
+        self._refuse_if_undivided()
+        self.create()
+        self._swap_in(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         # The key decides the part of a row, so only the parts with a new row are read and written.
+        self._refuse_if_undivided()
         self.create()
         with cached(rows):
-            keys = broadcast_if_small(rows.select(*self.layout.key))
-            kept = self._without_keys_of(keys, self.read(self.layout.parts_of(rows)))
-            self.replace_parts(kept.unionByName(self.layout.conform(rows)))
+            parts = self.layout.parts_of(rows)
+            if self.read(parts).inputFiles():
+                self._rewrite(self._others(rows, parts).unionByName(self.layout.conform(rows)))
+            else:
+                self._swap_in(rows)
+
+    def delete(self, rows: DataFrame) -> None:
+        self._refuse_if_undivided()
+        self.create()
+        parts = self.layout.parts_of(rows)
+        kept = self._others(rows, parts)
+        emptied = set(parts) - set(self.layout.parts_of(kept))
+        self._rewrite(kept)
+        for path in self._paths_of(emptied) if emptied else ():
+            self._scan([]).write.mode("overwrite").parquet(path)
 
-    def _scan(self, schema: StructType, parts: Collection | None) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        if parts is None:
-            return reader.parquet(self.path)
-        return reader.parquet(*self._paths_of(parts)).where(self.layout.division.holds(parts))
+    def _others(self, rows: DataFrame, parts: Collection) -> DataFrame:
+        """The stored rows of these parts that have none of the keys of ``rows``."""
+        return self._without_keys_of(broadcast_if_small(rows.select(*self.layout.key)), self.read(parts))
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Replace parts by rows of which they may hold the only copy."""
+        self._journal.run(lambda entry: self._labelled(rows).write.parquet(f"{entry}/rows"), self._swap_in_entry)
+
+    def _swap_in_entry(self, entry: str) -> None:
+        self._swap_in(self._scan([f"{entry}/rows"]))
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        replacing(self._gathered(rows), *self._labels).parquet(self.path)
+
+    def _with_pending(self, stored: DataFrame) -> DataFrame:
+        entry = self._journal.pending()
+        if entry is None:
+            return stored
+        newer = self._scan([f"{entry}/rows"])
+        is_replaced = self.layout.division.holds(self.layout.parts_of(newer))
+        return stored.where(~is_replaced.eqNullSafe(True)).unionByName(newer)
+
+    def _refuse_if_undivided(self) -> None:
+        if not self._labels:
+            raise ValueError(f"{self.layout.name} is not divided into parts that could be replaced")
+
+    def _scan(self, paths: Collection[str], *further: StructField) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.layout.schema, *further]))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
 
     def _paths_of(self, parts: Collection) -> list[str]:
         """The folders of these parts, so that the rest of a long history is not even listed."""
         label = self.layout.division.label
-        if None in parts or not self._folder.has(f"{label}=*"):
+        if not self._folder.has(f"{label}=*"):
             return [self.path]
-        return [f"{self.path}/{label}={part}" for part in set(parts) if self._folder.has(f"{label}={part}")]
+        names = {f"{label}={NULL_PART if part is None else part}" for part in parts}
+        return [f"{self.path}/{name}" for name in names if self._folder.has(name)]
 
     def _without_keys_of(self, others: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.alias("own").join(others.alias("other"), same_key("own", "other", self.layout.key), "left_anti")
@@ -116,7 +177,7 @@ class ParquetTable(Table):
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The labelled rows, shuffled so that each part is written in few files."""
         labelled = self._labelled(rows)
-        if isinstance(self.layout.division, ByDate):
+        if isinstance(self.layout.division, ByDate) and self.layout.division.few_rows:
             return labelled.repartition(self.spark.sparkContext.defaultParallelism, *self._labels)
         # Rebalancing gathers a small part in one task and splits a large one over many.
         return labelled.hint("rebalance", *self._labels)

@@ -5,8 +5,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellmeter.functions import clock
 from cellmeter.sources.layouts import Layout
+from cellmeter.workspace import broadcast_if_small, cached
 
 
 class Table(ABC):
@@ -18,7 +21,7 @@ class Table(ABC):
 
     @abstractmethod
     def create(self) -> None:
-        """Make the table, empty, unless it exists."""
+        """Get the table ready for writing: make it, empty, unless it exists, and complete an interrupted write."""
 
     @abstractmethod
     def read(self, parts: Collection | None = None) -> DataFrame:
@@ -34,7 +37,7 @@ class Table(ABC):
 
     @abstractmethod
     def append_batch(self, rows: DataFrame, batch: str, size: int) -> None:
-        """Add the ``size`` rows of a stream's batch, so that a batch of this name is in the table once."""
+        """Add the ``size`` rows of the batch named ``<stream>-<number>``, so that it is in the table once."""
 
     @abstractmethod
     def replace_parts(self, rows: DataFrame) -> None:
@@ -44,12 +47,36 @@ class Table(ABC):
     def upsert(self, rows: DataFrame) -> None:
         """Let each row take the place of all stored rows with its key, in which null matches null."""
 
+    @abstractmethod
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the stored rows with the keys of ``rows``, which also need the column that divides the table."""
+
+    def read_span(self, since: clock.Moment | None = None, until: clock.Moment | None = None) -> DataFrame:
+        """Of a table that is divided by a timestamp, the rows from ``since`` up to ``until``."""
+        return self._within(self.read(), since, until)
+
     def read_latest(self, days: int) -> DataFrame:
         """At least the rows of the latest ``days`` calendar days, and where possible no others."""
         last = self.last_day()
         return self.read(None if last is None else [last - dt.timedelta(days=back) for back in range(days)])
 
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """Those of some stored or cached rows whose key is not in the table.
+
+        Only the table's key columns are read. If the new keys are few enough to broadcast, they go to the table,
+        and its history is not shuffled.
+        """
+        key = list(self.layout.key)
+        present = self.read().select(*key).join(broadcast_if_small(rows.select(*key)), key, "left_semi")
+        return rows.join(present, key, "left_anti")
+
     def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. Only the key columns of the table are read."""
+        """Add the rows whose key is not stored yet."""
         self.create()
-        self.append(rows.join(self.read(), list(self.layout.key), "left_anti"))
+        with cached(self.layout.conform(rows)) as offered:
+            self.append(self.missing(offered))
+
+    def _within(self, rows: DataFrame, since: clock.Moment | None, until: clock.Moment | None) -> DataFrame:
+        time = F.col(self.layout.division.column)
+        rows = rows.where(time.isNotNull() if since is None else time >= clock.as_instant(since))
+        return rows if until is None else rows.where(time < clock.as_instant(until))

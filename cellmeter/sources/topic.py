@@ -15,9 +15,6 @@ KAFKA_SCHEME = "kafka://"
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# By default Spark divides files into no smaller shares than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 _KAFKA_COLUMNS = {"partition": "topic_partition", "offset": "topic_offset", "timestamp": "broker_time"}
 
 
@@ -41,12 +38,7 @@ def read_topic(
         raise ValueError("an archive has no latest position; give the instant to start from")
     archive = ParquetTable(spark, source, MESSAGES)
     messages = archive.stream(**(options or {})) if streaming else archive.read()
-    if start != EARLIEST:
-        messages = messages.where(F.col("broker_time") >= clock.as_instant(start))
-    # Decoding costs several times what a shuffle does, so an archive that would leave most cores idle is spread.
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, source).size() < cores // 2 * SMALLEST_SPLIT_BYTES
-    return messages.repartition(cores, *MESSAGES.key) if is_small else messages
+    return messages if start == EARLIEST else messages.where(F.col("broker_time") >= clock.as_instant(start))
 
 
 def replay(archived: DataFrame, stops: Iterable[clock.Moment], inbox: str) -> Iterator[DataFrame]:
@@ -90,7 +82,7 @@ def publish(messages: DataFrame, target: str, options: Mapping[str, str] | None
         settings = {"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}
         messages.select("key", "value").write.format("kafka").options(**settings).save()
     else:
-        replacing(messages.select("value", "day"), "day").text(target)
+        replacing(messages.select("value", "day").hint("rebalance", "day"), "day").text(target)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,26 +1,25 @@
 """A table whose writes go wrong."""
 
 from collections.abc import Callable
+from functools import partial
 
-from cellmeter.sources import ParquetTable
+from cellmeter.sources import Table
 
 
-class FlakyTable(ParquetTable):
-    """Fails its first ``failures`` writes: before storing anything or, with ``after_writing``, once it has.
+class FlakyTable:
+    """Fails the first ``failures`` writes to a table: before storing anything or, with ``after_writing``, once it has.
 
     It also drops all cached rows first, so that they are computed again as after the loss of an executor.
     """
 
-    def __init__(self, table: ParquetTable, failures: int = 1, *, after_writing: bool):
-        super().__init__(table.spark, table.path, table.layout)
+    def __init__(self, table: Table, failures: int = 1, *, after_writing: bool):
+        self._table = table
         self._failures = failures
         self._after_writing = after_writing
 
-    def append_batch(self, rows, batch, size):
-        self._write(super().append_batch, rows, batch, size)
-
-    def replace_parts(self, rows):
-        self._write(super().replace_parts, rows)
+    def __getattr__(self, name: str):
+        member = getattr(self._table, name)
+        return partial(self._write, member) if name in ("append_batch", "replace_parts", "upsert") else member
 
     def _write(self, write: Callable, *arguments) -> None:
         self.spark.catalog.clearCache()

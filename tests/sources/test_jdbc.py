@@ -3,6 +3,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cellmeter.jobs.daily_run import run_day
 from cellmeter.sources import JdbcTable
 from cellmeter.sources.layouts import DAILY_STATS, METRICS
 from tests.builders import DAY, at, metric, metrics, stat, stats
@@ -52,14 +53,28 @@ def test_a_day_is_filtered_by_the_database_and_read_over_several_connections(spa
     assert values(day.groupBy(F.spark_partition_id()).count(), "count") == [(6,)] * 4
 
 
-def test_a_row_too_wide_for_the_table_is_set_aside_whole_and_once(spark):
+def test_a_row_too_wide_for_the_table_is_set_aside_once_and_still_counts(spark):
     url, long_name = new_database(METRICS), "far away " * 100
     table = JdbcTable(spark, url, METRICS)
     for _ in range(2):
         table.append_batch(metrics(metric(region=None), metric(region=long_name)), "stream-0", 2)
-    assert values(table.read(), "region") == [(None,)]
+    assert values(table.read(), "region") == [(None,), (long_name,)]
     assert values(spark.read.jdbc(url, "real_time_metrics_rejects"), "region") == [(long_name,)]
 
+    table.upsert(metrics(metric(event_count=4, region=long_name)))
+    days = JdbcTable(spark, url, DAILY_STATS)
+    assert run_day(table, days, DAY) == run_day(table, days, DAY) == (DAY, "ok", 2, 4, 2, 2)
+    assert values(spark.read.jdbc(url, "daily_stats"), "region", "total_events") == [(None, 1), ("ALL", 5)]
+
+
+@pytest.mark.parametrize(("database", "timeout"), [("postgresql", "600"), ("mysql", "600000")])
+def test_connections_time_out_unless_told_otherwise(spark, monkeypatch, database, timeout):
+    opened = []
+    monkeypatch.setattr("cellmeter.sources.jdbc.Database", lambda spark, url, options: opened.append(options))
+    JdbcTable(spark, f"jdbc:{database}://host/usage", METRICS)
+    JdbcTable(spark, f"jdbc:{database}://host/usage", METRICS, {"socketTimeout": "5"})
+    assert [options["socketTimeout"] for options in opened] == [timeout, "5"]
+
 
 def test_tasks_that_commit_twice_do_not_double_rows(spark, monkeypatch):
     write = DataFrameWriter.jdbc

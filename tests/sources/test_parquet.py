@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cellmeter.sources import ParquetTable
-from cellmeter.sources.layouts import METRICS
-from tests.builders import DAY, NEXT_DAY, data_files, metric, metrics, write_table
-from tests.compare import values
+from cellmeter.sources.layouts import EVENTS, METRICS
+from tests.builders import DAY, NEXT_DAY, at, data_files, event, events, metric, metrics, write_table
+from tests.compare import plan, values
 
 
 @pytest.fixture
@@ -24,6 +24,41 @@ def test_reading_a_day_lists_only_its_files(table):
     assert [f"day={DAY}" in file for file in table.read([DAY]).inputFiles()] == [True]
 
 
+def test_reading_a_span_lists_only_the_files_of_its_days(table):
+    table.append(metrics(*(metric(at("10:00", days=day)) for day in range(5))))
+    assert len(table.read_span(since=at("11:00", days=3)).inputFiles()) == 2
+    assert len(table.read_span(NEXT_DAY, "2025-03-04").inputFiles()) == 2
+
+
+def test_a_crash_between_dropping_a_day_and_moving_its_successor_in_loses_no_row(table, tmp_path, monkeypatch):
+    def die_midway(*_):
+        shutil.rmtree(tmp_path / "minutes" / f"day={DAY}")
+        raise OSError("machine lost")
+
+    table.append(metrics(metric("10:00", 1), metric("11:00", 2), metric("2025-03-02", 3)))
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="machine lost"):
+        failing.setattr("cellmeter.sources.parquet.replacing", die_midway)
+        table.upsert(metrics(metric("10:00", 10)))
+    assert values(table.read(), "event_count") == [(2,), (3,), (10,)]
+    assert values(table.read([DAY]), "event_count") == [(2,), (10,)]
+
+    table.append(metrics(metric("12:00", 4)))
+    assert values(table.spark.read.parquet(table.path), "event_count") == [(2,), (3,), (4,), (10,)]
+
+
+def test_new_keys_are_looked_up_without_shuffling_the_stored_ones(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = ParquetTable(spark, str(tmp_path), EVENTS)
+    store.append(events(event(event_id="a")))
+    assert "BroadcastHashJoin LeftSemi" in plan(store.missing(events(event(event_id="a"), event(event_id="b"))))
+
+
+def test_a_stream_leaves_one_marker_however_many_batches_it_writes(table, tmp_path):
+    for number in (0, 1, 2):
+        table.append_batch(metrics(metric()), f"stream-{number}", 1)
+    assert [marker.name for marker in (tmp_path / "minutes" / "_batches").glob("*/*")] == ["2"]
+
+
 def test_any_parquet_reader_can_read_a_table_after_mixed_writes(spark, table):
     table.append_batch(metrics(metric(), metric("2025-03-02")), "stream-0", 2)
     table.upsert(metrics(metric("11:00")))

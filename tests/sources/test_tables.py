@@ -85,6 +85,21 @@ def test_an_upsert_replaces_every_row_of_a_key_and_no_other(new_table):
     assert_same(table.read().where("event_count = 3"), untouched)
 
 
+def test_a_span_includes_its_start_and_not_its_end(new_table):
+    table = new_table(EVENTS)
+    table.append(events(*map(event, ["09:59", "10:00", "2025-03-02", None])))
+    assert values(table.read_span(at("10:00"), NEXT_DAY), "timestamp") == [(at("10:00"),)]
+    assert table.read_span().count() == 3
+
+
+def test_a_delete_removes_its_keys_even_if_they_are_a_whole_day(new_table):
+    table, rows = new_table(EVENTS), [event(), event(), event("2025-03-02"), event(None)]
+    table.append(events(*rows))
+    for _ in range(2):
+        table.delete(events(*rows[1:]))
+    assert_same(table.read(), events(rows[0]))
+
+
 def test_a_table_without_a_time_axis_takes_upserts(new_table):
     table = new_table(SUBSCRIBER_STATES)
     table.upsert(frame(SUBSCRIBER_STATES.schema, ({"msisdn": f"{n}", "events": 1} for n in range(50))))

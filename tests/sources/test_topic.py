@@ -2,8 +2,8 @@ import pytest
 
 from cellmeter.sources import topic
 from cellmeter.sources.layouts import MESSAGES
-from tests.builders import at, message, write_table
-from tests.compare import values
+from tests.builders import at, message, messages, write_table
+from tests.compare import plan, values
 
 
 def test_a_kafka_location_names_the_brokers_and_the_topic():
@@ -36,3 +36,16 @@ def test_an_archive_is_read_from_an_instant_but_has_no_latest_position(spark, tm
     assert values(topic.read_topic(spark, archive, "2025-03-01T10:00"), "value") == [(b"on time",)]
     with pytest.raises(ValueError, match="no latest position"):
         topic.read_topic(spark, archive, "latest")
+
+
+def test_a_small_archive_is_read_like_a_large_one_without_a_shuffle(spark, tmp_path):
+    assert "Exchange" not in plan(topic.read_topic(spark, write_table(tmp_path, MESSAGES, [message("one")])))
+
+
+def test_a_replay_delivers_what_was_received_before_each_stop_and_then_the_rest(spark, tmp_path):
+    archived = messages(message("c", "11:00"), message("a", "09:59:59"), message("b", "10:00"))
+    delivered = [
+        b"".join(value for (value,) in values(topic.read_topic(spark, str(tmp_path)), "value"))
+        for _ in topic.replay(archived, [at("11:00"), at("10:00")], str(tmp_path))
+    ]
+    assert delivered == [b"a", b"ab", b"abc"]
