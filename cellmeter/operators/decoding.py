@@ -1,17 +1,20 @@
 """From JSON messages to typed events and back. No input makes decoding fail."""
 
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from cellmeter.functions import clock
 from cellmeter.functions.timestamps import MICROSECONDS, WHOLE_SECONDS, parse_timestamp
-from cellmeter.schemas import EVENT_FIELDS, WIRE_EVENT
+from cellmeter.schemas import EVENT_FIELDS, TEXT_WIDTHS, WIRE_EVENT
 
-# The greatest lengths, in characters, that the event store takes.
-COLUMN_WIDTHS = {"event_id": 255, "msisdn": 50, "event_type": 50, "event_subtype": 50, "region": 100}
+COLUMN_WIDTHS = {name: width for name, width in TEXT_WIDTHS.items() if name in EVENT_FIELDS}
+
+# A key that no sender can know. No result depends on its value.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -24,26 +27,23 @@ _WIRE_JSON = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint":
 def with_json_object(messages: DataFrame, shape: DataType) -> DataFrame:
     """Add ``body``: ``value`` read as the struct or map ``shape``, null unless it is one JSON object.
 
-    Spark's parser stops at the first closing brace and ignores what follows. So the text is parsed as the
-    only item of a list that is followed by a marker, which trailing junk keeps the parser from reaching.
+    Spark's parser stops at the first closing brace and ignores what follows. So the text is parsed as the first
+    item of a list whose second and last item must be a seal. Junk that ends the list leaves the seal outside it, and
+    can forge neither the seal nor another such list, because both go by a secret key.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"end_of_message":true}'))
-    envelope_type = StructType(
-        [
-            StructField("items", ArrayType(shape)),
-            StructField("end_of_message", BooleanType()),
-            StructField("flawed", StringType()),
-        ]
-    )
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    item = StructType([*shape, StructField(_SEAL, StringType())]) if isinstance(shape, StructType) else shape
+    envelope_type = StructType([StructField(_SEAL, ArrayType(item)), StructField("flawed", StringType())])
     # Exploding a one-item array keeps the optimizer from repeating the parse in every later filter.
     parsed = messages.withColumn(
         "envelope", F.explode(F.array(F.from_json(wrapped, envelope_type, _STRICT_JSON)))
     )
     # The parser reports a wrongly typed field and broken syntax alike; only those few are read again.
     sound = F.col("envelope.flawed").isNull() | F.json_object_keys(text).isNotNull()
-    is_object = F.col("envelope.end_of_message") & (F.size("envelope.items") == 1) & sound
-    return parsed.select(*messages.columns, F.when(is_object, F.get("envelope.items", 0)).alias("body"))
+    items = F.col("envelope")[_SEAL]
+    is_object = (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull() & sound
+    return parsed.select(*messages.columns, F.when(is_object, F.get(items, 0)).alias("body"))
 
 
 def decode(messages: DataFrame, fields: Collection[str] = EVENT_FIELDS, schema: StructType = WIRE_EVENT) -> DataFrame:

@@ -57,6 +57,7 @@ def test_text_is_unescaped_but_not_cleaned_and_a_number_becomes_text():
 def test_anything_but_one_object_gives_no_fields():
     cut = [CALL_TEXT[:-1], CALL_TEXT[:30]]
     followed = [f"{CALL_TEXT} junk", CALL_TEXT * 2, f"{CALL_TEXT},{CALL_TEXT}", f"{CALL_TEXT}]"]
+    followed += [CALL_TEXT + rest for rest in ('],"x":[1', '],"end_of_message":true} junk', ',{}]}', ',{}],"x":[1')]
     invalid_bytes = [b"\x80\x81", CALL_TEXT.encode().replace(b"North", b"N\xffrth")]
     others = [" ", "null", "17", '"text"', "link ok", f"[{CALL_TEXT}]", CALL_TEXT.replace('"', "'")]
     contents = [*cut, *followed, *invalid_bytes, *others]
