@@ -2,7 +2,7 @@
 
 Of the windows of ``anchor_words`` within each run of ``words``, the one with the smallest hash is its anchor
 (winnowing; Schleimer and others, 2003). Equal runs have equal anchors, and neighbouring runs mostly share one, so
-only a fraction of the windows is shuffled. A repeated anchor is then extended word by word to both sides.
+only a fraction of the windows is shuffled. The words beside a repeated anchor then tell which runs are equal.
 """
 
 from dataclasses import dataclass
@@ -17,22 +17,22 @@ from cellmeter.llm.kernels.hashing import hash_runs
 from cellmeter.llm.kernels.ragged import bounds_of, ranges, to_binary
 from cellmeter.llm.kernels.texts import Texts, covered
 from cellmeter.llm.key_filter import filter_of_repeated
-from cellmeter.workspace import Store
+from cellmeter.workspace import Store, broadcast_if_small
 
-# The words beside an anchor are compared by short digests, so about one cut in 65,000 takes a word too many.
+# The words beside an anchor are compared by short digests, so about one cut in 65,000 reaches too far.
 _DIGEST = np.dtype(np.uint16)
 
 
 @dataclass(frozen=True)
 class VerbatimRuns:
-    """Every shared run of ``words`` or more is found, and none shorter than ``anchor_words``."""
+    """Runs of at least ``words`` words. ``anchor_words`` changes only the cost of finding them."""
 
     words: int = 50
-    anchor_words: int = 40
+    anchor_words: int = 36
 
     def __post_init__(self):
-        if not 0 < self.anchor_words <= self.words <= 2 * self.anchor_words - 1:
-            raise ValueError(f"an anchor must be more than half of a run: {self}")
+        if not 0 < self.anchor_words <= self.words:
+            raise ValueError(f"an anchor must fit into a run: {self}")
 
     def anchors(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of each anchor."""
@@ -50,6 +50,30 @@ class VerbatimRuns:
 
 def verbatim_repeats(texts: DataFrame, runs: VerbatimRuns, store: Store) -> DataFrame:
     """Overlapping spans from ``first_word`` to ``end_word`` that the earlier document ``source_id`` has too."""
+    places = store(_repeated_anchors(texts, runs))
+    firsts = places.groupBy("anchor").agg(
+        F.min(F.struct("doc_rank", "doc_key", "before", "after")).alias("first"),
+        (F.min("doc_key") != F.max("doc_key")).alias("shared"),
+    )
+    # A place has a run for each ``lead``, the number of its words that stand before the anchor.
+    reach = runs.words - runs.anchor_words
+    compared = store(
+        places.join(store(firsts.where("shared")), "anchor")
+        .withColumns({"most_lead": _agreeing_words("before"), "least_lead": reach - _agreeing_words("after")})
+        .withColumn("first", F.col("first").dropFields("before", "after"))
+    )
+    like_first = compared.where(F.col("least_lead") <= F.col("most_lead"))
+    found = like_first.unionByName(_like_another(compared, reach, store), allowMissingColumns=True)
+    return found.where(F.col("doc_key") != F.col("first.doc_key")).select(
+        "doc_key",
+        (F.col("word") - F.col("most_lead")).alias("first_word"),
+        (F.col("word") - F.col("least_lead") + runs.words).alias("end_word"),
+        F.col("first.doc_rank").alias("source_id"),
+    )
+
+
+def _repeated_anchors(texts: DataFrame, runs: VerbatimRuns) -> DataFrame:
+    """At least the places of the anchors that occur twice, with the words ``before`` and ``after``, nearest first."""
 
     def hashes(batch: pa.RecordBatch) -> dict:
         return {"anchor": runs.anchors(Texts(batch["text"], lower_ascii=True))[1]}
@@ -73,24 +97,34 @@ def verbatim_repeats(texts: DataFrame, runs: VerbatimRuns, store: Store) -> Data
         }
 
     schema = "doc_key long, doc_rank long, anchor long, word int, before binary, after binary"
-    places = store(map_texts(texts, with_flanks, schema))
-    firsts = places.groupBy("anchor").agg(
-        F.min(F.struct("doc_rank", "doc_key", "before", "after")).alias("first"),
-        (F.min("doc_key") != F.max("doc_key")).alias("shared"),
-    )
-    later = places.join(store(firsts.where("shared")), "anchor").where(F.col("doc_key") != F.col("first.doc_key"))
-    return later.select(
-        "doc_key",
-        (F.col("word") - _agreeing_words("before")).alias("first_word"),
-        (F.col("word") + runs.anchor_words + _agreeing_words("after")).alias("end_word"),
-        F.col("first.doc_rank").alias("source_id"),
+    return map_texts(texts, with_flanks, schema)
+
+
+def _like_another(compared: DataFrame, reach: int, store: Store) -> DataFrame:
+    """A run that its anchor's first place lacks can equal only other such runs. They lie at the ends of passages."""
+    lead = F.col("lead")
+    around = F.substring("before", 1, lead * _DIGEST.itemsize), F.substring("after", 1, (reach - lead) * _DIGEST.itemsize)
+    others = (
+        compared.where((F.col("least_lead") > 0) | (F.col("most_lead") < reach))
+        .withColumn("lead", F.explode(F.lit(list(range(reach + 1)))))
+        .where(~lead.between(F.col("least_lead"), F.col("most_lead")))
+        .where(lead.between(reach - _words_in("after"), _words_in("before")))
+        .select("doc_key", "doc_rank", "word", "lead", F.xxhash64("anchor", lead, *around).alias("run"))
     )
+    repeated_runs = store(others.groupBy("run").count().where(F.col("count") > 1))
+    others = store(others.join(broadcast_if_small(repeated_runs.select("run")), "run"))
+    owners = store(others.groupBy("run").agg(F.min(F.struct("doc_rank", "doc_key")).alias("first")))
+    return others.join(owners, "run").withColumns({"most_lead": lead, "least_lead": lead})
+
+
+def _words_in(flank: str) -> Column:
+    return (F.length(flank) / _DIGEST.itemsize).cast("int")
 
 
 def _agreeing_words(flank: str) -> Column:
     """For how many words, going outwards from the anchor, a flank equals that of the first document."""
     own, first, size = F.col(flank), F.col("first")[flank], _DIGEST.itemsize
-    length = (F.length(own) / size).cast("int")
+    length = _words_in(flank)
     agreeing = F.filter(
         F.sequence(F.lit(0), length), lambda words: F.substring(own, 1, words * size) == F.substring(first, 1, words * size)
     )

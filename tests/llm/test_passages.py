@@ -34,6 +34,12 @@ def test_a_passage_inside_other_words_is_cut_out_exactly_wherever_it_stands():
     assert (rows[31]["removed_words"], rows[1]["removed_words"], rows[1]["repeats"]) == (51, 0, [])
 
 
+def test_a_run_is_found_although_an_even_earlier_document_has_most_of_it():
+    passage = prose(50, 0)
+    texts = [f"{prose(40, n)} {quoted} {prose(40, -n)}" for n, quoted in enumerate([prose(49, 0), passage, passage], 1)]
+    assert column(drop_repeated_passages(corpus(texts)), "removed_words") == [0, 0, 50]
+
+
 def test_a_cut_keeps_the_line_breaks_around_it_and_may_span_lines():
     passage, own = prose(70, 0), [prose(30, number) for number in range(1, 9)]
     cases = {
@@ -47,6 +53,6 @@ def test_a_cut_keeps_the_line_breaks_around_it_and_may_span_lines():
 
 
 def test_short_quotes_and_repeats_within_a_document_stay():
-    quote, refrain = prose(39, "quote"), prose(60, "refrain")
+    quote, refrain = prose(49, "quote"), prose(60, "refrain")
     texts = [f"{prose(40, n)} {quote} {prose(40, -n)}" for n in range(1, 5)] + [f"{refrain}\n{refrain}", None]
     assert column(drop_repeated_passages(corpus(texts)), "text") == texts
