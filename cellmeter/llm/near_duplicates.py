@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.components import moved
-from cellmeter.llm.corpus import doc_key, doc_rank, map_batches, map_texts, unused_name, whole_text, with_findings
+from cellmeter.llm.corpus import doc_key, doc_rank, map_batches, map_texts, whole_text, with_findings
 from cellmeter.llm.kernels.hashing import mixed
 from cellmeter.llm.kernels.ragged import from_lists, to_lists
 from cellmeter.llm.kernels.shingles import ShingleSets
@@ -67,11 +67,9 @@ def group_near_duplicates(docs: DataFrame, minhash: TensoredMinHash = TensoredMi
 
 def drop_near_duplicates(docs: DataFrame, minhash: TensoredMinHash = TensoredMinHash()) -> DataFrame:
     """The first document of each group of ``group_near_duplicates``, once even if its row is repeated."""
-    key = unused_name(docs, "own_key")
-    firsts = _groups(docs, minhash).where("kept").select(F.col("doc_key").alias(key))
-    whole_row = F.struct(*(docs[index] for index in range(len(docs.columns))))
-    kept = docs.select(doc_key().alias(key), whole_row.alias("row")).join(firsts, key, "left_semi")
-    return kept.dropDuplicates([key]).select("row.*")
+    firsts = _groups(docs, minhash).where("kept").select("doc_key").hint("merge")
+    kept = docs.select(doc_key().alias("doc_key"), F.struct("*").alias("row")).join(firsts, "doc_key", "left_semi")
+    return kept.dropDuplicates(["doc_key"]).select("row.*")
 
 
 def _groups(docs: DataFrame, minhash: TensoredMinHash) -> DataFrame:
