@@ -51,14 +51,14 @@ def train(events: DataFrame, anomalies: DataFrame, cutoff: clock.Moment, *, hind
     With ``hindsight`` it also looks at the events that follow, as a review can and a live job cannot.
     """
     known = scorable(events).where(F.col("timestamp") < clock.as_instant(cutoff))
-    described, features = _described(known, hindsight)
-    return classifier.fit(with_labels(described, anomalies).withColumnRenamed("is_fraud", "label"), features)
+    examples, features = described(known, hindsight)
+    return classifier.fit(with_labels(examples, anomalies).withColumnRenamed("is_fraud", "label"), features)
 
 
 def score(events: DataFrame, model: classifier.Model, *, hindsight: bool) -> DataFrame:
     """Add ``fraud_score``, from 0 to 1, to ``scorable`` events; ``hindsight`` must be as in training."""
-    described, features = _described(events, hindsight)
-    return described.select(*events.columns, classifier.probability(model, features).alias("fraud_score"))
+    rows, features = described(events, hindsight)
+    return rows.select(*events.columns, classifier.probability(model, features).alias("fraud_score"))
 
 
 def review_yield(labelled: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -77,7 +77,7 @@ def review_yield(labelled: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     )
 
 
-def _described(events: DataFrame, hindsight: bool) -> tuple[DataFrame, list[str]]:
+def described(events: DataFrame, hindsight: bool) -> tuple[DataFrame, list[str]]:
     """The events with their feature columns, and the names of these."""
     traits = _traits()
     offsets = {f"follows_{length}": length for length in RUN_LENGTHS}
@@ -93,10 +93,10 @@ def _described(events: DataFrame, hindsight: bool) -> tuple[DataFrame, list[str]
         return {name: test.eqNullSafe(True) for name, test in (traits | crowding).items()}
 
     places, ahead = max(RUN_LENGTHS), REACH_SECONDS if hindsight else 0
-    described = with_neighbours(
+    rows = with_neighbours(
         events, RUN_KEY, features, rows=places, seconds_back=REACH_SECONDS, seconds_ahead=ahead, slicing=BY_DAY
     )
-    return described, [*traits, *offsets]
+    return rows, [*traits, *offsets]
 
 
 def _traits() -> dict[str, Column]:

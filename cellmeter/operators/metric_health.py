@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cellmeter.functions import clock
 from cellmeter.operators.daily import metric_date
 from cellmeter.operators.regions import in_known_regions
-from cellmeter.operators.sequences import calendar
 
 SHORTEST_OUTAGE_MINUTES = 15
 
@@ -16,8 +15,13 @@ def availability(metrics: DataFrame) -> DataFrame:
     present = metrics.groupBy(metric_date()).agg(
         F.count("*").alias("metric_rows"), F.count_distinct("window_start").alias("minutes")
     )
-    days = calendar(metrics, clock.utc_date("window_start")).join(present, "date", "left").fillna(0)
-    return days.withColumn("available", F.col("metric_rows") > 0)
+    # Each day with rows also stands in for the empty ones after it. The window sees one row per day.
+    last_empty = F.coalesce(F.date_sub(F.lead("date").over(Window.orderBy("date")), 1), F.col("date"))
+    spans = present.withColumn("days", F.sequence("date", last_empty)).drop("date")
+    days = spans.select("*", F.posexplode("days").alias("later", "date"))
+    available = F.col("later") == 0
+    counts = (F.when(available, F.col(name)).otherwise(0).alias(name) for name in ("metric_rows", "minutes"))
+    return days.select("date", *counts, available.alias("available"))
 
 
 def outages(metrics: DataFrame, regions: DataFrame, min_minutes: int = SHORTEST_OUTAGE_MINUTES) -> DataFrame:

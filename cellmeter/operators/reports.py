@@ -12,14 +12,15 @@ from cellmeter.schemas import ALL_REGIONS
 
 TERABYTE_DECIMALS = 4
 MONEY_DECIMALS = 2
+RECENT = dt.timedelta(hours=1)
 
 
 def recent_type_totals(metrics: DataFrame, as_of: clock.Moment | None = None) -> DataFrame:
     """Minute rows and events per type since an hour before ``as_of``, by default the newest window."""
     if as_of is None:
-        since = metrics.agg(clock.shift(F.max("window_start"), -clock.HOUR)).scalar()
+        since = metrics.agg(clock.shift(F.max("window_start"), -RECENT.total_seconds())).scalar()
     else:
-        since = clock.as_instant(as_of) - dt.timedelta(hours=1)
+        since = clock.as_instant(as_of) - RECENT
     return (
         metrics.where(F.col("window_start") >= since)
         .groupBy("event_type")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.functions.keys import same_key
+from cellmeter.workspace import cached
 
 EVENT_ORDER = ("timestamp", "event_id")
 
@@ -73,6 +74,7 @@ def with_neighbours(
 
     Each event is computed in one slice and copied, as context, to the nearby slices that can see it. Of a
     crowded slice only the rims of the pieces take part in that; their cores are computed piece by piece.
+    The events are read once for the cuts and once for the result, and a third time if a slice is crowded.
     """
     sliced, depth = in_slices(events, key, slicing), F.col("depth")
     in_piece = Window.partitionBy(*key, "slice", "piece")
@@ -84,12 +86,19 @@ def with_neighbours(
     calm = sliced.where(~F.col("is_crowded")).withColumns({"place": F.lit(0), "depth": F.lit(0)})
     second = F.unix_seconds("timestamp")
     nearby = F.sequence(*(F.floor((second + reach) / slicing.seconds) for reach in (-seconds_ahead, seconds_back)))
-    is_context = (F.col("nearby") != F.col("slice")) | (depth > rows)
+    # A calm event, or one at a rim, is seated in each nearby slice. A null seat is the one in its own piece.
+    seats = F.when(depth <= 2 * rows, nearby).otherwise(F.array())
+    seats = F.when(F.col("is_crowded"), F.array_append(seats, F.lit(None).cast("long"))).otherwise(seats)
+    in_own_piece = F.col("nearby").isNull()
+    seated = {
+        "is_context": F.when(in_own_piece, depth <= rows).otherwise((F.col("nearby") != F.col("slice")) | (depth > rows)),
+        "slice": F.coalesce("nearby", "slice"),
+        "piece": F.when(in_own_piece, F.col("piece")).otherwise(0),
+    }
     return (
-        calm.unionByName(crowded.where(depth <= 2 * rows))
-        .withColumn("nearby", F.explode(nearby))
-        .withColumns({"slice": F.col("nearby"), "piece": F.lit(0), "is_context": is_context})
-        .unionByName(crowded.withColumn("is_context", depth <= rows), allowMissingColumns=True)
+        calm.unionByName(crowded)
+        .withColumn("nearby", F.explode(seats))
+        .withColumns(seated)
         .withColumns(columns(in_piece.orderBy(*EVENT_ORDER, "place")))
         .where(~F.col("is_context"))
         .drop("slice", "piece", "is_crowded", "place", "depth", "nearby", "is_context")
@@ -117,21 +126,22 @@ def _cuts(rows: DataFrame, group: list[str], order: Sequence[str], piece_rows: i
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     pieces = PIECES_PER_TASK * tasks
 
-    def one_in(count: int) -> DataFrame:
-        return rows.select(*group, *order).where(F.xxhash64(*order) % count == 0)
-
-    picked, busiest = one_in(piece_rows).groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
-    thinning = 1 + (picked or 0) // pieces
-    if (busiest or 0) < MIN_CUTS * thinning:
-        return None, 0
-    crowded = (
-        one_in(piece_rows * thinning)
-        .distinct()
-        .limit(2 * pieces)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("cuts"))
-        .where(F.size("cuts") >= MIN_CUTS)
-    )
-    # Fetched, so that every branch of a plan and every task that runs again cuts at the same rows.
-    fixed = crowded.toArrow()
+    def one_in(count: int) -> Column:
+        return F.xxhash64(*order) % count == 0
+
+    with cached(rows.select(*group, *order).where(one_in(piece_rows))) as sample:
+        picked, busiest = sample.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
+        thinning = 1 + (picked or 0) // pieces
+        if (busiest or 0) < MIN_CUTS * thinning:
+            return None, 0
+        crowded = (
+            sample.where(one_in(piece_rows * thinning))
+            .distinct()
+            .limit(2 * pieces)
+            .groupBy(*group)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("cuts"))
+            .where(F.size("cuts") >= MIN_CUTS)
+        )
+        # Fetched, so that every branch of a plan and every task that runs again cuts at the same rows.
+        fixed = crowded.toArrow()
     return spark.createDataFrame(fixed, crowded.schema), max(map(len, fixed["cuts"]), default=0)

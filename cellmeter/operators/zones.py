@@ -1,17 +1,19 @@
 """Areas of the network, found from the way subscribers move between towers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
 from cellmeter.functions.keys import filled
-from cellmeter.operators.slices import BY_DAY, with_close_predecessor
+from cellmeter.operators.slices import BY_DAY, Slicing, with_neighbours
 from cellmeter.workspace import materialize
 
 LONGEST_MOVE_SECONDS = 30 * clock.MINUTE
 
 
-def tower_zones(events: DataFrame, longest_move_seconds: int = LONGEST_MOVE_SECONDS) -> DataFrame:
+def tower_zones(
+    events: DataFrame, longest_move_seconds: int = LONGEST_MOVE_SECONDS, slicing: Slicing = BY_DAY
+) -> DataFrame:
     """Link each tower to the one it exchanges most subscribers with; towers joined by links form a zone.
 
     A zone is named after its smallest tower id. A tower without moves is a zone of its own.
@@ -19,25 +21,29 @@ def tower_zones(events: DataFrame, longest_move_seconds: int = LONGEST_MOVE_SECO
     seen = events.where(filled("msisdn", "timestamp", "cell_tower_id")).select(
         "msisdn", "timestamp", "event_id", F.col("cell_tower_id").alias("tower")
     )
-    rooted = follow_links(_strongest_links(seen, longest_move_seconds))
+    rooted = follow_links(_strongest_links(seen, longest_move_seconds, slicing))
     zones = rooted.groupBy("root").agg(F.min("tower").alias("zone_id"), F.count("*").alias("zone_size"))
     return rooted.join(zones, "root").select(F.col("tower").alias("cell_tower_id"), "zone_id", "zone_size")
 
 
-def _strongest_links(seen: DataFrame, longest_move_seconds: int) -> DataFrame:
+def _strongest_links(seen: DataFrame, longest_move_seconds: int, slicing: Slicing) -> DataFrame:
     """Each ``tower`` with the ``partner`` it has most moves with, the smaller on a tie, or with itself."""
-    pair = F.array(F.least("tower", "previous_tower"), F.greatest("tower", "previous_tower"))
-    both_ways = (
-        with_close_predecessor(seen, ["tower"], longest_move_seconds, BY_DAY)
-        .where(F.col("tower") != F.col("previous_tower"))
+
+    def origin(order: WindowSpec) -> dict[str, Column]:
+        is_move = clock.within(F.lag("timestamp").over(order), "timestamp", longest_move_seconds)
+        return {"origin": F.when(is_move, F.lag("tower").over(order)).otherwise(F.col("tower"))}
+
+    # An event that is no move links its tower to itself, without weight, so that every tower has a link.
+    pair = F.array(F.least("tower", "origin"), F.greatest("tower", "origin"))
+    return (
+        with_neighbours(seen, ["msisdn"], origin, rows=1, seconds_back=longest_move_seconds, slicing=slicing)
         .groupBy(pair.alias("pair"))
-        .agg(F.count("*").alias("moves"))
+        .agg(F.count_if(F.col("tower") != F.col("origin")).alias("moves"))
         .select(F.explode(F.array("pair", F.reverse("pair"))).alias("way"), "moves")
         .select(F.col("way")[0].alias("tower"), F.col("way")[1].alias("partner"), "moves")
+        .groupBy("tower")
+        .agg(F.min_by("partner", F.struct(-F.col("moves"), "partner")).alias("partner"))
     )
-    standing = seen.select("tower").distinct().withColumns({"partner": F.col("tower"), "moves": F.lit(0)})
-    strongest = F.min_by("partner", F.struct(-F.col("moves"), "partner"))
-    return both_ways.unionByName(standing).groupBy("tower").agg(strongest.alias("partner"))
 
 
 def follow_links(links: DataFrame) -> DataFrame:

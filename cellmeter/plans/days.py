@@ -85,7 +85,7 @@ def daily_stats_catch_up(spark: SparkSession, data_dir: str, *, out_dir: str | N
 
 def daily_report(spark: SparkSession, data_dir: str, *, date: clock.Day = "2025-03-29") -> DataFrame:
     """One stored day by event type and region, busiest first."""
-    return reports.day_report(read(spark, data_dir, DAILY_STATS), date)
+    return reports.day_report(table(spark, data_dir, DAILY_STATS).read([clock.as_day(date)]), date)
 
 
 def daily_report_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,9 @@ def metrics_compaction(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 def recent_type_totals(spark: SparkSession, data_dir: str, *, as_of: clock.Moment | None = None) -> DataFrame:
     """The events per type in the last hour."""
     metrics = table(spark, data_dir, METRICS)
-    return reports.recent_type_totals(metrics.read_latest(days=2) if as_of is None else metrics.read(), as_of)
+    if as_of is None:
+        return reports.recent_type_totals(metrics.read_latest(days=2))
+    return reports.recent_type_totals(metrics.read_span(since=clock.as_instant(as_of) - reports.RECENT), as_of)
 
 
 def top_regions_by_traffic(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.models import churn, classifier, fraud
+from cellmeter.operators.slices import Slicing
 from cellmeter.plans import live, predictions
 from cellmeter.plans.folders import read
 from cellmeter.sources.layouts import ANOMALIES
@@ -110,3 +111,14 @@ def test_the_models_are_accurate_on_the_sample_tables_and_are_saved(spark, data_
     assert area_under_curve(predictions.fraud_scoring(spark, data_dir), "is_fraud", "fraud_score") > 0.9
     live_scores = fraud.with_labels(live.stream_fraud_scoring(spark, data_dir), read(spark, data_dir, ANOMALIES))
     assert area_under_curve(live_scores, "is_fraud", "fraud_score") > 0.85
+
+
+def test_fraud_features_of_a_day_that_is_cut_into_pieces_equal_plain_counting(monkeypatch):
+    monkeypatch.setattr(fraud, "BY_DAY", Slicing(seconds=86_400, piece_rows=1))
+    seconds = sorted(random.Random(0).choices(range(0, 90_000, 30), k=2_500))
+    rows = [event(at("00:00", seconds=second)) for second in seconds]
+    described, _ = fraud.described(fraud.scorable(events(*rows)), hindsight=True)
+    assert values(described, "event_id", "follows_16", "precedes_16") == [
+        (row["event_id"], n >= 16 and seconds[n] - seconds[n - 16] <= 600, n < 2_484 and seconds[n + 16] - seconds[n] <= 600)
+        for n, row in enumerate(rows)
+    ]

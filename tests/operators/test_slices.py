@@ -66,3 +66,16 @@ def test_copies_of_one_record_are_cut_into_ordered_pieces():
 def test_without_a_crowded_slice_there_is_one_shuffle_and_no_join():
     text = plan(with_close_predecessor(events(event(), event()), ["region"], 30))
     assert text.count(") Exchange") == 1 and "Join" not in text
+
+
+@pytest.mark.parametrize(("slicing", "passes"), [(Slicing(), 2), (Slicing(piece_rows=1), 3)])
+def test_the_events_are_read_twice_and_once_more_if_a_slice_is_crowded(spark, slicing, passes):
+    rows, read = events(*(event() for _ in range(500))), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert with_close_predecessor(rows.mapInArrow(counted, rows.schema), [], 30, slicing).count() == 499
+    assert read.value == passes * 500

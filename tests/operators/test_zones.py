@@ -1,8 +1,10 @@
 import collections
+import itertools
 import random
 
 from cellmeter.operators import zones
-from tests.builders import event, events
+from cellmeter.operators.slices import Slicing, in_slices
+from tests.builders import at, event, events
 from tests.compare import values
 
 
@@ -34,6 +36,14 @@ def test_zones_equal_merging_the_linked_towers():
     assert values(zones.tower_zones(events(*travelling(moves)))) == zones_by_merging(moves)
 
 
+def test_zones_of_a_number_whose_day_is_cut_into_pieces():
+    chance, slicing = random.Random(0), Slicing(piece_rows=1)
+    walk = list(itertools.accumulate(chance.randrange(-4, 5) for _ in range(900)))
+    rows = events(*(event(at("10:00", seconds=step // 2), cell_tower_id=tower) for step, tower in enumerate(walk)))
+    assert values(in_slices(rows, ["msisdn"], slicing).select("is_crowded").distinct()) == [(True,)]
+    assert values(zones.tower_zones(rows, slicing=slicing)) == zones_by_merging(list(itertools.pairwise(walk)))
+
+
 def test_a_long_chain_is_one_zone():
     chain = [(tower, tower + 1) for tower in range(999)]
     assert values(zones.tower_zones(events(*travelling(chain)))) == [(tower, 0, 1000) for tower in range(1000)]
