@@ -21,7 +21,7 @@ from cellmeter.models import fraud
 from cellmeter.operators import decoding
 from cellmeter.operators.alerts import HOP_SECONDS, BurstRule, SpikeRule
 from cellmeter.operators.usage import SESSION_GAP_SECONDS
-from cellmeter.sources import Layout, ParquetTable, layouts, topic
+from cellmeter.sources import ParquetTable, layouts, topic
 from cellmeter.streaming import alerts, ingest, metrics, subscribers
 from cellmeter.streaming.runner import TRIGGER_SECONDS, WAIT_SECONDS, StreamOptions, run_until_stopped
 
@@ -42,13 +42,14 @@ def live_audience(spark: SparkSession, given: Namespace) -> None:
 def live_daily_totals(spark: SparkSession, given: Namespace) -> None:
     """Keep a daily table current from a Parquet minute table."""
     target = target_table(spark, given, layouts.DAILY_STATS)
-    run_until_stopped(metrics.start_daily_totals(_rows(spark, given, layouts.METRICS), target, _options(given)))
+    minutes = ParquetTable(spark, given.source, layouts.METRICS)
+    run_until_stopped(metrics.start_daily_totals(minutes, target, _options(given), dict(given.source_option)))
 
 
 def live_events(spark: SparkSession, given: Namespace) -> None:
     """Feed an event table from the topic with each event id once."""
     target = target_table(spark, given, layouts.EVENTS)
-    run_until_stopped(ingest.start_event_feed(_messages(spark, given), target, _options(given), given.memory))
+    run_until_stopped(ingest.start_event_feed(_messages(spark, given), target, _options(given)))
 
 
 def live_routing(spark: SparkSession, given: Namespace) -> None:
@@ -65,7 +66,7 @@ def live_sessions(spark: SparkSession, given: Namespace) -> None:
 
 
 def live_subscribers(spark: SparkSession, given: Namespace) -> None:
-    """Keep a current record of each subscriber in a Parquet table."""
+    """Keep a current record of each subscriber."""
     target = target_table(spark, given, layouts.SUBSCRIBER_STATES)
     run_until_stopped(subscribers.start_current_state(_events(spark, given), target, _options(given)))
 
@@ -111,14 +112,10 @@ def _messages(spark: SparkSession, given: Namespace) -> DataFrame:
     return topic.read_topic(spark, given.source, given.start, dict(given.source_option), streaming=True)
 
 
-def _rows(spark: SparkSession, given: Namespace, layout: Layout) -> DataFrame:
-    return ParquetTable(spark, given.source, layout).stream(**dict(given.source_option))
-
-
 def _events(spark: SparkSession, given: Namespace) -> DataFrame:
     if given.from_topic:
         return decoding.timed_events(_messages(spark, given)).where(filled("event_id"))
-    return _rows(spark, given, layouts.EVENTS)
+    return ParquetTable(spark, given.source, layouts.EVENTS).stream(**dict(given.source_option))
 
 
 _STREAM = (
@@ -135,7 +132,6 @@ _FROM_EVENTS = (
     argument("--from-topic", action="store_true", help="the source is the topic, not a Parquet event table"),
 )
 _DISTINCT = argument("--distinct", action="store_true", help="count an event that is delivered again once")
-_MEMORY = number_argument("--memory", ingest.MEMORY_SECONDS, "seconds for which an event id is remembered")
 _GAP = number_argument("--gap", SESSION_GAP_SECONDS, "the longest pause within a session, in seconds")
 _DEVIATIONS = number_argument("--deviations", SpikeRule.deviations, "standard deviations that make a spike")
 _MIN_EVENTS = number_argument("--min-events", BurstRule.min_events, "events in ten minutes that make a burst")
@@ -150,7 +146,7 @@ COMMANDS = (
     Command(live_metrics, (*_FROM_TOPIC, _DISTINCT)),
     Command(live_audience, _FROM_TOPIC),
     Command(live_daily_totals, _STREAM),
-    Command(live_events, (*_FROM_TOPIC, _MEMORY)),
+    Command(live_events, _FROM_TOPIC),
     Command(live_routing, (*_FROM_TOPIC, QUARANTINE)),
     Command(live_sessions, (*_FROM_EVENTS, _GAP)),
     Command(live_subscribers, _FROM_EVENTS),

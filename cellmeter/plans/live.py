@@ -10,7 +10,7 @@ from cellmeter.models import fraud
 from cellmeter.operators import topic_health
 from cellmeter.operators.alerts import HOP_SECONDS, BurstRule
 from cellmeter.operators.usage import SESSION_GAP_SECONDS
-from cellmeter.plans.folders import Output, read, stream, topic_messages
+from cellmeter.plans.folders import Output, read, stream, table, topic_messages
 from cellmeter.schemas import DAILY_STAT, WINDOW_TOTALS, WIRE_EVENT
 from cellmeter.sources import layouts
 from cellmeter.sources.layouts import DAILY_STATS, EVENTS, MESSAGES, METRICS
@@ -61,7 +61,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, *, out_dir: str | No
     """Daily statistics per type and region, kept current as minute rows arrive."""
     output = Output(spark, out_dir, "running-days")
     target = output.table(DAILY_STATS)
-    minutes = stream(spark, data_dir, METRICS)
+    minutes = table(spark, data_dir, METRICS)
     metrics.start_daily_totals(minutes, target, output.until_caught_up()).awaitTermination()
     return target.read().select(*DAILY_STAT.names)
 

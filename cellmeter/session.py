@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cellmeter.workspace import is_single_machine
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these; the library also runs in a session that someone else configured.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,4 +27,8 @@ def build_session(
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Each partition of a stream commits a state store in every batch, so 200 would crawl on a few cores.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

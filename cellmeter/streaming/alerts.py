@@ -1,8 +1,9 @@
 """Alerts and fraud scores from a stream of events."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,17 +15,20 @@ from cellmeter.models.classifier import Model
 from cellmeter.operators import alerts
 from cellmeter.operators.alerts import BurstRule, SpikeRule
 from cellmeter.operators.regions import in_known_regions
-from cellmeter.sources import Table
+from cellmeter.sources import ChangeLogTable, Table
+from cellmeter.sources.layouts import RECENT_RUNS
 from cellmeter.streaming.carry import Carry
 from cellmeter.streaming.runner import Batch, StreamOptions, start, start_appending
+from cellmeter.workspace import cached
 
 
 def start_burst_alerts(
     events: DataFrame, target: Table, options: StreamOptions, rule: BurstRule = BurstRule()
 ) -> StreamingQuery:
     """Raise an alert for each closed window in which a subscriber has a burst of one type of event."""
-    waiting = options.waiting(events.where(filled("msisdn", "event_type", "timestamp")))
-    return start_appending(_detected(alerts.bursts(waiting, rule)), target, options)
+    typed = events.where(filled("msisdn", "event_type", "timestamp"))
+    closed = options.when_closed(typed, lambda waiting: alerts.bursts(waiting, rule))
+    return start_appending(closed, target, options, _detected)
 
 
 def start_spike_alerts(
@@ -40,11 +44,12 @@ def start_spike_alerts(
 
     def raise_alerts(batch: Batch) -> None:
         spikes = alerts.spikes(carry.extend(batch), rule)
-        batch.append_derived(_detected(spikes.where("is_new")), target)
+        batch.append_derived(_detected(spikes.where("is_new"), F.current_timestamp()), target)
 
     target.create()
-    waiting = options.waiting(events.where(filled("timestamp", "data_mb")))
-    return start(alerts.hourly_traffic(waiting, "timestamp", "data_mb"), raise_alerts, options)
+    sessions = events.where(filled("timestamp", "data_mb"))
+    hours = options.when_closed(sessions, lambda waiting: alerts.hourly_traffic(waiting, "timestamp", "data_mb"))
+    return start(hours, raise_alerts, options)
 
 
 def start_hop_alerts(
@@ -69,11 +74,11 @@ def start_hop_alerts(
 
     def raise_alerts(batch: Batch) -> None:
         hops = alerts.region_hops(carry.extend(batch), within_seconds)
-        batch.append_derived(_detected(hops.where("is_new")), target)
+        batch.append_derived(_detected(hops.where("is_new"), F.current_timestamp()), target)
 
     target.create()
     sightings = in_known_regions(events.where(filled("msisdn", "timestamp")), regions)
-    return start(_in_closed_minutes(options.waiting(sightings)), raise_alerts, options)
+    return start(options.when_closed(sightings, _in_closed_minutes), raise_alerts, options)
 
 
 def start_fraud_scoring(
@@ -86,30 +91,43 @@ def start_fraud_scoring(
     """Score each event from ``since`` on as it arrives, by itself and the recent events before it.
 
     The first run calls ``train`` for a model without hindsight and saves it with the checkpoint. Every run
-    loads that model, so a batch that is replayed gets the same scores.
+    loads that model, so a batch that is replayed gets the same scores. What is remembered of a subscriber depends
+    on their own events alone, and a batch rewrites it only for the subscribers that it has.
     """
     spark = events.sparkSession
     model = Model.load(Folder(spark, options.checkpoint).add_once("model", lambda path: train().save(path)))
-
-    def open_runs(rows: DataFrame) -> DataFrame:
-        # Not the newest time, because a single clock that runs ahead would make all other events look old.
-        present = rows.where("is_new").agg(F.percentile_approx("timestamp", 0.99)).scalar()
-        recent = rows.where(clock.within("timestamp", present, fraud.REACH_SECONDS + options.wait_seconds))
-        return _latest(recent, max(fraud.RUN_LENGTHS), fraud.RUN_KEY, ["timestamp", "event_id"])
-
-    carry = Carry(spark, options, open_runs)
+    memory = ChangeLogTable(spark, f"{options.checkpoint}/recent-runs", RECENT_RUNS)
 
     def score(batch: Batch) -> None:
-        scored = fraud.score(carry.extend(batch), model, hindsight=False)
-        due = F.col("is_new") & (F.col("timestamp") >= clock.as_instant(since))
-        batch.append_derived(scored.where(due), target)
-
+        with cached(memory.look_up(batch.rows).select(*fraud.RUN_KEY, F.inline("recent"))) as earlier:
+            rows = batch.rows.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+            due = F.col("is_new") & (F.col("timestamp") >= clock.as_instant(since))
+            # Scores first: a replay that finds its own events remembered then has none left to write.
+            batch.append_derived(fraud.score(rows, model, hindsight=False).where(due), target)
+            memory.upsert(_worth_remembering(rows, options.wait_seconds))
+
+    memory.create()
     target.create()
     return start(fraud.scorable(events, since), score, options)
 
 
-def _detected(found: DataFrame) -> DataFrame:
-    return found.withColumn("detected_at", F.current_timestamp())
+def _worth_remembering(events: DataFrame, wait_seconds: int) -> DataFrame:
+    """For each run, the ``recent`` events that an event which is still awaited could find within its reach.
+
+    The model counts only up to a few predecessors. So of a stretch of time as long as the reach, the first and the
+    last few events give every later arrival the same features as all would, however busy the number is.
+    """
+    stretch, order, few = [*fraud.RUN_KEY, "stretch"], ["timestamp", "event_id"], max(fraud.RUN_LENGTHS)
+    rows = events.select(*fraud.RUN_KEY, *order, clock.tick("timestamp", fraud.REACH_SECONDS).alias("stretch"))
+    ends = _leading(rows, few, stretch, [*map(F.asc, order)]).union(_latest(rows, few, stretch, order))
+    stretches = ends.groupBy(*stretch).agg(F.collect_set(F.struct(*order)).alias("recent"))
+    # The newest stretch, those of the wait, the one before them, and one to spare for a clock that runs ahead.
+    kept = _latest(stretches, math.ceil(wait_seconds / fraud.REACH_SECONDS) + 3, fraud.RUN_KEY, ["stretch"])
+    return kept.groupBy(*fraud.RUN_KEY).agg(F.flatten(F.collect_list("recent")).alias("recent"))
+
+
+def _detected(found: DataFrame, now: Column) -> DataFrame:
+    return found.withColumn("detected_at", now)
 
 
 def _in_closed_minutes(sightings: DataFrame) -> DataFrame:
@@ -120,6 +138,10 @@ def _in_closed_minutes(sightings: DataFrame) -> DataFrame:
 
 
 def _latest(rows: DataFrame, count: int, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last ``count`` rows of each key. Spark applies such a limit before the shuffle as well."""
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))
-    return rows.withColumn("from_end", position).where(F.col("from_end") <= count).drop("from_end")
+    return _leading(rows, count, key, [*map(F.desc, order)])
+
+
+def _leading(rows: DataFrame, count: int, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first ``count`` rows of each key. Spark applies such a limit before the shuffle as well."""
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count).drop("position")

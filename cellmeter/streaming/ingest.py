@@ -5,47 +5,36 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmeter.functions import clock
 from cellmeter.functions.keys import filled
 from cellmeter.operators import decoding
 from cellmeter.schemas import EVENT_FIELDS
 from cellmeter.sources import Table
 from cellmeter.streaming.runner import Batch, StreamOptions, start, start_appending
 
-# How long an event id is remembered: as long as the topic keeps a message that could be sent again.
-MEMORY_SECONDS = 7 * clock.DAY
-
 
 def start_routing(messages: DataFrame, events: Table, quarantine: Table, options: StreamOptions) -> StreamingQuery:
     """Put each message in one of two tables: typed in ``events``, or with a reason in ``quarantine``."""
 
     def route(batch: Batch) -> None:
-        batch.where(decoding.is_accepted()).append_to(events)
-        batch.where(~decoding.is_accepted()).append_to(quarantine)
+        batch.append_derived(batch.rows.where(decoding.is_accepted()), events)
+        batch.append_derived(batch.rows.where(~decoding.is_accepted()), quarantine)
 
     events.create()
     quarantine.create()
     return start(decoding.triage(messages, decoding.unusable_reason()), route, options)
 
 
-def start_event_feed(
-    messages: DataFrame, target: Table, options: StreamOptions, memory_seconds: int = MEMORY_SECONDS
-) -> StreamingQuery:
+def start_event_feed(messages: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
     """Append the first event of each id to an event table, without delay.
 
-    Ids are forgotten by the time of receipt, not by event time, so the state is bounded although no event
-    is too late to be stored.
+    No event is too late to be stored and no id is ever forgotten. The state thus grows like an index of the table,
+    on the executors' disks, and a batch looks up only its own ids.
     """
-    events = decoding.timed_events(messages).where(filled("event_id")).select(*EVENT_FIELDS, "broker_time")
-    first_seen = (
-        _without_nearby_repeats(events)
-        .withWatermark("broker_time", clock.interval(memory_seconds))
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    return start_appending(first_seen.withColumn("created_at", F.current_timestamp()), target, options)
+    events = decoding.timed_events(messages).where(filled("event_id")).select(*EVENT_FIELDS)
+    first_seen = _without_nearby_repeats(events).dropDuplicates(["event_id"])
+    return start_appending(first_seen, target, options, lambda rows, now: rows.withColumn("created_at", now))
 
 
 def _without_nearby_repeats(events: DataFrame) -> DataFrame:

@@ -1,12 +1,18 @@
 """Live totals: per minute, per hour and per day."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellmeter.functions import clock
+from cellmeter.functions.keys import same_key
 from cellmeter.operators import daily, decoding, sketches, windows
-from cellmeter.sources import Table
-from cellmeter.streaming.runner import StreamOptions, start_appending, start_upserting
+from cellmeter.schemas import EVENT_FIELDS
+from cellmeter.sources import ParquetTable, Table
+from cellmeter.sources.layouts import DAILY_STATS
+from cellmeter.streaming.runner import Batch, StreamOptions, start, start_appending
 
 
 def start_minute_metrics(
@@ -17,22 +23,35 @@ def start_minute_metrics(
     Events for a minute that is already written are dropped. With ``distinct``, an event that is delivered
     again counts once.
     """
-    if distinct:
-        totals = windows.distinct_tumbling_totals(options.waiting(decoding.timed_events(messages)))
-    else:
-        totals = windows.tumbling_totals(options.waiting(decoding.timed_events(messages, windows.TOTALLED_FIELDS)))
-    return start_appending(windows.stamped(totals, F.current_timestamp()), target, options)
+    fields = EVENT_FIELDS if distinct else windows.TOTALLED_FIELDS
+    totals = windows.distinct_tumbling_totals if distinct else windows.tumbling_totals
+    closed = options.when_closed(decoding.timed_events(messages, fields), totals)
+    return start_appending(closed, target, options, windows.stamped)
 
 
 def start_hourly_audience(messages: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
     """Append the events and estimated subscribers of each closed hour and region."""
-    events = options.waiting(decoding.timed_events(messages, ["msisdn", "region"]))
-    return start_appending(sketches.hourly_audience(events), target, options)
+    events = decoding.timed_events(messages, ["msisdn", "region"])
+    return start_appending(options.when_closed(events, sketches.hourly_audience), target, options)
 
 
-def start_daily_totals(metrics: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
-    """Keep the regional rows of a daily table current as minute rows arrive.
+def start_daily_totals(
+    metrics: ParquetTable, target: Table, options: StreamOptions, source_options: Mapping[str, str] | None = None
+) -> StreamingQuery:
+    """Keep the regional rows of a daily table current as minute rows arrive. No row is too late.
 
-    No row is too late. The state is never dropped, but it is only one row per day, type and region.
+    The stream only tells which keys have changed. Their totals come from those days of the minute table, because a
+    repair writes a day's files anew, and a running sum would count their rows again.
     """
-    return start_upserting(daily.stamped(daily.regional_stats(metrics), F.current_timestamp()), target, options)
+
+    def refresh(batch: Batch) -> None:
+        created_at = F.lit(clock.now())
+        fresh = daily.regional_stats(metrics.read(DAILY_STATS.parts_of(batch.rows))).alias("fresh")
+        changed = batch.rows.distinct().alias("changed")
+        due = fresh.join(changed, same_key("fresh", "changed", daily.DAILY_KEY)).select("fresh.*")
+        batch.upsert_derived(daily.stamped(due, created_at), target)
+
+    target.create()
+    # A file that a repair has replaced can be passed over, since its successor announces the same keys.
+    arrivals = metrics.stream(ignoreMissingFiles="true", **(source_options or {}))
+    return start(arrivals.select(daily.metric_date(), "event_type", "region"), refresh, options)

@@ -8,13 +8,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions import clock
 from cellmeter.sources import Table
-from cellmeter.workspace import cached, is_single_machine
+from cellmeter.workspace import cached, settings
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,12 @@ WAIT_SECONDS = 2 * clock.MINUTE
 PREVIEW_ROWS = 5
 STOP_PATIENCE_SECONDS = 20
 
+# Spark's first watermark is 1970, before which an unset clock may well lie. Moved on by this, even year 1 is later.
+EVENT_TIME_LEAD_SECONDS = 720_000 * clock.DAY
+
+# Adds to some rows the columns that depend on when they are written.
+Stamp = Callable[[DataFrame, Column], DataFrame]
+
 # What a stream starts with, wherever the session does not say otherwise.
 STREAM_SETTINGS = {
     # State lives on the executors' disks, not in their heaps, and only its changes are checkpointed.
@@ -52,9 +58,12 @@ class StreamOptions:
     wait_seconds: int = WAIT_SECONDS
     preview: bool = False
 
-    def waiting(self, events: DataFrame) -> DataFrame:
-        """The events with the watermark that closes their windows."""
-        return events.withWatermark("timestamp", clock.interval(self.wait_seconds))
+    def when_closed(self, events: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of an aggregation over windows of event time, each once its window has waited long enough."""
+        ahead = events.withColumn("timestamp", clock.shift("timestamp", EVENT_TIME_LEAD_SECONDS))
+        closed = aggregate(ahead.withWatermark("timestamp", clock.interval(self.wait_seconds)))
+        times = [name for name, kind in closed.dtypes if kind == "timestamp"]
+        return closed.withColumns({name: clock.shift(name, -EVENT_TIME_LEAD_SECONDS) for name in times})
 
 
 @dataclass(frozen=True)
@@ -67,11 +76,6 @@ class Batch:
     name: str
     preview: bool
 
-    def where(self, condition: Column) -> "Batch":
-        """The part of the batch that meets a condition."""
-        rows = self.rows.where(condition)
-        return replace(self, rows=rows, size=rows.count())
-
     def append_to(self, target: Table) -> None:
         """Add the rows to a table, which takes one write under each batch name."""
         if self.size:
@@ -83,6 +87,15 @@ class Batch:
         with cached(derived):
             replace(self, rows=derived, size=derived.count()).append_to(target)
 
+    def stamped(self, stamp: Stamp) -> "Batch":
+        """The batch with the present time. A stream's own clock would repeat that of the first attempt in a replay."""
+        return replace(self, rows=stamp(self.rows, F.lit(clock.now())))
+
+    def upsert_derived(self, derived: DataFrame, target: Table) -> None:
+        """Let rows that were computed from the batch replace those with the same key."""
+        with cached(derived):
+            replace(self, rows=derived, size=derived.count()).upsert_into(target)
+
     def upsert_into(self, target: Table) -> None:
         """Let the rows replace those with the same key."""
         target.upsert(self.rows)
@@ -114,14 +127,18 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=clock.interval(options.every_seconds))
-    with _stream_settings(rows.sparkSession):
+    # A stream copies the session's settings as it starts, so they are only needed for that moment.
+    spark = rows.sparkSession
+    with settings(spark, {name: spark.conf.get(name, value) for name, value in STREAM_SETTINGS.items()}):
         return writer.foreachBatch(on_batch).start()
 
 
-def start_appending(rows: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, target: Table, options: StreamOptions, stamp: Stamp = lambda rows, now: rows
+) -> StreamingQuery:
     """Append each row of a stream to a table once it is final."""
     target.create()
-    return start(rows, lambda batch: batch.append_to(target), options)
+    return start(rows, lambda batch: batch.stamped(stamp).append_to(target), options)
 
 
 def start_upserting(rows: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
@@ -180,20 +197,3 @@ def _stop_signal() -> Iterator[threading.Event]:
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are only needed for that moment."""
-    settings = dict(STREAM_SETTINGS)
-    if is_single_machine(spark):
-        # Each partition commits a state store in every batch, so the default of 200 would crawl on a few cores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -13,8 +13,9 @@ def start_sessions(
     events: DataFrame, target: Table, options: StreamOptions, gap_seconds: int = usage.SESSION_GAP_SECONDS
 ) -> StreamingQuery:
     """Append each period of a subscriber's activity once no event that is still awaited could extend it."""
-    waiting = options.waiting(events.where(filled("msisdn", "timestamp")))
-    return start_appending(usage.activity_sessions(waiting, gap_seconds), target, options)
+    timed = events.where(filled("msisdn", "timestamp"))
+    closed = options.when_closed(timed, lambda waiting: usage.activity_sessions(waiting, gap_seconds))
+    return start_appending(closed, target, options)
 
 
 def start_current_state(events: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:

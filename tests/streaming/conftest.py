@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmeter.sources import Layout, ParquetTable
+from cellmeter.sources import Layout, ParquetTable, Table, open_table
+from cellmeter.streaming.metrics import start_daily_totals
 from cellmeter.streaming.runner import StreamOptions
 from tests.builders import write_table
 
@@ -14,16 +15,17 @@ class LiveJob:
     """A streaming job that is started from its checkpoint for each delivery, and stops when it has caught up."""
 
     def __init__(self, folder: Path, start: Callable[..., StreamingQuery], source: Layout, target: Layout):
-        self._folder, self._start, self._source = folder, start, source
-        self.target = ParquetTable(SparkSession.active(), str(folder / "target"), target)
+        self._folder, self._start = folder, start
+        self.target = open_table(SparkSession.active(), str(folder / "target"), target)
+        self.source = ParquetTable(self.target.spark, str(folder / f"{source.name}.parquet"), source)
         self.options = StreamOptions(str(folder / "checkpoint"), every_seconds=None)
 
-    def start(self, rows: Iterable[dict] = (), target: ParquetTable | None = None) -> StreamingQuery:
-        path = write_table(self._folder, self._source, rows)
-        stream = ParquetTable(self.target.spark, path, self._source).stream()
-        return self._start(stream, target or self.target, self.options)
+    def start(self, rows: Iterable[dict] = (), target: Table | None = None) -> StreamingQuery:
+        write_table(self._folder, self.source.layout, rows)
+        source = self.source if self._start is start_daily_totals else self.source.stream()
+        return self._start(source, target or self.target, self.options)
 
-    def deliver(self, rows: Iterable[dict] = (), target: ParquetTable | None = None) -> None:
+    def deliver(self, rows: Iterable[dict] = (), target: Table | None = None) -> None:
         self.start(rows, target).awaitTermination()
 
 

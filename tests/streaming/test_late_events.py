@@ -1,5 +1,7 @@
 """When a result is final, and what becomes of events that arrive after that."""
 
+import pytest
+
 from cellmeter.models import fraud
 from cellmeter.sources import layouts
 from cellmeter.sources.layouts import EVENTS, MESSAGES, METRICS
@@ -31,6 +33,30 @@ def test_the_event_feed_stores_old_events_and_knows_their_ids(live_job):
     assert values(job.target.read(), "event_id", "timestamp") == [("a", at("10:00")), ("b", at("2000-01-01"))]
 
 
+def test_the_event_feed_forgets_no_id_and_takes_a_partition_that_lags_by_weeks(live_job):
+    job = live_job(ingest.start_event_feed, MESSAGES, EVENTS)
+    job.deliver([message(event(event_id="a"), "2025-03-01"), message(event(event_id="b"), "2025-03-20")])
+    job.deliver([message(event(event_id="a"), "2025-03-21"), message(event(event_id="c"), "2025-03-05")])
+    assert values(job.target.read(), "event_id") == [("a",), ("b",), ("c",)]
+
+
+def test_events_of_an_unset_clock_are_not_late_in_the_first_batch(live_job):
+    times = ["0001-01-02T00:00", "1970-01-01T00:00+06:00"]
+    totals, sessions = live_job(metrics.start_minute_metrics, MESSAGES, METRICS), live_job(subscribers.start_sessions, EVENTS, layouts.SESSIONS)
+    totals.deliver(sent(*times, "10:00"))
+    sessions.deliver(map(event, [*times, "10:00"]))
+    expected = [(at(time),) for time in times]
+    assert values(totals.target.read(), "window_start") == values(sessions.target.read(), "session_start") == expected
+
+
+def test_a_session_within_the_watermarks_last_millisecond_is_written_a_batch_later(live_job):
+    job = live_job(subscribers.start_sessions, EVENTS, layouts.SESSIONS)
+    job.deliver([event("10:00:00.000500"), event("10:32:00.000500", msisdn=OTHER_NUMBER)])
+    assert not data_files(job.target.path)
+    job.deliver([event("10:32:00.001", msisdn=OTHER_NUMBER)])
+    assert values(job.target.read(), "session_start") == [(at("10:00:00.000500"),)]
+
+
 def test_a_late_event_adds_to_a_subscribers_totals_but_is_not_their_latest(live_job):
     job = live_job(subscribers.start_current_state, EVENTS, layouts.SUBSCRIBER_STATES)
     job.deliver([event(event_id="b", region=None), event(event_id="a")])
@@ -55,17 +81,41 @@ def test_hops_follow_event_time_and_not_the_order_of_arrival(live_job):
     assert values(job.target.read(), "previous_region", "region") == [("A", "B"), ("B", "C")]
 
 
-def test_fraud_scores_keep_their_model_and_context_when_one_clock_runs_ahead(live_job):
-    run = [event(at("10:00", seconds=step)) for step in range(300)]
-    ahead = event("2025-03-09", msisdn=OTHER_NUMBER)
-    model = fraud.train(events(*run), cases(*(case(row["event_id"]) for row in run[9:])), "2026-01-01", hindsight=False)
-    models = [model]
+@pytest.fixture(scope="module")
+def burst() -> list[dict]:
+    return [event(at("10:08", seconds=step)) for step in range(300)]
+
+
+@pytest.fixture(scope="module")
+def burst_model(burst):
+    confirmed = cases(*(case(row["event_id"]) for row in burst[9:]))
+    return fraud.train(events(*burst), confirmed, "2026-01-01", hindsight=False)
+
+
+@pytest.fixture
+def fraud_job(live_job, burst_model):
+    """It can be trained only once, so later runs must load their model."""
+    models = [burst_model]
 
     def start(stream, target, options):
         return alerts.start_fraud_scoring(stream, models.pop, target, options, since=at("10:00"))
 
-    job = live_job(start, EVENTS, layouts.FRAUD_SCORES)
-    job.deliver([*run[:200], ahead])
-    job.deliver(run[200:])
-    expected = fraud.score(fraud.scorable(events(*run, ahead)), model, hindsight=False)
-    assert_same(job.target.read(), layouts.FRAUD_SCORES.conform(expected))
+    return live_job(start, EVENTS, layouts.FRAUD_SCORES)
+
+
+@pytest.mark.parametrize("others", [2, 20, 200])
+def test_fraud_scores_depend_neither_on_later_events_nor_on_a_clock_ahead(fraud_job, burst, burst_model, others):
+    later = [event("2025-03-09"), *(event("10:40", msisdn=f"{number}") for number in range(others))]
+    fraud_job.deliver([*burst[:200], *later])
+    fraud_job.deliver(burst[200:])
+    expected = fraud.score(fraud.scorable(events(*burst, *later)), burst_model, hindsight=False)
+    assert_same(fraud_job.target.read(), layouts.FRAUD_SCORES.conform(expected))
+
+
+def test_an_awaited_event_is_scored_by_the_events_before_it(fraud_job, burst, burst_model):
+    awaited = [burst[place] for place in (3, 12, 121, 250)]
+    fraud_job.deliver(row for row in burst if row not in awaited)
+    fraud_job.deliver(awaited)
+    expected = fraud.score(fraud.scorable(events(*burst)), burst_model, hindsight=False)
+    found, wanted = (dict(values(rows, "event_id", "fraud_score")) for rows in (fraud_job.target.read(), expected))
+    assert all(found[row["event_id"]] == pytest.approx(wanted[row["event_id"]]) for row in awaited)

@@ -1,17 +1,19 @@
 """However a stream is cut into runs, and wherever a write fails, each job leaves the same table."""
 
 import functools
+import itertools
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cellmeter.jobs import daily_table, minute_table
 from cellmeter.models import fraud
 from cellmeter.sources import ParquetTable, layouts
 from cellmeter.sources.layouts import EVENTS, MESSAGES, METRICS
 from cellmeter.streaming import alerts, ingest, metrics, subscribers
-from tests.builders import at, case, cases, event, events, message, metric, regions
-from tests.compare import assert_same
+from tests.builders import DAY, at, case, cases, event, events, frame, message, messages, metric, regions
+from tests.compare import assert_same, values
 from tests.flaky import FlakyTable
 
 WRITE_STAMPS = ("id", "processed_at", "created_at", "detected_at")
@@ -48,18 +50,12 @@ def start_hop_alerts(stream, target, options):
     return alerts.start_hop_alerts(stream, regions(North=1, South=1), target, options)
 
 
-def start_routing(stream, target, options):
-    quarantine = ParquetTable(target.spark, f"{target.path}-quarantine", layouts.QUARANTINE)
-    return ingest.start_routing(stream, target, quarantine, options)
-
-
 JOBS = {
     "minute totals": (metrics.start_minute_metrics, MESSAGES, METRICS),
     "distinct minute totals": (functools.partial(metrics.start_minute_metrics, distinct=True), MESSAGES, METRICS),
     "hourly audience": (metrics.start_hourly_audience, MESSAGES, layouts.HOURLY_AUDIENCE),
     "daily totals": (metrics.start_daily_totals, METRICS, layouts.DAILY_STATS),
     "event feed": (ingest.start_event_feed, MESSAGES, EVENTS),
-    "routing": (start_routing, MESSAGES, layouts.ROUTED_EVENTS),
     "sessions": (subscribers.start_sessions, EVENTS, layouts.SESSIONS),
     "subscriber state": (subscribers.start_current_state, EVENTS, layouts.SUBSCRIBER_STATES),
     "spikes": (alerts.start_spike_alerts, EVENTS, layouts.SPIKE_ALERTS),
@@ -92,3 +88,42 @@ def test_interrupted_runs_leave_the_same_table_as_one_run(live_job, name):
         interrupted.deliver()
 
     assert_same(interrupted.target.read().drop(*WRITE_STAMPS), whole.target.read().drop(*WRITE_STAMPS))
+
+
+def test_each_message_is_routed_once_whichever_output_fails(spark, live_job, tmp_path):
+    quarantine = ParquetTable(spark, str(tmp_path / "quarantine"), layouts.QUARANTINE)
+    outputs = {}
+    job = live_job(lambda rows, _, options: ingest.start_routing(rows, **outputs, options=options), MESSAGES, layouts.ROUTED_EVENTS)
+    tables, good, bad = {"events": job.target, "quarantine": quarantine}, [], []
+    for failing, after_writing in itertools.product(tables, (True, False)):
+        good += [message(event()), message(event())]
+        # These messages are corrupted on purpose.
+        bad += [message("{cut"), message(None), message(event(None))]
+        outputs |= tables | {failing: FlakyTable(tables[failing], after_writing=after_writing)}
+        with pytest.raises(StreamingQueryException, match="connection lost"):
+            job.deliver(good[-2:] + bad[-3:])
+        outputs |= tables
+        job.deliver()
+    assert values(job.target.read(), "topic_offset") == [(row["topic_offset"],) for row in good]
+    assert values(quarantine.read(), "topic_offset", "value") == [(row["topic_offset"], row["value"]) for row in bad]
+
+
+def test_a_batch_that_is_replayed_after_the_daily_build_makes_its_day_due_again(spark, live_job, tmp_path):
+    job = live_job(metrics.start_minute_metrics, MESSAGES, METRICS)
+    days = ParquetTable(spark, str(tmp_path / "days"), layouts.DAILY_STATS)
+    job.deliver([message(event("10:00")), message(event("10:05"))])
+    with pytest.raises(StreamingQueryException, match="connection lost"):
+        job.deliver([message(event("10:10"))], FlakyTable(job.target, after_writing=False))
+    daily_table.catch_up(job.target, days)
+    job.deliver()
+    assert daily_table.catch_up(job.target, days) == {DAY: "refreshed"}
+    assert values(days.read().where("region = 'ALL'"), "total_events") == [(2,)]
+
+
+def test_a_repair_of_the_minute_table_does_not_double_the_live_daily_totals(live_job):
+    job = live_job(metrics.start_daily_totals, METRICS, layouts.DAILY_STATS)
+    job.source.append(frame(METRICS.schema, [metric("10:00", 1), metric("11:00", 3)]))
+    metrics.start_daily_totals(job.source, job.target, job.options).awaitTermination()
+    minute_table.repair(messages(message(event("10:00")), message(event("10:00"))), job.source)
+    metrics.start_daily_totals(job.source, job.target, job.options).awaitTermination()
+    assert values(job.target.read(), "total_events") == [(5,)]

@@ -54,12 +54,11 @@ def test_batches_are_named_after_their_stream(live_job):
     assert [batch.name for batch in batches] == [f"{query.id}-0"]
 
 
-def test_a_stream_gets_its_settings_without_changing_the_session(spark, configure, job):
-    configure({"spark.sql.shuffle.partitions": None})
+def test_a_stream_gets_its_settings_without_changing_the_session(spark, job):
     before = spark.conf.getAll
     query = job.start([message(event())])
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert state.numShufflePartitions == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
     assert spark.conf.getAll == before
