@@ -26,6 +26,12 @@ FEATURES = ("silent_weeks", *ACTIVITY_PERIODS)
 TRAINING_MOMENTS = (HORIZON_DAYS, HORIZON_DAYS + 7)
 
 
+def span(cutoff: clock.Moment) -> tuple[dt.datetime, dt.datetime]:
+    """The time whose events are needed to train and predict."""
+    cutoff = clock.as_instant(cutoff)
+    return cutoff - dt.timedelta(days=max(TRAINING_MOMENTS) + HISTORY_DAYS), cutoff + dt.timedelta(days=HORIZON_DAYS)
+
+
 def train(events: DataFrame, cutoff: clock.Moment) -> classifier.Model:
     """Fit the model; features and labels both come from events before ``cutoff``."""
     known = events.where(F.col("timestamp") < clock.as_instant(cutoff))

@@ -26,19 +26,30 @@ def hourly_forecast(events: DataFrame, regions: DataFrame, cutoff: clock.Moment)
     return _fitted(events, regions, cutoff).where(F.col("hour_start") >= cutoff)
 
 
-def surprises(events: DataFrame, regions: DataFrame, cutoff: clock.Moment, threshold: float = SURPRISE) -> DataFrame:
+def surprises(
+    events: DataFrame,
+    regions: DataFrame,
+    cutoff: clock.Moment,
+    threshold: float = SURPRISE,
+    as_of: clock.Moment | None = None,
+) -> DataFrame:
     """The forecast hours with a crowd, whose ``score`` is positive, or with a slump such as an outage.
 
     The score is the error of the forecast in units of the region's usual error before the cutoff. Both are
-    taken between square roots, on which busy and quiet hours vary alike.
+    taken between square roots, on which busy and quiet hours vary alike. Only hours that are over at ``as_of`` are
+    judged. By default that is the newest event, or its time of loading if its clock ran ahead of that.
     """
     cutoff = clock.as_instant(cutoff)
+    if as_of is None:
+        as_of = events.where(F.col("timestamp") >= cutoff).agg(F.max(F.least("timestamp", "created_at"))).scalar()
+    else:
+        as_of = clock.as_instant(as_of)
     error, is_history = F.sqrt("actual") - F.sqrt("forecast"), F.col("hour_start") < cutoff
     variance = F.avg(F.when(is_history, error**2)).over(Window.partitionBy("region"))
     return (
         _fitted(events, regions, cutoff)
         .withColumn("score", error / F.sqrt(F.greatest(variance, F.lit(ROOT_COUNT_VARIANCE))))
-        .where(~is_history & (F.abs("score") >= threshold))
+        .where(~is_history & (clock.shift("hour_start", clock.HOUR) <= as_of) & (F.abs("score") >= threshold))
     )
 
 

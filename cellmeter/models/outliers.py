@@ -1,69 +1,106 @@
 """Days on which a subscriber used far more than is normal for them, found without any labels."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions import clock
+from cellmeter.functions.masking import masked
 from cellmeter.functions.measures import ROOT_COUNT_VARIANCE, count_of_type, is_type, sum_of_type
 from cellmeter.operators.mix import BANDS
+from cellmeter.operators.ranking import with_leading_share
 from cellmeter.operators.usage import attributable
 from cellmeter.schemas import CALL, DATA_SESSION, OUTGOING, RECHARGE, SMS
-from cellmeter.workspace import materialize
+from cellmeter.workspace import broadcast_if_small, scratch
 
-ANOMALY_TYPE = "unusual_usage"
+ANOMALY_TYPE = "unusual_day"
 
-# A day is unusual if a measure lies this many standard deviations above the subscriber's normal.
-THRESHOLD = 5.0
+# The share of all subscriber days that is reported.
+UNUSUAL_SHARE = 0.01
 
 # Everyone's history is padded with this many days of the average subscriber.
 PRIOR_DAYS = 10
 
-# Megabytes and money come in lumps of about this size, and vary by chance as a count of such lumps does.
-LUMPS = {"data_mb": 250, "recharge_amount": 5000}
+# The measures that add up a field of one type of event instead of counting events.
+SUMMED = {"data_mb": (DATA_SESSION, "data_mb"), "recharge_amount": (RECHARGE, "amount")}
+
+# The size of a lump is learned from this share of the values, leaving out the largest, which may be faults.
+TRUSTED_SHARE = 0.99
 
 
-def unusual_days(events: DataFrame, threshold: float = THRESHOLD, prior_days: int = PRIOR_DAYS) -> DataFrame:
-    """The subscriber days with a ``score`` of at least ``threshold``, and the ``measure`` that stands out.
+def scored_days(events: DataFrame, share: float = UNUSUAL_SHARE, prior_days: int = PRIOR_DAYS) -> DataFrame:
+    """Every subscriber day with its ``score`` and the ``measure`` that stands out; the top ``share`` is ``unusual``.
 
     Normal is the mean and spread of the subscriber's other active days, on a square-root scale that evens
     out the noise of counts. The padding judges a newcomer like everyone else, and a machine that is busy
     every day by its own standard. ``event_id`` and ``event_type`` are those of the day's first event.
     """
-    measures = _measures()
-    days = materialize(
-        attributable(events)
-        .groupBy("date", "msisdn")
-        .agg(
-            F.min(F.struct("timestamp", "event_id", "event_type")).alias("first"),
-            F.count("*").alias("events"),
-            *(_plausible(total).alias(name) for name, total in measures.items()),
-        ),
-        "subscriber-days",
-    )
-    everyone = days.agg(*(F.array(F.avg(F.sqrt(name)), F.avg(name)).alias(name) for name in measures)).first()
-    departures = [_departure(name, *everyone[name], prior_days) for name in measures]
-    return (
-        days.withColumn("worst", F.greatest(*departures))
-        .where(F.col("worst.score") >= threshold)
-        .select("date", "msisdn", "first.event_id", "first.event_type", "events", "worst.*")
-    )
-
-
-def as_findings(days: DataFrame) -> DataFrame:
-    """Unusual days in the columns of the anomaly table."""
+    measures, lumps = _measures(), _lump_sizes(attributable(events))
+    with scratch(events.sparkSession, "subscriber-days") as store:
+        days = store(
+            attributable(events)
+            .groupBy("date", "msisdn")
+            .agg(
+                F.min(F.struct("timestamp", "event_id", "event_type")).alias("first"),
+                F.count("*").alias("events"),
+                *(_plausible(total).alias(name) for name, total in measures.items()),
+            )
+        )
+        everyone = days.agg(*(F.array(F.avg(F.sqrt(name)), F.avg(name)).alias(name) for name in measures)).first()
+        worst = F.greatest(*(_departure(name, *everyone[name], lumps.get(name, 1), prior_days) for name in measures))
+        scored = days.withColumn("worst", worst).select(
+            "date", "msisdn", "first.event_id", "first.event_type", "events", "worst.*"
+        )
+        return with_leading_share(scored, [F.desc("score"), "date", "msisdn"], share, "unusual")
+
+
+def new_findings(days: DataFrame, events: DataFrame, cases: DataFrame) -> DataFrame:
+    """The unusual days that none of the ``cases`` is about yet, in the columns of the anomaly table.
+
+    A case is traced to its subscriber and day through its event, so it still counts when an earlier event arrives.
+    """
     description = F.format_string(
-        "%s on %s was %.0f where about %.1f is normal (%.1f standard deviations)",
+        "%s of subscriber %s on %s was %.0f where about %.1f is normal (%.1f standard deviations)",
         "measure",
+        masked(F.col("msisdn")),
         F.col("date").cast("string"),
         "observed",
         "normal",
         "score",
     )
-    return days.select(
+    new = days.where("unusual").join(days_with_case(events, cases, ANOMALY_TYPE), ["msisdn", "date"], "left_anti")
+    return new.select(
         "event_id", "event_type", F.lit(ANOMALY_TYPE).alias("anomaly_type"), description.alias("anomaly_description")
     )
 
 
+def days_with_case(events: DataFrame, cases: DataFrame, anomaly_type: str) -> DataFrame:
+    """Each ``msisdn`` and ``date`` with an event that a case of this type names."""
+    named = broadcast_if_small(cases.where(F.col("anomaly_type") == anomaly_type).select("event_id"))
+    return attributable(events).join(named, "event_id", "left_semi").select("msisdn", "date").distinct()
+
+
+def _lump_sizes(events: DataFrame) -> dict[str, float]:
+    """A sum varies by chance like a count of lumps whose size is the mean square of its terms over their mean."""
+    terms = [(F.lit(name), _plausible(F.when(is_type(kind), F.col(field)))) for name, (kind, field) in SUMMED.items()]
+    values = events.select(F.inline(F.array(*(F.struct(*term).cast("struct<measure string, value double>") for term in terms))))
+    # One row per measure and power of two.
+    histogram = (
+        values.where(F.col("value") > 0)
+        .groupBy("measure", F.ceil(F.log2("value")).alias("magnitude"))
+        .agg(F.count("*").alias("terms"), F.sum("value").alias("total"), F.sum(F.col("value") ** 2).alias("squares"))
+        .collect()
+    )
+    lumps = {}
+    for measure in {row.measure for row in histogram}:
+        bars = sorted(row for row in histogram if row.measure == measure)
+        *smaller, everything = accumulate((bar.terms for bar in bars), initial=0)
+        trusted = [bar for bar, before in zip(bars, smaller, strict=True) if before < TRUSTED_SHARE * everything]
+        lumps[measure] = sum(bar.squares for bar in trusted) / sum(bar.total for bar in trusted)
+    return lumps
+
+
 def _measures() -> dict[str, Column]:
     outgoing = F.col("event_subtype") == OUTGOING
     return {
@@ -72,8 +109,7 @@ def _measures() -> dict[str, Column]:
         "data_sessions": count_of_type(DATA_SESSION),
         "recharges": count_of_type(RECHARGE),
         "night_events": F.count_if(clock.local_hour("timestamp").isin(*BANDS["night"].hours)),
-        "data_mb": sum_of_type(DATA_SESSION, "data_mb"),
-        "recharge_amount": sum_of_type(RECHARGE, "amount"),
+        **{name: sum_of_type(*source) for name, source in SUMMED.items()},
     }
 
 
@@ -83,14 +119,16 @@ def _plausible(total: Column) -> Column:
     return F.when((total > 0) & (total < float("inf")), total).otherwise(0.0)
 
 
-def _departure(measure: str, prior_root: float | None, prior_value: float | None, prior_days: int) -> Column:
+def _departure(measure: str, prior_root: float | None, prior_value: float | None, lump: float, prior_days: int) -> Column:
     """How far a day's measure lies above normal, given the mean of its root and of itself over everyone."""
     history = Window.partitionBy("msisdn")
     value, root = F.col(measure), F.sqrt(measure)
     days = F.count("*").over(history) - 1 + prior_days
     mean = (F.sum(root).over(history) - root + prior_days * F.lit(prior_root)) / days
     variance = (F.sum(value).over(history) - value + prior_days * F.lit(prior_value)) / days - mean**2
-    score = (root - mean) / F.sqrt(F.greatest(variance, F.lit(ROOT_COUNT_VARIANCE * LUMPS.get(measure, 1))))
+    score = (root - mean) / F.sqrt(F.greatest(variance, F.lit(ROOT_COUNT_VARIANCE * lump)))
+    # Rounded, so that days which are alike tie whatever the order in which their sums were taken.
+    score = F.round(F.nanvl(F.zeroifnull(score), F.lit(0.0)), 9)
     return F.struct(
         score.alias("score"), F.lit(measure).alias("measure"), value.alias("observed"), (mean**2).alias("normal")
     )

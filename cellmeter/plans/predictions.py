@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cellmeter.functions import clock
 from cellmeter.jobs import anomaly_store
 from cellmeter.models import churn, forecast, fraud, outliers, segments
-from cellmeter.plans.folders import Output, read
+from cellmeter.plans.folders import Output, read, table
 from cellmeter.sources.layouts import ANOMALIES, EVENTS, REGIONS
-from cellmeter.workspace import materialize, new_folder
+from cellmeter.workspace import new_folder
 
 
 def churn_prediction(
@@ -20,7 +20,7 @@ def churn_prediction(
 
     The model is saved at ``model_path``, which must not exist yet.
     """
-    events = read(spark, data_dir, EVENTS)
+    events = table(spark, data_dir, EVENTS).read_span(*churn.span(cutoff))
     model = churn.train(events, cutoff)
     model.save(model_path or new_folder(spark, "churn-model"))
     return churn.predict(events, model, cutoff)
@@ -54,14 +54,22 @@ def fraud_review_yield(
 
 def traffic_forecast(spark: SparkSession, data_dir: str, *, cutoff: clock.Moment = "2025-03-24") -> DataFrame:
     """The expected events per region and hour in the week from ``cutoff``, beside the actual ones."""
-    return forecast.hourly_forecast(read(spark, data_dir, EVENTS), read(spark, data_dir, REGIONS), cutoff)
+    cutoff = clock.as_instant(cutoff)
+    events = table(spark, data_dir, EVENTS).read_span(cutoff - forecast.HISTORY, cutoff + forecast.HORIZON)
+    return forecast.hourly_forecast(events, read(spark, data_dir, REGIONS), cutoff)
 
 
 def forecast_alerts(
-    spark: SparkSession, data_dir: str, *, cutoff: clock.Moment = "2025-03-24", threshold: float = forecast.SURPRISE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: clock.Moment = "2025-03-24",
+    threshold: float = forecast.SURPRISE,
+    as_of: clock.Moment | None = None,
 ) -> DataFrame:
-    """The hours of the week from ``cutoff`` in which a region was far busier or quieter than forecast."""
-    return forecast.surprises(read(spark, data_dir, EVENTS), read(spark, data_dir, REGIONS), cutoff, threshold)
+    """The past hours of the week from ``cutoff`` in which a region was far busier or quieter than forecast."""
+    events = table(spark, data_dir, EVENTS).read_span(since=clock.as_instant(cutoff) - forecast.HISTORY)
+    return forecast.surprises(events, read(spark, data_dir, REGIONS), cutoff, threshold, as_of)
 
 
 def subscriber_segments(spark: SparkSession, data_dir: str, *, k: int = segments.SEGMENTS) -> DataFrame:
@@ -70,9 +78,22 @@ def subscriber_segments(spark: SparkSession, data_dir: str, *, k: int = segments
 
 
 def unusual_subscriber_days(
-    spark: SparkSession, data_dir: str, *, threshold: float = outliers.THRESHOLD, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, share: float = outliers.UNUSUAL_SHARE, out_dir: str | None = None
 ) -> DataFrame:
-    """The days on which a subscriber departed from their normal usage; each is filed as an anomaly."""
-    days = materialize(outliers.unusual_days(read(spark, data_dir, EVENTS), threshold), "unusual-days")
-    anomaly_store.file_findings(outliers.as_findings(days), Output(spark, out_dir, "anomalies").table(ANOMALIES))
-    return days
+    """How unusual each day of each subscriber was; the top ``share`` is filed in a copy of the anomaly table.
+
+    ``is_fraud`` is there to judge the scores by, and has no part in them.
+    """
+    events, store = read(spark, data_dir, EVENTS), Output(spark, out_dir, "anomalies").copy_of(data_dir, ANOMALIES)
+    days = outliers.scored_days(events, share)
+    anomaly_store.file_findings(outliers.new_findings(days, events, store.read()), store)
+    confirmed = outliers.days_with_case(events, read(spark, data_dir, ANOMALIES), fraud.CONFIRMED_FRAUD)
+    return days.join(confirmed.withColumn("is_fraud", F.lit(True)), ["msisdn", "date"], "left").select(
+        "msisdn",
+        "date",
+        "events",
+        "score",
+        "unusual",
+        F.when(F.col("unusual"), F.col("event_id")).alias("case_event_id"),
+        F.col("is_fraud").isNotNull().alias("is_fraud"),
+    )

@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellmeter.models import forecast, outliers, segments
 from cellmeter.plans.folders import read
 from cellmeter.schemas import EVENT_TYPES
 from cellmeter.sources.layouts import EVENTS
-from tests.builders import DAY, OTHER_NUMBER, at, event, events, regions
+from tests.builders import DAY, OTHER_NUMBER, at, case, cases, event, events, regions
 from tests.compare import assert_same, values
 
 CUTOFF = at("2025-03-24")
@@ -27,7 +28,7 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_what_follows_the_cut
     assert_same(forecast.hourly_forecast(history, known, CUTOFF).drop("actual"), predicted.drop("actual"))
 
 
-def test_a_crowd_and_an_outage_are_surprises_and_the_evening_peak_is_not():
+def test_a_crowd_and_an_outage_are_surprises_and_neither_the_evening_peak_nor_the_future_is():
     hours = np.arange(-49 * 24, 168)
     counts = np.random.default_rng(0).poisson(np.where(hours % 24 == 14, 90, 15))
     counts[hours == 5], counts[hours == 14] = 90, 15
@@ -35,6 +36,12 @@ def test_a_crowd_and_an_outage_are_surprises_and_the_evening_peak_is_not():
     found = values(forecast.surprises(rows, regions(North=1), CUTOFF), "hour_start", "score")
     assert [(hour, score > 0) for hour, score in found] == [(at(CUTOFF, hours=5), True), (at(CUTOFF, hours=14), False)]
 
+    so_far = rows.where(F.col("timestamp") < at(CUTOFF, hours=38, minutes=-30))
+    clock_ahead = events(event(at(CUTOFF, days=30), created_at=at(CUTOFF, hours=20)))
+    assert values(forecast.surprises(so_far.union(clock_ahead), regions(North=1), CUTOFF), "hour_start", "score") == found
+    for as_of, judged in ((at(CUTOFF, hours=14, minutes=59), 1), (at(CUTOFF, hours=15), 2), (at(CUTOFF, hours=39), 3)):
+        assert forecast.surprises(so_far, regions(North=1), CUTOFF, as_of=as_of).count() == judged
+
 
 def test_a_forecast_starts_on_a_full_hour():
     with pytest.raises(ValueError, match="full hour"):
@@ -81,7 +88,23 @@ def test_a_sudden_flood_is_unusual_and_a_machine_that_is_always_busy_is_not():
         for _ in range(count)
     ]
     spoilers = [event("10:00", "data_session", data_mb=size) for size in (float("nan"), -1e9)]
-    unusual = outliers.unusual_days(events(*rows, *spoilers))
-    assert values(unusual, "date", "msisdn", "measure", "observed") == [(DAY, "7", "outgoing_sms", 80.0)]
-    ((description,),) = values(outliers.as_findings(unusual), "anomaly_description")
-    assert description.startswith("outgoing_sms on 2025-03-01 was 80")
+    days = outliers.scored_days(events(*rows, *spoilers))
+    assert values(days.where("score >= 5"), "date", "msisdn", "measure", "observed") == [(DAY, "7", "outgoing_sms", 80.0)]
+
+
+def test_scores_do_not_depend_on_the_unit_of_the_megabytes():
+    chance = np.random.default_rng(0)
+    sizes = enumerate(chance.lognormal(4, 1, 600))
+    rows = events(*(event(at("10:00", days=n % 7), "data_session", msisdn=f"{n % 20}", data_mb=mb) for n, mb in sizes))
+    in_gigabytes = rows.withColumn("data_mb", F.col("data_mb") / 1024)
+    scores = [values(outliers.scored_days(each), "date", "msisdn", "score") for each in (rows, in_gigabytes)]
+    assert [row[2] for row in scores[0]] == pytest.approx([row[2] for row in scores[1]], abs=1e-6)
+
+
+def test_a_day_is_filed_under_its_masked_number_and_not_again_for_an_earlier_event():
+    # The number is made up.
+    first, earlier = event("10:00", msisdn="90000011234"), event("09:00", msisdn="90000011234")
+    ((event_id, _, kind, description),) = values(outliers.new_findings(outliers.scored_days(events(first)), events(first), cases()))
+    assert "subscriber 9000001**** on 2025-03-01" in description
+    both = events(first, earlier)
+    assert outliers.new_findings(outliers.scored_days(both), both, cases(case(event_id, kind))).isEmpty()
