@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellmeter.cli.arguments import (
     DATE,
@@ -15,12 +16,14 @@ from cellmeter.cli.arguments import (
     argument,
     number_argument,
     other_table,
+    settings_argument,
     source_table,
     target_table,
 )
 from cellmeter.functions import clock
-from cellmeter.jobs import anomaly_store, daily_table, event_store, minute_table
+from cellmeter.jobs import anomaly_store, daily_table, event_store, minute_table, retention, store_setup
 from cellmeter.jobs.daily_run import Retries, run_day
+from cellmeter.jobs.warehouse import Warehouse
 from cellmeter.models import outliers
 from cellmeter.operators import conformance
 from cellmeter.sources import layouts, topic
@@ -95,8 +98,29 @@ def check_events(spark: SparkSession, given: Namespace) -> None:
 
 def check_usage(spark: SparkSession, given: Namespace) -> None:
     """File an anomaly for each day on which a subscriber used far more than usual."""
-    days = outliers.unusual_days(source_table(spark, given, EVENTS).read())
-    anomaly_store.file_findings(outliers.as_findings(days), target_table(spark, given, ANOMALIES))
+    events, store = source_table(spark, given, EVENTS).read(), target_table(spark, given, ANOMALIES)
+    store.create()
+    findings = outliers.new_findings(outliers.scored_days(events, given.share), events, store.read())
+    anomaly_store.file_findings(findings, store)
+
+
+def setup_store(spark: SparkSession, given: Namespace) -> None:
+    """Create the four tables in a new store and load their history. Source and target are folders or databases."""
+    options = dict(given.option + given.source_option), dict(given.option + given.target_option)
+    report = store_setup.set_up(spark, given.source, given.target, dict(given.target_name), *options)
+    report.groupBy("table_name", "outcome").agg(F.sum("row_count").alias("rows")).sort("table_name", "outcome").show()
+
+
+def load_warehouse(spark: SparkSession, given: Namespace) -> None:
+    """Load stored events into the warehouse in the target folder or database, and keep its history right."""
+    Warehouse.at(spark, given.target, dict(given.option + given.target_option)).load(_events(spark, given))
+
+
+def expire_events(spark: SparkSession, given: Namespace) -> None:
+    """Delete old events from the source unless a case names them, and add their daily totals to the target."""
+    cases = other_table(spark, given, given.anomalies, ANOMALIES).read()
+    summary = target_table(spark, given, layouts.EXPIRED_TOTALS)
+    retention.expire(source_table(spark, given, EVENTS), cases, summary, given.before, given.journal)
 
 
 def _messages(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -114,6 +138,13 @@ _RETRIES = (
     number_argument("--retries", Retries.times, "how often to try a failed step again"),
     number_argument("--retry-pause", Retries.pause_seconds, "seconds between two tries"),
 )
+_SHARE = number_argument("--share", outliers.UNUSUAL_SHARE, "the share of all subscriber days to file")
+_TARGET_NAMES = settings_argument("--target-name", "what the target calls a table, such as anomalies=cases")
+_EXPIRY = (
+    argument("--before", required=True, type=clock.as_day, help="the first UTC day to keep"),
+    argument("--anomalies", required=True, help="the anomaly table, whose events are spared"),
+    argument("--journal", required=True, help="a durable folder that belongs to this job alone"),
+)
 
 COMMANDS = (
     Command(daily_stats, (DATE, *SOURCE_AND_TARGET)),
@@ -128,5 +159,8 @@ COMMANDS = (
     Command(publish_events, (*SOURCE_AND_TARGET, DATES)),
     Command(sketch_audience, (*SOURCE_AND_TARGET, DATES)),
     Command(check_events, (*SOURCE_AND_TARGET, REGIONS, DATES)),
-    Command(check_usage, SOURCE_AND_TARGET),
+    Command(check_usage, (*SOURCE_AND_TARGET, _SHARE)),
+    Command(setup_store, (*SOURCE_AND_TARGET, _TARGET_NAMES)),
+    Command(load_warehouse, (*SOURCE_AND_TARGET, DATES)),
+    Command(expire_events, (*SOURCE_AND_TARGET, *_EXPIRY)),
 )

@@ -7,15 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from cellmeter.cli.arguments import Command
+from cellmeter.cli.arguments import Command, settings_argument
 from cellmeter.plans.catalog import QUERIES
+from cellmeter.sources.layouts import NAME_SETTING_PREFIX
+from cellmeter.workspace import settings
 
 
 def query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show its first rows or write all of them."""
     function = QUERIES[given.name]
     parameters = {name: getattr(given, name) for name in _defaults(function) if name in given}
-    result = function(spark, given.data, **parameters)
+    with settings(spark, {NAME_SETTING_PREFIX + table: name for table, name in given.table_name}):
+        result = function(spark, given.data, **parameters)
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -29,6 +32,7 @@ def _add_queries(parser: ArgumentParser) -> None:
         purpose = inspect.getdoc(function)
         options = names.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         options.add_argument("--data", required=True, help="the folder of the tables, or a jdbc: URL")
+        settings_argument("--table-name", "what the data call a table, such as subscriber_events=events")(options)
         options.add_argument("--output", help="a new Parquet folder for the result")
         options.add_argument("--show", type=int, default=50, help="rows to print without --output (default 50)")
         for parameter, default in _defaults(function).items():

@@ -44,7 +44,7 @@ def busiest_first(*tie_breaks: str) -> list[Column]:
 
 
 def regional_stats(metrics: DataFrame) -> DataFrame:
-    """Daily statistics per event type and region. This also runs on a stream, in update mode."""
+    """Daily statistics per event type and region."""
     return _regional_sums(metrics).select(*DAILY_KEY, *_statistics())
 
 

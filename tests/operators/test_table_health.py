@@ -3,8 +3,8 @@ import math
 import random
 
 from cellmeter.operators import daily_health, metric_health
-from cellmeter.operators.delays import write_delays
-from tests.builders import DAY, NEXT_DAY, at, metric, metrics, regions, stat, stats
+from cellmeter.operators.delays import load_delays, write_delays
+from tests.builders import DAY, NEXT_DAY, at, event, events, metric, metrics, regions, stat, stats
 from tests.compare import values
 
 THIRD_DAY = dt.date(2025, 3, 3)
@@ -83,3 +83,9 @@ def test_drift_compares_the_days_that_both_tables_have():
         (DAY, "B", "only_stored"),
         (NEXT_DAY, "North", "only_metrics"),
     ]
+
+
+def test_load_delays_of_a_day_counted_by_hand():
+    loaded = [event("23:00", created_at=at("23:00", seconds=delay)) for delay in (-1, 2.5, 60, 3 * 3600)]
+    delays = load_delays(events(*loaded, event("23:00"), event(None, created_at=at("23:00"))))
+    assert values(delays) == [(DAY, 4, 2.5, 10_800.0, 10_800.0, 1)]

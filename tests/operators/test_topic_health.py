@@ -75,3 +75,36 @@ def test_an_id_is_the_same_if_any_of_its_messages_equals_the_stored_event():
         (DAY, "same", 1, 2),
         (NEXT_DAY, "only_topic", 1, 2),
     ]
+
+
+def test_throughput_counts_bytes_and_shares_per_hour_and_partition():
+    topic = messages(message("é", "10:00"), message("abc", "10:59"), message(None, "10:30"), message("", "11:00"), message("a", "10:00", topic_partition=1))
+    assert values(topic_health.throughput(topic)) == [
+        (at("10:00"), 0, 3, 5, 3, 0.75),
+        (at("10:00"), 1, 1, 1, 1, 0.25),
+        (at("11:00"), 0, 1, 0, 0, 1.0),
+    ]
+
+
+def test_a_longer_wait_loses_less():
+    arrivals = [("10:05", "10:05", 1.0), ("10:00:30", "10:06", 2.0), ("10:03:30", "10:06", 4.0), ("10:06", "10:06", 8.0)]
+    topic = messages(*(message(event(time, amount=amount), received) for time, received, amount in arrivals))
+    losses = topic_health.losses_by_wait(decoding.timed_events(topic), [60, 240, 241], batch_seconds=30)
+    assert values(losses, "wait_seconds", "late_events", "late_amount", "late_share") == [
+        (60, 2, 6.0, 0.5),
+        (240, 1, 2.0, 0.25),
+        (241, 0, 0.0, 0.0),
+    ]
+
+
+def test_routing_outcomes_span_the_offsets_of_each_partition_and_reason():
+    contents = [(0, event()), (0, None), (0, event()), (1, event()), (0, ""), (0, {})]
+    topic = messages(*(message(body, topic_partition=part, topic_offset=n) for n, (part, body) in enumerate(contents)))
+    triaged = decoding.triage(topic, decoding.unusable_reason())
+    outcomes = topic_health.routing_outcomes(triaged.where("reason is null"), triaged.where("reason is not null"))
+    assert values(outcomes) == [
+        (0, "accepted", 2, 0, 2),
+        (0, "empty", 2, 1, 4),
+        (0, "no_event_id", 1, 5, 5),
+        (1, "accepted", 1, 3, 3),
+    ]

@@ -14,7 +14,7 @@ from cellmeter.plans.catalog import QUERIES
 from cellmeter.plans.folders import read, topic_messages
 from cellmeter.schemas import EVENT_FIELDS
 from cellmeter.sources.layouts import ANOMALIES, EVENTS
-from tests.builders import at, data_files, event, events
+from tests.builders import at, data_files, event, events, write_table
 from tests.compare import assert_same, plan, records, run_sql, values
 
 
@@ -33,7 +33,13 @@ def test_filters_reach_the_scan(spark, data_dir, name, filters):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("mask_subscriber", 0), ("minute_metrics", 1), ("daily_stats_preview", 2), ("subscriber_profile", 2)],
+    [
+        ("mask_subscriber", 0),
+        ("minute_metrics", 1),
+        ("daily_stats_preview", 2),
+        ("subscriber_profile", 2),
+        ("data_availability", 3),
+    ],
 )
 def test_one_scan_of_the_needed_columns_feeds_few_shuffles(spark, data_dir, name, shuffles):
     text = plan(QUERIES[name](spark, data_dir))
@@ -58,6 +64,18 @@ def test_the_work_for_a_single_number_is_spread_over_the_tasks(configure, operat
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_daily_statistics_from_events_average_the_minutes_and_not_the_events(spark, tmp_path):
+    calls = [("10:00:01", 60, "North"), ("10:00:59", 120, "North"), ("10:01", 540, "North"), ("10:00", 1080, "South")]
+    write_table(tmp_path, EVENTS, [event(time, "call", duration_seconds=s, region=region) for time, s, region in calls])
+    stats = QUERIES["daily_stats_from_events"](spark, str(tmp_path))
+    assert values(stats, "event_type", "region", "total_events", "total_duration_hours", "avg_duration_seconds") == [
+        ("call", "ALL", 4, 0.5, 600.0),
+        ("call", "North", 3, 0.2, 360.0),
+        ("call", "South", 1, 0.3, 1080.0),
+        ("most_active", "North", 3, 0.2, 360.0),
+    ]
+
+
 def test_published_messages_decode_to_the_stored_events(spark, data_dir):
     published = QUERIES["publish_events_json"](spark, data_dir)
     assert_same(published.select(*EVENT_FIELDS), read(spark, data_dir, EVENTS).select(*EVENT_FIELDS))
@@ -87,10 +105,17 @@ def test_every_broken_rule_is_filed_and_a_second_run_adds_nothing(spark, data_di
     assert added == [broken_rules, 0]
 
 
-def test_each_unusual_day_is_filed_as_an_anomaly(spark, data_dir, tmp_path):
+def test_the_top_hundredth_of_days_is_filed_beside_the_stored_cases_and_is_rich_in_fraud(spark, data_dir, tmp_path):
     days = QUERIES["unusual_subscriber_days"](spark, data_dir, out_dir=str(tmp_path))
-    assert not days.isEmpty()
-    assert_same(read(spark, str(tmp_path), ANOMALIES).select("event_id"), days.select("event_id"))
+    ranked = sorted(records(days), key=lambda day: (-day["score"], day["date"], day["msisdn"]))
+    top = -(-len(ranked) // 100)
+    assert [day["unusual"] for day in ranked] == [True] * top + [False] * (len(ranked) - top)
+    assert sum(day["is_fraud"] for day in ranked[:top]) >= 0.05 * sum(day["is_fraud"] for day in ranked)
+
+    on_file = read(spark, str(tmp_path), ANOMALIES)
+    assert_same(on_file.where("not anomaly_type <=> 'unusual_day'"), read(spark, data_dir, ANOMALIES))
+    filed = values(on_file.where("anomaly_type = 'unusual_day'"), "event_id")
+    assert filed == sorted((day["case_event_id"],) for day in ranked[:top])
 
 
 def test_running_the_whole_flow_again_changes_no_file(spark, data_dir, tmp_path):

@@ -15,7 +15,7 @@ COMMANDS = {
     "live-metrics": ("topic_messages", "--distinct --wait 60 --preview"),
     "live-audience": ("topic_messages", "--start 2025-03-31"),
     "live-daily-totals": ("real_time_metrics", ""),
-    "live-events": ("topic_messages", "--memory 3600 --source-option maxFilesPerTrigger=1"),
+    "live-events": ("topic_messages", "--source-option maxFilesPerTrigger=1"),
     "live-routing": ("topic_messages", "--quarantine {out}/quarantine"),
     "live-sessions": ("topic_messages", "--from-topic --gap 600"),
     "live-subscribers": ("subscriber_events", ""),
@@ -39,7 +39,8 @@ COMMANDS = {
     "publish-events": ("subscriber_events", "--date 2025-03-29"),
     "sketch-audience": ("subscriber_events", "--date 2025-03-29"),
     "check-events": ("subscriber_events", "--regions {data}/region_weights.parquet"),
-    "check-usage": ("subscriber_events", ""),
+    "check-usage": ("subscriber_events", "--share 0.02"),
+    "load-warehouse": ("subscriber_events", "--date 2025-03-29"),
 }
 
 
@@ -49,7 +50,21 @@ def run(data_dir, tmp_path):
     return lambda line: cli.main([word.format(data=data_dir, out=tmp_path) for word in line.split()])
 
 
-@pytest.mark.parametrize("name", [command.name for command in (*live.COMMANDS, *batch.COMMANDS)])
+def test_every_command_is_tried():
+    assert {command.name for command in (*live.COMMANDS, *batch.COMMANDS)} == {*COMMANDS, "setup-store", "expire-events"}
+
+
+def test_a_new_store_can_be_queried_under_its_names_and_have_its_events_expired(spark, run, tmp_path):
+    assert run("setup-store --source {data} --target {out} --target-name anomalies=cases") == 0
+    assert run("query anomaly_impact --data {out} --table-name subscriber_events=events --table-name anomalies=cases") == 0
+    stored = spark.read.parquet(f"{tmp_path}/events.parquet").count()
+    tables = "--source {out}/events.parquet --anomalies {out}/cases.parquet --target {out}/totals"
+    assert run(f"expire-events {tables} --journal {{out}}/journal --before 2025-02-10") == 0
+    (expired,) = spark.read.parquet(f"{tmp_path}/totals").groupBy().sum("events").first()
+    assert 0 < expired == stored - spark.read.parquet(f"{tmp_path}/events.parquet").count()
+
+
+@pytest.mark.parametrize("name", COMMANDS)
 def test_every_job_writes_its_target(run, tmp_path, name):
     source, arguments = COMMANDS[name]
     stream = "--checkpoint {out}/checkpoint --once" if name.startswith("live") else ""
@@ -67,8 +82,8 @@ def test_the_whole_flow_runs_against_a_database(spark, run, data_dir, tmp_path,
     assert run(f"catch-up --source {url} --target {url} @{{out}}/login") == 0
 
     minutes = open_table(spark, url, METRICS).read()
-    with_rejects = minutes.drop("id").unionByName(spark.read.jdbc(url, "real_time_metrics_rejects"))
-    assert_same(with_rejects.drop("processed_at"), run_sql(sql.statement("stream_minute_metrics"), data_dir))
+    assert not spark.read.jdbc(url, "real_time_metrics_rejects").isEmpty()
+    assert_same(minutes.drop("id", "processed_at"), run_sql(sql.statement("stream_minute_metrics"), data_dir))
     assert_same(open_table(spark, url, DAILY_STATS).read().select(*DAILY_STAT.names), daily.daily_stats(minutes))
     assert run(f"query daily_report --data {url} --date 2025-03-30") == 0
     assert "most_active" in capsys.readouterr().out
