@@ -11,6 +11,7 @@ totalled per minute while they stream in, rolled up per day, checked, reported o
 ``streaming``  Structured Streaming jobs
 ``plans``      ready-made queries over a folder of tables
 ``cli``        the command line
+``llm``        optional and apart from the rest: preparing a text corpus for language models
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

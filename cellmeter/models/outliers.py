@@ -83,8 +83,8 @@ def days_with_case(events: DataFrame, cases: DataFrame, anomaly_type: str) -> Da
 
 def _lump_sizes(events: DataFrame) -> dict[str, float]:
     """A sum varies by chance like a count of lumps whose size is the mean square of its terms over their mean."""
-    terms = [(F.lit(name), _plausible(F.when(is_type(kind), F.col(field)))) for name, (kind, field) in SUMMED.items()]
-    values = events.select(F.inline(F.array(*(F.struct(*term).cast("struct<measure string, value double>") for term in terms))))
+    terms = [_plausible(F.when(is_type(kind), F.col(field))).alias(name) for name, (kind, field) in SUMMED.items()]
+    values = events.select(*terms).unpivot([], list(SUMMED), "measure", "value")
     # One row per measure and power of two.
     histogram = (
         values.where(F.col("value") > 0)
@@ -119,7 +119,9 @@ def _plausible(total: Column) -> Column:
     return F.when((total > 0) & (total < float("inf")), total).otherwise(0.0)
 
 
-def _departure(measure: str, prior_root: float | None, prior_value: float | None, lump: float, prior_days: int) -> Column:
+def _departure(
+    measure: str, prior_root: float | None, prior_value: float | None, lump: float, prior_days: int
+) -> Column:
     """How far a day's measure lies above normal, given the mean of its root and of itself over everyone."""
     history = Window.partitionBy("msisdn")
     value, root = F.col(measure), F.sqrt(measure)

@@ -89,9 +89,9 @@ def with_neighbours(
     # A calm event, or one at a rim, is seated in each nearby slice. A null seat is the one in its own piece.
     seats = F.when(depth <= 2 * rows, nearby).otherwise(F.array())
     seats = F.when(F.col("is_crowded"), F.array_append(seats, F.lit(None).cast("long"))).otherwise(seats)
-    in_own_piece = F.col("nearby").isNull()
+    in_own_piece, is_guest = F.col("nearby").isNull(), F.col("nearby") != F.col("slice")
     seated = {
-        "is_context": F.when(in_own_piece, depth <= rows).otherwise((F.col("nearby") != F.col("slice")) | (depth > rows)),
+        "is_context": F.when(in_own_piece, depth <= rows).otherwise(is_guest | (depth > rows)),
         "slice": F.coalesce("nearby", "slice"),
         "piece": F.when(in_own_piece, F.col("piece")).otherwise(0),
     }

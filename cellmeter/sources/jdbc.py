@@ -64,7 +64,8 @@ class JdbcTable(Table):
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTING_PREFIX)
         }
-        settings = {**DEFAULT_OPTIONS, **OTHER_TIMEOUTS.get(url.split(":")[1], TIMEOUTS), **of_session, **(options or {})}
+        timeouts = OTHER_TIMEOUTS.get(url.split(":")[1], TIMEOUTS)
+        settings = {**DEFAULT_OPTIONS, **timeouts, **of_session, **(options or {})}
         self._table = settings.pop("dbtable", layout.stored_name(spark))
         self._rejects = f"{self._table}_rejects"
         self._content = [name for name in layout.schema.names if name != GENERATED_COLUMN]
@@ -86,7 +87,9 @@ class JdbcTable(Table):
     def read(self, parts: Collection | None = None) -> DataFrame:
         rows = self.layout.conform(self._reader(self._table).options(**self._strides(parts)).load())
         if self._database.has(self._rejects):
-            rows = self.layout.conform(rows.unionByName(self._reader(self._rejects).load(), allowMissingColumns=True))
+            # Spark filters these few rows itself, as not every database can compare text of unlimited length.
+            rejects = self._reader(self._rejects).option("pushDownPredicate", False).load()
+            rows = self.layout.conform(rows.unionByName(rejects, allowMissingColumns=True))
         return rows if parts is None else rows.where(self.layout.division.holds(parts))
 
     def last_day(self) -> dt.date | None:
@@ -162,7 +165,8 @@ class JdbcTable(Table):
     def _create_table(
         self, table: str, columns: Iterable[str], special: Mapping[str, str], constraints: Iterable[str] = ()
     ) -> None:
-        types = {name: special.get(name) or self._database.column_type(self.layout.schema[name].dataType) for name in columns}
+        schema = self.layout.schema
+        types = {name: special.get(name) or self._database.column_type(schema[name].dataType) for name in columns}
         parts = [*(f'"{name}" {kind}' for name, kind in types.items()), *constraints]
         self._database.commit(f"CREATE TABLE {table} ({', '.join(parts)})")
 

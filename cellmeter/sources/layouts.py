@@ -119,7 +119,9 @@ REFUSED_ROWS = Layout("refused_rows", schemas.REFUSED_ROW, ("table_name", "row_k
 EXPIRED_TOTALS = Layout("expired_totals", schemas.EXPIRED_TOTALS, _DAY)
 
 EVENT_FACTS = Layout("event_facts", schemas.EVENT_FACT, ("event_id",), ByDayOf("timestamp"))
-SUBSCRIBER_WEEKS = Layout("subscriber_weeks", schemas.SUBSCRIBER_WEEK, ("week", "msisdn"), ByDate("week", few_rows=False))
+SUBSCRIBER_WEEKS = Layout(
+    "subscriber_weeks", schemas.SUBSCRIBER_WEEK, ("week", "msisdn"), ByDate("week", few_rows=False)
+)
 SUBSCRIBER_VERSIONS = Layout("subscriber_versions", schemas.SUBSCRIBER_VERSION, ("msisdn",), ByHashOf("msisdn", 16))
 
 ANOMALIES = Layout("anomalies", schemas.ANOMALY, ("event_id", "anomaly_type"), primary_key="id")

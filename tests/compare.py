@@ -19,10 +19,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for layout in INPUT_TABLES:
-            path = Path(data_dir, f"{layout.name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(layout.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -12,7 +12,11 @@ from tests.database import new_database
 
 CUTOFF = dt.date(2025, 3, 3)
 SPARED = [event("2025-03-02", event_id="held", amount=1.0), event("2025-03-03"), event(None)]
-EXPIRING = [event("10:00", amount=2.0), event("2025-03-02", amount=4.0), event(None, amount=8.0, created_at=at("12:00"))]
+EXPIRING = [
+    event("10:00", amount=2.0),
+    event("2025-03-02", amount=4.0),
+    event(None, amount=8.0, created_at=at("12:00")),
+]
 OUTCOMES = [
     (None, "kept", 1, None),
     (DAY, "expired", 2, 10.0),

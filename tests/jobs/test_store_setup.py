@@ -25,7 +25,7 @@ def source(tmp_path) -> str:
 
 
 @pytest.mark.parametrize("in_database", [False, True])
-def test_every_row_is_loaded_or_refused_once_and_queries_find_the_tables(spark, configure, source, tmp_path, in_database):
+def test_every_row_is_loaded_or_refused_once_and_can_be_queried(spark, configure, source, tmp_path, in_database):
     target = new_database() if in_database else str(tmp_path / "new")
     for _ in range(2):
         assert values(set_up(spark, source, target, {"anomalies": "cases"})) == [

@@ -15,7 +15,8 @@ def seen(week: int, *regions: str | None) -> list[dict]:
     return [event(f"{WEEKS[week]}", region=region, amount=1.0) for region in regions]
 
 
-FIRST_RUN = [*seen(1, "B", "A"), *seen(2, "B"), *seen(3, "A", None, None), *seen(4, None), event(None), event(msisdn=None)]
+WITHOUT_VERSION = [event(None), event(msisdn=None)]
+FIRST_RUN = [*seen(1, "B", "A"), *seen(2, "B"), *seen(3, "A", None, None), *seen(4, None), *WITHOUT_VERSION]
 LATE = [*seen(0, "A"), *seen(2, "A")]
 MERGED = [(WEEKS[0], WEEKS[4], "A", 8), (WEEKS[4], None, None, 1)]
 

@@ -118,7 +118,6 @@ def test_fraud_features_of_a_day_that_is_cut_into_pieces_equal_plain_counting(mo
     seconds = sorted(random.Random(0).choices(range(0, 90_000, 30), k=2_500))
     rows = [event(at("00:00", seconds=second)) for second in seconds]
     described, _ = fraud.described(fraud.scorable(events(*rows)), hindsight=True)
-    assert values(described, "event_id", "follows_16", "precedes_16") == [
-        (row["event_id"], n >= 16 and seconds[n] - seconds[n - 16] <= 600, n < 2_484 and seconds[n + 16] - seconds[n] <= 600)
-        for n, row in enumerate(rows)
-    ]
+    close = [later - earlier <= 600 for earlier, later in zip(seconds, seconds[16:], strict=False)]
+    expected = zip((row["event_id"] for row in rows), [False] * 16 + close, close + [False] * 16, strict=True)
+    assert values(described, "event_id", "follows_16", "precedes_16") == list(expected)

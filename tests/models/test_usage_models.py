@@ -38,7 +38,8 @@ def test_a_crowd_and_an_outage_are_surprises_and_neither_the_evening_peak_nor_th
 
     so_far = rows.where(F.col("timestamp") < at(CUTOFF, hours=38, minutes=-30))
     clock_ahead = events(event(at(CUTOFF, days=30), created_at=at(CUTOFF, hours=20)))
-    assert values(forecast.surprises(so_far.union(clock_ahead), regions(North=1), CUTOFF), "hour_start", "score") == found
+    midweek = forecast.surprises(so_far.union(clock_ahead), regions(North=1), CUTOFF)
+    assert values(midweek, "hour_start", "score") == found
     for as_of, judged in ((at(CUTOFF, hours=14, minutes=59), 1), (at(CUTOFF, hours=15), 2), (at(CUTOFF, hours=39), 3)):
         assert forecast.surprises(so_far, regions(North=1), CUTOFF, as_of=as_of).count() == judged
 
@@ -88,8 +89,8 @@ def test_a_sudden_flood_is_unusual_and_a_machine_that_is_always_busy_is_not():
         for _ in range(count)
     ]
     spoilers = [event("10:00", "data_session", data_mb=size) for size in (float("nan"), -1e9)]
-    days = outliers.scored_days(events(*rows, *spoilers))
-    assert values(days.where("score >= 5"), "date", "msisdn", "measure", "observed") == [(DAY, "7", "outgoing_sms", 80.0)]
+    days = outliers.scored_days(events(*rows, *spoilers)).where("score >= 5")
+    assert values(days, "date", "msisdn", "measure", "observed") == [(DAY, "7", "outgoing_sms", 80.0)]
 
 
 def test_scores_do_not_depend_on_the_unit_of_the_megabytes():
@@ -104,7 +105,8 @@ def test_scores_do_not_depend_on_the_unit_of_the_megabytes():
 def test_a_day_is_filed_under_its_masked_number_and_not_again_for_an_earlier_event():
     # The number is made up.
     first, earlier = event("10:00", msisdn="90000011234"), event("09:00", msisdn="90000011234")
-    ((event_id, _, kind, description),) = values(outliers.new_findings(outliers.scored_days(events(first)), events(first), cases()))
+    findings = outliers.new_findings(outliers.scored_days(events(first)), events(first), cases())
+    ((event_id, _, kind, description),) = values(findings)
     assert "subscriber 9000001**** on 2025-03-01" in description
     both = events(first, earlier)
     assert outliers.new_findings(outliers.scored_days(both), both, cases(case(event_id, kind))).isEmpty()

@@ -78,7 +78,8 @@ def test_an_id_is_the_same_if_any_of_its_messages_equals_the_stored_event():
 
 
 def test_throughput_counts_bytes_and_shares_per_hour_and_partition():
-    topic = messages(message("é", "10:00"), message("abc", "10:59"), message(None, "10:30"), message("", "11:00"), message("a", "10:00", topic_partition=1))
+    first_partition = [message("é", "10:00"), message("abc", "10:59"), message(None, "10:30"), message("", "11:00")]
+    topic = messages(*first_partition, message("a", "10:00", topic_partition=1))
     assert values(topic_health.throughput(topic)) == [
         (at("10:00"), 0, 3, 5, 3, 0.75),
         (at("10:00"), 1, 1, 1, 1, 0.25),
@@ -87,7 +88,7 @@ def test_throughput_counts_bytes_and_shares_per_hour_and_partition():
 
 
 def test_a_longer_wait_loses_less():
-    arrivals = [("10:05", "10:05", 1.0), ("10:00:30", "10:06", 2.0), ("10:03:30", "10:06", 4.0), ("10:06", "10:06", 8.0)]
+    arrivals = [("10:05", "10:05", 1.0), ("10:00", "10:06", 2.0), ("10:03:30", "10:06", 4.0), ("10:06", "10:06", 8.0)]
     topic = messages(*(message(event(time, amount=amount), received) for time, received, amount in arrivals))
     losses = topic_health.losses_by_wait(decoding.timed_events(topic), [60, 240, 241], batch_seconds=30)
     assert values(losses, "wait_seconds", "late_events", "late_amount", "late_share") == [

@@ -42,7 +42,8 @@ def test_the_event_feed_forgets_no_id_and_takes_a_partition_that_lags_by_weeks(l
 
 def test_events_of_an_unset_clock_are_not_late_in_the_first_batch(live_job):
     times = ["0001-01-02T00:00", "1970-01-01T00:00+06:00"]
-    totals, sessions = live_job(metrics.start_minute_metrics, MESSAGES, METRICS), live_job(subscribers.start_sessions, EVENTS, layouts.SESSIONS)
+    totals = live_job(metrics.start_minute_metrics, MESSAGES, METRICS)
+    sessions = live_job(subscribers.start_sessions, EVENTS, layouts.SESSIONS)
     totals.deliver(sent(*times, "10:00"))
     sessions.deliver(map(event, [*times, "10:00"]))
     expected = [(at(time),) for time in times]

@@ -93,7 +93,11 @@ def test_interrupted_runs_leave_the_same_table_as_one_run(live_job, name):
 def test_each_message_is_routed_once_whichever_output_fails(spark, live_job, tmp_path):
     quarantine = ParquetTable(spark, str(tmp_path / "quarantine"), layouts.QUARANTINE)
     outputs = {}
-    job = live_job(lambda rows, _, options: ingest.start_routing(rows, **outputs, options=options), MESSAGES, layouts.ROUTED_EVENTS)
+
+    def start(stream, _, options):
+        return ingest.start_routing(stream, outputs["events"], outputs["quarantine"], options)
+
+    job = live_job(start, MESSAGES, layouts.ROUTED_EVENTS)
     tables, good, bad = {"events": job.target, "quarantine": quarantine}, [], []
     for failing, after_writing in itertools.product(tables, (True, False)):
         good += [message(event()), message(event())]

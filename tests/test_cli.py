@@ -51,12 +51,14 @@ def run(data_dir, tmp_path):
 
 
 def test_every_command_is_tried():
-    assert {command.name for command in (*live.COMMANDS, *batch.COMMANDS)} == {*COMMANDS, "setup-store", "expire-events"}
+    names = {command.name for command in (*live.COMMANDS, *batch.COMMANDS)}
+    assert names == {*COMMANDS, "setup-store", "expire-events"}
 
 
 def test_a_new_store_can_be_queried_under_its_names_and_have_its_events_expired(spark, run, tmp_path):
     assert run("setup-store --source {data} --target {out} --target-name anomalies=cases") == 0
-    assert run("query anomaly_impact --data {out} --table-name subscriber_events=events --table-name anomalies=cases") == 0
+    names = "--table-name subscriber_events=events --table-name anomalies=cases"
+    assert run(f"query anomaly_impact --data {{out}} {names}") == 0
     stored = spark.read.parquet(f"{tmp_path}/events.parquet").count()
     tables = "--source {out}/events.parquet --anomalies {out}/cases.parquet --target {out}/totals"
     assert run(f"expire-events {tables} --journal {{out}}/journal --before 2025-02-10") == 0
