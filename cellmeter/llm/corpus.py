@@ -60,7 +60,7 @@ def map_texts(rows: DataFrame, kernel: Kernel, schema: str, budget: int = PORTIO
     return _mapped(rows, kernel, schema, lambda batch: text_portions(batch["text"], budget))
 
 
-def _mapped(rows: DataFrame, kernel: Kernel, schema: str, cut: Callable[[pa.RecordBatch], Iterable[slice]]) -> DataFrame:
+def _mapped(rows: DataFrame, kernel: Kernel, schema: str, cut: Callable[..., Iterable[slice]]) -> DataFrame:
     wanted = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,11 +156,12 @@ def _held_items(hits: DataFrame, match: TemplateMatch) -> DataFrame:
     pairings = _distinct(F.transform("slots", lambda slot: F.xxhash64(slot["expected"], slot["found"])))
     one_to_one = F.least(_distinct(F.col("slots.expected")), _distinct(F.col("slots.found")))
     unchanged = F.filter("tokens", lambda each: each["expected"] == each["found"])
+    covered = _distinct(F.flatten(F.collect_set(F.array_distinct("tokens.place"))))
     judged = (
         alignments.where(one_to_one >= match.min_consistency * pairings - 1e-9)
         .groupBy("doc_key", "item", "item_tokens")
         .agg(
-            (_distinct(F.flatten(F.collect_list(F.array_distinct("tokens.place")))) / F.col("item_tokens")).alias("coverage"),
+            (covered / F.col("item_tokens")).alias("coverage"),
             F.max(_distinct(unchanged["place"])).alias("identical"),
             F.max(F.array_size(unchanged) < F.array_size("tokens")).alias("reparameterised"),
         )

@@ -67,8 +67,8 @@ class Canonicaliser:
         line_starts = np.append(0, np.flatnonzero(units == NEWLINE) + 1)
 
         kinds = np.full(len(values), WORD, np.int8)
-        first, second = units[starts], units[starts + 1]
-        capitalised = np.flatnonzero(self._is_capital.take(first) & ~self._is_capital.take(second) & (ends - starts > 1))
+        first, goes_on_small = units[starts], (ends - starts > 1) & ~self._is_capital.take(units[starts + 1])
+        capitalised = np.flatnonzero(self._is_capital.take(first) & goes_on_small)
         kinds[capitalised[~_among(values[capitalised], self._openers)]] = NAME
         kinds[(self._classes.take(first) == _DIGIT) | _among(values, self._numbers)] = NUMBER
         bounds = np.searchsorted(starts, line_starts[texts.lines.bounds])
@@ -80,7 +80,8 @@ class Canonicaliser:
         classes = self._classes.take(units)
         between_digits = np.flatnonzero((classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT)) + 1
         classes[between_digits[np.isin(units[between_digits], list(b".,:/"))]] = _DIGIT
-        edges = np.flatnonzero(np.concatenate([[True], (classes[1:] != classes[:-1]) | (classes[1:] == _IDEOGRAPH), [True]]))
+        begins = (classes[1:] != classes[:-1]) | (classes[1:] == _IDEOGRAPH)
+        edges = np.flatnonzero(np.pad(begins, 1, constant_values=True))
         is_token = classes[edges[:-1]] != _GAP
         starts, ends = edges[:-1][is_token], edges[1:][is_token]
         return hash_bytes(self._folded.take(units).view(np.uint8), 2 * starts, 2 * ends), starts, ends

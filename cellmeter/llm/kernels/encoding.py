@@ -18,7 +18,7 @@ CACHE_IDS = 1 << 23
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # A made-up text with every kind of neighbourhood that a cut can have.
-_PROBE = "It's 12.5, we'll go.\nA.b,c  d,\n\n e.g. x\t\ty...\r\nZ  é　 中 'tis (q).  \n"
+_PROBE = "It's 12.5, we'll go.\nA.b,c  d,\n\n e.g. x\t\ty...\r\nZ\xa0 é\u3000 中 'tis (q).  \n"
 
 
 class CachingEncoder:

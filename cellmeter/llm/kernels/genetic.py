@@ -86,8 +86,9 @@ class Island:
                 current, room = current + 1, self._capacity
             length = sizes[bisect_left(sizes, room + 1) - 1]
             if length < room < self._capacity:
-                halves = (sizes[at] for at in range(bisect_left(sizes, room / 2), bisect_left(sizes, room)))
-                length = next((size for size in halves if len(waiting.get(room - size, ())) > (2 * size == room)), length)
+                larger = (sizes[at] for at in range(bisect_left(sizes, room / 2), bisect_left(sizes, room)))
+                paired = (size for size in larger if len(waiting.get(room - size, ())) > (2 * size == room))
+                length = next(paired, length)
             bins[waiting[length].pop()], room = current, room - length
             if not waiting[length]:
                 del waiting[length], sizes[bisect_left(sizes, length)]

@@ -9,6 +9,7 @@ The most frequent words are symbols of their own, and the others share symbols b
 chain has a fixed size and can be broadcast, while the vocabulary has every word of the corpus and stays a table.
 """
 
+import io
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.llm.corpus import keyed, map_batches, map_texts, whole_text, with_findings
@@ -97,6 +98,22 @@ class LanguageModel:
 
         return with_findings(docs, findings, columns)
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that other applications can score with it."""
+        arrays = self.chain._asdict() | self.lexicon._asdict()
+        packed = io.BytesIO()
+        np.savez(packed, totals=[self.train_tokens, self.distinct_tokens], **arrays)
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        parameters = self.vocabulary.sparkSession.createDataFrame(pa.table({"arrays": [packed.getvalue()]}))
+        parameters.write.parquet(f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        arrays = np.load(io.BytesIO(spark.read.parquet(f"{path}/parameters").first()["arrays"]))
+        chain, lexicon = (kind(*(arrays[name] for name in kind._fields)) for kind in (Chain, Lexicon))
+        return cls(chain, lexicon, spark.read.parquet(f"{path}/vocabulary"), *arrays["totals"].tolist())
+
 
 def train_language_model(docs: DataFrame, states: int = 8, iterations: int = 6, seed: int = 0) -> LanguageModel:
     """Count all words, then re-estimate the chain ``iterations`` times, each time from all tokens of all rows.

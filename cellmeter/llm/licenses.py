@@ -79,7 +79,8 @@ def _matches(docs: DataFrame, templates: DataFrame | None, containment: float, s
         raise ValueError("containment must be above 0 and at most 1")
     if templates is None:
         templates = literal_rows(docs.sparkSession, TEMPLATES, "label string, text string")
-    wording = templates.select(F.xxhash64("label", "text").alias("template"), "label", words_of(whole_text()).alias("words"))
+    template = F.xxhash64("label", "text").alias("template")
+    wording = templates.select(template, "label", words_of(whole_text()).alias("words"))
     template_tokens = store(_tokens(wording))
     (last_place,) = template_tokens.agg(F.max("place")).first()
     vocabulary = store(template_tokens.select("token").distinct())
@@ -131,7 +132,7 @@ def _words(docs: DataFrame) -> DataFrame:
 def _tokens(rows: DataFrame) -> DataFrame:
     """In place of ``words``, a row for each ``token`` with the ``place`` of its first word."""
     following = F.slice("words", 2, F.array_size("words")).alias("following")
-    pairs = rows.select(*rows.drop("words").columns, F.posexplode(F.arrays_zip("words", following)).alias("place", "pair"))
+    pairs = rows.select("*", F.posexplode(F.arrays_zip("words", following)).alias("place", "pair")).drop("words")
     token = F.concat_ws(" ", "pair.words", "pair.following")
     return pairs.where(F.col("pair.following").isNotNull()).withColumn("token", token).drop("pair")
 

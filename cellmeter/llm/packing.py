@@ -84,7 +84,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evo
         )
         for epoch in range(evolution.epochs):
             islands = store(_evolved(_after_migration(islands, pools, evolution), epoch, capacity, evolution))
-        winners = islands.groupBy("pool").agg(F.min_by(F.col("population")[0], F.struct("cost", "island")).alias("bins"))
+        best = F.min_by(F.col("population")[0], F.struct("cost", "island"))
+        winners = islands.groupBy("pool").agg(best.alias("bins"))
         places = materialize(_places(pooled.join(winners, "pool"), pools), "sequence-places")
     return numbered.drop("sequence_id", "offset").join(places.withColumnRenamed("row", row), row).drop(row)
 
@@ -137,7 +138,8 @@ def _evolved(islands: DataFrame, epoch: int, capacity: int, evolution: Evolution
         for pool, number, lengths, stored in _rows(batch, "pool", "island", "lengths", "population"):
             random = np.random.default_rng([evolution.seed, pool.as_py(), number.as_py(), epoch])
             island = Island(lengths.values.to_numpy(), capacity, random)
-            population = [np.frombuffer(bins, np.int32) for bins in stored.as_py()] or island.founders(evolution.population)
+            population = [np.frombuffer(bins, np.int32) for bins in stored.as_py()]
+            population = population or island.founders(evolution.population)
             population = island.evolve(population, evolution.population, evolution.generations)
             populations.append([bins.tobytes() for bins in population])
             costs.append(island.cost(population[0]))

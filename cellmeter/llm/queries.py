@@ -9,7 +9,7 @@ from cellmeter.llm.language_model import train_language_model
 from cellmeter.llm.licenses import scan_licenses
 from cellmeter.llm.line_templates import drop_template_lines
 from cellmeter.llm.near_duplicates import TensoredMinHash, group_near_duplicates
-from cellmeter.llm.packing import pack, token_pieces
+from cellmeter.llm.packing import pack, sequences, token_pieces
 from cellmeter.llm.passages import drop_repeated_passages
 from cellmeter.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
 from cellmeter.llm.sharding import shuffle_into_shards
@@ -62,14 +62,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scored = model.score(docs)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = model.score(docs).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the paragraphs and passages of earlier ones, and what was cut."""
     cleaned = drop_repeated_passages(documents(spark, data_dir))
-    return cleaned.select("doc_id", (F.col("removed_words") > 0).alias("has_repeats"), "removed_words", "repeats", "text")
+    has_repeats = (F.col("removed_words") > 0).alias("has_repeats")
+    return cleaned.select("doc_id", has_repeats, "removed_words", "repeats", "text")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_plan(documents(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of the packed sequences, with the documents in each."""
+    return sequences(pack(token_pieces(documents(spark, data_dir), Tokenizer(spark, TOKENIZER_FILE, tokenizer_dir))))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of some documents, with a checksum in place of their ids."""
     pieces = token_pieces(docs, Tokenizer(docs.sparkSession, TOKENIZER_FILE, tokenizer_dir))

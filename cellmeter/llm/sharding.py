@@ -40,7 +40,8 @@ def shuffle_into_shards(
     targets_per_shard = max(1, partitions // shards)
     sources = max(1, min(partitions, MAX_PARTITIONS**2 // (shards * targets_per_shard)))
 
-    rows = docs.withColumn(ticket, F.xxhash64(F.lit(seed), doc_key())).withColumn(source, F.pmod(ticket, F.lit(sources)))
+    rows = docs.withColumn(ticket, F.xxhash64(F.lit(seed), doc_key()))
+    rows = rows.withColumn(source, F.pmod(ticket, F.lit(sources)))
     counted = dict(rows.groupBy(source).count().collect())
     source_sizes = [counted.get(number, 0) for number in range(sources)]
     targets = [

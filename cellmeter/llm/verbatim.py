@@ -103,7 +103,7 @@ def _repeated_anchors(texts: DataFrame, runs: VerbatimRuns) -> DataFrame:
 def _like_another(compared: DataFrame, reach: int, store: Store) -> DataFrame:
     """A run that its anchor's first place lacks can equal only other such runs. They lie at the ends of passages."""
     lead = F.col("lead")
-    around = F.substring("before", 1, lead * _DIGEST.itemsize), F.substring("after", 1, (reach - lead) * _DIGEST.itemsize)
+    around = _nearest(F.col("before"), lead), _nearest(F.col("after"), reach - lead)
     others = (
         compared.where((F.col("least_lead") > 0) | (F.col("most_lead") < reach))
         .withColumn("lead", F.explode(F.lit(list(range(reach + 1)))))
@@ -117,17 +117,18 @@ def _like_another(compared: DataFrame, reach: int, store: Store) -> DataFrame:
     return others.join(owners, "run").withColumns({"most_lead": lead, "least_lead": lead})
 
 
+def _nearest(flank: Column, words: Column) -> Column:
+    return F.substring(flank, 1, words * _DIGEST.itemsize)
+
+
 def _words_in(flank: str) -> Column:
     return (F.length(flank) / _DIGEST.itemsize).cast("int")
 
 
 def _agreeing_words(flank: str) -> Column:
     """For how many words, going outwards from the anchor, a flank equals that of the first document."""
-    own, first, size = F.col(flank), F.col("first")[flank], _DIGEST.itemsize
-    length = _words_in(flank)
-    agreeing = F.filter(
-        F.sequence(F.lit(0), length), lambda words: F.substring(own, 1, words * size) == F.substring(first, 1, words * size)
-    )
+    own, first, length = F.col(flank), F.col("first")[flank], _words_in(flank)
+    agreeing = F.filter(F.sequence(F.lit(0), length), lambda words: _nearest(own, words) == _nearest(first, words))
     return F.when(own == first, length).otherwise(F.array_max(agreeing))
 
 

@@ -22,7 +22,7 @@ def with_changed_words(text: str, places: Iterable[int], seed: object) -> str:
     return " ".join(words)
 
 
-def corpus(texts: Sequence[str | None], ids: Sequence[int | None] | None = None, id_column: str = "doc_id") -> DataFrame:
+def corpus(texts: Sequence[str | None], ids: Sequence | None = None, id_column: str = "doc_id") -> DataFrame:
     """The texts as documents, numbered from 0 unless ``ids`` are given."""
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
     return SparkSession.active().createDataFrame(pa.table({id_column: ids, "text": pa.array(texts, pa.string())}))

@@ -10,17 +10,19 @@ ESSAY = prose(120, "essay")
 
 
 def among_prose(*passages: str):
-    return corpus([f"{prose(30, number)} {passage} {prose(30, -number - 1)}" for number, passage in enumerate(passages)])
+    return corpus([f"{prose(30, n)} {passage} {prose(30, -n)}" for n, passage in enumerate(passages, 1)])
 
 
 def test_an_item_is_found_whatever_its_case_punctuation_and_line_breaks():
-    docs = among_prose(ITEM, ITEM.upper(), ITEM.lower(), ITEM.title(), f"“{ITEM.replace(',', ' —').replace(' ', chr(10))}”")
+    typeset = "“" + ITEM.replace(",", " —").replace(" ", "\n") + "”"
+    docs = among_prose(ITEM, ITEM.upper(), ITEM.lower(), ITEM.title(), typeset)
     found = values(flag_contaminated(docs, benchmark(ESSAY, ITEM, ITEM)), "item_ids", "coverage", "reparameterised")
     assert found == [([1, 2], 1.0, False)] * 5
 
 
 def test_other_names_numbers_and_units_do_not_hide_an_item():
-    docs = among_prose(QUESTION.format("Éva", "Tom", "1,250.5", "seven", "miles"), QUESTION.format("Bob", "Ann", 3, 4, "m"))
+    slots = [("Éva", "Tom", "1,250.5", "seven", "miles"), ("Bob", "Ann", 3, 4, "m")]
+    docs = among_prose(*(QUESTION.format(*filling) for filling in slots))
     assert values(flag_contaminated(docs, benchmark(ITEM)), "coverage", "reparameterised") == [(1.0, True)] * 2
 
 
@@ -36,8 +38,9 @@ def test_thirteen_words_of_a_long_item_contaminate_and_twelve_do_not():
 
 
 def test_short_items_match_whole_and_trivial_ones_never():
-    items = benchmark("what colour is a ripe lemon", "Yes it is", None, "", "1 2 3 4 5 6 7 8 9", "今天天气很好我们去公园")
-    docs = among_prose("What colour is a ripe lemon?", "what colour is a ripe", "Yes it is", "9 8 7 6 5 4 3 2 1", "他说今天天气很好，我们去公园吧")
+    lemon, chinese = "what colour is a ripe lemon", "今天天气很好我们去公园"
+    items = benchmark(lemon, "Yes it is", None, "", "1 2 3 4 5 6 7 8 9", chinese)
+    docs = among_prose(lemon.capitalize(), lemon[:-6], "Yes it is", "9 8 7 6 5 4 3 2 1", f"他说{chinese}吧")
     assert column(flag_contaminated(docs, items), "item_ids") == [[0], [], [], [], [5]]
 
 

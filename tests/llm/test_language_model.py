@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from cellmeter.llm import language_model
-from cellmeter.llm.language_model import tokens_of, train_language_model
-from tests.compare import records
+from cellmeter.llm.language_model import LanguageModel, tokens_of, train_language_model
+from tests.compare import assert_same, records
 from tests.llm.corpora import column, corpus, prose
 
 
@@ -68,6 +68,12 @@ def test_the_model_does_not_depend_on_the_partitioning():
     np.testing.assert_allclose(one, other, rtol=1e-9)
 
 
+def test_a_saved_model_scores_as_before(spark, tmp_path):
+    model, docs = train_language_model(corpus(two_languages(6, 0)), iterations=1), corpus(two_languages(2, 1))
+    model.save(str(tmp_path))
+    assert_same(LanguageModel.load(spark, str(tmp_path)).score(docs), model.score(docs))
+
+
 def test_a_model_of_no_documents_gives_finite_scores():
     scored = train_language_model(corpus([]), iterations=1).score(corpus(["some words", None]))
     assert all(-math.inf < score < 0 for score in column(scored, "score"))

@@ -27,12 +27,14 @@ def test_the_join_finds_exactly_the_blocks_that_comparing_all_would(spark, perce
             if shared and 100 * shared >= percent * len(wanted):
                 expected.append((number, first, str(label), shared / len(wanted)))
 
-    given = literal_rows(spark, [(str(n), " ".join(each)) for n, each in enumerate(templates)], "label string, text string")
+    wording = [(str(label), " ".join(template)) for label, template in enumerate(templates)]
+    given = literal_rows(spark, wording, "label string, text string")
     assert values(matching_blocks(corpus([" ".join(text) for text in texts]), given, percent / 100)) == sorted(expected)
 
 
 def test_every_notice_is_found_in_a_wrapped_comment():
-    texts = [f"{prose(n * 7, n)}\n" + textwrap.fill(text, 30, subsequent_indent=" * ") for n, (_, text) in enumerate(TEMPLATES)]
+    comments = [textwrap.fill(text, 30, subsequent_indent=" * ") for _, text in TEMPLATES]
+    texts = [f"{prose(7 * number, number)}\n{comment}" for number, comment in enumerate(comments)]
     found = column(scan_licenses(corpus(texts)), "labels")
     assert all(label in labels.split(",") for (label, _), labels in zip(TEMPLATES, found, strict=True))
 

@@ -20,7 +20,8 @@ from tests.llm.corpora import benchmark, corpus, prose
 ITEM = prose(25, "item")
 PLAIN = prose(60, "plain")
 LONG = f"{prose(150_000, 'long')} {PLAIN} {ITEM} MIT license"
-ROWS = [(1, None), (2, ""), (3, " \n\t"), (4, PLAIN), (4, PLAIN), (4, "tie"), (None, PLAIN), (5, LONG), (6, "x" * 200_000)]
+ONE_WORD = "x" * 200_000
+ROWS = [(1, None), (2, ""), (3, " \n\t"), (4, PLAIN), (4, PLAIN), (4, "tie"), (None, PLAIN), (5, LONG), (6, ONE_WORD)]
 
 # Columns that the operators use for their own work, one with a dot, and one that cannot be compared.
 CLASHING = ["doc_key", "own_key", "Finding", "verdict", "row", "node", "ticket", "target", "words", "leaked", "a.b"]

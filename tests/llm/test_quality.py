@@ -3,7 +3,16 @@ import time
 import numpy as np
 import pytest
 
-from cellmeter.llm.quality import RULES, Document, Rule, cheapest_order, drop_low_quality, judge_quality, order_rules, verdict
+from cellmeter.llm.quality import (
+    RULES,
+    Document,
+    Rule,
+    cheapest_order,
+    drop_low_quality,
+    judge_quality,
+    order_rules,
+    verdict,
+)
 from tests.compare import values
 from tests.llm.corpora import column, corpus, prose
 

@@ -2,13 +2,13 @@
 
 import zlib
 
-import duckdb
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from cellmeter.llm import queries, sql
-from tests.compare import assert_same, records, values
+from cellmeter.llm.__main__ import main
+from tests.compare import assert_same, records, run_sql, values
 from tests.llm.corpora import benchmark, corpus, prose, with_changed_words
 
 STATEMENTS = {
@@ -27,9 +27,7 @@ def texts(spark, data_dir) -> dict[int, str]:
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_a_query_agrees_with_its_sql_when_every_join_is_a_shuffle(spark, configure, data_dir, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        assert_same(query(spark, data_dir), database.sql(STATEMENTS[query]).to_arrow_table())
+    assert_same(query(spark, data_dir), run_sql(STATEMENTS[query], data_dir))
 
 
 def test_each_text_arrives_in_its_shard_unchanged(spark, data_dir, texts):
@@ -75,6 +73,16 @@ def test_the_sample_is_packed_into_the_fewest_possible_sequences(spark, data_dir
     assert len({row["sequence_id"] for row in rows}) == -(-total // 2048)
 
 
+def test_the_command_line_writes_training_sequences_and_lists_its_jobs(spark, tmp_path, ids_of, capsys):
+    corpus(["one two"]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["training_sequences", "--data", str(tmp_path), "--output", str(tmp_path / "sequences")])
+    expected = np.array([*ids_of("one two"), 0], "<u4").tobytes()
+    assert values(spark.read.parquet(str(tmp_path / "sequences"))) == [(0, expected, [0], [0])]
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"])
+    assert "near_duplicate_groups" in capsys.readouterr().out
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, ids_of):
     bodies, item = [prose(200, number) for number in range(6)], prose(30, "item")
     pages = [f"Page {number} of the made-up archive\n{body}" for number, body in enumerate(bodies)]

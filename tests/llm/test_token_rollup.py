@@ -25,7 +25,7 @@ def test_after_every_batch_the_totals_equal_a_recount(spark, rollup, ids_of):
     for batch in range(4):
         gone = chance.sample(range(40), 8)
         rows = [
-            (number, chance.choice(["a", "a", "b", None]), chance.choice(["en", None]), prose(number % 9, batch) or None)
+            (number, chance.choice(["a", "b", None]), chance.choice(["en", None]), prose(number % 9, batch) or None)
             for number in chance.sample(range(30), 12)
         ]
         present = {number: row for number, row in present.items() if number not in gone} | {row[0]: row for row in rows}
