@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 from cellmeter.llm.corpus import edited, keyed, map_texts, unused_name, with_findings
 from cellmeter.llm.kernels.hashing import hash_runs, mixed
 from cellmeter.llm.kernels.ragged import bounds_of, from_lists, ranges, to_lists
+from cellmeter.llm.kernels.shingles import ShingleSets
 from cellmeter.llm.kernels.texts import Texts
 from cellmeter.llm.key_filter import filter_of_repeated
 from cellmeter.workspace import Store, materialize, scratch
 
 FIELD = "<*>"
 
+# Texts whose signatures differ in no more bits are near copies. Unrelated ones come so close once in 300,000 times.
+NEAR_COPY_BITS = 14
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -45,7 +49,7 @@ class TemplateTree:
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template`` with the number of different texts that have it, as ``documents``."""
     with scratch(docs.sparkSession, "line-templates") as store:
-        _, shapes, recurring = _parse(docs, tree, store)
+        _, shapes, recurring = _parse(docs, tree, store, signed=False)
         names = shapes.groupBy("template_id").agg(F.first("template").alias("template"))
         return materialize(recurring.join(names, "template_id").select("template", "documents"), "templates")
 
@@ -57,24 +61,32 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *,
     so no content leaves the corpus altogether. Lines end at line feeds. Blank lines always stay, a null text
     stays null, and a text that loses all its lines becomes empty.
     """
-    return _cut(docs, tree, keep_first, counter="removed_lines")
+    spared = F.col("text_id") == F.col("first.text_id") if keep_first else F.lit(False)
+    return _cut(docs, _doomed_lines(docs, tree, spared, signed=False), counter="removed_lines")
 
 
 def strip_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Like ``drop_template_lines``, but adds no column and leaves out the documents that it would make blank."""
+    """``drop_template_lines`` as a step before the removal of near duplicates.
+
+    Near copies of a template's first document keep it too. They would else be cut down to their edited lines, and
+    no longer be recognised as copies. No column is added, and a document that would become blank is left out.
+    """
+    spared = F.bit_count(F.col("signature").bitwiseXOR(F.col("first.signature"))) <= NEAR_COPY_BITS
     removed = unused_name(docs, "removed_lines")
-    stripped = _cut(docs, tree, keep_first=True, counter=removed)
+    stripped = _cut(docs, _doomed_lines(docs, tree, spared, signed=True), counter=removed)
     return stripped.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
 
 
-def _cut(docs: DataFrame, tree: TemplateTree, keep_first: bool, counter: str) -> DataFrame:
+def _doomed_lines(docs: DataFrame, tree: TemplateTree, spared: Column, *, signed: bool) -> DataFrame:
+    """The numbers of the ``lines`` to cut from each document."""
     with scratch(docs.sparkSession, "line-templates") as store:
-        uses, _, recurring = _parse(docs, tree, store)
-        doomed = uses.join(recurring, "template_id")
-        doomed = doomed.where(F.col("text_id") != F.col("first_text_id")) if keep_first else doomed
+        uses, _, recurring = _parse(docs, tree, store, signed=signed)
+        doomed = uses.join(recurring, "template_id").where(~spared)
         lines = F.array_sort(F.collect_set("line")).alias("lines")
-        findings = materialize(doomed.groupBy("doc_key").agg(lines), "template-lines")
+        return materialize(doomed.groupBy("doc_key").agg(lines), "template-lines")
 
+
+def _cut(docs: DataFrame, findings: DataFrame, counter: str) -> DataFrame:
     def columns(finding: Column) -> dict[str, Column]:
         removed = F.when(finding.isNull(), 0).otherwise(F.array_size(finding["lines"])).cast("long")
         return {"text": edited(F.col("text"), finding["lines"], _without_lines), counter: removed}
@@ -82,16 +94,16 @@ def _cut(docs: DataFrame, tree: TemplateTree, keep_first: bool, counter: str) ->
     return with_findings(docs, findings, columns)
 
 
-def _parse(docs: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _parse(docs: DataFrame, tree: TemplateTree, store: Store, *, signed: bool) -> tuple[DataFrame, ...]:
     """The template of each line, that of each distinct masked line, and the templates that recur."""
-    lines = store(_lines_in_busy_leaves(keyed(docs).withColumn("text_id", F.xxhash64("text")), tree))
+    lines = store(_lines_in_busy_leaves(keyed(docs).withColumn("text_id", F.xxhash64("text")), tree, signed))
     shapes = store(_generalised(lines, tree, store))
     uses = store(lines.drop("leaf", "tokens").join(shapes.drop("template"), "shape").drop("shape"))
     recurring = (
-        uses.groupBy("template_id", "text_id")
+        uses.groupBy("template_id", "text_id", "signature")
         .agg(F.min("doc_rank").alias("doc_rank"))
         .groupBy("template_id")
-        .agg(F.count("*").alias("documents"), F.min(F.struct("doc_rank", "text_id"))["text_id"].alias("first_text_id"))
+        .agg(F.count("*").alias("documents"), F.min(F.struct("doc_rank", "text_id", "signature")).alias("first"))
         .where(F.col("documents") >= tree.min_documents)
     )
     return uses, shapes, store(recurring)
@@ -120,8 +132,11 @@ class _ParsedLines:
         self.leaves = mixed(path + sizes.astype(np.uint64))
 
 
-def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The masked tokens of at least the lines whose leaf has enough lines for a template to recur."""
+def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree, signed: bool) -> DataFrame:
+    """The masked tokens of at least the lines whose leaf has enough lines for a template to recur.
+
+    If ``signed``, each line also has a ``signature`` of the word pairs of its whole text.
+    """
 
     def leaves(batch: pa.RecordBatch) -> dict:
         return {"leaf": _ParsedLines(batch["text"], tree.leading_tokens).leaves}
@@ -134,16 +149,21 @@ def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         index, starts, ends = parsed.index[chosen], parsed.starts[chosen], parsed.ends[chosen]
         owner, token = lines.owners()[index], ranges(starts, ends - starts)
         tokens = pc.if_else(parsed.masked[token], FIELD, parsed.texts.strings(words.starts[token], words.ends[token]))
+        signatures = np.zeros(batch.num_rows, np.uint64)
+        if signed:
+            pairs = ShingleSets.of(parsed.texts.word_hashes, words.bounds[:-1], words.bounds[1:], 2)
+            signatures = pairs.bit_signatures()
         return {
             **{name: batch[name].take(owner) for name in ("doc_key", "doc_rank", "text_id")},
+            "signature": signatures[owner],
             "line": index - lines.bounds[owner],
             "leaf": parsed.leaves[chosen],
             "shape": hash_runs(parsed.hashes, starts, ends),
             "tokens": to_lists(tokens, bounds_of(ends - starts)),
         }
 
-    schema = "doc_key long, doc_rank long, text_id long, line int, leaf long, shape long, tokens array<string>"
-    return map_texts(texts, spell_out, schema)
+    of_text = "doc_key long, doc_rank long, text_id long, signature long"
+    return map_texts(texts, spell_out, f"{of_text}, line int, leaf long, shape long, tokens array<string>")
 
 
 def _generalised(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:

@@ -1,6 +1,6 @@
 from cellmeter.llm.line_templates import drop_template_lines, recurring_templates, strip_boilerplate
 from tests.compare import values
-from tests.llm.corpora import column, corpus, prose
+from tests.llm.corpora import column, corpus, prose, with_changed_words
 
 # The names are made up.
 BYLINES = [f"Posted by {name} on 2024-03-0{day} in the news" for day, name in enumerate("Ann Bob Cy Di Ed Flo".split())]
@@ -33,5 +33,13 @@ def test_copies_repeats_within_a_text_and_rows_of_figures_are_no_boilerplate():
 
 
 def test_stripping_drops_only_the_documents_that_it_empties():
-    docs = corpus([*BYLINES, BYLINES[0], f"{BYLINES[1]}\n{BODIES[0]}", "", None])
-    assert values(strip_boilerplate(docs)) == [(0, BYLINES[0]), (6, BYLINES[0]), (7, BODIES[0]), (8, ""), (9, None)]
+    first = f"{BYLINES[0]}\n{prose(80, 'first')}"
+    docs = corpus([first, *BYLINES[1:], first, f"{BYLINES[1]}\n{BODIES[0]}", "", None])
+    assert values(strip_boilerplate(docs)) == [(0, first), (6, first), (7, BODIES[0]), (8, ""), (9, None)]
+
+
+def test_stripping_takes_the_boilerplate_from_near_copies_but_leaves_them_their_common_text():
+    story = "\n".join(prose(30, ("story", line)) for line in range(6))
+    bodies = [prose(80, "other"), *(with_changed_words(story, [20 * number], number) for number in range(8))]
+    texts = [f"{BYLINES[0]}\n{body}" for body in bodies]
+    assert column(strip_boilerplate(corpus(texts)), "text") == [texts[0], *bodies[1:]]
