@@ -18,7 +18,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without boilerplate lines, and ``n_chars`` to match. One that had nothing else goes."""
+    """The documents without boilerplate lines, and ``n_chars`` to match. One that had nothing else goes.
+
+    Copies keep their common text for the next stage to find. Null, blank and repeated rows pass unchanged in number.
+    """
     stripped = strip_boilerplate(docs)
     return stripped.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else stripped
 
