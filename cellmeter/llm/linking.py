@@ -5,8 +5,9 @@ is that key's pivot, and all nodes under the keys of one pivot are its neighbour
 anywhere are thus in one neighbourhood, and a node travels once per pivot instead of once per key or partner.
 
 1. Each neighbourhood is cut into blocks of bounded size that all hold the pivot. A task compares the whole sets
-   of a block and returns at most one link per node. That settles every neighbourhood that is a single block, and
-   every larger one whose nodes end up in one component, in linear time.
+   of a block and returns at most one link per node. Large neighbourhoods overlap heavily, so a node sits in only a
+   few of those. That settles every neighbourhood that is a single block, and every larger one whose nodes end up in
+   one component, in linear time.
 2. In the others, the strays outside the main component meet every block, so no colliding pair stays undecided.
    This costs strays times members, in blocks, and is dear only for huge crowds that are almost similar enough.
 """
@@ -17,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.llm.components import connected_components, moved
@@ -28,8 +29,14 @@ from cellmeter.llm.key_filter import KeyFilter, filter_of
 from cellmeter.workspace import Store
 
 # On average a block holds no more than this many nodes, and no more than this many shingles.
-BLOCK_NODES = 512
-BLOCK_SHINGLES = 1 << 19
+BLOCK_NODES = 128
+BLOCK_SHINGLES = 1 << 17
+
+# In the first step, a node sits in this many of its large neighbourhoods. The second step does not rely on it.
+LARGE_SEATS = 3
+
+# The blocks of the second step are this many times larger, since each is sent to many tasks.
+STRAY_BLOCK_FACTOR = 4
 
 SetSource = Callable[[KeyFilter], DataFrame]
 
@@ -41,10 +48,10 @@ def similar_groups(keys: DataFrame, sets: SetSource, threshold: float, store: St
     ``node`` and ``shingles`` for at least the nodes that pass a filter. Either may repeat rows.
     """
     members = store(_neighbourhoods(keys, store))
-    members = members.join(store(members.groupBy("crowd").agg(_blocks_for("share").alias("blocks"))), "crowd")
-    own_blocks = F.when(F.col("node") == F.col("crowd"), _every("blocks")).otherwise(F.array(_one_of("blocks")))
-    seats = members.select("crowd", "node", own_blocks.alias("cells"))
-    groups = connected_components(_links(seats, sets(filter_of(members.select("node"))), threshold), store)
+    sizes = store(members.groupBy("crowd").agg(_blocks_for("share").alias("blocks")))
+    members = store(members.join(sizes, "crowd"))
+    links = _links(_first_seats(members), sets(filter_of(members.select("node"))), threshold)
+    groups = connected_components(links, store)
 
     unsettled = store(_unsettled(members.where(F.col("blocks") > 1), groups, store))
     if unsettled.isEmpty():
@@ -62,6 +69,15 @@ def _neighbourhoods(keys: DataFrame, store: Store) -> DataFrame:
     return keys.join(pivots, "key").select("crowd", "node", share.alias("share")).distinct()
 
 
+def _first_seats(members: DataFrame) -> DataFrame:
+    """The ``cells`` of each node in a crowd: one of its blocks, or all of them for the pivot."""
+    is_pivot, is_large = F.col("node") == F.col("crowd"), F.col("blocks") > 1
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("blocks"), "crowd"))
+    cells = F.when(is_pivot, _every("blocks")).otherwise(F.array(_one_of("blocks")))
+    seated = members.withColumn("rank", rank).where(is_pivot | ~is_large | (F.col("rank") <= LARGE_SEATS))
+    return seated.select("crowd", "node", cells.alias("cells"))
+
+
 def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
     """The nodes of the neighbourhoods with several components, and whether each is a ``stray``.
 
@@ -82,8 +98,9 @@ def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame
 
 def _stray_seats(unsettled: DataFrame, store: Store) -> DataFrame:
     """Seats in a grid of cells: a column for each block of a crowd, and a row for each block of its strays."""
+    share = F.col("share") / STRAY_BLOCK_FACTOR
     grids = unsettled.groupBy("crowd").agg(
-        _blocks_for("share").alias("columns"), _blocks_for(F.when(F.col("stray"), F.col("share"))).alias("rows")
+        _blocks_for(share).alias("columns"), _blocks_for(F.when(F.col("stray"), share)).alias("rows")
     )
     own_column = F.transform(_every("rows"), lambda row: row * F.col("columns") + _one_of("columns"))
     own_row = F.transform(_every("columns"), lambda column: _one_of("rows") * F.col("columns") + column)

@@ -17,7 +17,7 @@ def family(size: int, words: int, most_changes: int, seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("block_nodes", [linking.BLOCK_NODES, 8])
+@pytest.mark.parametrize("block_nodes", [linking.BLOCK_NODES, 3])
 def test_groups_equal_those_from_comparing_all_pairs(monkeypatch, block_nodes):
     monkeypatch.setattr(linking, "BLOCK_NODES", block_nodes)
     texts = family(200, 150, 6, seed=0) + [text for seed in range(1, 80) for text in family(5, 20 + 3 * seed, 4, seed)]
@@ -28,6 +28,13 @@ def test_groups_equal_those_from_comparing_all_pairs(monkeypatch, block_nodes):
     assert values(group_near_duplicates(corpus(texts)).drop("text")) == expected
 
 
+def test_a_third_of_all_documents_nearly_equal_are_grouped_in_one_linear_step(monkeypatch):
+    monkeypatch.setattr(linking, "_stray_seats", None)
+    original = prose(200, "hot")
+    texts = [prose(30, n) if n % 3 else with_changed_words(original, [n % 200], n) for n in range(6_000)]
+    assert column(group_near_duplicates(corpus(texts)), "component_id") == [n if n % 3 else 0 for n in range(6_000)]
+
+
 def test_the_threshold_itself_links_and_links_are_followed():
     texts = [prose(count + 4, 0) for count in (100, 80, 64, 51)]
     assert column(group_near_duplicates(corpus(texts)), "component_id") == [0, 0, 0, 3]
