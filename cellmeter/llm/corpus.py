@@ -82,7 +82,7 @@ def edited(text: Column, cuts: Column, edit: Callable[[pa.Array, pa.Array], pa.A
         return pa.concat_arrays([edit(texts[portion], places[portion]) for portion in text_portions(texts)])
 
     # Declared nondeterministic, so that a filter on the result does not make Spark edit each text twice.
-    result = run.asNondeterministic()(F.when(cuts.isNotNull(), text), cuts)
+    result = run.asNondeterministic()(F.when(cuts.isNotNull(), text.cast("string")), cuts)
     return F.when(cuts.isNull(), text).otherwise(result)
 
 

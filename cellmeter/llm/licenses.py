@@ -126,7 +126,7 @@ def _containment_join(blocks: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _words(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_key().alias("doc_key"), "doc_id", words_of(whole_text()).alias("words"))
+    return docs.select(doc_key().alias("doc_key"), F.col("doc_id").cast("long"), words_of(whole_text()).alias("words"))
 
 
 def _tokens(rows: DataFrame) -> DataFrame:
