@@ -121,7 +121,7 @@ class ParquetTable(Table):
         kept = self._others(rows, parts)
         emptied = set(parts) - set(self.layout.parts_of(kept))
         self._rewrite(kept)
-        for path in self._paths_of(emptied) if emptied else ():
+        for path in self._folders_of(emptied):
             self._scan([]).write.mode("overwrite").parquet(path)
 
     def _others(self, rows: DataFrame, parts: Collection) -> DataFrame:
@@ -156,9 +156,10 @@ class ParquetTable(Table):
 
     def _paths_of(self, parts: Collection) -> list[str]:
         """The folders of these parts, so that the rest of a long history is not even listed."""
+        return self._folders_of(parts) if self._folder.has(f"{self.layout.division.label}=*") else [self.path]
+
+    def _folders_of(self, parts: Collection) -> list[str]:
         label = self.layout.division.label
-        if not self._folder.has(f"{label}=*"):
-            return [self.path]
         names = {f"{label}={NULL_PART if part is None else part}" for part in parts}
         return [f"{self.path}/{name}" for name in names if self._folder.has(name)]
 

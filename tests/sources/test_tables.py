@@ -94,6 +94,7 @@ def test_a_span_includes_its_start_and_not_its_end(new_table):
 
 def test_a_delete_removes_its_keys_even_if_they_are_a_whole_day(new_table):
     table, rows = new_table(EVENTS), [event(), event(), event("2025-03-02"), event(None)]
+    table.delete(events(*rows))
     table.append(events(*rows))
     for _ in range(2):
         table.delete(events(*rows[1:]))
