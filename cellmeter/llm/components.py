@@ -9,8 +9,8 @@ from cellmeter.workspace import Store
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` of the ``links`` (``node``, ``other``) with its ``component``, which is one of its nodes.
 
-    In each round every node moves to the neighbour, or itself, with the smallest hash, and nodes that meet
-    merge. A star vanishes in one round and any graph in about log n. A hub costs no task more than the others:
+    In each pass every node moves to the neighbour, or itself, with the smallest hash, and nodes that meet
+    merge. A star vanishes in one pass and any graph in about log n. A hub costs no task more than the others:
     its minimum is taken before the shuffle, and the joins between stored tables are split where they are skewed.
     """
     links = store(_distinct_links(links))

@@ -6,8 +6,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.workspace import scratch
-
 BITS_PER_KEY = 32
 MAX_WORDS = 1 << 21
 
@@ -36,18 +34,14 @@ class KeyFilter:
 
 def filter_of(keys: DataFrame) -> KeyFilter:
     """The filter of the keys in the only column of a stored table."""
-    keys = keys.toDF("key")
-    size = min(MAX_WORDS, 1 << (keys.count() * BITS_PER_KEY // 64).bit_length())
+    keys, count, context = keys.toDF("key"), keys.count(), keys.sparkSession.sparkContext
+    if count > 64 * MAX_WORDS:
+        # With more keys than bits, nearly all bits would be set.
+        return KeyFilter(context.broadcast(np.full(1, -1, np.int64)))
+    size = min(MAX_WORDS, 1 << (count * BITS_PER_KEY // 64).bit_length())
     word = F.col("key").bitwiseAND(size - 1)
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {field}) & 63))" for field in _BIT_FIELDS))
     filled = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return KeyFilter(keys.sparkSession.sparkContext.broadcast(words))
-
-
-def filter_of_repeated(keys: DataFrame, at_least: int = 2) -> KeyFilter:
-    """The filter of the keys that the only column of ``keys`` holds ``at_least`` times."""
-    counted = keys.toDF("key").groupBy("key").count()
-    with scratch(keys.sparkSession, "repeated-keys") as store:
-        return filter_of(store(counted.where(F.col("count") >= at_least).select("key")))
+    return KeyFilter(context.broadcast(words))

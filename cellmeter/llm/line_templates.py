@@ -9,6 +9,7 @@ the leading tokens. Within a leaf, the positions at which a line departs from it
 
 Log parsers compare each line with the templates seen so far, which depends on the order of the lines and puts a
 leaf in one task. Here a leaf counts its tokens by position instead, so a leaf of any size is spread over all tasks.
+As in any such tree, a field among the leading tokens is recognised only if it is masked.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,8 @@ from cellmeter.llm.kernels.hashing import hash_runs, mixed
 from cellmeter.llm.kernels.ragged import bounds_of, from_lists, ranges, to_lists
 from cellmeter.llm.kernels.shingles import ShingleSets
 from cellmeter.llm.kernels.texts import Texts
-from cellmeter.llm.key_filter import filter_of_repeated
+from cellmeter.llm.key_filter import filter_of
+from cellmeter.llm.repeats import repeated_keys
 from cellmeter.workspace import Store, materialize, scratch
 
 FIELD = "<*>"
@@ -96,7 +98,7 @@ def _cut(docs: DataFrame, findings: DataFrame, counter: str) -> DataFrame:
 
 def _parse(docs: DataFrame, tree: TemplateTree, store: Store, *, signed: bool) -> tuple[DataFrame, ...]:
     """The template of each line, that of each distinct masked line, and the templates that recur."""
-    lines = store(_lines_in_busy_leaves(keyed(docs).withColumn("text_id", F.xxhash64("text")), tree, signed))
+    lines = store(_lines_in_busy_leaves(keyed(docs).withColumn("text_id", F.xxhash64("text")), tree, signed, store))
     shapes = store(_generalised(lines, tree, store))
     uses = store(lines.drop("leaf", "tokens").join(shapes.drop("template"), "shape").drop("shape"))
     recurring = (
@@ -132,8 +134,8 @@ class _ParsedLines:
         self.leaves = mixed(path + sizes.astype(np.uint64))
 
 
-def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree, signed: bool) -> DataFrame:
-    """The masked tokens of at least the lines whose leaf has enough lines for a template to recur.
+def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree, signed: bool, store: Store) -> DataFrame:
+    """The masked tokens of the lines whose leaf has enough lines for a template to recur.
 
     If ``signed``, each line also has a ``signature`` of the word pairs of its whole text.
     """
@@ -141,11 +143,12 @@ def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree, signed: bool) ->
     def leaves(batch: pa.RecordBatch) -> dict:
         return {"leaf": _ParsedLines(batch["text"], tree.leading_tokens).leaves}
 
-    busy = filter_of_repeated(map_texts(texts.select("text"), leaves, "leaf long"), tree.min_documents)
+    busy = store(repeated_keys(map_texts(texts.select("text"), leaves, "leaf long"), "leaf", tree.min_documents))
+    maybe_busy = filter_of(busy)
 
     def spell_out(batch: pa.RecordBatch) -> dict:
         parsed = _ParsedLines(batch["text"], tree.leading_tokens)
-        chosen, words, lines = busy.passes(parsed.leaves), parsed.texts.words, parsed.texts.lines
+        chosen, words, lines = maybe_busy.passes(parsed.leaves), parsed.texts.words, parsed.texts.lines
         index, starts, ends = parsed.index[chosen], parsed.starts[chosen], parsed.ends[chosen]
         owner, token = lines.owners()[index], ranges(starts, ends - starts)
         tokens = pc.if_else(parsed.masked[token], FIELD, parsed.texts.strings(words.starts[token], words.ends[token]))
@@ -163,7 +166,8 @@ def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree, signed: bool) ->
         }
 
     of_text = "doc_key long, doc_rank long, text_id long, signature long"
-    return map_texts(texts, spell_out, f"{of_text}, line int, leaf long, shape long, tokens array<string>")
+    lines = map_texts(texts, spell_out, f"{of_text}, line int, leaf long, shape long, tokens array<string>")
+    return lines.join(busy.hint("merge"), "leaf", "left_semi")
 
 
 def _generalised(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:

@@ -8,8 +8,9 @@ anywhere are thus in one neighbourhood, and a node travels once per pivot instea
    of a block and returns at most one link per node. Large neighbourhoods overlap heavily, so a node sits in only a
    few of those. That settles every neighbourhood that is a single block, and every larger one whose nodes end up in
    one component, in linear time.
-2. In the others, the strays outside the main component meet every block, so no colliding pair stays undecided.
-   This costs strays times members, in blocks, and is dear only for huge crowds that are almost similar enough.
+2. In the others, nodes with too many shingles of their own are ruled out. The remaining strays outside the main
+   component meet every block, so no colliding pair stays undecided. This costs strays times members, in blocks, and
+   is dear only for huge crowds that are almost similar enough.
 """
 
 from collections.abc import Callable
@@ -26,6 +27,7 @@ from cellmeter.llm.corpus import map_batches
 from cellmeter.llm.kernels.ragged import bounds_of, from_lists
 from cellmeter.llm.kernels.shingles import ShingleSets
 from cellmeter.llm.key_filter import KeyFilter, filter_of
+from cellmeter.llm.loners import without_loners
 from cellmeter.workspace import Store
 
 # On average a block holds no more than this many nodes, and no more than this many shingles.
@@ -47,20 +49,26 @@ def similar_groups(keys: DataFrame, sets: SetSource, threshold: float, store: St
     ``keys`` has a row of ``key``, ``node`` and the ``size`` of its set for each key of a node. ``sets`` gives
     ``node`` and ``shingles`` for at least the nodes that pass a filter. Either may repeat rows.
     """
+    threshold = Fraction(threshold).limit_denominator(10**6)
     members = store(_neighbourhoods(keys, store))
     sizes = store(members.groupBy("crowd").agg(_blocks_for("share").alias("blocks")))
     members = store(members.join(sizes, "crowd"))
-    links = _links(_first_seats(members), sets(filter_of(members.select("node"))), threshold)
-    groups = connected_components(links, store)
+    groups = connected_components(_links(_first_seats(members), _sets_of(members, sets), threshold), store)
 
     unsettled = store(_unsettled(members.where(F.col("blocks") > 1), groups, store))
     if unsettled.isEmpty():
         return groups
-    links = _links(_stray_seats(unsettled, store), sets(filter_of(unsettled.select("node"))), threshold)
+    open_sets = store(_sets_of(unsettled, sets).join(unsettled.hint("merge"), "node", "left_semi"))
+    hopeful = store(unsettled.join(without_loners(open_sets, threshold), "node"))
+    links = _links(_stray_seats(hopeful, store), open_sets, threshold)
     merged = connected_components(moved(moved(links, "node", groups), "other", groups), store)
     return store(moved(groups, "component", merged).unionByName(merged.join(groups, "node", "left_anti")))
 
 
+def _sets_of(nodes: DataFrame, sets: SetSource) -> DataFrame:
+    return sets(filter_of(nodes.select("node"))).dropDuplicates(["node"])
+
+
 def _neighbourhoods(keys: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` once for each of its pivots, which names the ``crowd``, with the ``share`` of a block it takes."""
     extremes = keys.groupBy("key").agg(F.min("node").alias("crowd"), F.max("node").alias("last"))
@@ -105,12 +113,12 @@ def _stray_seats(unsettled: DataFrame, store: Store) -> DataFrame:
     own_column = F.transform(_every("rows"), lambda row: row * F.col("columns") + _one_of("columns"))
     own_row = F.transform(_every("columns"), lambda column: _one_of("rows") * F.col("columns") + column)
     cells = F.when(F.col("stray"), F.array_union(own_column, own_row)).otherwise(own_column)
-    return unsettled.join(store(grids), "crowd").select("crowd", "node", cells.alias("cells"))
+    with_strays = store(grids.where(F.col("rows") > 0))
+    return unsettled.join(with_strays, "crowd").select("crowd", "node", cells.alias("cells"))
 
 
-def _links(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _links(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Links of ``node`` and ``other`` that span the groups of similar sets in each cell."""
-    exact_threshold = Fraction(threshold).limit_denominator(10**6)
 
     def span(batch: pa.RecordBatch) -> dict:
         nodes, shingles = batch["sets"].flatten().flatten()
@@ -118,10 +126,10 @@ def _links(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         leaders = np.empty_like(nodes)
         for first, end in pairwise(bounds_of(batch["sets"].value_lengths().to_numpy())):
             cell = ShingleSets(shingles[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
-            leaders[first:end] = nodes[first + cell.leaders(exact_threshold)]
+            leaders[first:end] = nodes[first + cell.leaders(threshold)]
         return {"node": nodes[nodes != leaders], "other": leaders[nodes != leaders]}
 
-    seated = seats.join(sets.dropDuplicates(["node"]), "node").withColumn("cell", F.explode("cells"))
+    seated = seats.join(sets, "node").withColumn("cell", F.explode("cells"))
     cells = seated.select("crowd", "cell", "node", "shingles").repartition("crowd", "cell").groupBy("crowd", "cell")
     gathered = cells.agg(F.collect_list(F.struct("node", "shingles")).alias("sets"))
     return map_batches(gathered.select("sets"), span, "node long, other long")

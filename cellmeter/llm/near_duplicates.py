@@ -8,20 +8,19 @@ pair of them is the key of one table (Andoni and Indyk, 2006): m halves serve m(
 from dataclasses import dataclass
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.components import moved
-from cellmeter.llm.corpus import doc_key, doc_rank, map_batches, map_texts, whole_text, with_findings
-from cellmeter.llm.kernels.hashing import mixed
-from cellmeter.llm.kernels.ragged import from_lists, to_lists
+from cellmeter.llm.corpus import doc_key, doc_rank, map_texts, whole_text, with_findings
+from cellmeter.llm.kernels.ragged import to_lists
 from cellmeter.llm.kernels.shingles import ShingleSets
 from cellmeter.llm.kernels.texts import Texts
-from cellmeter.llm.key_filter import KeyFilter, filter_of_repeated
+from cellmeter.llm.key_filter import KeyFilter
 from cellmeter.llm.linking import similar_groups
-from cellmeter.workspace import materialize, scratch
+from cellmeter.llm.repeats import with_repeated
+from cellmeter.workspace import Store, materialize, scratch
 
 
 @dataclass(frozen=True)
@@ -77,10 +76,8 @@ def _groups(docs: DataFrame, minhash: TensoredMinHash) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), doc_key().alias("doc_key"), whole_text().alias("text"))
     with scratch(docs.sparkSession, "near-duplicates") as store:
         sketches = store(_sketches(texts, minhash))
-        nodes = store(sketches.where(F.col("size") > 0).select("node", "size", "halves").dropDuplicates(["node"]))
-        groups = similar_groups(
-            _table_keys(nodes, minhash.halves), lambda wanted: _sets(texts, minhash, wanted), minhash.threshold, store
-        )
+        keys = _table_keys(sketches, store)
+        groups = similar_groups(keys, lambda wanted: _sets(texts, minhash, wanted), minhash.threshold, store)
         own_node = F.when(F.col("size") > 0, F.col("node")).otherwise(F.col("doc_key"))
         members = sketches.select("doc_id", "doc_key", "size", own_node.alias("component")).distinct()
         members = store(moved(members, "component", groups))
@@ -104,19 +101,16 @@ def _sketches(texts: DataFrame, minhash: TensoredMinHash) -> DataFrame:
     return map_texts(texts, sketch, "doc_id long, doc_key long, node long, size long, halves array<long>")
 
 
-def _table_keys(nodes: DataFrame, halves: int) -> DataFrame:
+def _table_keys(sketches: DataFrame, store: Store) -> DataFrame:
     """The key of each node in each table, except those with a half that no other node has."""
-    shared_halves = filter_of_repeated(nodes.select(F.explode("halves")))
-    left, right = np.triu_indices(halves, 1)
-
-    def pair_up(batch: pa.RecordBatch) -> dict:
-        own = from_lists(batch["halves"])[0].view(np.uint64).reshape(-1, halves)
-        shared = shared_halves.passes(own)
-        row, table = np.nonzero(shared[:, left] & shared[:, right])
-        key = mixed(own[row, left[table]] + mixed(own[row, right[table]]))
-        return {"key": key, "node": batch["node"].take(row), "size": batch["size"].take(row)}
-
-    return map_batches(nodes, pair_up, "key long, node long, size long")
+    nodes = store(sketches.where(F.col("size") > 0).select("node", "size", "halves").dropDuplicates(["node"]))
+    halves = nodes.select("node", "size", F.explode("halves").alias("half"))
+    shared = with_repeated(halves, "half", store).groupBy("node", "size")
+    shared = store(shared.agg(F.sort_array(F.collect_list("half")).alias("halves")).where(F.size("halves") > 1))
+    # A half is a hash of its own number too, so equal pairs of halves are of the same table.
+    lefts = shared.select("*", F.posexplode("halves").alias("earlier", "left"))
+    pairs = lefts.select("node", "size", "left", F.explode(F.slice("halves", 1, F.col("earlier"))).alias("right"))
+    return pairs.select(F.xxhash64("left", "right").alias("key"), "node", "size")
 
 
 def _sets(texts: DataFrame, minhash: TensoredMinHash, wanted: KeyFilter) -> DataFrame:

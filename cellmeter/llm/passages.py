@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.llm.components import moved
-from cellmeter.llm.corpus import edited, keyed, map_batches, map_texts, with_findings
-from cellmeter.llm.kernels.ragged import bounds_of, from_lists, owners_of, to_lists
+from cellmeter.llm.corpus import edited, keyed, map_texts, with_findings
+from cellmeter.llm.kernels.ragged import bounds_of, owners_of, to_lists
 from cellmeter.llm.kernels.shingles import ShingleSets
 from cellmeter.llm.kernels.texts import Spans, Texts
-from cellmeter.llm.key_filter import KeyFilter, filter_of_repeated
+from cellmeter.llm.key_filter import KeyFilter
 from cellmeter.llm.linking import similar_groups
 from cellmeter.llm.verbatim import VerbatimRuns, verbatim_repeats
 from cellmeter.workspace import Store, materialize, scratch
@@ -92,7 +92,8 @@ def _similar_paragraphs(texts: DataFrame, minhash: ParagraphMinHash, store: Stor
         return map_texts(texts.select("text"), shingle, "node long, shingles array<long>")
 
     sketches = store(_sketches(texts, minhash))
-    groups = similar_groups(_band_keys(sketches), sets, minhash.threshold, store)
+    keys = sketches.select(F.explode("bands").alias("key"), "node", "size")
+    groups = similar_groups(keys, sets, minhash.threshold, store)
     paragraphs = sketches.drop("size", "bands").withColumnRenamed("node", "component")
     paragraphs = store(moved(paragraphs, "component", groups))
     first = F.min(F.struct("doc_rank", "doc_key")).alias("first")
@@ -121,19 +122,6 @@ def _sketches(texts: DataFrame, minhash: ParagraphMinHash) -> DataFrame:
     return map_texts(texts, sketch, schema)
 
 
-def _band_keys(sketches: DataFrame) -> DataFrame:
-    """The keys of each paragraph, without most of those that no other paragraph has."""
-    repeated = filter_of_repeated(sketches.select(F.explode("bands")))
-
-    def shared_keys(batch: pa.RecordBatch) -> dict:
-        keys, bounds = from_lists(batch["bands"])
-        shared = repeated.passes(keys)
-        row = owners_of(bounds)[shared]
-        return {"key": keys[shared], "node": batch["node"].take(row), "size": batch["size"].take(row)}
-
-    return map_batches(sketches.select("node", "size", "bands"), shared_keys, "key long, node long, size int")
-
-
 def _merged(spans: DataFrame) -> DataFrame:
     """Each document's spans in order, with those that overlap or touch made one."""
     in_order = Window.partitionBy("doc_key").orderBy("first_word", "end_word")

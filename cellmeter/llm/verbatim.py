@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.corpus import map_texts
 from cellmeter.llm.kernels.hashing import hash_runs
-from cellmeter.llm.kernels.ragged import bounds_of, ranges, to_binary
+from cellmeter.llm.kernels.ragged import owners_of, to_binary, to_lists
 from cellmeter.llm.kernels.texts import Texts, covered
-from cellmeter.llm.key_filter import filter_of_repeated
-from cellmeter.workspace import Store, broadcast_if_small
+from cellmeter.llm.repeats import with_repeated
+from cellmeter.workspace import Store, scratch
 
 # The words beside an anchor are compared by short digests, so about one cut in 65,000 reaches too far.
 _DIGEST = np.dtype(np.uint16)
@@ -50,7 +50,8 @@ class VerbatimRuns:
 
 def verbatim_repeats(texts: DataFrame, runs: VerbatimRuns, store: Store) -> DataFrame:
     """Overlapping spans from ``first_word`` to ``end_word`` that the earlier document ``source_id`` has too."""
-    places = store(_repeated_anchors(texts, runs))
+    with scratch(texts.sparkSession, "anchors") as briefly:
+        places = store(_repeated_anchors(texts, runs, briefly))
     firsts = places.groupBy("anchor").agg(
         F.min(F.struct("doc_rank", "doc_key", "before", "after")).alias("first"),
         (F.min("doc_key") != F.max("doc_key")).alias("shared"),
@@ -72,38 +73,42 @@ def verbatim_repeats(texts: DataFrame, runs: VerbatimRuns, store: Store) -> Data
     )
 
 
-def _repeated_anchors(texts: DataFrame, runs: VerbatimRuns) -> DataFrame:
-    """At least the places of the anchors that occur twice, with the words ``before`` and ``after``, nearest first."""
+def _repeated_anchors(texts: DataFrame, runs: VerbatimRuns, store: Store) -> DataFrame:
+    """The places of the anchors that occur twice, with digests of the words ``before`` and ``after``."""
 
-    def hashes(batch: pa.RecordBatch) -> dict:
-        return {"anchor": runs.anchors(Texts(batch["text"], lower_ascii=True))[1]}
-
-    repeated = filter_of_repeated(map_texts(texts.select("text"), hashes, "anchor long"))
-
-    def with_flanks(batch: pa.RecordBatch) -> dict:
+    def sketch(batch: pa.RecordBatch) -> dict:
         parsed = Texts(batch["text"], lower_ascii=True)
-        starts, anchors = runs.anchors(parsed)
-        shared = repeated.passes(anchors)
-        starts, bounds, reach = starts[shared], parsed.words.bounds, runs.words - runs.anchor_words
-        ends, owner = starts + runs.anchor_words, np.searchsorted(bounds, starts, "right") - 1
-        left, right = np.minimum(reach, starts - bounds[owner]), np.minimum(reach, bounds[owner + 1] - ends)
-        digests = parsed.word_hashes.astype(_DIGEST)
+        (starts, anchors), word_bounds = runs.anchors(parsed), parsed.words.bounds
+        bounds = np.searchsorted(starts, word_bounds)
         return {
-            **{name: batch[name].take(owner) for name in ("doc_key", "doc_rank")},
-            "anchor": anchors[shared],
-            "word": starts - bounds[owner],
-            "before": to_binary(digests[-ranges(1 - starts, left)], bounds_of(left)),
-            "after": to_binary(digests[ranges(ends, right)], bounds_of(right)),
+            **{name: batch[name] for name in ("doc_key", "doc_rank")},
+            "anchor": to_lists(anchors, bounds),
+            "word": to_lists(starts - word_bounds[owners_of(bounds)], bounds),
+            "digests": to_binary(parsed.word_hashes.astype(_DIGEST), word_bounds),
         }
 
-    schema = "doc_key long, doc_rank long, anchor long, word int, before binary, after binary"
-    return map_texts(texts, with_flanks, schema)
+    def digests(first_word: Column, words: Column | int) -> Column:
+        return F.substring("digests", 1 + first_word * _DIGEST.itemsize, words * _DIGEST.itemsize)
+
+    def with_flanks(place: Column) -> Column:
+        word, reach = place["word"], runs.words - runs.anchor_words
+        lead = F.least(word, F.lit(reach))
+        before, after = digests(word - lead, lead), digests(word + runs.anchor_words, reach)
+        return place.withField("before", before).withField("after", after)
+
+    schema = "doc_key long, doc_rank long, anchor array<long>, word array<int>, digests binary"
+    sketches = store(map_texts(texts, sketch, schema))
+    anchors = sketches.select("doc_key", F.inline(F.arrays_zip("anchor", "word")))
+    places = F.collect_set(F.struct("anchor", "word")).alias("places")
+    repeated = store(with_repeated(anchors, "anchor", store).repartition("doc_key").groupBy("doc_key").agg(places))
+    owners = sketches.drop("anchor", "word").join(repeated.hint("merge"), "doc_key")
+    return owners.select("doc_key", "doc_rank", F.inline(F.transform("places", with_flanks)))
 
 
 def _like_another(compared: DataFrame, reach: int, store: Store) -> DataFrame:
     """A run that its anchor's first place lacks can equal only other such runs. They lie at the ends of passages."""
     lead = F.col("lead")
-    around = _nearest(F.col("before"), lead), _nearest(F.col("after"), reach - lead)
+    around = _nearest("before", lead), _nearest("after", reach - lead)
     others = (
         compared.where((F.col("least_lead") > 0) | (F.col("most_lead") < reach))
         .withColumn("lead", F.explode(F.lit(list(range(reach + 1)))))
@@ -111,14 +116,15 @@ def _like_another(compared: DataFrame, reach: int, store: Store) -> DataFrame:
         .where(lead.between(reach - _words_in("after"), _words_in("before")))
         .select("doc_key", "doc_rank", "word", "lead", F.xxhash64("anchor", lead, *around).alias("run"))
     )
-    repeated_runs = store(others.groupBy("run").count().where(F.col("count") > 1))
-    others = store(others.join(broadcast_if_small(repeated_runs.select("run")), "run"))
+    others = store(with_repeated(others, "run", store))
     owners = store(others.groupBy("run").agg(F.min(F.struct("doc_rank", "doc_key")).alias("first")))
     return others.join(owners, "run").withColumns({"most_lead": lead, "least_lead": lead})
 
 
-def _nearest(flank: Column, words: Column) -> Column:
-    return F.substring(flank, 1, words * _DIGEST.itemsize)
+def _nearest(flank: str, words: Column) -> Column:
+    """So many words of a flank, counted from the anchor."""
+    size = words * _DIGEST.itemsize
+    return F.substring(flank, -size if flank.endswith("before") else F.lit(1), size)
 
 
 def _words_in(flank: str) -> Column:
@@ -127,9 +133,9 @@ def _words_in(flank: str) -> Column:
 
 def _agreeing_words(flank: str) -> Column:
     """For how many words, going outwards from the anchor, a flank equals that of the first document."""
-    own, first, length = F.col(flank), F.col("first")[flank], _words_in(flank)
-    agreeing = F.filter(F.sequence(F.lit(0), length), lambda words: _nearest(own, words) == _nearest(first, words))
-    return F.when(own == first, length).otherwise(F.array_max(agreeing))
+    first, length = f"first.{flank}", _words_in(flank)
+    agreeing = F.filter(F.sequence(F.lit(0), length), lambda words: _nearest(flank, words) == _nearest(first, words))
+    return F.when(F.col(flank) == F.col(first), length).otherwise(F.array_max(agreeing))
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:

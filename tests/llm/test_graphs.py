@@ -23,9 +23,9 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     assert all(expected[node] == expected[label] and found[expected[node]] == label for node, label in found.items())
 
 
-@pytest.mark.parametrize(("max_words", "strangers"), [(key_filter.MAX_WORDS, 0.01), (4, 1.0)])
+@pytest.mark.parametrize(("max_words", "strangers"), [(key_filter.MAX_WORDS, 0.01), (128, 1.0), (4, 1.0)])
 def test_a_filter_passes_all_its_keys_even_when_it_is_full(spark, monkeypatch, max_words, strangers):
     monkeypatch.setattr(key_filter, "MAX_WORDS", max_words)
     keys = spark.range(20_000).select(F.xxhash64("id"))
-    passes = key_filter.filter_of_repeated(keys.union(keys.limit(5_000))).passes(keys.toArrow()[0].to_numpy())
+    passes = key_filter.filter_of(keys.limit(5_000)).passes(keys.toArrow()[0].to_numpy())
     assert passes[:5_000].all() and passes[5_000:].mean() <= strangers

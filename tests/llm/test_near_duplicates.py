@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from cellmeter.llm import linking
+from cellmeter.llm import linking, loners
 from cellmeter.llm.near_duplicates import TensoredMinHash, drop_near_duplicates, group_near_duplicates
 from tests.compare import values
 from tests.llm.corpora import column, corpus, first_similar, prose, shingles, with_changed_words
@@ -35,6 +35,20 @@ def test_a_third_of_all_documents_nearly_equal_are_grouped_in_one_linear_step(mo
     assert column(group_near_duplicates(corpus(texts)), "component_id") == [n if n % 3 else 0 for n in range(6_000)]
 
 
+def test_pages_that_only_share_a_long_passage_are_ruled_out_before_the_second_step(monkeypatch):
+    def counted_seats(hopeful, store, seats=linking._stray_seats):
+        in_second_step.extend(values(hopeful.select("node").distinct()))
+        return seats(hopeful, store)
+
+    in_second_step = []
+    monkeypatch.setattr(linking, "_stray_seats", counted_seats)
+    monkeypatch.setattr(loners, "SHINGLES_PER_BUCKET", 20_000)
+    texts = [f"{prose(70, 'shared')} {prose(25, number)}" for number in range(2_000)]
+    texts += [f"{text} more" for text in texts[:20]]
+    assert column(group_near_duplicates(corpus(texts)), "component_id") == [*range(2_000), *range(20)]
+    assert 0 < len(in_second_step) <= 40
+
+
 def test_the_threshold_itself_links_and_links_are_followed():
     texts = [prose(count + 4, 0) for count in (100, 80, 64, 51)]
     assert column(group_near_duplicates(corpus(texts)), "component_id") == [0, 0, 0, 3]
