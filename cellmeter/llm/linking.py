@@ -58,7 +58,8 @@ def similar_groups(keys: DataFrame, sets: SetSource, threshold: float, store: St
     unsettled = store(_unsettled(members.where(F.col("blocks") > 1), groups, store))
     if unsettled.isEmpty():
         return groups
-    open_sets = store(_sets_of(unsettled, sets).join(unsettled.hint("merge"), "node", "left_semi"))
+    # Not a semi join, which Spark would move ahead of the step that collapses the copies of a set.
+    open_sets = store(_sets_of(unsettled, sets).join(unsettled.select("node").distinct(), "node"))
     hopeful = store(unsettled.join(without_loners(open_sets, threshold), "node"))
     links = _links(_stray_seats(hopeful, store), open_sets, threshold)
     merged = connected_components(moved(moved(links, "node", groups), "other", groups), store)
