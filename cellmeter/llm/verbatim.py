@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cellmeter.llm.corpus import map_texts
 from cellmeter.llm.kernels.hashing import hash_runs
-from cellmeter.llm.kernels.ragged import owners_of, to_binary, to_lists
-from cellmeter.llm.kernels.texts import Texts, covered
+from cellmeter.llm.kernels.ragged import owners_of, ranges, to_binary, to_lists
+from cellmeter.llm.kernels.texts import Texts
 from cellmeter.llm.repeats import with_repeated
 from cellmeter.workspace import Store, scratch
 
@@ -34,18 +34,17 @@ class VerbatimRuns:
         if not 0 < self.anchor_words <= self.words:
             raise ValueError(f"an anchor must fit into a run: {self}")
 
-    def anchors(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of each anchor."""
-        bounds, choices = texts.words.bounds, self.words - self.anchor_words + 1
-        long_enough = np.diff(bounds) >= self.words
-        if not long_enough.any():
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    def anchors(self, texts: Texts) -> dict[str, np.ndarray]:
+        """Each ``anchor`` and its first ``word``, and how many words its runs reach to its ``left`` and ``right``."""
+        bounds, reach = texts.words.bounds, self.words - self.anchor_words
         windows = hash_runs(texts.word_hashes, slice(-self.anchor_words), slice(self.anchor_words, None))
-        smallest = _sliding(np.minimum, windows, choices)
-        in_one_text = covered(len(smallest), bounds[:-1][long_enough], bounds[1:][long_enough] - self.words + 1)
-        # A window is the smallest of some run exactly if it equals the largest of the minima of its runs.
-        chosen = np.flatnonzero(windows == _sliding(np.maximum, np.pad(smallest * in_one_text, choices - 1), choices))
-        return chosen, windows[chosen]
+        # With its place in the lower half of each hash, a minimum tells where it is, and the leftmost wins a tie.
+        marked = windows >> 32 << 32 | np.arange(len(windows), dtype=np.uint64)
+        runs = ranges(bounds[:-1], np.maximum(np.diff(bounds) - self.words + 1, 0))
+        chosen = (_sliding_minimum(marked, reach + 1)[runs] % 2**32).astype(np.int64)
+        edges = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
+        word, first_run, last_run = chosen[edges[:-1]], runs[edges[:-1]], runs[edges[1:] - 1]
+        return {"anchor": windows[word], "word": word, "left": word - first_run, "right": last_run + reach - word}
 
 
 def verbatim_repeats(texts: DataFrame, runs: VerbatimRuns, store: Store) -> DataFrame:
@@ -78,42 +77,41 @@ def _repeated_anchors(texts: DataFrame, runs: VerbatimRuns, store: Store) -> Dat
 
     def sketch(batch: pa.RecordBatch) -> dict:
         parsed = Texts(batch["text"], lower_ascii=True)
-        (starts, anchors), word_bounds = runs.anchors(parsed), parsed.words.bounds
-        bounds = np.searchsorted(starts, word_bounds)
+        found, word_bounds = runs.anchors(parsed), parsed.words.bounds
+        bounds = np.searchsorted(found["word"], word_bounds)
+        found["word"] -= word_bounds[owners_of(bounds)]
         return {
             **{name: batch[name] for name in ("doc_key", "doc_rank")},
-            "anchor": to_lists(anchors, bounds),
-            "word": to_lists(starts - word_bounds[owners_of(bounds)], bounds),
+            **{name: to_lists(values, bounds) for name, values in found.items()},
             "digests": to_binary(parsed.word_hashes.astype(_DIGEST), word_bounds),
         }
 
-    def digests(first_word: Column, words: Column | int) -> Column:
+    def digests(first_word: Column, words: Column) -> Column:
         return F.substring("digests", 1 + first_word * _DIGEST.itemsize, words * _DIGEST.itemsize)
 
     def with_flanks(place: Column) -> Column:
-        word, reach = place["word"], runs.words - runs.anchor_words
-        lead = F.least(word, F.lit(reach))
-        before, after = digests(word - lead, lead), digests(word + runs.anchor_words, reach)
-        return place.withField("before", before).withField("after", after)
-
-    schema = "doc_key long, doc_rank long, anchor array<long>, word array<int>, digests binary"
-    sketches = store(map_texts(texts, sketch, schema))
-    anchors = sketches.select("doc_key", F.inline(F.arrays_zip("anchor", "word")))
-    places = F.collect_set(F.struct("anchor", "word")).alias("places")
+        word, left = place["word"], place["left"]
+        before, after = digests(word - left, left), digests(word + runs.anchor_words, place["right"])
+        return place.withField("before", before).withField("after", after).dropFields("left", "right")
+
+    lists = {"anchor": "long", "word": "int", "left": "int", "right": "int"}
+    schema = "".join(f"{name} array<{kind}>, " for name, kind in lists.items())
+    sketches = store(map_texts(texts, sketch, schema + "doc_key long, doc_rank long, digests binary"))
+    anchors = sketches.select("doc_key", F.inline(F.arrays_zip(*lists)))
+    places = F.collect_set(F.struct(*lists)).alias("places")
     repeated = store(with_repeated(anchors, "anchor", store).repartition("doc_key").groupBy("doc_key").agg(places))
-    owners = sketches.drop("anchor", "word").join(repeated.hint("merge"), "doc_key")
+    owners = sketches.drop(*lists).join(repeated.hint("merge"), "doc_key")
     return owners.select("doc_key", "doc_rank", F.inline(F.transform("places", with_flanks)))
 
 
 def _like_another(compared: DataFrame, reach: int, store: Store) -> DataFrame:
     """A run that its anchor's first place lacks can equal only other such runs. They lie at the ends of passages."""
-    lead = F.col("lead")
+    lead, least, most = F.col("lead"), reach - _words_in("after"), _words_in("before")
     around = _nearest("before", lead), _nearest("after", reach - lead)
     others = (
-        compared.where((F.col("least_lead") > 0) | (F.col("most_lead") < reach))
-        .withColumn("lead", F.explode(F.lit(list(range(reach + 1)))))
+        compared.where((F.col("least_lead") > least) | (F.col("most_lead") < most))
+        .withColumn("lead", F.explode(F.sequence(least, most)))
         .where(~lead.between(F.col("least_lead"), F.col("most_lead")))
-        .where(lead.between(reach - _words_in("after"), _words_in("before")))
         .select("doc_key", "doc_rank", "word", "lead", F.xxhash64("anchor", lead, *around).alias("run"))
     )
     others = store(with_repeated(others, "run", store))
@@ -138,10 +136,10 @@ def _agreeing_words(flank: str) -> Column:
     return F.when(F.col(flank) == F.col(first), length).otherwise(F.array_max(agreeing))
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` consecutive values, in log2(width) passes."""
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` consecutive values, in log2(width) passes."""
     reached = 1
     while reached < width:
         step = min(reached, width - reached)
-        values, reached = extreme(values[:-step], values[step:]), reached + step
+        values, reached = np.minimum(values[:-step], values[step:]), reached + step
     return values
