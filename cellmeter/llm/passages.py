@@ -57,7 +57,7 @@ def drop_repeated_passages(
     """Cut out of ``text`` what a document with a smaller id has too, and add ``repeats`` and ``removed_words``.
 
     ``repeats`` lists the cuts: ``first_word`` and ``end_word`` in the old text, from 0 and without the end, and
-    the ``source_id`` of the first document that has some of it. Words are compared with A to Z in lower case.
+    the ``source_id`` of an earlier document that has some of it. Words are compared with A to Z in lower case.
     What repeats only within one document stays, also if its row is repeated. A null text stays null, and a text
     that loses all its words becomes blank. With ``runs=None``, only whole paragraphs are cut.
     """

@@ -107,16 +107,25 @@ def _repeated_anchors(texts: DataFrame, runs: VerbatimRuns, store: Store) -> Dat
 def _like_another(compared: DataFrame, reach: int, store: Store) -> DataFrame:
     """A run that its anchor's first place lacks can equal only other such runs. They lie at the ends of passages."""
     lead, least, most = F.col("lead"), reach - _words_in("after"), _words_in("before")
+    unlike = compared.where((F.col("least_lead") > least) | (F.col("most_lead") < most)).drop("first")
+    unlike = store(_with_first(unlike.withColumn("stretch", F.xxhash64("anchor", "before", "after")), "stretch", store))
+    # Of equal stretches, only those of the first document are taken apart into runs.
+    is_first = F.col("doc_key") == F.col("first.doc_key")
+    whole = unlike.where(~is_first).withColumns({"most_lead": most, "least_lead": least})
+
     around = _nearest("before", lead), _nearest("after", reach - lead)
-    others = (
-        compared.where((F.col("least_lead") > least) | (F.col("most_lead") < most))
+    runs = (
+        unlike.where(is_first)
         .withColumn("lead", F.explode(F.sequence(least, most)))
         .where(~lead.between(F.col("least_lead"), F.col("most_lead")))
         .select("doc_key", "doc_rank", "word", "lead", F.xxhash64("anchor", lead, *around).alias("run"))
     )
-    others = store(with_repeated(others, "run", store))
-    owners = store(others.groupBy("run").agg(F.min(F.struct("doc_rank", "doc_key")).alias("first")))
-    return others.join(owners, "run").withColumns({"most_lead": lead, "least_lead": lead})
+    single = _with_first(store(with_repeated(runs, "run", store)), "run", store)
+    return whole.unionByName(single.withColumns({"most_lead": lead, "least_lead": lead}), allowMissingColumns=True)
+
+
+def _with_first(places: DataFrame, key: str, store: Store) -> DataFrame:
+    return places.join(store(places.groupBy(key).agg(F.min(F.struct("doc_rank", "doc_key")).alias("first"))), key)
 
 
 def _nearest(flank: str, words: Column) -> Column:

@@ -34,6 +34,20 @@ def test_a_passage_inside_other_words_is_cut_out_exactly_wherever_it_stands():
     assert (rows[31]["removed_words"], rows[1]["removed_words"], rows[1]["repeats"]) == (51, 0, [])
 
 
+def test_the_verbatim_search_cuts_exactly_the_words_of_runs_seen_before():
+    chance, texts = random.Random(0), [f"{prose(150, 0)} {'la ' * 70}{prose(60, 0)}"]
+    for number in range(1, 120):
+        edited = with_changed_words(chance.choice(texts), chance.sample(range(280), chance.randrange(3)), number % 5)
+        texts.append(edited)
+    chance.shuffle(texts)
+    firsts, expected = {}, []
+    for number, words in enumerate(map(str.split, texts)):
+        seen = [at for at in range(len(words) - 49) if firsts.setdefault(tuple(words[at : at + 50]), number) < number]
+        expected.append({at + skip for at in seen for skip in range(50)})
+    found = column(drop_repeated_passages(corpus(texts), ParagraphMinHash(min_words=1_000)), "repeats")
+    assert [{at for cut in cuts for at in range(cut["first_word"], cut["end_word"])} for cuts in found] == expected
+
+
 def test_a_run_is_found_although_an_even_earlier_document_has_most_of_it():
     passage = prose(50, 0)
     texts = [f"{prose(40, n)} {quoted} {prose(40, -n)}" for n, quoted in enumerate([prose(49, 0), passage, passage], 1)]
