@@ -35,7 +35,10 @@ class VerbatimRuns:
             raise ValueError(f"an anchor must fit into a run: {self}")
 
     def anchors(self, texts: Texts) -> dict[str, np.ndarray]:
-        """Each ``anchor`` and its first ``word``, and how many words its runs reach to its ``left`` and ``right``."""
+        """Each ``anchor`` and its first ``word``, and how many words its runs reach to its ``left`` and ``right``.
+
+        In periodic text, equal anchors with equal runs follow each other. They become one, of that ``extent`` in words.
+        """
         bounds, reach = texts.words.bounds, self.words - self.anchor_words
         windows = hash_runs(texts.word_hashes, slice(-self.anchor_words), slice(self.anchor_words, None))
         # With its place in the lower half of each hash, a minimum tells where it is, and the leftmost wins a tie.
@@ -44,7 +47,12 @@ class VerbatimRuns:
         chosen = (_sliding_minimum(marked, reach + 1)[runs] % 2**32).astype(np.int64)
         edges = np.flatnonzero(np.diff(chosen, prepend=-1, append=-1))
         word, first_run, last_run = chosen[edges[:-1]], runs[edges[:-1]], runs[edges[1:] - 1]
-        return {"anchor": windows[word], "word": word, "left": word - first_run, "right": last_run + reach - word}
+        stretch = hash_runs(texts.word_hashes, first_run, last_run + self.words)
+        is_new = np.ones(len(word), bool)
+        is_new[1:] = (stretch[1:] != stretch[:-1]) | (first_run[1:] != last_run[:-1] + 1)
+        found = {"anchor": windows[word], "word": word, "left": word - first_run, "right": last_run + reach - word}
+        extent = word[np.roll(is_new, -1)] - word[is_new]
+        return {name: values[is_new] for name, values in found.items()} | {"extent": extent}
 
 
 def verbatim_repeats(texts: DataFrame, runs: VerbatimRuns, store: Store) -> DataFrame:
@@ -67,7 +75,7 @@ def verbatim_repeats(texts: DataFrame, runs: VerbatimRuns, store: Store) -> Data
     return found.where(F.col("doc_key") != F.col("first.doc_key")).select(
         "doc_key",
         (F.col("word") - F.col("most_lead")).alias("first_word"),
-        (F.col("word") - F.col("least_lead") + runs.words).alias("end_word"),
+        (F.col("word") + F.col("extent") - F.col("least_lead") + runs.words).alias("end_word"),
         F.col("first.doc_rank").alias("source_id"),
     )
 
@@ -94,7 +102,7 @@ def _repeated_anchors(texts: DataFrame, runs: VerbatimRuns, store: Store) -> Dat
         before, after = digests(word - left, left), digests(word + runs.anchor_words, place["right"])
         return place.withField("before", before).withField("after", after).dropFields("left", "right")
 
-    lists = {"anchor": "long", "word": "int", "left": "int", "right": "int"}
+    lists = {"anchor": "long", "word": "int", "left": "int", "right": "int", "extent": "int"}
     schema = "".join(f"{name} array<{kind}>, " for name, kind in lists.items())
     sketches = store(map_texts(texts, sketch, schema + "doc_key long, doc_rank long, digests binary"))
     anchors = sketches.select("doc_key", F.inline(F.arrays_zip(*lists)))
@@ -118,7 +126,7 @@ def _like_another(compared: DataFrame, reach: int, store: Store) -> DataFrame:
         unlike.where(is_first)
         .withColumn("lead", F.explode(F.sequence(least, most)))
         .where(~lead.between(F.col("least_lead"), F.col("most_lead")))
-        .select("doc_key", "doc_rank", "word", "lead", F.xxhash64("anchor", lead, *around).alias("run"))
+        .select("doc_key", "doc_rank", "word", "extent", "lead", F.xxhash64("anchor", lead, *around).alias("run"))
     )
     single = _with_first(store(with_repeated(runs, "run", store)), "run", store)
     return whole.unionByName(single.withColumns({"most_lead": lead, "least_lead": lead}), allowMissingColumns=True)

@@ -39,6 +39,7 @@ def test_the_verbatim_search_cuts_exactly_the_words_of_runs_seen_before():
     for number in range(1, 120):
         edited = with_changed_words(chance.choice(texts), chance.sample(range(280), chance.randrange(3)), number % 5)
         texts.append(edited)
+    texts += [f"{prose(9, n)} {(prose(1 + n % 4, 'tune') + ' ') * (10 + 2 * n)}{prose(9, -n)}" for n in range(1, 40)]
     chance.shuffle(texts)
     firsts, expected = {}, []
     for number, words in enumerate(map(str.split, texts)):
