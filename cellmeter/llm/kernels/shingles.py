@@ -58,10 +58,6 @@ class ShingleSets(NamedTuple):
             keys[filled, band] = key
         return keys
 
-    def bit_signatures(self) -> np.ndarray:
-        """One bit of each of 64 minhashes. Sets with a similarity of j differ in about 32 * (1 - j) of these bits."""
-        return np.packbits(self.band_keys(64, 1) % 2 == 1, axis=1).view(np.uint64).ravel()
-
     def overlaps(self) -> np.ndarray:
         """For every two different sets, the size of their intersection."""
         order = np.argsort(self.shingles, kind="stable")

@@ -23,17 +23,14 @@ from pyspark.sql import functions as F
 from cellmeter.llm.corpus import edited, keyed, map_texts, unused_name, with_findings
 from cellmeter.llm.kernels.hashing import hash_runs, mixed
 from cellmeter.llm.kernels.ragged import bounds_of, from_lists, ranges, to_lists
-from cellmeter.llm.kernels.shingles import ShingleSets
 from cellmeter.llm.kernels.texts import Texts
 from cellmeter.llm.key_filter import filter_of
+from cellmeter.llm.near_duplicates import group_near_duplicates
 from cellmeter.llm.repeats import repeated_keys
 from cellmeter.workspace import Store, materialize, scratch
 
 FIELD = "<*>"
 
-# Texts whose signatures differ in no more bits are near copies. Unrelated ones come so close once in 300,000 times.
-NEAR_COPY_BITS = 14
-
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -51,7 +48,7 @@ class TemplateTree:
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template`` with the number of different texts that have it, as ``documents``."""
     with scratch(docs.sparkSession, "line-templates") as store:
-        _, shapes, recurring = _parse(docs, tree, store, signed=False)
+        _, shapes, recurring = _parse(docs, tree, store, near=False)
         names = shapes.groupBy("template_id").agg(F.first("template").alias("template"))
         return materialize(recurring.join(names, "template_id").select("template", "documents"), "templates")
 
@@ -64,25 +61,26 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *,
     stays null, and a text that loses all its lines becomes empty.
     """
     spared = F.col("text_id") == F.col("first.text_id") if keep_first else F.lit(False)
-    return _cut(docs, _doomed_lines(docs, tree, spared, signed=False), counter="removed_lines")
+    return _cut(docs, _doomed_lines(docs, tree, spared, near=False), counter="removed_lines")
 
 
 def strip_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """``drop_template_lines`` as a step before the removal of near duplicates.
 
-    Near copies of a template's first document keep it too. They would else be cut down to their edited lines, and
-    no longer be recognised as copies. No column is added, and a document that would become blank is left out.
+    The documents that ``group_near_duplicates`` puts with a template's first one, before any cut, keep it too. They
+    would else be cut down to their edited lines, and no longer be recognised as copies. No column is added, and a
+    document that would become blank is left out.
     """
-    spared = F.bit_count(F.col("signature").bitwiseXOR(F.col("first.signature"))) <= NEAR_COPY_BITS
+    spared = F.col("group_id") == F.col("first.group_id")
     removed = unused_name(docs, "removed_lines")
-    stripped = _cut(docs, _doomed_lines(docs, tree, spared, signed=True), counter=removed)
+    stripped = _cut(docs, _doomed_lines(docs, tree, spared, near=True), counter=removed)
     return stripped.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed)
 
 
-def _doomed_lines(docs: DataFrame, tree: TemplateTree, spared: Column, *, signed: bool) -> DataFrame:
+def _doomed_lines(docs: DataFrame, tree: TemplateTree, spared: Column, *, near: bool) -> DataFrame:
     """The numbers of the ``lines`` to cut from each document."""
     with scratch(docs.sparkSession, "line-templates") as store:
-        uses, _, recurring = _parse(docs, tree, store, signed=signed)
+        uses, _, recurring = _parse(docs, tree, store, near=near)
         doomed = uses.join(recurring, "template_id").where(~spared)
         lines = F.array_sort(F.collect_set("line")).alias("lines")
         return materialize(doomed.groupBy("doc_key").agg(lines), "template-lines")
@@ -96,21 +94,35 @@ def _cut(docs: DataFrame, findings: DataFrame, counter: str) -> DataFrame:
     return with_findings(docs, findings, columns)
 
 
-def _parse(docs: DataFrame, tree: TemplateTree, store: Store, *, signed: bool) -> tuple[DataFrame, ...]:
-    """The template of each line, that of each distinct masked line, and the templates that recur."""
-    lines = store(_lines_in_busy_leaves(keyed(docs).withColumn("text_id", F.xxhash64("text")), tree, signed, store))
+def _parse(docs: DataFrame, tree: TemplateTree, store: Store, *, near: bool) -> tuple[DataFrame, ...]:
+    """The template of each line, that of each distinct masked line, and the templates that recur.
+
+    The lines of equal texts have the same ``group_id``, and with ``near`` so have those of near duplicates.
+    """
+    lines = store(_lines_in_busy_leaves(keyed(docs).withColumn("text_id", F.xxhash64("text")), tree, store))
     shapes = store(_generalised(lines, tree, store))
     uses = store(lines.drop("leaf", "tokens").join(shapes.drop("template"), "shape").drop("shape"))
+    if near:
+        uses = store(uses.join(store(_near_duplicate_groups(docs)), "doc_key"))
+    else:
+        uses = uses.withColumn("group_id", F.col("text_id"))
     recurring = (
-        uses.groupBy("template_id", "text_id", "signature")
+        uses.groupBy("template_id", "text_id", "group_id")
         .agg(F.min("doc_rank").alias("doc_rank"))
         .groupBy("template_id")
-        .agg(F.count("*").alias("documents"), F.min(F.struct("doc_rank", "text_id", "signature")).alias("first"))
+        .agg(F.count("*").alias("documents"), F.min(F.struct("doc_rank", "text_id", "group_id")).alias("first"))
         .where(F.col("documents") >= tree.min_documents)
     )
     return uses, shapes, store(recurring)
 
 
+def _near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """The ``group_id`` of each distinct ``doc_key``."""
+    # Groups are named by keys, since ids may be null or shared by unrelated texts.
+    grouped = group_near_duplicates(keyed(docs).select(F.col("doc_key").alias("doc_id"), "text"))
+    return grouped.select(F.col("doc_id").alias("doc_key"), F.col("component_id").alias("group_id")).distinct()
+
+
 class _ParsedLines:
     """The lines with tokens of a batch of texts, each with the leaf that it reaches."""
 
@@ -134,11 +146,8 @@ class _ParsedLines:
         self.leaves = mixed(path + sizes.astype(np.uint64))
 
 
-def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree, signed: bool, store: Store) -> DataFrame:
-    """The masked tokens of the lines whose leaf has enough lines for a template to recur.
-
-    If ``signed``, each line also has a ``signature`` of the word pairs of its whole text.
-    """
+def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
+    """The masked tokens of the lines whose leaf has enough lines for a template to recur."""
 
     def leaves(batch: pa.RecordBatch) -> dict:
         return {"leaf": _ParsedLines(batch["text"], tree.leading_tokens).leaves}
@@ -152,20 +161,15 @@ def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree, signed: bool, st
         index, starts, ends = parsed.index[chosen], parsed.starts[chosen], parsed.ends[chosen]
         owner, token = lines.owners()[index], ranges(starts, ends - starts)
         tokens = pc.if_else(parsed.masked[token], FIELD, parsed.texts.strings(words.starts[token], words.ends[token]))
-        signatures = np.zeros(batch.num_rows, np.uint64)
-        if signed:
-            pairs = ShingleSets.of(parsed.texts.word_hashes, words.bounds[:-1], words.bounds[1:], 2)
-            signatures = pairs.bit_signatures()
         return {
             **{name: batch[name].take(owner) for name in ("doc_key", "doc_rank", "text_id")},
-            "signature": signatures[owner],
             "line": index - lines.bounds[owner],
             "leaf": parsed.leaves[chosen],
             "shape": hash_runs(parsed.hashes, starts, ends),
             "tokens": to_lists(tokens, bounds_of(ends - starts)),
         }
 
-    of_text = "doc_key long, doc_rank long, text_id long, signature long"
+    of_text = "doc_key long, doc_rank long, text_id long"
     lines = map_texts(texts, spell_out, f"{of_text}, line int, leaf long, shape long, tokens array<string>")
     return lines.join(busy.hint("merge"), "leaf", "left_semi")
 

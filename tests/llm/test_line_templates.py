@@ -1,6 +1,6 @@
 from cellmeter.llm.line_templates import drop_template_lines, recurring_templates, strip_boilerplate
 from tests.compare import values
-from tests.llm.corpora import column, corpus, prose, with_changed_words
+from tests.llm.corpora import column, corpus, first_similar, prose, shingles, with_changed_words
 
 # The names are made up.
 BYLINES = [f"Posted by {name} on 2024-03-0{day} in the news" for day, name in enumerate("Ann Bob Cy Di Ed Flo".split())]
@@ -43,3 +43,27 @@ def test_stripping_takes_the_boilerplate_from_near_copies_but_leaves_them_their_
     bodies = [prose(80, "other"), *(with_changed_words(story, [20 * number], number) for number in range(8))]
     texts = [f"{BYLINES[0]}\n{body}" for body in bodies]
     assert column(strip_boilerplate(corpus(texts)), "text") == [texts[0], *bodies[1:]]
+
+
+def test_pages_that_are_mostly_template_but_no_near_duplicates_lose_it():
+    template = "\n".join(prose(30, ("template", line)) for line in range(5))
+    # The template is 60 to 75% of each page.
+    bodies = [prose(words, words) for words in range(50, 101)]
+    pages = [f"{template}\n{body}" for body in bodies]
+    assert first_similar([shingles(page, 5) for page in pages]) == list(range(len(pages)))
+    assert column(strip_boilerplate(corpus(pages)), "text") == [pages[0], *bodies[1:]]
+
+
+def test_a_chain_of_near_duplicates_keeps_its_template_however_far_it_drifts():
+    bodies = [prose(200, "chain")]
+    for step in range(15):
+        bodies.append(with_changed_words(bodies[-1], range(12 * step, 12 * step + 12), step))
+    pages = [f"{BYLINES[0]}\n{body}" for body in bodies]
+    assert set(first_similar([shingles(page, 5) for page in pages])) == {0}
+    assert column(strip_boilerplate(corpus(pages)), "text") == pages
+
+
+def test_unrelated_pages_are_not_spared_for_having_the_same_id():
+    pages = [f"{byline}\n{body}" for byline, body in zip(BYLINES, BODIES)]
+    texts = column(strip_boilerplate(corpus(pages, ids=[1, 1, 1, None, None, None])), "text")
+    assert (len(set(texts) & set(pages)), len(set(texts) & set(BODIES)), len(texts)) == (1, 5, 6)
