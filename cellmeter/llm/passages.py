@@ -26,7 +26,11 @@ from cellmeter.workspace import Store, materialize, scratch
 
 @dataclass(frozen=True)
 class ParagraphMinHash:
-    """What makes paragraphs near duplicates. A paragraph is a line of at least ``min_words`` words."""
+    """What makes paragraphs near duplicates.
+
+    A paragraph has at least ``min_words`` words. It is one line, or else all the shorter lines that follow each other
+    up to a blank line, a long one or the end of the text.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -46,7 +50,7 @@ class ParagraphMinHash:
     def paragraphs(self, column: pa.Array) -> tuple[Texts, Spans, ShingleSets]:
         """The paragraphs of a batch of texts as ranges of words, and their shingles."""
         texts = Texts(column, lower_ascii=True)
-        lines = texts.line_words
+        lines = _short_lines_joined(texts.line_words, self.min_words)
         lines = lines.where(lines.ends - lines.starts >= max(self.min_words, 1))
         return texts, lines, ShingleSets.of(texts.word_hashes, lines.starts, lines.ends, self.shingle_words)
 
@@ -80,6 +84,15 @@ def drop_repeated_passages(
     return with_findings(docs, findings, columns)
 
 
+def _short_lines_joined(lines: Spans, min_words: int) -> Spans:
+    """The lines as ranges of words, with consecutive short ones of a text made one. A blank line joins nothing."""
+    sizes = lines.ends - lines.starts
+    short = (sizes > 0) & (sizes < min_words)
+    continues = short & np.roll(short, 1)
+    continues[lines.bounds[:-1]] = False
+    return lines.where(~continues)._replace(ends=lines.ends[~np.roll(continues, -1)])
+
+
 def _similar_paragraphs(texts: DataFrame, minhash: ParagraphMinHash, store: Store) -> DataFrame:
     """The paragraphs whose component begins in another document."""
 

@@ -5,6 +5,11 @@ from tests.compare import records
 from tests.llm.corpora import column, corpus, first_similar, prose, shingles, with_changed_words
 
 
+def wrapped(text: str, width: int) -> str:
+    words = text.split(" ")
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
 def test_bands_are_the_strictest_that_reach_the_recall():
     bands, rows = ParagraphMinHash().banding
     assert (bands, rows) == (14, 4) and (1 - 0.8**rows) ** bands <= 0.001 < (1 - 0.8**rows) ** (bands - 1)
@@ -71,3 +76,23 @@ def test_short_quotes_and_repeats_within_a_document_stay():
     quote, refrain = prose(49, "quote"), prose(60, "refrain")
     texts = [f"{prose(40, n)} {quote} {prose(40, -n)}" for n in range(1, 5)] + [f"{refrain}\n{refrain}", None]
     assert column(drop_repeated_passages(corpus(texts)), "text") == texts
+
+
+def test_a_near_duplicate_paragraph_of_short_lines_is_cut():
+    passage, own = prose(90, 0), prose(30, "own")
+    edits = [with_changed_words(passage, [45], number) for number in range(3)]
+    cases = {
+        wrapped(passage, 12): wrapped(passage, 12),
+        wrapped(edits[0], 12): "",
+        f"a short title\n\n{wrapped(edits[1], 7)}\n{own}": f"a short title\n\n{own}",
+        edits[2]: "",
+    }
+    assert column(drop_repeated_passages(corpus(list(cases))), "text") == list(cases.values())
+
+
+def test_short_lines_are_not_joined_across_blank_lines_long_lines_or_texts():
+    head, tail = prose(10, "head"), prose(10, "tail")
+    apart = [f"{head}\n\n{tail}", f"{head}\r\n \r\n{tail}", head, tail, wrapped(prose(19, 0), 5), None] * 2
+    apart += [f"{head}\n{prose(20, number)}\n{tail}" for number in (1, 2)]
+    texts = [*apart, f"{head}\n{tail}", f"{head}\n{tail}"]
+    assert column(drop_repeated_passages(corpus(texts), runs=None), "text") == [*texts[:-1], ""]
