@@ -2,7 +2,8 @@
 
 Pieces are dealt into pools of a few thousand, which is enough to fill nearly every sequence and bounds each task.
 Several islands evolve packings of the same pool in different tasks. After each epoch, a shuffle carries each
-island's best packing to the next island in a ring.
+island's best packing to the next island in a ring. The sequences that the pools leave underfilled are then pooled
+and packed again, so that the room left over in each pool does not add up.
 """
 
 from collections.abc import Iterator
@@ -10,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.llm.corpus import map_batches, map_texts, unused_name, whole_text
 from cellmeter.llm.kernels.genetic import Island
-from cellmeter.llm.kernels.ragged import bounds_of, from_binary, owners_of, ranges, to_binary
+from cellmeter.llm.kernels.ragged import bounds_of, from_binary, from_lists, owners_of, ranges, to_binary
 from cellmeter.llm.tokenizer import Tokenizer
 from cellmeter.workspace import Store, materialize, scratch
 
@@ -66,7 +67,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evo
     """Add a ``sequence_id`` and an ``offset`` there to rows of ``token_pieces``, whatever else they carry.
 
     Offsets leave no gaps and no sequence exceeds ``capacity``. No pool takes more sequences than best-fit
-    decreasing would. The result does not depend on the order or partitioning of the rows, except that rows with
+    decreasing would, and underfilled sequences are repacked across pools for as long as that saves any.
+    The result does not depend on the order or partitioning of the rows, except that rows with
     the same ``doc_id``, ``piece`` and ``length`` may trade places. Without rows there are no sequences.
     """
     row = unused_name(pieces, "piece_row")
@@ -76,17 +78,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, evolution: Evolution = Evo
     items = numbered.select(ticket.alias("ticket"), F.col(row).alias("row"), "length")
     with scratch(pieces.sparkSession, "packing") as store:
         pooled = store(_pooled(items, pools, evolution, store))
-        islands = pooled.select(
-            "pool",
-            F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island"),
-            F.col("items.length").alias("lengths"),
-            F.array().cast("array<binary>").alias("population"),
-        )
-        for epoch in range(evolution.epochs):
-            islands = store(_evolved(_after_migration(islands, pools, evolution), epoch, capacity, evolution))
-        best = F.min_by(F.col("population")[0], F.struct("cost", "island"))
-        winners = islands.groupBy("pool").agg(best.alias("bins"))
-        places = materialize(_places(pooled.join(winners, "pool"), pools), "sequence-places")
+        winners = _with_best_packing(pooled, pools, capacity, evolution, store)
+        own_ids = F.transform(F.sequence(F.lit(0), F.col("needed") - 1), lambda at: at * pools + F.col("pool"))
+        places = _places(winners.withColumn("sequence_ids", own_ids))
+        if pools > 1:
+            places = _repacked(store(places), capacity, evolution, store)
+        places = materialize(places.select("row", "sequence_id", "offset"), "sequence-places")
     return numbered.drop("sequence_id", "offset").join(places.withColumnRenamed("row", row), row).drop(row)
 
 
@@ -110,6 +107,56 @@ def _pooled(items: DataFrame, pools: int, evolution: Evolution, store: Store) ->
     return dealt.agg(F.sort_array(F.collect_list(F.struct("ticket", "row", "length"))).alias("items"))
 
 
+def _with_best_packing(pooled: DataFrame, pools: int, capacity: int, evolution: Evolution, store: Store) -> DataFrame:
+    """Add to each pool the ``bins`` of its items on its best island, and how many of those are ``needed``."""
+    islands = pooled.select(
+        "pool",
+        F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island"),
+        F.col("items.length").alias("lengths"),
+        F.array().cast("array<binary>").alias("population"),
+    )
+    for epoch in range(evolution.epochs):
+        islands = store(_evolved(_after_migration(islands, pools, evolution), epoch, capacity, evolution))
+    best = F.min_by(F.col("population")[0], F.struct("cost", "island"))
+    needed = F.min(F.col("cost")[0]).cast("long")
+    return pooled.join(islands.groupBy("pool").agg(best.alias("bins"), needed.alias("needed")), "pool")
+
+
+def _repacked(places: DataFrame, capacity: int, evolution: Evolution, store: Store) -> DataFrame:
+    """The places after packing the underfilled sequences anew, until they share one pool or a pass saves none.
+
+    A pool takes whole sequences and reuses their ids. Its new packing counts only if it needs fewer of them.
+    """
+    while True:
+        loads = places.groupBy("sequence_id").agg(F.sum("length").alias("load"), F.count("*").alias("pieces"))
+        underfilled = store(loads.where(F.col("load") < capacity))
+        room, pieces = underfilled.agg(F.sum(capacity - F.col("load")), F.sum("pieces")).first()
+        if (room or 0) < capacity:
+            return places
+        pools = -(-pieces // evolution.pool_pieces)
+        pooled = store(_pooled_by_load(places, underfilled, evolution))
+        winners = _with_best_packing(pooled, pools, capacity, evolution, store)
+        better = store(_places(winners.where(F.col("needed") < F.array_size("sequence_ids"))))
+        if better.isEmpty():
+            return places
+        places = store(places.join(better, "row", "left_anti").unionByName(better))
+        if pools == 1:
+            return places
+
+
+def _pooled_by_load(places: DataFrame, underfilled: DataFrame, evolution: Evolution) -> DataFrame:
+    """The ``items`` and ``sequence_ids`` of each ``pool``. The emptiest sequences, which can save the most, meet."""
+    # The window has no partition, but sees fewer rows than a sequence has tokens.
+    before = F.sum("peers").over(Window.orderBy("load")) - F.col("peers")
+    levels = underfilled.groupBy("load").agg(F.sum("pieces").alias("peers")).withColumn("before", before)
+    rank = F.col("before") + F.pmod(F.xxhash64(F.lit(evolution.seed), "sequence_id"), F.col("peers"))
+    dealt = underfilled.join(levels, "load").select("sequence_id", F.floor(rank / evolution.pool_pieces).alias("pool"))
+    return places.join(dealt, "sequence_id").groupBy("pool").agg(
+        F.sort_array(F.collect_list(F.struct("ticket", "row", "length"))).alias("items"),
+        F.sort_array(F.collect_set("sequence_id")).alias("sequence_ids"),
+    )
+
+
 def _after_migration(islands: DataFrame, pools: int, evolution: Evolution) -> DataFrame:
     """Each island with its own population and the elite of the island before it, if there is one yet."""
     emigrants = islands.select(
@@ -150,18 +197,20 @@ def _evolved(islands: DataFrame, epoch: int, capacity: int, evolution: Evolution
     return map_batches(islands, evolve, schema)
 
 
-def _places(winners: DataFrame, pools: int) -> DataFrame:
-    """The place of each ``row`` under the best packing of its pool."""
+def _places(winners: DataFrame) -> DataFrame:
+    """Each item with its place under the best packing of its pool, whose bins take the pool's ``sequence_ids``."""
 
     def place(batch: pa.RecordBatch) -> dict:
         items, (bins, bounds) = batch["items"].flatten(), from_binary(batch["bins"], np.int32)
-        sequence = bins.astype(np.int64) * pools + batch["pool"].to_numpy()[owners_of(bounds)]
+        ids, firsts = from_lists(batch["sequence_ids"])
+        sequence = ids[firsts[owners_of(bounds)] + bins]
         order = np.argsort(sequence, kind="stable")
         sequence, before = sequence[order], bounds_of(items.field("length").to_numpy()[order])
         offsets = before[:-1] - before[np.searchsorted(sequence, sequence)]
-        return {"row": items.field("row").take(order), "sequence_id": sequence, "offset": offsets}
+        ordered = {name: items.field(name).take(order) for name in ("ticket", "row", "length")}
+        return {**ordered, "sequence_id": sequence, "offset": offsets}
 
-    return map_batches(winners, place, "row long, sequence_id long, offset long")
+    return map_batches(winners, place, "ticket long, row long, length long, sequence_id long, offset long")
 
 
 def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:

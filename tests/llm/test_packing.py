@@ -80,6 +80,19 @@ def test_countless_copies_of_a_row_are_spread_over_the_pools(spark):
     assert max(collections.Counter(sequence % 6 for (sequence,) in values(packed, "sequence_id")).values()) < 300
 
 
+def test_the_room_left_in_many_pools_does_not_add_up(spark):
+    pieces, evolution = pieces_of(spark, [25] * 800), Evolution(pool_pieces=20, islands=2, epochs=1)
+    packed = pack(pieces, 100, evolution)
+    assert loads(packed, 100) == [100] * 200
+    assert values(packed, "doc_id") == [(number,) for number in range(800)]
+    assert values(pack(pieces.repartition(5), 100, evolution)) == values(packed)
+
+
+def test_underfilled_sequences_that_cannot_be_merged_stay(spark):
+    packed = pack(pieces_of(spark, [60] * 90), 100, Evolution(pool_pieces=20, islands=2, epochs=1))
+    assert loads(packed, 100) == [60] * 90
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="from 1 to 10"):
         Island(np.array([3, 11]), 10, np.random.default_rng(0))
